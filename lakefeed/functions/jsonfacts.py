@@ -17,25 +17,38 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # JSON kinds as reported per value. Numbers are split into integers and floats, since an int
 # column accepts only the first.
 KINDS = ("object", "array", "string", "integer", "float", "boolean", "null")
 
-FACTS_DDL = (
-    "valid boolean, kind string, falsy boolean, "
-    "members array<struct<name:string,kind:string>>, n_results int"
-)
+_MEMBERS = T.ArrayType(T.StructType([
+    T.StructField("name", T.StringType()), T.StructField("kind", T.StringType())]))
+
+# What ``json_facts`` returns per body.
+FACTS_TYPE = T.StructType([
+    T.StructField("valid", T.BooleanType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("falsy", T.BooleanType()),
+    T.StructField("members", _MEMBERS),
+    T.StructField("n_results", T.IntegerType()),
+])
+
+# What ``page_elements`` returns per page body.
+ELEMENTS_TYPE = T.ArrayType(T.StructType([
+    T.StructField("position", T.IntegerType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("text", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("members", _MEMBERS),
+]))
 
 # Executors need not have this package installed: the UDFs travel with their helpers.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ELEMENTS_DDL = (
-    "array<struct<position:int,kind:string,text:string,name:string,url:string,"
-    "members:array<struct<name:string,kind:string>>>>"
-)
-
 
 def kind_of(value: object) -> str:
     """JSON kind of a decoded value."""
@@ -112,12 +125,12 @@ def elements(text: str | None) -> list[dict] | None:
     return out
 
 
-@pandas_udf(FACTS_DDL)
+@pandas_udf(FACTS_TYPE)
 def _facts_udf(bodies: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([describe(b) for b in bodies], columns=["valid", "kind", "falsy", "members", "n_results"])
 
 
-@pandas_udf(ELEMENTS_DDL)
+@pandas_udf(ELEMENTS_TYPE)
 def _elements_udf(bodies: pd.Series) -> pd.Series:
     return pd.Series([elements(b) for b in bodies], dtype=object)
 
