@@ -12,6 +12,8 @@ LANDED = ("page_responses", "detail_responses", "raw_documents", "listing_snapsh
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict(recursive=True))
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, dt.datetime):
@@ -22,8 +24,6 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return _norm(v.asDict(recursive=True))
     return v
 
 
@@ -43,6 +43,13 @@ def duckdb_rows(folder: str, sql: str) -> Counter:
     return rows_of(con.execute(sql).fetchall())
 
 
+def utc(v):
+    """A timestamp as naive UTC, as Spark returns it in a UTC session."""
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return v
+
+
 def diff(got: Counter, want: Counter, limit: int = 5) -> str:
     extra = list((got - want).elements())[:limit]
     missing = list((want - got).elements())[:limit]
