@@ -13,9 +13,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakefeed.operators import documents, keys, pages, payload, responses, sketches
+from lakefeed.operators import crawl, documents, keys, pages, payload, responses, sketches
 from lakefeed.plans import jobs, runs
 from lakefeed.sources.landed import read_landed
+from lakefeed.streaming import details as streams
 from lakefeed.sources.tables import shared_folder
 from lakefeed.functions.schemas import PAGE_DDL
 
@@ -307,3 +308,36 @@ def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.sampled_schema_inference(_details(spark, folder))
+
+
+def crawl_linked_resources(spark: SparkSession, folder: str) -> DataFrame:
+    """Crawl from the latest document of every creature, answering urls from landed responses."""
+    detail_responses = _details(spark, folder)
+    latest = documents.latest_document_per_id(detail_responses, with_body=True)
+    seeds = documents.typed(latest.select(F.col("body").alias("data")))
+    return crawl.crawl_linked_resources(seeds, crawl.landed_fetcher(detail_responses))
+
+
+# Streams over the landed detail responses.
+
+def _stream_paths(spark: SparkSession, job: str) -> tuple[str, str]:
+    root = output_root(spark, job)
+    return f"{root}/table", f"{root}/checkpoint"
+
+
+def stream_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
+    table, checkpoint = _stream_paths(spark, "outcome-counts")
+    stream = streams.read_detail_stream(spark, folder, "detail_responses.parquet")
+    return streams.stream_outcome_counts(stream, table, checkpoint)
+
+
+def stream_ingest_details(spark: SparkSession, folder: str) -> DataFrame:
+    table, checkpoint = _stream_paths(spark, "raw-stream")
+    stream = streams.read_detail_stream(spark, folder, "detail_responses.parquet")
+    return streams.stream_ingest_details(stream, table, checkpoint)
+
+
+def stream_latest_per_id(spark: SparkSession, folder: str) -> DataFrame:
+    table, checkpoint = _stream_paths(spark, "latest-per-id")
+    stream = streams.read_detail_stream(spark, folder, "detail_responses.parquet")
+    return streams.stream_latest_per_id(stream, table, checkpoint)

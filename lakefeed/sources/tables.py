@@ -43,6 +43,12 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``."""
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the same run (staging, scratch)."""
     p, fs = _hadoop_path(spark, path)
