@@ -23,12 +23,29 @@ DETAIL_OUTCOMES = ("bad_request", "network_error", "http_error", "bad_json", "em
 PAGE_OUTCOMES = ("network_error", "http_error", "bad_json", "no_results", "ok")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give the Python check every core when the input has fewer partitions than cores.
+
+    A small landed table can be one Parquet file of a few row groups, which scans as fewer tasks
+    than there are cores. Only then is it hash-partitioned by ``response_id`` (copies of a response
+    meet in one task, so later deduplication needs no second shuffle). Wide inputs, as at scale,
+    are left as scanned, so bodies are never shuffled there.
+    """
+    if df.isStreaming or "response_id" not in df.columns:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, "response_id")
+
+
 def _key_missing(key: Column) -> Column:
     return key.isNull() | (key == F.lit(""))
 
 
 def with_detail_outcome(df: DataFrame, key: str = "req_key", facts: str = "facts") -> DataFrame:
     """Add ``facts`` (see ``json_facts``) and ``outcome`` to detail responses."""
+    df = spread(df)
     k, status, body = F.col(key), F.col("status"), F.col("body")
     needs_body = ~_key_missing(k) & status.isNotNull() & (status < 400)
     df = df.withColumn(facts, json_facts(F.when(needs_body, body)))
@@ -46,6 +63,7 @@ def with_detail_outcome(df: DataFrame, key: str = "req_key", facts: str = "facts
 
 def with_page_outcome(df: DataFrame, facts: str = "facts") -> DataFrame:
     """Add ``facts`` and ``outcome`` to page responses; ``n_results`` is in ``facts``."""
+    df = spread(df)
     status, body = F.col("status"), F.col("body")
     needs_body = status.isNotNull() & (status < 400)
     df = df.withColumn(facts, json_facts(F.when(needs_body, body)))

@@ -1,6 +1,6 @@
 """Crawl the resources linked from creature documents, level by level, until no new link appears.
 
-Level 0 is every distinct link url of the seed documents (their typed ``{name, url}`` links). Each
+Level 0 is every distinct seed url, such as the typed ``{name, url}`` links of creature documents. Each
 level is fetched by a *fetcher*, a function from a DataFrame of ``url`` to one answer per url
 (``url, status, body``): ``landed_fetcher`` answers from landed responses with a join, and
 ``http_fetcher`` requests the catalogue on the executors. Links in fetched bodies (every string
@@ -27,15 +27,17 @@ URL_MEMBER = r'"url"\s*:\s*"(https?:[^"]*/api/v2/[^"]*)"'
 
 def landed_fetcher(responses: DataFrame) -> Fetcher:
     """Answer each url with its latest landed response (by ``request_url``); unknown urls get no
-    answer, which the crawl reports as ``not_fetched``."""
-    latest = (
-        responses.groupBy("request_url")
-        .agg(F.max_by(F.struct("status", "body"), order_key(*LATEST)).alias("a"))
-        .select(F.col("request_url").alias("url"), "a.status", "a.body")
-    )
+    answer, which the crawl reports as ``not_fetched``. Responses are first narrowed to the
+    requested urls with a semi-join, then reduced to one answer per url with ``max_by``."""
+    landed = responses.select("request_url", "received_at", "response_id", "status", "body")
 
     def fetch(urls: DataFrame) -> DataFrame:
-        return urls.join(latest, "url", "inner")
+        wanted = landed.join(urls.select(F.col("url").alias("request_url")), "request_url", "left_semi")
+        return (
+            wanted.groupBy("request_url")
+            .agg(F.max_by(F.struct("status", "body"), order_key(*LATEST)).alias("a"))
+            .select(F.col("request_url").alias("url"), "a.status", "a.body")
+        )
 
     return fetch
 
@@ -65,18 +67,14 @@ def links_in(bodies: DataFrame) -> DataFrame:
     )
 
 
-def crawl_linked_resources(seed_docs: DataFrame, fetcher: Fetcher, max_levels: int | None = None) -> DataFrame:
-    """Every resource reached from the seed documents: ``url, kind, level, status, outcome``.
+def crawl_linked_resources(seed_urls: DataFrame, fetcher: Fetcher, max_levels: int | None = None) -> DataFrame:
+    """Every resource reached from the seed urls: ``url, kind, level, status, outcome``.
 
-    ``seed_docs`` holds typed creature documents (a ``doc`` column). ``outcome`` is ``ok`` for a
+    ``seed_urls`` has a ``url`` column; repeats and nulls are dropped. ``outcome`` is ``ok`` for a
     2xx/3xx answer, ``http_error`` or ``network_error`` for a failed one, ``not_fetched`` when the
     fetcher gave no answer. The crawl ends when a level brings no new url, or after ``max_levels``.
     """
-    frontier = (
-        seed_docs.select(F.explode(documents.link_urls()).alias("url"))
-        .where(F.col("url").isNotNull()).distinct()
-        .checkpoint()
-    )
+    frontier = seed_urls.select("url").where(F.col("url").isNotNull()).distinct().checkpoint()
     visited = frontier
     levels = []
     level = 0

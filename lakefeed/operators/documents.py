@@ -136,9 +136,10 @@ def _nested_urls(array: Column, inner: str, *paths: tuple[str, ...]) -> Column:
         F.array().cast("array<string>"))
 
 
-def link_urls() -> Column:
-    """All link urls of a typed document, repeats kept (nulls included, dropped later)."""
-    d = F.col("doc")
+def link_urls(doc: Column | None = None) -> Column:
+    """All link urls of a typed document (``doc`` by default), repeats kept (nulls included,
+    dropped later)."""
+    d = F.col("doc") if doc is None else doc
     return F.concat(
         F.array(d["species"]["url"]),
         _urls(d["forms"], ("url",)),
@@ -188,9 +189,31 @@ def typed_null_profile(docs: DataFrame) -> DataFrame:
     return counts.select(stacked, "n_rows").select("column_name", "n_rows", "n_null")
 
 
-def _summary_docs(raw: DataFrame) -> DataFrame:
-    """Distinct document texts, typed, with a non-null id."""
-    return typed(raw.select("data").distinct()).where(F.col("doc.id").isNotNull())
+def text_digest(column: str = "data") -> Column:
+    """SHA-256 of a text column: stands for the text when distinct texts are counted."""
+    return F.sha2(F.col(column), 256)
+
+
+def row_digest(doc: Column) -> Column:
+    """SHA-256 of a typed document's canonical JSON (every field written, nulls included), so
+    two typed rows have the same digest exactly when all 19 columns are equal, array order
+    included."""
+    return F.sha2(F.to_json(F.struct(*[doc.getField(c).alias(c) for c in CREATURE_FIELDS]),
+                            {"ignoreNullFields": "false"}), 256)
+
+
+def _distinct_documents(raw: DataFrame, *summary: Column) -> DataFrame:
+    """Per distinct stored text with a non-null typed id, the given summary columns.
+
+    Each row is typed and summarised where it is read; copies are then removed on the text's
+    digest, so only digests and summaries are shuffled, never the texts."""
+    return (
+        typed(raw, keep=[text_digest().alias("digest")])
+        .where(F.col("doc.id").isNotNull())
+        .select("digest", *summary)
+        .dropDuplicates(["digest"])
+        .drop("digest")
+    )
 
 
 def _non_null_count(array: Column) -> Column:
@@ -205,7 +228,8 @@ def creature_summary(raw: DataFrame) -> DataFrame:
                    F.aggregate(stats, F.lit(0).cast("bigint"),
                                lambda acc, s: acc + s["base_stat"].cast("bigint")))
     primary = F.get(F.filter(d["types"], lambda t: t.isNotNull() & (t["slot"] == 1)), 0)["type"]["name"]
-    return _summary_docs(raw).select(
+    return _distinct_documents(
+        raw,
         d["id"].alias("id"), d["name"].alias("name"),
         _non_null_count(d["abilities"]).alias("n_abilities"),
         _non_null_count(d["moves"]).alias("n_moves"),
@@ -220,13 +244,16 @@ def type_stat_averages(raw: DataFrame) -> DataFrame:
     d = F.col("doc")
     type_names = F.array_distinct(F.filter(F.transform(d["types"], lambda t: t["type"]["name"]),
                                            lambda n: n.isNotNull()))
-    docs = _summary_docs(raw).select(
-        F.explode(type_names).alias("type_name"), d["stats"].alias("stats"))
+    stats = F.filter(
+        F.transform(d["stats"], lambda s: F.struct(s["stat"]["name"].alias("stat_name"),
+                                                   s["base_stat"].alias("base_stat"))),
+        lambda s: s["stat_name"].isNotNull() & s["base_stat"].isNotNull())
+    docs = _distinct_documents(raw, type_names.alias("type_names"), stats.alias("stats"))
     return (
-        docs.select("type_name", F.explode("stats").alias("s"))
-        .where(F.col("s").isNotNull() & F.col("s.stat.name").isNotNull() & F.col("s.base_stat").isNotNull())
-        .groupBy("type_name", F.col("s.stat.name").alias("stat_name"))
-        .agg(F.count(F.lit(1)).alias("n_values"), F.avg("s.base_stat").alias("avg_base_stat"))
+        docs.select(F.explode("type_names").alias("type_name"), "stats")
+        .select("type_name", F.inline("stats"))
+        .groupBy("type_name", "stat_name")
+        .agg(F.count(F.lit(1)).alias("n_values"), F.avg("base_stat").alias("avg_base_stat"))
     )
 
 
@@ -269,16 +296,19 @@ def _ok_objects(details: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def latest_document_per_id(details: DataFrame, with_body: bool = False) -> DataFrame:
-    """Per creature id, the latest ``ok`` document: ``id, response_id, received_at, req_key, name``
-    (and ``body``). Grouping by id uses ``max_by``, which aggregates partially before the shuffle."""
+def latest_document_per_id(details: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
+    """Per creature id, the latest ``ok`` document: ``id, response_id, received_at, req_key, name``,
+    plus ``extra`` columns computed from ``body`` where it is read. Grouping by id uses ``max_by``,
+    which aggregates partially before the shuffle, and no body is shuffled."""
+    extra = extra or {}
     docs = _ok_objects(details, ["response_id", "req_key", "received_at"])
     top = F.from_json("body", "id int, name string")
-    fields = ["response_id", "received_at", "req_key", "name"] + (["body"] if with_body else [])
+    fields = ["response_id", "received_at", "req_key", "name", *extra]
     return (
-        docs.select("response_id", "req_key", "received_at", "body",
+        docs.select("response_id", "req_key", "received_at",
                     top["id"].alias("id"),
-                    F.when(member_kind("name") == "string", top["name"]).alias("name"))
+                    F.when(member_kind("name") == "string", top["name"]).alias("name"),
+                    *[c.alias(n) for n, c in extra.items()])
         .where(F.col("id").isNotNull())
         .groupBy("id")
         .agg(F.max_by(F.struct(*fields), order_key(*LATEST)).alias("d"))
@@ -336,22 +366,25 @@ def quarantine_reasons(raw: DataFrame) -> DataFrame:
 
 def document_changes(raw: DataFrame, details: DataFrame) -> DataFrame:
     """Classify each creature id as ``added``, ``removed``, ``changed`` or ``same`` between the old
-    raw table and the latest fetched documents, comparing all 19 typed columns."""
+    raw table and the latest fetched documents, comparing all 19 typed columns.
+
+    Rows are compared by the digest of their canonical typed form, computed where each document is
+    read, so only ``(id, digest)`` pairs are shuffled and joined."""
     old = (
-        refine(raw.select("data").distinct())
-        .where(F.col("id").isNotNull())
-        .select("id", F.struct(*CREATURE_FIELDS).alias("row"))
+        typed(raw)
+        .where(F.col("doc.id").isNotNull())
+        .select(F.col("doc.id").alias("id"), row_digest(F.col("doc")).alias("old_digest"))
+        .distinct()
     )
-    latest = latest_document_per_id(details, with_body=True)
-    new = refine(latest.select(F.col("body").alias("data"))).select(
-        "id", F.struct(*CREATURE_FIELDS).alias("row_new"))
-    joined = new.join(old, "id", "full_outer")
-    # Null-safe equality on the whole row: null fields equal null fields, array order matters.
-    same = F.col("row").eqNullSafe(F.col("row_new"))
-    per_id = joined.groupBy("id").agg(
-        F.max(F.col("row_new").isNotNull()).alias("in_new"),
-        F.max(F.col("row").isNotNull()).alias("in_old"),
-        F.max(F.coalesce(same & F.col("row").isNotNull(), F.lit(False))).alias("any_same"),
+    new_doc = F.from_json("body", CREATURE_DDL)
+    new = latest_document_per_id(details, {"new_digest": row_digest(new_doc)}).select("id", "new_digest")
+    per_id = (
+        new.join(old, "id", "full_outer")
+        .groupBy("id").agg(
+            F.max(F.col("new_digest").isNotNull()).alias("in_new"),
+            F.max(F.col("old_digest").isNotNull()).alias("in_old"),
+            F.max(F.coalesce(F.col("old_digest") == F.col("new_digest"), F.lit(False))).alias("any_same"),
+        )
     )
     change = (
         F.when(~F.col("in_old"), "added")

@@ -105,6 +105,7 @@ def resume_detail_keys(listing: DataFrame, details: DataFrame) -> DataFrame:
         with_detail_outcome(details.select("req_key", "status", "body"))
         .where(F.col("outcome") == "ok")
         .select("req_key")
+        .distinct()
     )
     return (
         distinct_keys(listing)

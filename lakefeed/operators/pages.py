@@ -211,10 +211,7 @@ def follow_next_links(runs: DataFrame, page_responses: DataFrame) -> DataFrame:
             path.join(jump, ["run_id", "off", "lim"])
             .select("run_id", (F.col("hop") + step).alias("hop"),
                     F.col("to_off").alias("off"), F.col("to_lim").alias("lim"))
-            .checkpoint()
         )
-        if ext.isEmpty():
-            break
         path = path.unionByName(ext).checkpoint()
         step *= 2
         if step > longest:

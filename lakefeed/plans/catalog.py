@@ -18,7 +18,7 @@ from lakefeed.plans import jobs, runs
 from lakefeed.sources.landed import read_landed
 from lakefeed.streaming import details as streams
 from lakefeed.sources.tables import shared_folder
-from lakefeed.functions.schemas import PAGE_DDL
+from lakefeed.functions.schemas import CREATURE_DDL, PAGE_DDL
 
 
 def output_root(spark: SparkSession, job: str) -> str:
@@ -313,8 +313,9 @@ def sampled_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
 def crawl_linked_resources(spark: SparkSession, folder: str) -> DataFrame:
     """Crawl from the latest document of every creature, answering urls from landed responses."""
     detail_responses = _details(spark, folder)
-    latest = documents.latest_document_per_id(detail_responses, with_body=True)
-    seeds = documents.typed(latest.select(F.col("body").alias("data")))
+    links = documents.link_urls(F.from_json("body", CREATURE_DDL))
+    latest = documents.latest_document_per_id(detail_responses, {"links": links})
+    seeds = latest.select(F.explode("links").alias("url"))
     return crawl.crawl_linked_resources(seeds, crawl.landed_fetcher(detail_responses))
 
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 class NothingToPublish(RuntimeError):
@@ -65,8 +66,10 @@ class Published:
 def table_overwrite(df: DataFrame, path: str, fmt: str = "parquet", require_rows: bool = True) -> Published:
     """Replace the table at ``path`` with ``df``, whole.
 
-    ``df`` is computed once, into a staging folder beside ``path``. When ``require_rows`` is set and
-    it is empty, ``NothingToPublish`` is raised and the old table is untouched. Errors propagate.
+    ``df`` is computed once, into a staging folder beside ``path``, while an observed metric counts
+    its rows (no second pass). When ``require_rows`` is set and it is empty, ``NothingToPublish`` is
+    raised and the old table is untouched. A new destination is published by renaming the staging
+    folder; an existing one is overwritten from it. Errors propagate.
     """
     spark = df.sparkSession
     if fmt == "delta":
@@ -76,13 +79,18 @@ def table_overwrite(df: DataFrame, path: str, fmt: str = "parquet", require_rows
         df.write.format(fmt).mode("overwrite").save(path)
         return Published(path, n)
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
+    seen = Observation(f"rows-{uuid.uuid4().hex}")
     try:
-        df.write.format(fmt).mode("errorifexists").save(staging)
-        staged = spark.read.format(fmt).load(staging)
-        n = staged.count()
+        df.observe(seen, F.count(F.lit(1)).alias("n")).write.format(fmt).mode("errorifexists").save(staging)
+        n = int(seen.get.get("n", 0))
         if require_rows and n == 0:
             raise NothingToPublish(f"nothing to publish to {path}")
-        staged.write.format(fmt).mode("overwrite").save(path)
+        target, fs = _hadoop_path(spark, path.rstrip("/"))
+        if not fs.exists(target):
+            fs.mkdirs(target.getParent())
+            if fs.rename(_hadoop_path(spark, staging)[0], target):
+                return Published(path, n)
+        spark.read.format(fmt).load(staging).write.format(fmt).mode("overwrite").save(path)
     finally:
         remove_own_folder(spark, staging)
     return Published(path, n)

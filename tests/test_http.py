@@ -125,7 +125,8 @@ def test_crawl_follows_links_level_by_level(spark):
         move1: [(500, "down")],
         target: [(200, json.dumps({"id": 9, "back": {"name": "m", "url": move0}}))],
     }
-    seeds = documents.typed(spark.createDataFrame([(creature(1, "a"),)], "data string"))
+    docs = documents.typed(spark.createDataFrame([(creature(1, "a"),)], "data string"))
+    seeds = docs.select(F.explode(documents.link_urls()).alias("url"))
     fetcher = crawl.http_fetcher(http.Endpoint(BASE, ScriptedTransport(tuple(answers.items())),
                                                parallelism=2, max_attempts=1, backoff_s=0.0))
     rows = {(r["url"], r["level"], r["outcome"], r["kind"])
