@@ -1,6 +1,6 @@
 """Declared schemas: the creature document, the listing page and the landed tables.
 
-The creature schema is the typed table's contract. It is applied with ``from_json`` and no options,
+The creature schema defines the typed table. It is applied with ``from_json`` and no options,
 so Spark prunes it to the fields a query reads and types permissively: a member of the wrong JSON
 kind becomes null, member names match case-sensitively, and the last of repeated members wins.
 """

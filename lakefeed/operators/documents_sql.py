@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the document operators, used as independent tests."""
+"""Expected-result SQL (DuckDB dialect) for the document operators, used as independent tests."""
 
 from __future__ import annotations
 

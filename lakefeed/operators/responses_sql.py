@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the response operators, used as independent tests.
+"""Expected-result SQL (DuckDB dialect) for the response operators, used as independent tests.
 
 Each statement reads the landed tables as views of the same names and states the same result as
 the Spark operator beside it, without sharing its code.

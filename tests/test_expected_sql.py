@@ -1,4 +1,4 @@
-"""Queries against their reference SQL, run by DuckDB over the same landed tables."""
+"""Queries against their expected-result SQL, run by DuckDB over the same landed tables."""
 
 from __future__ import annotations
 
@@ -34,7 +34,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_expected_sql(spark, folder, name):
     query, sql = CASES[name]
     got = rows_of_spark(query(spark, folder))
     want = duckdb_rows(folder, sql)
