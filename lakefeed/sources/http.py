@@ -9,7 +9,7 @@ the driver.
 Fetching is not repeatable, so responses are written once (``land``) and every later step reads the
 landed table: Spark may recompute a plan, and a recomputed fetch would send its requests again.
 Task retries can still repeat a request; delivery is at least once, and ``response_id`` (a hash of
-run, url and attempt) lets readers count a response once.
+run, harvest call, url and attempt) lets readers count a response once.
 
 A *transport* is a picklable object whose ``open()`` returns a function from URL to
 ``(status, body, error)``; ``RequestsTransport`` uses ``requests`` when it is installed, and tests
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import sys
 import time
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
@@ -138,7 +139,11 @@ def fetch(requests_df: DataFrame, endpoint: Endpoint, url_column: str = "request
 
 
 def _response_id(run_id: int, *cols: str):
-    return F.abs(F.xxhash64(F.lit(run_id), *[F.col(c) for c in cols]))
+    """A 63-bit id per attempt: hash of the run, a token of this harvest call (a restarted run
+    requests again under a new token), the URL and the attempt number. A task that Spark retries
+    recomputes the same ids, so a repeated request lands as a copy, never as a new response."""
+    token = uuid.uuid4().hex
+    return F.abs(F.xxhash64(F.lit(run_id), F.lit(token), *[F.col(c) for c in cols]))
 
 
 def harvest_pages(page_plan: DataFrame, endpoint: Endpoint, run_id: int) -> DataFrame:

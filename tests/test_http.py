@@ -145,3 +145,40 @@ def test_request_urls_are_one_path_segment(spark):
         "a b": BASE + "a%20b", "x/y": BASE + "x%2Fy", "q?r#s": BASE + "q%3Fr%23s",
         "é": BASE + "%C3%A9", "t~_.-": BASE + "t~_.-", "st*r": BASE + "st%2Ar", "p+q": BASE + "p%2Bq",
     }
+
+
+def test_restarted_runs_skip_finished_work(spark, scratch):
+    from lakefeed.plans import harvest
+
+    first = {
+        f"{BASE}?limit=2&offset=0": [(200, page(["x", "y"]))],
+        f"{BASE}?limit=2&offset=2": [(503, "busy")],
+    }
+    landing, dest = f"{scratch}/resume-pages", f"{scratch}/resume-listing"
+    harvest.run_listing(spark, endpoint(first), 5, landing, dest, 0, 2, 2)
+    second = {
+        f"{BASE}?limit=2&offset=0": [(200, page(["changed"]))],
+        f"{BASE}?limit=2&offset=2": [(200, page(["z"]))],
+    }
+    result = harvest.run_listing(spark, endpoint(second), 5, landing, dest, 0, 2, 2)
+    assert sorted(r["name"] for r in result.table.collect()) == ["x", "y", "z"]
+    landed = table_scan(spark, landing)
+    assert landed.where("req_offset = 0").count() == 1
+
+    docs = {f"{BASE}x": [(200, creature(1, "x"))], f"{BASE}y": [(500, "down")],
+            f"{BASE}z": [(200, creature(3, "z"))]}
+    landing_d, raw = f"{scratch}/resume-details", f"{scratch}/resume-raw"
+    harvest.run_details(spark, endpoint(docs), 6, result.table, landing_d, raw)
+    docs[f"{BASE}y"] = [(200, creature(2, "y"))]
+    again = harvest.run_details(spark, endpoint(docs), 7, result.table, landing_d, raw)
+    assert sorted(r["name"] for r in again.table.collect()) == ["x", "y", "z"]
+    second_run = table_scan(spark, landing_d).where("run_id = 7")
+    assert sorted(r["req_key"] for r in second_run.collect()) == ["y"]
+
+
+def test_restarted_run_gets_new_response_ids(spark):
+    answers = {f"{BASE}a": [(200, creature(1, "a"))]}
+    keys = spark.createDataFrame([("a",)], "name string")
+    first = http.harvest_details(keys, endpoint(answers), run_id=9).collect()[0]["response_id"]
+    again = http.harvest_details(keys, endpoint(answers), run_id=9).collect()[0]["response_id"]
+    assert first != again
