@@ -393,3 +393,22 @@ def document_changes(raw: DataFrame, details: DataFrame) -> DataFrame:
         .otherwise("changed")
     )
     return per_id.select("id", change.alias("change"))
+
+
+def document_revisions(details: DataFrame) -> DataFrame:
+    """How each creature's document changed over time: per id, the distinct ``ok`` responses
+    holding it, the distinct typed revisions among them (by the digest of the typed row), and the
+    first and last time one landed. Digests are computed where each body is read."""
+    docs = _ok_objects(details, ["response_id", "received_at"])
+    typed_doc = F.from_json("body", CREATURE_DDL)
+    return (
+        docs.select("response_id", "received_at", typed_doc["id"].alias("id"),
+                    row_digest(typed_doc).alias("digest"))
+        .where(F.col("id").isNotNull())
+        .dropDuplicates(["response_id"])
+        .groupBy("id")
+        .agg(F.count(F.lit(1)).alias("n_responses"),
+             F.count_distinct("digest").alias("n_revisions"),
+             F.min("received_at").alias("first_received_at"),
+             F.max("received_at").alias("last_received_at"))
+    )

@@ -292,6 +292,14 @@ def interrupted_runs(spark: SparkSession, folder: str) -> DataFrame:
     return runs.interrupted_runs(_runs(spark, folder))
 
 
+def run_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.run_throughput(_pages(spark, folder), _details(spark, folder))
+
+
+def document_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    return documents.document_revisions(_details(spark, folder))
+
+
 # Estimates.
 
 def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,3 +56,27 @@ def interrupted_runs(runs: DataFrame) -> DataFrame:
                 F.col("first.id").alias("restart_run_id"),
                 F.col("first.state").alias("restart_state"))
     )
+
+
+def run_throughput(page_responses: DataFrame, detail_responses: DataFrame) -> DataFrame:
+    """Request rate per run and stage, from what landed: distinct responses and URLs, the first and
+    last landing time, responses per second over that span (null for a span of zero), and the
+    mean request duration."""
+    def per_stage(df: DataFrame, stage: str) -> DataFrame:
+        return (
+            df.select("response_id", "run_id", "request_url", "received_at", "elapsed_ms")
+            .dropDuplicates(["response_id"])
+            .groupBy("run_id")
+            .agg(F.count(F.lit(1)).alias("n_responses"),
+                 F.count_distinct("request_url").alias("n_urls"),
+                 F.min("received_at").alias("first_received_at"),
+                 F.max("received_at").alias("last_received_at"),
+                 F.avg("elapsed_ms").alias("mean_elapsed_ms"))
+            .withColumn("stage", F.lit(stage))
+        )
+    both = per_stage(page_responses, "listing").unionByName(per_stage(detail_responses, "details"))
+    span = (F.unix_micros("last_received_at") - F.unix_micros("first_received_at")) / F.lit(1_000_000.0)
+    return both.select(
+        "run_id", "stage", "n_responses", "n_urls", "first_received_at", "last_received_at",
+        F.when(span > 0, F.col("n_responses") / span).alias("responses_per_s"),
+        "mean_elapsed_ms")

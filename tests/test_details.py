@@ -191,3 +191,34 @@ def test_sampled_schema_inference(spark, folder):
     for r in rows:
         assert 0 < r["n_sampled"] <= r["n_documents_sampled"]
         assert r["inferred_type"]
+
+
+def test_document_revisions(spark, folder):
+    import json as _json
+    per_id = defaultdict(lambda: {"n": 0, "revs": set(), "times": []})
+    for r, v in ok_objects(folder):
+        if int32(v.get("id")):
+            d = per_id[v["id"]]
+            d["n"] += 1
+            d["revs"].add(_json.dumps(model.type_document(r["body"]), sort_keys=True))
+            d["times"].append(utc(r["received_at"]))
+    want = rows_of([(i, d["n"], len(d["revs"]), min(d["times"]), max(d["times"])) for i, d in per_id.items()])
+    got = rows_of_spark(catalog.document_revisions(spark, folder))
+    assert got == want, diff(got, want)
+
+
+def test_run_throughput(spark, folder):
+    want = []
+    for table, stage in (("page_responses", "listing"), ("detail_responses", "details")):
+        runs = defaultdict(list)
+        for r in model.distinct_by_id(model.read(folder, table)):
+            runs[r["run_id"]].append(r)
+        for run, rows in runs.items():
+            first = min(utc(r["received_at"]) for r in rows)
+            last = max(utc(r["received_at"]) for r in rows)
+            span = (last - first).total_seconds()
+            want.append((run, stage, len(rows), len({r["request_url"] for r in rows}), first, last,
+                         len(rows) / span if span > 0 else None,
+                         sum(r["elapsed_ms"] for r in rows) / len(rows)))
+    got = rows_of_spark(catalog.run_throughput(spark, folder))
+    assert got == rows_of(want), diff(got, rows_of(want))
