@@ -60,3 +60,10 @@ SELECT DISTINCT name AS req_key FROM listing_snapshot
 WHERE name IS NOT NULL AND name <> ''
   AND name NOT IN (SELECT req_key FROM detail_classified WHERE outcome = 'ok')
 """
+
+REQUEST_URLS_SQL = """
+SELECT name,
+       CASE WHEN name IS NULL OR name = '' THEN NULL
+            ELSE 'https://catalog.example.test/api/v2/creature/' || url_encode(name) END AS request_url
+FROM listing_snapshot
+"""

@@ -27,3 +27,23 @@ SELECT r.run_id, r.job, r.started_at, coalesce(s.n, 0)::BIGINT AS n_restarts,
 FROM harvest_runs r LEFT JOIN restarts s ON s.parent_run_id = r.run_id
 WHERE r.state = 'stopped'
 """
+
+RUN_THROUGHPUT_SQL = """
+WITH stages AS (
+  SELECT 'listing' AS stage, * FROM (SELECT DISTINCT ON (response_id) run_id, response_id, request_url,
+                                            received_at, elapsed_ms FROM page_responses)
+  UNION ALL
+  SELECT 'details', * FROM (SELECT DISTINCT ON (response_id) run_id, response_id, request_url,
+                                   received_at, elapsed_ms FROM detail_responses)),
+per_run AS (
+  SELECT run_id, stage, count(*)::BIGINT AS n_responses, count(DISTINCT request_url)::BIGINT AS n_urls,
+         min(received_at) AS first_received_at, max(received_at) AS last_received_at,
+         avg(elapsed_ms)::DOUBLE AS mean_elapsed_ms
+  FROM stages GROUP BY run_id, stage)
+SELECT run_id, stage, n_responses, n_urls, first_received_at, last_received_at,
+       CASE WHEN epoch_us(last_received_at) > epoch_us(first_received_at)
+            THEN n_responses / ((epoch_us(last_received_at) - epoch_us(first_received_at)) / 1e6) END
+         AS responses_per_s,
+       mean_elapsed_ms
+FROM per_run
+"""

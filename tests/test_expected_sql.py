@@ -30,6 +30,12 @@ CASES = {
     "duplicate_raw_documents": (catalog.duplicate_raw_documents, documents_sql.DUPLICATE_RAW_DOCUMENTS_SQL),
     "run_outcomes": (catalog.run_outcomes, runs_sql.RUN_OUTCOMES_SQL),
     "interrupted_runs": (catalog.interrupted_runs, runs_sql.INTERRUPTED_RUNS_SQL),
+    "run_throughput": (catalog.run_throughput, runs_sql.RUN_THROUGHPUT_SQL),
+    "request_url": (catalog.request_url, keys_sql.REQUEST_URLS_SQL),
+    "paged_scan": (catalog.paged_scan, pages_sql.PAGED_SCAN_SQL),
+    "ingest_listing": (catalog.ingest_listing, pages_sql.LISTING_RECORDS_SQL),
+    "listing_overlaps": (catalog.listing_overlaps, pages_sql.LISTING_OVERLAPS_SQL),
+    "listing_changes": (catalog.listing_changes, pages_sql.LISTING_CHANGES_SQL),
 }
 
 
