@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakefeed.functions.jsonfacts import page_elements
 from lakefeed.functions.outcomes import member_kind, with_page_outcome
-from lakefeed.sources.tables import shared_folder
+from lakefeed.operators import payload
 from lakefeed.operators.responses import FINAL, LATEST, order_key
+from lakefeed.sources.tables import shared_folder
 
 
 def page_plan(runs: DataFrame) -> DataFrame:
@@ -118,45 +118,22 @@ def listed_names(pages: DataFrame, non_empty: bool = True) -> DataFrame:
     return rows.where(F.col("name") != "") if non_empty else rows
 
 
-def _inferred_type(kinds: list[str]) -> T.DataType:
-    seen = {k for k in kinds if k != "null"}
-    if seen and seen <= {"integer"}:
-        return T.LongType()
-    return T.StringType()
-
-
-def records_to_table(pages: DataFrame) -> DataFrame:
-    """Listing records as a table whose columns and types come from the records themselves.
-
-    Records are the object elements of every distinct usable page response. Columns are the member
-    names found in any record, sorted; a member whose values are all JSON integers is ``bigint``,
-    any other member is ``string`` (non-strings as their JSON text). Missing members are null.
-
-    The inferred schema (one row per member name and kind) is the only thing brought to the
-    driver; the records are then typed by ``from_json`` on the executors.
-    """
-    records = (
+def listing_record_texts(pages: DataFrame) -> DataFrame:
+    """Object elements of ``results`` on every distinct usable page response, as JSON text
+    (``record``), with their member kinds, one row per element."""
+    return (
         usable_pages(pages)
         .select("response_id", F.explode("elements").alias("e"))
         .where(F.col("e.kind") == "object")
         .select("response_id", F.col("e.position").alias("position"),
-                F.col("e.text").alias("text"), F.col("e.members").alias("members"))
+                F.col("e.text").alias("record"), F.col("e.members").alias("members"))
         .dropDuplicates(["response_id", "position"])
     )
-    kinds = (
-        records.select(F.explode("members").alias("m"))
-        .groupBy(F.col("m.name").alias("name"))
-        .agg(F.collect_set("m.kind").alias("kinds"))
-        .collect()
-    )
-    schema = T.StructType([
-        T.StructField(r["name"], _inferred_type(r["kinds"]))
-        for r in sorted(kinds, key=lambda r: r["name"].encode("utf-8"))
-    ])
-    if not schema.fields:
-        return records.select(F.lit(None).alias("value")).limit(0)
-    parsed = records.select(F.from_json("text", schema).alias("r"))
-    return parsed.select(*[F.col("r").getField(f.name).alias(f.name) for f in schema.fields])
+
+
+def records_to_table(pages: DataFrame) -> DataFrame:
+    """Listing records as a table whose columns and types come from the records themselves."""
+    return payload.records_to_table(listing_record_texts(pages), "record", members="members")
 
 
 def _query_int(url: Column, name: str) -> Column:

@@ -150,3 +150,19 @@ def test_pack_then_parse_round_trip(spark):
     assert all(set(json.loads(t)) == {"name", "url"} for t in texts)
     back = payload.expand_struct(payload.parse_payload(packed, "name string, url string"), "parsed")
     assert sorted(back.collect(), key=str) == sorted([tuple(r) for r in rows], key=str)
+
+
+def test_records_to_table_infers_columns_from_the_records(spark):
+    # Made-up records with mixed member kinds, a missing member and exotic names.
+    texts = ['{"b": 1, "a": "x", "n": 5}', '{"b": 2, "a": 3, "z": [1, {"k": true}]}',
+             '{"b": null, "A": 1.5, "n": 7}', '{"c": {"x": 1}}']
+    df = spark.createDataFrame([(t,) for t in texts], "record string")
+    table = payload.records_to_table(df)
+    assert table.columns == ["A", "a", "b", "c", "n", "z"]
+    types = dict(table.dtypes)
+    assert (types["b"], types["n"], types["a"], types["A"], types["c"]) == ("bigint", "bigint", "string", "string", "string")
+    rows = sorted((tuple(r) for r in table.collect()), key=str)
+    assert (None, "3", 2, None, None, '[1,{"k":true}]') in rows
+    assert ("1.5", None, None, None, 7, None) in rows
+    assert (None, None, None, '{"x":1}', None, None) in rows
+    assert len(rows) == 4
