@@ -94,9 +94,11 @@ def quarantine_raw_documents(raw: DataFrame, typed_dest: str, quarantine_dest: s
     """Split the raw table before typing: rows that give a usable typed row go to the typed table,
     the others, with the first failing reason, to the quarantine table.
 
-    Reasons: ``not_json``, ``not_object``, ``bad_id``. Reports rows per reason.
+    Reasons: ``not_json``, ``not_object``, ``bad_id``. The rows are checked once and checkpointed
+    to the shared folder, so both tables are written from one pass of the JSON check.
+    Reports rows per reason.
     """
-    checked = documents.quarantine_reasons(raw)
+    checked = documents.quarantine_reasons(raw).checkpoint()
     spark = raw.sparkSession
     passing = documents.refine(checked.where(F.col("reason").isNull()).select("data"))
     table_overwrite(passing, typed_dest, fmt, require_rows=False)
