@@ -24,6 +24,7 @@ def _queries() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job or query."""
     parser = argparse.ArgumentParser(prog="lakefeed")
     sub = parser.add_subparsers(dest="command", required=True)
     listing = sub.add_parser("listing", help="scan the paged listing and publish the listing table")

@@ -79,6 +79,7 @@ def with_page_outcome(df: DataFrame, facts: str = "facts") -> DataFrame:
 
 
 def is_object(facts: str = "facts") -> Column:
+    """Whether the classified body is a JSON object."""
     return F.col(facts)["kind"] == F.lit("object")
 
 

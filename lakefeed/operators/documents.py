@@ -42,6 +42,7 @@ def _children(docs: DataFrame, array: str, pos: str) -> DataFrame:
 
 
 def explode_abilities(docs: DataFrame) -> DataFrame:
+    """One row per non-null ability slot: ``id, position, ability_name, ability_url, slot, is_hidden``."""
     return _children(docs, "abilities", "position").select(
         "id", "position",
         F.col("e.ability.name").alias("ability_name"), F.col("e.ability.url").alias("ability_url"),
@@ -49,23 +50,27 @@ def explode_abilities(docs: DataFrame) -> DataFrame:
 
 
 def explode_forms(docs: DataFrame) -> DataFrame:
+    """One row per non-null form link: ``id, position, form_name, form_url``."""
     return _children(docs, "forms", "position").select(
         "id", "position", F.col("e.name").alias("form_name"), F.col("e.url").alias("form_url"))
 
 
 def explode_game_indices(docs: DataFrame) -> DataFrame:
+    """One row per non-null game index entry: ``id, position, game_index, version_name``."""
     return _children(docs, "game_indices", "position").select(
         "id", "position", F.col("e.game_index").alias("game_index"),
         F.col("e.version.name").alias("version_name"))
 
 
 def explode_stats(docs: DataFrame) -> DataFrame:
+    """One row per non-null stat entry: ``id, position, stat_name, base_stat, effort``."""
     return _children(docs, "stats", "position").select(
         "id", "position", F.col("e.stat.name").alias("stat_name"),
         F.col("e.base_stat").alias("base_stat"), F.col("e.effort").alias("effort"))
 
 
 def explode_types(docs: DataFrame) -> DataFrame:
+    """One row per non-null type slot: ``id, position, slot, type_name``."""
     return _children(docs, "types", "position").select(
         "id", "position", F.col("e.slot").alias("slot"), F.col("e.type.name").alias("type_name"))
 
@@ -81,6 +86,7 @@ def _grandchildren(docs: DataFrame, array: str, outer: str, inner_array: str, in
 
 
 def explode_held_items(docs: DataFrame) -> DataFrame:
+    """One row per non-null version detail of each non-null held item, with both positions."""
     rows = _grandchildren(docs, "held_items", "item_position", "version_details", "detail_position",
                           {"item_name": F.col("e.item.name")})
     return rows.select("id", "item_position", "item_name", "detail_position",
@@ -88,6 +94,7 @@ def explode_held_items(docs: DataFrame) -> DataFrame:
 
 
 def explode_moves(docs: DataFrame) -> DataFrame:
+    """One row per non-null version-group detail of each non-null move, with both positions."""
     rows = _grandchildren(docs, "moves", "move_position", "version_group_details", "detail_position",
                           {"move_name": F.col("e.move.name")})
     return rows.select(
@@ -99,6 +106,7 @@ def explode_moves(docs: DataFrame) -> DataFrame:
 
 
 def explode_past_types(docs: DataFrame) -> DataFrame:
+    """One row per non-null type of each non-null past-types entry, with both positions."""
     rows = _grandchildren(docs, "past_types", "past_position", "types", "type_position",
                           {"generation_name": F.col("e.generation.name")})
     return rows.select("id", "past_position", "generation_name", "type_position",

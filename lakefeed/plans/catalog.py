@@ -54,64 +54,79 @@ def _raw_docs(spark, folder):
 # Fetch outcomes and landed responses.
 
 def fetch_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetch outcome of every distinct landed detail response, the basis of what is kept or reported."""
     return responses.fetch_outcomes(_details(spark, folder))
 
 
 def drop_empty_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct detail responses that carry a real document, bodies exactly as received."""
     return responses.drop_empty_payloads(_details(spark, folder))
 
 
 def failed_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listing or detail request that gave no usable data, with outcome, status and error."""
     return responses.failed_requests(_pages(spark, folder), _details(spark, folder))
 
 
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Responses and records per run and outcome: the figures each harvest stage reports."""
     return responses.stage_counts(_pages(spark, folder), _details(spark, folder))
 
 
 def settled_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per details run and key: attempts made and the outcome the key finally settled on."""
     return responses.settled_outcomes(_details(spark, folder))
 
 
 def retry_recoveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys that failed in a run but were fetched on a retry, with how the first attempt failed."""
     return responses.retry_recoveries(_details(spark, folder))
 
 
 def payload_size_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and UTF-8 size profile of landed bodies per outcome, for capacity planning."""
     return responses.payload_size_stats(_details(spark, folder))
 
 
 def largest_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty largest ok documents, which bound row sizes and parse memory."""
     return responses.largest_documents(_details(spark, folder))
 
 
 def top_requested_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten keys with the most distinct requests: the hot keys of the request load."""
     return responses.top_requested_keys(_details(spark, folder))
 
 
 # The paged listing.
 
 def page_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Offsets each listing run must request, from its start to an inclusive maximum."""
     return pages.page_plan(_runs(spark, folder))
 
 
 def unwrap_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every element of every usable listing page, as JSON text, repeats kept."""
     return pages.unwrap_pages(_pages(spark, folder))
 
 
 def paged_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The listing as one table: per page, the freshest usable response of any run."""
     return pages.paged_scan(_pages(spark, folder))
 
 
 def records_to_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing records as a table whose columns and types are inferred from the records."""
     return pages.records_to_table(_pages(spark, folder))
 
 
 def listing_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Names a listing run saw on more than one page: the trace of a shifting collection."""
     return pages.listing_overlaps(_pages(spark, folder))
 
 
 def follow_next_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listing run walked from its first page along every page's next link."""
     return pages.follow_next_links(_runs(spark, folder), _pages(spark, folder))
 
 
@@ -132,60 +147,73 @@ def listing_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resume_listing_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages that stopped listing runs still have to request."""
     return jobs.resume_listing_pages(_runs(spark, folder), _pages(spark, folder))
 
 
 def merge_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the listing upserted by name: new names added, urls refreshed, old names kept."""
     result = jobs.merge_listing(_listing(spark, folder), _pages(spark, folder),
                                output_root(spark, "listing"))
     return result.table
 
 
 def ingest_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the listing table from each run's usable pages; reports pages and records."""
     return jobs.ingest_listing(_pages(spark, folder), output_root(spark, "listing")).table
 
 
 # Keys and the keyed lookup.
 
 def select_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The key column of the listing exactly as stored: the work list of the detail fetch."""
     return keys.select_keys(_listing(spark, folder))
 
 
 def request_url(spark: SparkSession, folder: str) -> DataFrame:
+    """Detail request URL per listed row, the key encoded as one path segment."""
     return keys.request_url(_listing(spark, folder))
 
 
 def key_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per distinct listed name: null, empty, padded, URL-unsafe and repeated flags."""
     return keys.key_validation(_listing(spark, folder))
 
 
 def keyed_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per listed row whose key's latest answer is ok: the lookup as an inner join."""
     return keys.keyed_fetch(_listing(spark, folder), _details(spark, folder))
 
 
 def listed_key_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Per listed key: requests made, latest outcome and whether any was ok."""
     return keys.listed_key_status(_listing(spark, folder), _details(spark, folder))
 
 
 def resume_detail_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed keys with no ok document yet: what a restarted details run still fetches."""
     return keys.resume_detail_keys(_listing(spark, folder), _details(spark, folder))
 
 
 def key_name_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Ok documents whose own name is not the key they were requested by."""
     return keys.key_name_mismatches(_details(spark, folder))
 
 
 def pack_payload(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listing row as JSON text, nulls written and non-ASCII kept literal."""
     return payload.pack_payload(_listing(spark, folder), ["name", "url"])
 
 
 def ingest_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the raw table: per listed row, its key's ok document exactly as received."""
     result = jobs.ingest_details(_listing(spark, folder), _details(spark, folder),
                                  output_root(spark, "raw"))
     return result.table
 
 
 def catalogue_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """List, fetch and type end to end, then report each creature's id and number of moves."""
     return jobs.catalogue_refresh(_pages(spark, folder), _details(spark, folder),
                                   output_root(spark, "catalogue")).table
 
@@ -193,128 +221,158 @@ def catalogue_refresh(spark: SparkSession, folder: str) -> DataFrame:
 # Creature documents.
 
 def explode_abilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Child table of ability slots of every stored document."""
     return documents.explode_abilities(_raw_docs(spark, folder))
 
 
 def explode_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """Child table of form links of every stored document."""
     return documents.explode_forms(_raw_docs(spark, folder))
 
 
 def explode_game_indices(spark: SparkSession, folder: str) -> DataFrame:
+    """Child table of per-version game indices of every stored document."""
     return documents.explode_game_indices(_raw_docs(spark, folder))
 
 
 def explode_held_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Child table of held items and their per-version rarities (both array levels)."""
     return documents.explode_held_items(_raw_docs(spark, folder))
 
 
 def explode_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Child table of moves and how each is learned per version group (both array levels)."""
     return documents.explode_moves(_raw_docs(spark, folder))
 
 
 def explode_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Child table of base stats of every stored document."""
     return documents.explode_stats(_raw_docs(spark, folder))
 
 
 def explode_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Child table of current type slots of every stored document."""
     return documents.explode_types(_raw_docs(spark, folder))
 
 
 def explode_past_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Child table of past types per generation (both array levels)."""
     return documents.explode_past_types(_raw_docs(spark, folder))
 
 
 def flatten_sprites(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per image URL in each stored document's sprites."""
     return documents.flatten_sprites(_raw_docs(spark, folder))
 
 
 def linked_resource_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct linked resource URL, its kind and how often documents link it."""
     return documents.linked_resource_urls(_raw_docs(spark, folder))
 
 
 def typed_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and null rows per declared top-level column of the typed raw table."""
     return documents.typed_null_profile(_raw_docs(spark, folder))
 
 
 def creature_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One summary row per distinct stored document: sizes, stat total, primary type."""
     return documents.creature_summary(_raw(spark, folder))
 
 
 def type_stat_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean base stat per creature type and stat over distinct stored documents."""
     return documents.type_stat_averages(_raw(spark, folder))
 
 
 def move_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct creatures able to learn each move."""
     return documents.move_popularity(_raw_docs(spark, folder))
 
 
 def ability_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct creatures having each ability, and having it hidden."""
     return documents.ability_popularity(_raw_docs(spark, folder))
 
 
 def duplicate_raw_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw document texts stored more than once, byte for byte."""
     return documents.duplicate_raw_documents(_raw(spark, folder))
 
 
 def latest_document_per_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Per creature id, the most recently received ok document."""
     return documents.latest_document_per_id(_details(spark, folder))
 
 
 def document_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per creature id: added, removed, changed or same between the raw table and the latest fetch."""
     return documents.document_changes(_raw(spark, folder), _details(spark, folder))
 
 
 def undeclared_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-level members of fetched documents that the declared schema lacks: schema drift."""
     return documents.undeclared_fields(_details(spark, folder))
 
 
 def lost_scalar_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Per top-level scalar field, values sent and values lost to permissive typing."""
     return documents.lost_scalar_values(_details(spark, folder))
 
 
 def quarantine_raw_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the raw table into typed rows and quarantined rows; returns the quarantined ones with reasons."""
     root = output_root(spark, "refine")
     result = jobs.quarantine_raw_documents(_raw(spark, folder), f"{root}/typed", f"{root}/quarantine")
     return result.table
 
 
 def refine_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the typed table (19 declared columns) from the raw table."""
     return jobs.refine_details(_raw(spark, folder), output_root(spark, "typed")).table
 
 
 # Runs.
 
 def run_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per harvest run: responses received, how many were usable, and duration."""
     return runs.run_outcomes(_runs(spark, folder), _pages(spark, folder), _details(spark, folder))
 
 
 def interrupted_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Stopped runs, how many restarts resumed them, and how the first restart ended."""
     return runs.interrupted_runs(_runs(spark, folder))
 
 
 def run_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and stage: responses, URLs, landing span, responses per second, mean duration."""
     return runs.run_throughput(_pages(spark, folder), _details(spark, folder))
 
 
 def document_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per creature id: ok responses and distinct typed revisions over time."""
     return documents.document_revisions(_details(spark, folder))
 
 
 # Estimates.
 
 def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct keys requested per details run (HyperLogLog++)."""
     return sketches.approx_distinct_keys(_details(spark, folder))
 
 
 def latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median, 95th and 99th percentile request latency per stage."""
     return sketches.latency_quantiles(_pages(spark, folder), _details(spark, folder))
 
 
 def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys holding at least 5% of all distinct requests, with their request counts."""
     return sketches.approx_hot_keys(_details(spark, folder))
 
 
 def sampled_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
+    """Types of the top-level members of ok documents, inferred from a random sample."""
     return sketches.sampled_schema_inference(_details(spark, folder))
 
 
@@ -335,18 +393,21 @@ def _stream_paths(spark: SparkSession, job: str) -> tuple[str, str]:
 
 
 def stream_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Continuously maintained counts of distinct responses per UTC hour and outcome."""
     table, checkpoint = _stream_paths(spark, "outcome-counts")
     stream = streams.read_detail_stream(spark, folder, "detail_responses.parquet")
     return streams.stream_outcome_counts(stream, table, checkpoint)
 
 
 def stream_ingest_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Append each distinct ok response to the raw table exactly once, as it lands."""
     table, checkpoint = _stream_paths(spark, "raw-stream")
     stream = streams.read_detail_stream(spark, folder, "detail_responses.parquet")
     return streams.stream_ingest_details(stream, table, checkpoint)
 
 
 def stream_latest_per_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Continuously upserted latest ok document per creature id."""
     table, checkpoint = _stream_paths(spark, "latest-per-id")
     stream = streams.read_detail_stream(spark, folder, "detail_responses.parquet")
     return streams.stream_latest_per_id(stream, table, checkpoint)
