@@ -50,6 +50,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def input_bytes(spark: SparkSession, folder: str, files: str = "*") -> int:
+    """Total size of the files in ``folder`` matching the glob ``files`` (a metadata listing)."""
+    p, fs = _hadoop_path(spark, f"{folder.rstrip('/')}/{files}")
+    statuses = fs.globStatus(p) or []
+    return int(sum(fs.getContentSummary(s.getPath()).getLength() for s in statuses))
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the same run (staging, scratch)."""
     p, fs = _hadoop_path(spark, path)

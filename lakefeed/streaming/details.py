@@ -34,8 +34,29 @@ def read_detail_stream(spark: SparkSession, folder: str, files: str | None = Non
     return reader.parquet(folder)
 
 
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def state_partitions_for(n_bytes: int, bytes_per_partition: int = 8 << 30, most: int = 2048) -> int:
+    """Partitions for a stream's state, from the bytes of landed input it will read.
+
+    The state holds only small keys (response ids, windows, creature ids), a few hundred times
+    smaller than the bodies landed, and every state partition costs a store to open and commit in
+    each micro-batch. So one partition covers ``bytes_per_partition`` of input, between 1 and
+    ``most``. The count is fixed in the checkpoint at the first run: size it for the data to come.
+    """
+    return max(1, min(most, -(-n_bytes // bytes_per_partition)))
+
+
+def _run(writer, checkpoint: str, spark: SparkSession, state_partitions: int | None) -> None:
+    """Run a query until no input is left. ``state_partitions`` (when given) sets the partitions
+    of its stateful operators for a first run; the session's setting is restored once the query
+    has started, since a started query keeps its own copy of the configuration."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    if state_partitions:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(key, before)
     query.awaitTermination()
 
 
@@ -53,12 +74,14 @@ def outcome_counts(stream: DataFrame) -> DataFrame:
     )
 
 
-def stream_outcome_counts(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
+def stream_outcome_counts(stream: DataFrame, table: str, checkpoint: str,
+                          state_partitions: int | None = None) -> DataFrame:
     """Keep the counts table current: every micro-batch replaces it with the complete counts."""
     def publish(batch: DataFrame, batch_id: int) -> None:
         table_overwrite(batch, table, require_rows=False)
 
-    _run(outcome_counts(stream).writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    _run(outcome_counts(stream).writeStream.outputMode("complete").foreachBatch(publish), checkpoint,
+         stream.sparkSession, state_partitions)
     return table_scan(stream.sparkSession, table)
 
 
@@ -72,10 +95,11 @@ def ok_documents(stream: DataFrame) -> DataFrame:
     )
 
 
-def stream_ingest_details(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
+def stream_ingest_details(stream: DataFrame, table: str, checkpoint: str,
+                          state_partitions: int | None = None) -> DataFrame:
     """Append every distinct ``ok`` response to the raw table exactly once (file sink log)."""
     writer = ok_documents(stream).writeStream.outputMode("append").format("parquet").option("path", table)
-    _run(writer, checkpoint)
+    _run(writer, checkpoint, stream.sparkSession, state_partitions)
     return table_scan(stream.sparkSession, table)
 
 
@@ -107,7 +131,8 @@ def upsert_latest(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     )
 
 
-def stream_latest_per_id(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
+def stream_latest_per_id(stream: DataFrame, table: str, checkpoint: str,
+                         state_partitions: int | None = None) -> DataFrame:
     """Keep one current row per creature id: each micro-batch's updated ids are upserted."""
     spark = stream.sparkSession
 
@@ -115,5 +140,6 @@ def stream_latest_per_id(stream: DataFrame, table: str, checkpoint: str) -> Data
         current = table_scan(spark, table) if table_exists(spark, table) else None
         table_overwrite(upsert_latest(current, batch), table, require_rows=False)
 
-    _run(latest_candidates(stream).writeStream.outputMode("update").foreachBatch(publish), checkpoint)
+    _run(latest_candidates(stream).writeStream.outputMode("update").foreachBatch(publish), checkpoint,
+         spark, state_partitions)
     return table_scan(spark, table)
