@@ -43,16 +43,25 @@ def _key_missing(key: Column) -> Column:
     return key.isNull() | (key == F.lit(""))
 
 
-def with_detail_outcome(df: DataFrame, key: str = "req_key", facts: str = "facts") -> DataFrame:
-    """Add ``facts`` (see ``json_facts``) and ``outcome`` to detail responses."""
+def with_detail_outcome(df: DataFrame, key: str = "req_key", facts: str = "facts",
+                        check_key: bool = True) -> DataFrame:
+    """Add ``facts`` (see ``json_facts``) and ``outcome`` to detail responses.
+
+    With ``check_key`` a response to a null or empty key is ``bad_request`` whatever came back.
+    Without it the outcome judges only what was received, so a document answered to a missing
+    key still counts as ``ok``: reports about documents use it, reports about requests do not.
+    """
     df = spread(df)
     k, status, body = F.col(key), F.col("status"), F.col("body")
-    needs_body = ~_key_missing(k) & status.isNotNull() & (status < 400)
+    needs_body = status.isNotNull() & (status < 400)
+    if check_key:
+        needs_body = ~_key_missing(k) & needs_body
     df = df.withColumn(facts, json_facts(F.when(needs_body, body)))
     f = F.col(facts)
+    first = F.when(_key_missing(k), "bad_request") if check_key else None
     outcome = (
-        F.when(_key_missing(k), "bad_request")
-        .when(status.isNull(), "network_error")
+        (first.when(status.isNull(), "network_error") if first is not None
+         else F.when(status.isNull(), "network_error"))
         .when(status >= 400, "http_error")
         .when(body.isNull() | ~F.coalesce(f["valid"], F.lit(False)), "bad_json")
         .when(f["falsy"], "empty")

@@ -299,7 +299,8 @@ def duplicate_raw_documents(raw: DataFrame) -> DataFrame:
 
 def _ok_objects(details: DataFrame, keep: list[str]) -> DataFrame:
     return (
-        with_detail_outcome(details.select(*dict.fromkeys([*keep, "req_key", "status", "body"])))
+        with_detail_outcome(details.select(*dict.fromkeys([*keep, "req_key", "status", "body"])),
+                            check_key=False)
         .where((F.col("outcome") == "ok") & (F.col("facts.kind") == "object"))
     )
 

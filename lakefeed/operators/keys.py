@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakefeed.functions.outcomes import member_kind, with_detail_outcome
+from lakefeed.functions.jsonfacts import json_facts
+from lakefeed.functions.outcomes import member_kind, spread, with_detail_outcome
 from lakefeed.functions.urls import DEFAULT_BASE, detail_url
 from lakefeed.operators.responses import LATEST, order_key
 
@@ -64,6 +65,26 @@ def answers(details: DataFrame, with_body: bool = False) -> DataFrame:
     )
 
 
+def document_answers(details: DataFrame) -> DataFrame:
+    """Each requested key's answer when it is a document: ``req_key, response_id, body`` of the
+    latest response, kept only when its status is below 400 and its body a non-empty JSON object.
+    Unlike ``answers``, any key string counts, the empty one included."""
+    rows = details.select("response_id", "req_key", "received_at", "status", "body")
+    facts = json_facts(F.when(F.col("status") < 400, F.col("body")))
+    is_document = (
+        F.col("status").isNotNull() & (F.col("status") < 400)
+        & F.coalesce(facts["valid"], F.lit(False)) & (facts["kind"] == "object") & ~facts["falsy"]
+    )
+    latest = F.max_by(F.struct("response_id", "body", is_document.alias("is_document")),
+                      order_key(*LATEST))
+    return (
+        spread(rows).where(F.col("req_key").isNotNull())
+        .groupBy("req_key").agg(latest.alias("a"))
+        .where(F.col("a.is_document"))
+        .select("req_key", "a.response_id", "a.body")
+    )
+
+
 def keyed_fetch(listing: DataFrame, details: DataFrame) -> DataFrame:
     """One row per listed row whose key's answer is ``ok``: ``name, response_id, body``.
     Misses vanish; a name listed n times gives n rows."""
@@ -117,13 +138,13 @@ def resume_detail_keys(listing: DataFrame, details: DataFrame) -> DataFrame:
 def key_name_mismatches(details: DataFrame) -> DataFrame:
     """``ok`` documents whose own top-level ``name`` is not a string equal to the requested key."""
     classified = (
-        with_detail_outcome(details.select("response_id", "req_key", "status", "body"))
+        with_detail_outcome(details.select("response_id", "req_key", "status", "body"), check_key=False)
         .where((F.col("outcome") == "ok") & (F.col("facts.kind") == "object"))
     )
     doc_name = F.when(member_kind("name") == "string",
                       F.from_json("body", "name string")["name"])
     return (
         classified.select("response_id", "req_key", doc_name.alias("doc_name"))
-        .where(F.col("doc_name").isNull() | (F.col("doc_name") != F.col("req_key")))
+        .where(F.col("doc_name").isNull() | ~F.col("doc_name").eqNullSafe(F.col("req_key")))
         .dropDuplicates(["response_id"])
     )

@@ -142,9 +142,10 @@ def payload_size_stats(details: DataFrame) -> DataFrame:
 
 
 def largest_documents(details: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` largest ``ok`` bodies by UTF-8 size, ranked 1 to ``n``, ties by response id."""
+    """The ``n`` largest ``ok`` bodies by UTF-8 size, ranked 1 to ``n``, ties by response id.
+    A body counts by what was received, whatever key it was requested by."""
     sized = (
-        with_detail_outcome(details.select("response_id", "req_key", "status", "body"))
+        with_detail_outcome(details.select("response_id", "req_key", "status", "body"), check_key=False)
         .where(F.col("outcome") == "ok")
         .select("response_id", "req_key", F.octet_length("body").cast("bigint").alias("body_bytes"))
         .dropDuplicates(["response_id"])

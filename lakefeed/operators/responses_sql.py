@@ -34,6 +34,18 @@ detail_classified AS (
   FROM detail_once)
 """
 
+# Distinct detail responses with `body_ok`: a document was received, whatever the key.
+DETAIL_BODY_OK_CTE = f"""
+detail_once_b AS (SELECT DISTINCT ON (response_id) * FROM detail_responses),
+detail_bodies AS (
+  SELECT *, CASE
+    WHEN status IS NULL OR status >= 400 THEN false
+    WHEN body IS NULL OR NOT json_valid(body) THEN false
+    WHEN {falsy_sql('body')} THEN false
+    ELSE true END AS body_ok
+  FROM detail_once_b)
+"""
+
 # Distinct page responses with their outcome and number of results.
 PAGE_OUTCOMES_CTE = """
 page_once AS (SELECT DISTINCT ON (response_id) * FROM page_responses),
@@ -109,11 +121,11 @@ FROM detail_classified GROUP BY outcome
 """
 
 LARGEST_DOCUMENTS_SQL = f"""
-WITH {DETAIL_OUTCOMES_CTE},
+WITH {DETAIL_BODY_OK_CTE},
 ranked AS (
   SELECT row_number() OVER (ORDER BY strlen(body) DESC, response_id ASC)::INTEGER AS rank,
          response_id, req_key, strlen(body)::BIGINT AS body_bytes
-  FROM detail_classified WHERE outcome = 'ok')
+  FROM detail_bodies WHERE body_ok)
 SELECT * FROM ranked WHERE rank <= 20
 """
 

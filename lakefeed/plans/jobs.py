@@ -171,10 +171,7 @@ def catalogue_refresh(page_responses: DataFrame, detail_responses: DataFrame, de
     table_overwrite(listed, f"{root}/listing", fmt)
     listing = table_scan(spark, f"{root}/listing", fmt)
 
-    docs = (
-        keys.answers(detail_responses, with_body=True)
-        .where((F.col("outcome") == "ok") & (F.col("kind") == "object"))
-    )
+    docs = keys.document_answers(detail_responses)
     raw = listing.join(docs, F.col("name") == F.col("req_key"), "inner").select(
         "name", F.col("body").alias("data"))
     table_overwrite(raw, f"{root}/raw", fmt)

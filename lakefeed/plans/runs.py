@@ -16,7 +16,8 @@ def run_outcomes(runs: DataFrame, page_responses: DataFrame, detail_responses: D
         .dropDuplicates(["response_id"])
     )
     details = (
-        with_detail_outcome(detail_responses.select("response_id", "run_id", "req_key", "status", "body"))
+        with_detail_outcome(detail_responses.select("response_id", "run_id", "req_key", "status", "body"),
+                            check_key=False)
         .select("response_id", "run_id", (F.col("outcome") == "ok").alias("ok"))
         .dropDuplicates(["response_id"])
     )

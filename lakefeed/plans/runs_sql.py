@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from lakefeed.operators.responses_sql import DETAIL_OUTCOMES_CTE, PAGE_OUTCOMES_CTE
+from lakefeed.operators.responses_sql import DETAIL_BODY_OK_CTE, PAGE_OUTCOMES_CTE
 
 RUN_OUTCOMES_SQL = f"""
-WITH {DETAIL_OUTCOMES_CTE}, {PAGE_OUTCOMES_CTE},
+WITH {DETAIL_BODY_OK_CTE}, {PAGE_OUTCOMES_CTE},
 per_run AS (
-  SELECT run_id, count(*) AS n, count(*) FILTER (WHERE outcome = 'ok') AS n_ok FROM (
-    SELECT run_id, outcome FROM page_classified
-    UNION ALL SELECT run_id, outcome FROM detail_classified) GROUP BY run_id)
+  SELECT run_id, count(*) AS n, count(*) FILTER (WHERE ok) AS n_ok FROM (
+    SELECT run_id, outcome = 'ok' AS ok FROM page_classified
+    UNION ALL SELECT run_id, body_ok FROM detail_bodies) GROUP BY run_id)
 SELECT r.run_id, r.job, r.state, coalesce(p.n, 0)::BIGINT AS n_responses,
        coalesce(p.n_ok, 0)::BIGINT AS n_ok,
        (epoch_us(r.ended_at) - epoch_us(r.started_at)) / 1e6 AS duration_s

@@ -86,9 +86,11 @@ def stream_outcome_counts(stream: DataFrame, table: str, checkpoint: str,
 
 
 def ok_documents(stream: DataFrame) -> DataFrame:
-    """Each distinct ``ok`` response once: ``response_id, req_key, received_at, data``."""
+    """Each distinct ``ok`` response once: ``response_id, req_key, received_at, data``. A response
+    is ``ok`` by what was received, whatever key it was requested by."""
     return (
-        with_detail_outcome(stream.select("response_id", "req_key", "received_at", "status", "body"))
+        with_detail_outcome(stream.select("response_id", "req_key", "received_at", "status", "body"),
+                            check_key=False)
         .where(F.col("outcome") == "ok")
         .select("response_id", "req_key", "received_at", F.col("body").alias("data"))
         .dropDuplicates(["response_id"])
@@ -106,7 +108,8 @@ def stream_ingest_details(stream: DataFrame, table: str, checkpoint: str,
 def latest_candidates(stream: DataFrame) -> DataFrame:
     """Per creature id, the latest ``ok`` object document seen so far (streaming aggregation)."""
     docs = (
-        with_detail_outcome(stream.select("response_id", "req_key", "received_at", "status", "body"))
+        with_detail_outcome(stream.select("response_id", "req_key", "received_at", "status", "body"),
+                            check_key=False)
         .where((F.col("outcome") == "ok") & (F.col("facts.kind") == "object"))
     )
     top = F.from_json("body", "id int, name string")

@@ -114,6 +114,14 @@ def detail_outcome(r):
     return "ok"
 
 
+def body_ok(r):
+    """Whether a detail response carries a document, judged only by what was received."""
+    if r["status"] is None or r["status"] >= 400:
+        return False
+    valid, value = decode(r["body"])
+    return valid and not falsy(value)
+
+
 def page_results(r):
     """The `results` list of a usable page response, else None."""
     if r["status"] is None or r["status"] >= 400:

@@ -21,7 +21,7 @@ def details(folder):
 def ok_objects(folder):
     out = []
     for r in details(folder):
-        if model.detail_outcome(r) == "ok":
+        if model.body_ok(r):
             value = model.decode(r["body"])[1]
             if isinstance(value, dict):
                 out.append((r, value))

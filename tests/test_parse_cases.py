@@ -166,3 +166,23 @@ def test_records_to_table_infers_columns_from_the_records(spark):
     assert ("1.5", None, None, None, 7, None) in rows
     assert (None, None, None, '{"x":1}', None, None) in rows
     assert len(rows) == 4
+
+
+def test_catalogue_refresh_keeps_any_listed_string_name(spark, scratch):
+    from lakefeed.plans import jobs
+    from lakefeed.functions.schemas import DETAIL_RESPONSES_DDL, PAGE_RESPONSES_DDL
+    import datetime as dt
+
+    t = dt.datetime(2026, 3, 1)
+    # A made-up listing holding an empty name, and made-up answers for it and for "a".
+    page = json.dumps({"results": [{"name": "", "url": "u/0"}, {"name": "a"}, {"name": "b"}, {"name": 5}]})
+    pages_df = spark.createDataFrame(
+        [(1, 1, 0, 3, "l", 1, 200, page, None, t, 5)], PAGE_RESPONSES_DDL)
+    details_df = spark.createDataFrame([
+        (10, 2, "", "l", 1, 200, '{"results": []}', None, t, 5),
+        (11, 2, "a", "u/a", 1, 200, '{"id": 1, "moves": [{}, null]}', None, t, 5),
+        (12, 2, "b", "u/b", 1, 200, '{"id": 2}', None, t, 5),
+        (13, 2, "b", "u/b", 2, 200, "{}", None, t + dt.timedelta(seconds=1), 5),
+    ], DETAIL_RESPONSES_DDL)
+    got = sorted(tuple(r) for r in jobs.catalogue_refresh(pages_df, details_df, f"{scratch}/refresh").table.collect())
+    assert got == [("", None, None), ("a", 1, 2)]

@@ -13,10 +13,12 @@ import model
 from compare import diff, rows_of, rows_of_spark, utc
 
 
-def test_stream_ingest_equals_batch(spark, folder):
+def test_stream_ingest_keeps_every_ok_response_once(spark, folder):
     got = rows_of_spark(catalog.stream_ingest_details(spark, folder))
-    want = rows_of_spark(catalog.drop_empty_payloads(spark, folder))
-    assert rows_of((r, k, d) for r, k, _, d in got.elements()) == want
+    want = rows_of((r["response_id"], r["req_key"], utc(r["received_at"]), r["body"])
+                   for r in model.distinct_by_id(model.read(folder, "detail_responses"))
+                   if model.body_ok(r))
+    assert got == want, diff(got, want)
 
 
 def test_stream_latest_equals_batch(spark, folder):
