@@ -3,7 +3,7 @@
 Spark's JVM JSON readers cannot state this. ``from_json`` ignores text after the first value and
 ``try_parse_json`` rejects ``NaN`` and, by default, repeated keys. The catalogue's rule is the one of a
 standard decoder: surrounding white space, repeated keys (the last wins) and ``NaN`` are allowed,
-trailing text is not. So the check is a small Arrow-batched pandas UDF around Python's ``json``. It
+trailing text is not. So the check is a small Arrow UDF around Python's ``json``: it
 runs map-side, before any shuffle, and returns only small facts; the bodies never leave the task.
 Typed values are still read by ``from_json`` on the JVM.
 """
@@ -13,12 +13,12 @@ from __future__ import annotations
 import json
 import sys
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 # JSON kinds as reported per value. Numbers are split into integers and floats, since an int
 # column accepts only the first.
@@ -125,14 +125,25 @@ def elements(text: str | None) -> list[dict] | None:
     return out
 
 
-@pandas_udf(FACTS_TYPE)
-def _facts_udf(bodies: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([describe(b) for b in bodies], columns=["valid", "kind", "falsy", "members", "n_results"])
+_MEMBERS_ARROW = pa.list_(pa.struct([("name", pa.string()), ("kind", pa.string())]))
+_FACTS_ARROW = pa.struct([
+    ("valid", pa.bool_()), ("kind", pa.string()), ("falsy", pa.bool_()),
+    ("members", _MEMBERS_ARROW), ("n_results", pa.int32()),
+])
+_ELEMENTS_ARROW = pa.list_(pa.struct([
+    ("position", pa.int32()), ("kind", pa.string()), ("text", pa.string()),
+    ("name", pa.string()), ("url", pa.string()), ("members", _MEMBERS_ARROW),
+]))
+
+
+@arrow_udf(FACTS_TYPE)
+def _facts_udf(bodies: pa.Array) -> pa.Array:
+    return pa.array([describe(b) for b in bodies.to_pylist()], type=_FACTS_ARROW)
 
 
-@pandas_udf(ELEMENTS_TYPE)
-def _elements_udf(bodies: pd.Series) -> pd.Series:
-    return pd.Series([elements(b) for b in bodies], dtype=object)
+@arrow_udf(ELEMENTS_TYPE)
+def _elements_udf(bodies: pa.Array) -> pa.Array:
+    return pa.array([elements(b) for b in bodies.to_pylist()], type=_ELEMENTS_ARROW)
 
 
 def json_facts(body: Column | str) -> Column:
