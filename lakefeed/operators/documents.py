@@ -339,25 +339,36 @@ def undeclared_fields(details: DataFrame) -> DataFrame:
 
 def lost_scalar_values(details: DataFrame) -> DataFrame:
     """Per top-level scalar member: responses sending a non-null value, and those whose typed value
-    is null (silent loss from permissive typing)."""
+    is null (silent loss from permissive typing).
+
+    Each response is reduced where it is read to two flags per member (sent, lost), looked up in a
+    map of its member kinds; copies are then removed and the flags summed in one aggregation."""
     names = [n for n, _ in CREATURE_SCALARS]
     typed_top = F.from_json("body", ", ".join(f"`{n}` {t}" for n, t in CREATURE_SCALARS))
-    per_response = (
+    kinds = F.map_from_entries(F.col("facts.members"))
+    flags = (
         _ok_objects(details, ["response_id"])
-        .select("response_id", F.inline(F.array(*[
-            F.struct(
-                F.lit(n).alias("field"),
-                (F.coalesce(member_kind(n), F.lit("null")) != "null").alias("sent"),
-                typed_top.getField(n).isNull().alias("typed_null"),
-            ) for n in names
-        ])))
-        .dropDuplicates(["response_id", "field"])
-    )
-    counts = per_response.groupBy("field").agg(
-        F.count_if("sent").alias("n_sent"),
-        F.count_if(F.col("sent") & F.col("typed_null")).alias("n_lost"),
+        .select("response_id", kinds.alias("kinds"), typed_top.alias("typed"))
+        .select("response_id", *[
+            c for i, n in enumerate(names) for c in (
+                (F.coalesce(F.col("kinds")[n], F.lit("null")) != "null").alias(f"sent_{i}"),
+                F.col("typed").getField(n).isNull().alias(f"null_{i}"),
+            )
+        ])
+        .dropDuplicates(["response_id"])
     )
-    return counts.select("field", "n_sent", "n_lost")
+    totals = flags.agg(*[
+        c for i in range(len(names)) for c in (
+            F.count_if(f"sent_{i}").alias(f"n_sent_{i}"),
+            F.count_if(F.col(f"sent_{i}") & F.col(f"null_{i}")).alias(f"n_lost_{i}"),
+        )
+    ])
+    rows = F.inline(F.array(*[
+        F.struct(F.lit(n).alias("field"), F.col(f"n_sent_{i}").cast("bigint").alias("n_sent"),
+                 F.col(f"n_lost_{i}").cast("bigint").alias("n_lost"))
+        for i, n in enumerate(names)
+    ]))
+    return totals.select(rows)
 
 
 def quarantine_reasons(raw: DataFrame) -> DataFrame:
