@@ -20,10 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
-# JSON kinds as reported per value. Numbers are split into integers and floats, since an int
-# column accepts only the first.
-KINDS = ("object", "array", "string", "integer", "float", "boolean", "null")
-
 _MEMBERS = T.ArrayType(T.StructType([
     T.StructField("name", T.StringType()), T.StructField("kind", T.StringType())]))
 
@@ -51,7 +47,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def kind_of(value: object) -> str:
-    """JSON kind of a decoded value."""
+    """JSON kind of a decoded value: object, array, string, integer, float, boolean or null.
+    Numbers are split into integers and floats, since an int column accepts only the first."""
     if value is None:
         return "null"
     if value is True or value is False:

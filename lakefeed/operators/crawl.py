@@ -42,7 +42,7 @@ def landed_fetcher(responses: DataFrame) -> Fetcher:
     return fetch
 
 
-def http_fetcher(endpoint, run_id: int = 0) -> Fetcher:
+def http_fetcher(endpoint) -> Fetcher:
     """Request each url on the executors; the last attempt is the answer."""
     from lakefeed.sources.http import fetch as http_fetch
 

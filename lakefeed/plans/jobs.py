@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from lakefeed.functions.outcomes import with_page_outcome
 from lakefeed.operators import documents, keys, pages
-from lakefeed.operators.responses import LATEST, order_key
 from lakefeed.sources.tables import Published, table_overwrite, table_scan
 
 
@@ -148,15 +147,6 @@ def resume_listing_pages(runs: DataFrame, page_responses: DataFrame) -> DataFram
     return planned.join(done, ["run_id", "req_offset"], "left_anti")
 
 
-def latest_listed(page_responses: DataFrame) -> DataFrame:
-    """Distinct string names on usable pages of any run, each with its latest listing."""
-    return (
-        pages.listed_names(page_responses, non_empty=False)
-        .groupBy("name")
-        .agg(F.max_by("response_id", order_key(*LATEST)).alias("response_id"))
-    )
-
-
 def catalogue_refresh(page_responses: DataFrame, detail_responses: DataFrame, dest_root: str,
                       fmt: str = "parquet") -> JobResult:
     """End to end, in order: publish the listing (distinct names on usable pages), then the raw

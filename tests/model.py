@@ -39,12 +39,9 @@ CREATURE = ("struct", {
 })
 
 
-class Mismatch(Exception):
-    pass
-
-
 def type_value(v, t):
-    """Type a decoded JSON value; raises Mismatch for a struct element of the wrong kind."""
+    """Type a decoded JSON value: a wrong kind gives null, and an array holding a non-null element
+    that is not an object, where objects are declared, is null whole."""
     if v is None:
         return None
     if t == "int":
