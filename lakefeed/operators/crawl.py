@@ -100,7 +100,8 @@ def crawl_linked_resources(seed_urls: DataFrame, fetcher: Fetcher, max_levels: i
         frontier = links_in(ok_bodies).join(visited, "url", "left_anti").checkpoint()
         if frontier.isEmpty():
             break
-        visited = visited.unionByName(frontier).checkpoint()
+        # A union of checkpointed levels: its plan grows by one scan per level, no deeper.
+        visited = visited.unionByName(frontier)
     result = levels[0]
     for rows in levels[1:]:
         result = result.unionByName(rows)
