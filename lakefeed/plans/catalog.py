@@ -27,6 +27,11 @@ def output_root(spark: SparkSession, job: str) -> str:
     return f"{base.rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def table_format(spark: SparkSession) -> str:
+    """Format of published tables: ``lakefeed.table.format`` (for example ``delta``), else Parquet."""
+    return spark.conf.get("lakefeed.table.format", None) or "parquet"
+
+
 def _pages(spark, folder):
     return read_landed(spark, folder, "page_responses")
 
@@ -154,13 +159,13 @@ def resume_listing_pages(spark: SparkSession, folder: str) -> DataFrame:
 def merge_listing(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the listing upserted by name: new names added, urls refreshed, old names kept."""
     result = jobs.merge_listing(_listing(spark, folder), _pages(spark, folder),
-                               output_root(spark, "listing"))
+                               output_root(spark, "listing"), table_format(spark))
     return result.table
 
 
 def ingest_listing(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the listing table from each run's usable pages; reports pages and records."""
-    return jobs.ingest_listing(_pages(spark, folder), output_root(spark, "listing")).table
+    return jobs.ingest_listing(_pages(spark, folder), output_root(spark, "listing"), table_format(spark)).table
 
 
 # Keys and the keyed lookup.
@@ -208,14 +213,14 @@ def pack_payload(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_details(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the raw table: per listed row, its key's ok document exactly as received."""
     result = jobs.ingest_details(_listing(spark, folder), _details(spark, folder),
-                                 output_root(spark, "raw"))
+                                 output_root(spark, "raw"), table_format(spark))
     return result.table
 
 
 def catalogue_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """List, fetch and type end to end, then report each creature's id and number of moves."""
     return jobs.catalogue_refresh(_pages(spark, folder), _details(spark, folder),
-                                  output_root(spark, "catalogue")).table
+                                  output_root(spark, "catalogue"), table_format(spark)).table
 
 
 # Creature documents.
@@ -323,13 +328,14 @@ def lost_scalar_values(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_raw_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Split the raw table into typed rows and quarantined rows; returns the quarantined ones with reasons."""
     root = output_root(spark, "refine")
-    result = jobs.quarantine_raw_documents(_raw(spark, folder), f"{root}/typed", f"{root}/quarantine")
+    result = jobs.quarantine_raw_documents(_raw(spark, folder), f"{root}/typed", f"{root}/quarantine",
+                                           table_format(spark))
     return result.table
 
 
 def refine_details(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the typed table (19 declared columns) from the raw table."""
-    return jobs.refine_details(_raw(spark, folder), output_root(spark, "typed")).table
+    return jobs.refine_details(_raw(spark, folder), output_root(spark, "typed"), table_format(spark)).table
 
 
 # Runs.
