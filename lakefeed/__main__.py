@@ -20,7 +20,8 @@ from lakefeed.sources.tables import table_scan
 
 def _queries() -> list[str]:
     return sorted(n for n, f in inspect.getmembers(catalog, inspect.isfunction)
-                  if f.__module__ == catalog.__name__ and not n.startswith("_") and n != "output_root")
+                  if f.__module__ == catalog.__name__ and not n.startswith("_")
+                  and list(inspect.signature(f).parameters) == ["spark", "folder"])
 
 
 def main(argv: list[str] | None = None) -> None:
