@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakefeed.functions.jsonfacts import json_facts
-from lakefeed.functions.outcomes import member_kind, with_detail_outcome
+from lakefeed.functions.outcomes import member_kind, spread, with_detail_outcome
 from lakefeed.functions.schemas import (
     CREATURE_DDL,
     CREATURE_FIELDS,
@@ -25,7 +25,7 @@ from lakefeed.operators.responses import LATEST, order_key
 
 def typed(df: DataFrame, column: str = "data", keep: list[str] | None = None) -> DataFrame:
     """Type a JSON text column as creature documents: ``doc`` plus the ``keep`` columns."""
-    return df.select(*(keep or []), F.from_json(F.col(column), CREATURE_DDL).alias("doc"))
+    return spread(df).select(*(keep or []), F.from_json(F.col(column), CREATURE_DDL).alias("doc"))
 
 
 def refine(df: DataFrame, column: str = "data") -> DataFrame:
@@ -381,7 +381,7 @@ def quarantine_reasons(raw: DataFrame) -> DataFrame:
         .when(facts["kind"] != "object", "not_object")
         .when(top_id.isNull(), "bad_id")
     )
-    return raw.select("data", reason.alias("reason"))
+    return spread(raw).select("data", reason.alias("reason"))
 
 
 def document_changes(raw: DataFrame, details: DataFrame) -> DataFrame:

@@ -25,18 +25,29 @@ def optimized(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def wide(spark, df):
+    """The input as a wide table has it: at least one partition per core."""
+    return df.repartition(spark.sparkContext.defaultParallelism * 2)
+
+
 def test_typing_has_no_shuffle_and_no_python(spark):
-    df = spark.createDataFrame([('{"id": 1}',)], "data string").repartition(3)
+    df = wide(spark, spark.createDataFrame([('{"id": 1}',)], "data string"))
     plan = executed(documents.refine(df.select("data")))
-    assert plan.count("Exchange") == 1  # only the repartition of the test input
+    assert plan.count("Exchange") == 1  # only the repartition that made the test input wide
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
-def test_child_tables_read_one_column_and_do_not_shuffle(spark, folder):
-    df = catalog.explode_moves(spark, folder)
-    plan = executed(df)
-    assert "Exchange" not in plan
+def test_child_tables_do_not_shuffle_wide_input(spark, folder):
+    raw = wide(spark, spark.read.parquet(f"{folder}/raw_documents.parquet").select("data"))
+    plan = executed(documents.explode_moves(documents.typed(raw)))
+    assert plan.count("Exchange") == 1  # only the repartition that made the test input wide
+
+
+def test_child_tables_read_one_column_and_only_spread_small_input(spark, folder):
+    plan = executed(catalog.explode_moves(spark, folder))
     assert re.search(r"ReadSchema: struct<data:string>", plan)
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert all("RoundRobinPartitioning" in line for line in exchanges)
 
 
 def test_json_parse_is_pruned_to_the_fields_read(spark, folder):
