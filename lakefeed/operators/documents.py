@@ -165,6 +165,18 @@ def link_urls(doc: Column | None = None) -> Column:
     )
 
 
+def document_links(details: DataFrame) -> DataFrame:
+    """Distinct link urls of every ``ok`` creature document fetched: the seeds of a crawl. Links
+    are read where each body is typed, and repeats collapse before the shuffle."""
+    links = link_urls(F.from_json("body", CREATURE_DDL))
+    return (
+        _ok_objects(details, ["response_id"])
+        .select(F.explode(links).alias("url"))
+        .where(F.col("url").isNotNull())
+        .distinct()
+    )
+
+
 def resource_kind(url: Column) -> Column:
     """The text between ``/api/v2/`` and the next ``/``; null when the url lacks ``/api/v2/``."""
     marker = "/api/v2/"

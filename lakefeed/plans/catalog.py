@@ -18,7 +18,7 @@ from lakefeed.plans import jobs, runs
 from lakefeed.sources.landed import read_landed
 from lakefeed.streaming import details as streams
 from lakefeed.sources.tables import input_bytes, shared_folder
-from lakefeed.functions.schemas import CREATURE_DDL, PAGE_DDL
+from lakefeed.functions.schemas import PAGE_DDL
 
 
 def output_root(spark: SparkSession, job: str) -> str:
@@ -383,11 +383,10 @@ def sampled_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def crawl_linked_resources(spark: SparkSession, folder: str) -> DataFrame:
-    """Crawl from the latest document of every creature, answering urls from landed responses."""
+    """Crawl from the links of every fetched creature document, answering urls from landed
+    responses, level by level until no new url appears."""
     detail_responses = _details(spark, folder)
-    links = documents.link_urls(F.from_json("body", CREATURE_DDL))
-    latest = documents.latest_document_per_id(detail_responses, {"links": links})
-    seeds = latest.select(F.explode("links").alias("url"))
+    seeds = documents.document_links(detail_responses)
     return crawl.crawl_linked_resources(seeds, crawl.landed_fetcher(detail_responses))
 
 

@@ -222,3 +222,23 @@ def test_run_throughput(spark, folder):
                          sum(r["elapsed_ms"] for r in rows) / len(rows)))
     got = rows_of_spark(catalog.run_throughput(spark, folder))
     assert got == rows_of(want), diff(got, rows_of(want))
+
+
+def test_crawl_over_landed_answers(spark, folder):
+    from test_documents import links_of
+
+    seeds = {u for r, _ in ok_objects(folder) for u in links_of(model.type_document(r["body"]))}
+    landed = {}
+    for r in details(folder):
+        k = (r["received_at"], r["response_id"])
+        if r["request_url"] not in landed or k > landed[r["request_url"]][0]:
+            landed[r["request_url"]] = (k, r)
+    rows = catalog.crawl_linked_resources(spark, folder).collect()
+    level0 = {r["url"]: r for r in rows if r["level"] == 0}
+    assert set(level0) == seeds
+    for url, r in level0.items():
+        if url not in landed:
+            assert r["outcome"] == "not_fetched" and r["status"] is None
+        else:
+            assert r["status"] == landed[url][1]["status"]
+    assert len({(r["url"]) for r in rows}) == len(rows)
