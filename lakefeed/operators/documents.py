@@ -7,6 +7,8 @@ below reads only the fields it needs, and Spark prunes the parse to them. Child
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -317,19 +319,23 @@ def _ok_objects(details: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def latest_document_per_id(details: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
-    """Per creature id, the latest ``ok`` document: ``id, response_id, received_at, req_key, name``,
-    plus ``extra`` columns computed from ``body`` where it is read. Grouping by id uses ``max_by``,
-    which aggregates partially before the shuffle, and no body is shuffled."""
+def latest_document_per_id(details: DataFrame, extra: dict[str, Callable[[Column], Column]] | None = None,
+                           schema: str = "id int, name string") -> DataFrame:
+    """Per creature id, the latest ``ok`` document: ``id, response_id, received_at, req_key, name``.
+
+    Each body is parsed once, with ``schema`` (which must declare ``id`` and ``name``); ``extra``
+    maps column names to functions of that parsed document, computed where the body is read.
+    Grouping by id uses ``max_by``, which aggregates partially before the shuffle, and no body is
+    shuffled."""
     extra = extra or {}
     docs = _ok_objects(details, ["response_id", "req_key", "received_at"])
-    top = F.from_json("body", "id int, name string")
+    doc = F.from_json("body", schema)
     fields = ["response_id", "received_at", "req_key", "name", *extra]
     return (
         docs.select("response_id", "req_key", "received_at",
-                    top["id"].alias("id"),
-                    F.when(member_kind("name") == "string", top["name"]).alias("name"),
-                    *[c.alias(n) for n, c in extra.items()])
+                    doc["id"].alias("id"),
+                    F.when(member_kind("name") == "string", doc["name"]).alias("name"),
+                    *[make(doc).alias(n) for n, make in extra.items()])
         .where(F.col("id").isNotNull())
         .groupBy("id")
         .agg(F.max_by(F.struct(*fields), order_key(*LATEST)).alias("d"))
@@ -408,8 +414,8 @@ def document_changes(raw: DataFrame, details: DataFrame) -> DataFrame:
         .select(F.col("doc.id").alias("id"), row_digest(F.col("doc")).alias("old_digest"))
         .distinct()
     )
-    new_doc = F.from_json("body", CREATURE_DDL)
-    new = latest_document_per_id(details, {"new_digest": row_digest(new_doc)}).select("id", "new_digest")
+    new = (latest_document_per_id(details, {"new_digest": row_digest}, schema=CREATURE_DDL)
+           .select("id", "new_digest"))
     per_id = (
         new.join(old, "id", "full_outer")
         .groupBy("id").agg(
