@@ -36,6 +36,8 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--dest", required=True)
         p.add_argument("--run-id", type=int, required=True)
         p.add_argument("--parallelism", type=int, default=4)
+        p.add_argument("--max-failures", type=int, default=None,
+                       help="refuse to publish when more pages or keys than this failed")
     listing.add_argument("--start-offset", type=int, default=0)
     listing.add_argument("--max-offset", type=int, default=200)
     listing.add_argument("--page-size", type=int, default=60)
@@ -54,10 +56,10 @@ def main(argv: list[str] | None = None) -> None:
         endpoint = http.Endpoint(args.base_url, parallelism=args.parallelism)
     if args.command == "listing":
         result = harvest.run_listing(spark, endpoint, args.run_id, args.landing, args.dest,
-                                     args.start_offset, args.max_offset, args.page_size)
+                                     args.start_offset, args.max_offset, args.page_size, args.max_failures)
     elif args.command == "details":
         result = harvest.run_details(spark, endpoint, args.run_id, table_scan(spark, args.listing),
-                                     args.landing, args.dest)
+                                     args.landing, args.dest, args.max_failures)
     elif args.command == "refine":
         result = harvest.run_refine(spark, args.raw, args.dest)
     else:

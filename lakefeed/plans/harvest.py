@@ -30,7 +30,8 @@ def _landed(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def run_listing(spark: SparkSession, endpoint: http.Endpoint, run_id: int, landing: str, dest: str,
-                start_offset: int = 0, max_offset: int = 200, page_size: int = 60) -> jobs.JobResult:
+                start_offset: int = 0, max_offset: int = 200, page_size: int = 60,
+                max_failures: int | None = None) -> jobs.JobResult:
     """Scan the listing for one run and publish the listing table from what landed."""
     plan = plan_pages(spark, start_offset, max_offset, page_size)
     before = _landed(spark, landing)
@@ -38,11 +39,11 @@ def run_listing(spark: SparkSession, endpoint: http.Endpoint, run_id: int, landi
         done = pages.usable_pages(before.where(F.col("run_id") == run_id)).select("req_offset").distinct()
         plan = plan.join(done, "req_offset", "left_anti")
     landed = http.land(http.harvest_pages(plan, endpoint, run_id), landing)
-    return jobs.ingest_listing(landed.where(F.col("run_id") == run_id), dest)
+    return jobs.ingest_listing(landed.where(F.col("run_id") == run_id), dest, max_failures=max_failures)
 
 
 def run_details(spark: SparkSession, endpoint: http.Endpoint, run_id: int, listing: DataFrame,
-                landing: str, dest: str) -> jobs.JobResult:
+                landing: str, dest: str, max_failures: int | None = None) -> jobs.JobResult:
     """Fetch every listed key without an ``ok`` document yet, then publish the raw table."""
     keys = listing.select("name")
     before = _landed(spark, landing)
@@ -51,7 +52,7 @@ def run_details(spark: SparkSession, endpoint: http.Endpoint, run_id: int, listi
               .where(F.col("outcome") == "ok").select(F.col("req_key").alias("name")).distinct())
         keys = keys.join(ok, "name", "left_anti")
     landed = http.land(http.harvest_details(keys, endpoint, run_id), landing)
-    return jobs.ingest_details(listing, landed, dest)
+    return jobs.ingest_details(listing, landed, dest, max_failures=max_failures)
 
 
 def run_refine(spark: SparkSession, raw_path: str, dest: str) -> jobs.JobResult:

@@ -15,7 +15,19 @@ from pyspark.sql import functions as F
 
 from lakefeed.functions.outcomes import with_page_outcome
 from lakefeed.operators import documents, keys, pages
-from lakefeed.sources.tables import Published, table_overwrite, table_scan
+from lakefeed.sources.tables import NothingToPublish, Published, table_overwrite, table_scan
+
+
+class TooManyFailures(NothingToPublish):
+    """Raised instead of publishing when more pages or keys failed than the job allows."""
+
+
+def _check_failures(failed: DataFrame, limit: int | None, what: str) -> None:
+    if limit is None:
+        return
+    n = failed.count()
+    if n > limit:
+        raise TooManyFailures(f"{n} {what} failed, more than the {limit} allowed")
 
 
 @dataclass
@@ -27,13 +39,19 @@ class JobResult:
     counts: dict[str, DataFrame]
 
 
-def ingest_listing(page_responses: DataFrame, dest: str, fmt: str = "parquet") -> JobResult:
+def ingest_listing(page_responses: DataFrame, dest: str, fmt: str = "parquet",
+                   max_failures: int | None = None) -> JobResult:
     """Refresh the listing table: per listing run and offset, the records of the usable page with
     the highest attempt (then latest, then highest id), in array order.
 
-    Reports records per page and pages per outcome.
+    Reports records per page and pages per outcome. With ``max_failures``, the table is not
+    replaced when more pages (run and offset) than that ended without a usable response.
     """
     records = pages.listing_records(page_responses)
+    if max_failures is not None:
+        requested = page_responses.select("run_id", "req_offset").distinct()
+        usable = pages.usable_pages(page_responses).select("run_id", "req_offset").distinct()
+        _check_failures(requested.join(usable, ["run_id", "req_offset"], "left_anti"), max_failures, "pages")
     published = table_overwrite(records, dest, fmt)
     table = table_scan(records.sparkSession, dest, fmt)
     per_page = table.groupBy("run_id", "req_offset").agg(F.count(F.lit(1)).alias("n_records"))
@@ -58,14 +76,18 @@ def key_outcomes(listing: DataFrame, answers: DataFrame) -> DataFrame:
 
 
 def ingest_details(listing: DataFrame, detail_responses: DataFrame, dest: str,
-                   fmt: str = "parquet") -> JobResult:
+                   fmt: str = "parquet", max_failures: int | None = None) -> JobResult:
     """Refresh the raw table: one row per listed row whose key's answer is ``ok``, holding the key
     and the document exactly as received. Each distinct key is answered once, then joined back to
     the listing, so a key listed n times gives n rows.
 
-    Reports one outcome per distinct key and the number of keys per outcome.
+    Reports one outcome per distinct key and the number of keys per outcome. With
+    ``max_failures``, the table is not replaced when more distinct keys than that are not ``ok``.
     """
     answers = keys.answers(detail_responses, with_body=True)
+    if max_failures is not None:
+        outcomes = key_outcomes(listing, keys.answers(detail_responses))
+        _check_failures(outcomes.where(F.col("outcome") != "ok"), max_failures, "keys")
     ok = answers.where(F.col("outcome") == "ok")
     raw = (
         listing.where(F.col("name").isNotNull() & (F.col("name") != "")).select("name")

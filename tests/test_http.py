@@ -182,3 +182,34 @@ def test_restarted_run_gets_new_response_ids(spark):
     first = http.harvest_details(keys, endpoint(answers), run_id=9).collect()[0]["response_id"]
     again = http.harvest_details(keys, endpoint(answers), run_id=9).collect()[0]["response_id"]
     assert first != again
+
+
+def test_failure_limit_refuses_to_publish(spark, scratch):
+    from lakefeed.plans.jobs import TooManyFailures
+
+    listing = spark.createDataFrame([("a",), ("b",), ("c",)], "name string")
+    answers = {f"{BASE}a": [(200, creature(1, "a"))], f"{BASE}b": [(404, "gone")], f"{BASE}c": [(200, "[]")]}
+    landed = http.harvest_details(listing, endpoint(answers), run_id=4).cache()
+    dest = f"{scratch}/raw-limited"
+    jobs.ingest_details(listing, landed, dest, max_failures=2)
+    try:
+        jobs.ingest_details(listing, landed, f"{scratch}/raw-refused", max_failures=1)
+        raise AssertionError("more failures than allowed must refuse the refresh")
+    except TooManyFailures:
+        pass
+    assert not table_exists_at(spark, f"{scratch}/raw-refused")
+
+    pages_answers = {f"{BASE}?limit=1&offset=0": [(200, page(["x"]))], f"{BASE}?limit=1&offset=1": [(500, "no")]}
+    plan = spark.createDataFrame([(0, 1), (1, 1)], "req_offset int, req_limit int")
+    pages_landed = http.harvest_pages(plan, endpoint(pages_answers), run_id=5).cache()
+    jobs.ingest_listing(pages_landed, f"{scratch}/listing-limited", max_failures=1)
+    try:
+        jobs.ingest_listing(pages_landed, f"{scratch}/listing-refused", max_failures=0)
+        raise AssertionError("a failed page beyond the limit must refuse the refresh")
+    except TooManyFailures:
+        pass
+
+
+def table_exists_at(spark, path):
+    from lakefeed.sources.tables import table_exists
+    return table_exists(spark, path)
