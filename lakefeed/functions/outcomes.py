@@ -23,21 +23,21 @@ DETAIL_OUTCOMES = ("bad_request", "network_error", "http_error", "bad_json", "em
 PAGE_OUTCOMES = ("network_error", "http_error", "bad_json", "no_results", "ok")
 
 
-def spread(df: DataFrame, key: str = "response_id") -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
     """Give per-row parsing every core when the input has fewer partitions than cores.
 
     A small landed table can be one Parquet file of a few row groups, which scans as fewer tasks
-    than there are cores. Only then is it repartitioned over all cores: by ``key`` when the
-    input has it (copies of a response meet in one task, so later deduplication needs no second
-    shuffle), else round robin. Wide inputs, as at scale, are left as scanned, so bodies are never
-    shuffled there.
+    than there are cores. Only then is it repartitioned, round robin, over all cores. Round
+    robin rather than by ``response_id``: a group of copies of one response may hold a third of
+    the rows and must not land in one task. Wide inputs, as at scale, are left as scanned, so
+    bodies are never shuffled there.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, key) if key in df.columns else df.repartition(cores)
+    return df.repartition(cores)
 
 
 def _key_missing(key: Column) -> Column:
