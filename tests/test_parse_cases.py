@@ -186,3 +186,40 @@ def test_catalogue_refresh_keeps_any_listed_string_name(spark, scratch):
     ], DETAIL_RESPONSES_DDL)
     got = sorted(tuple(r) for r in jobs.catalogue_refresh(pages_df, details_df, f"{scratch}/refresh").table.collect())
     assert got == [("", None, None), ("a", 1, 2)]
+
+
+def test_next_link_walk_stops_at_cycles_gaps_and_bad_links(spark):
+    from lakefeed.functions.schemas import HARVEST_RUNS_DDL, PAGE_RESPONSES_DDL
+    import datetime as dt
+
+    base = "https://catalog.example.test/api/v2/creature/"
+    t = dt.datetime(2026, 3, 1)
+
+    def body(n, next_url):
+        # Made-up listing pages: n records and a next link.
+        return json.dumps({"next": next_url, "results": [{"name": f"x{i}"} for i in range(n)]})
+
+    pages_rows = [
+        # run 1: 0 -> 10 -> 20 -> back to 10 (a cycle): walk 0, 10, 20
+        (1, 1, 0, 10, "u", 1, 200, body(3, f"{base}?offset=10&limit=10"), None, t, 1),
+        (2, 1, 10, 10, "u", 1, 200, body(2, f"{base}?offset=20&limit=10"), None, t, 1),
+        (3, 1, 20, 10, "u", 1, 200, body(1, f"{base}?limit=10&offset=10"), None, t, 1),
+        # run 2: 0 -> 5 (missing page): walk 0
+        (4, 2, 0, 5, "u", 1, 200, body(5, f"{base}?offset=5&limit=5"), None, t, 1),
+        # run 3: next is a number: walk 0
+        (5, 3, 0, 4, "u", 1, 200, json.dumps({"next": 7, "results": []}), None, t, 1),
+        # run 4: 0 -> (4, 8) limit changes -> null next; the retried page 4 wins by attempt
+        (6, 4, 0, 4, "u", 1, 200, body(4, f"{base}?offset=4&limit=8"), None, t, 1),
+        (7, 4, 4, 8, "u", 1, 500, "oops", "HTTPError", t, 1),
+        (8, 4, 4, 8, "u", 2, 200, body(8, None), None, t, 1),
+        # run 5: its first page failed: no walk
+        (9, 5, 0, 3, "u", 1, 503, None, "HTTPError", t, 1),
+    ]
+    runs_rows = [(r, "listing", t, None, "succeeded", size, 0, 100, 1, None, None)
+                 for r, size in ((1, 10), (2, 5), (3, 4), (4, 4), (5, 3))]
+    runs_rows.append((6, "details", t, None, "succeeded", None, None, None, 1, None, None))
+    pages_df = spark.createDataFrame(pages_rows, PAGE_RESPONSES_DDL)
+    runs_df = spark.createDataFrame(runs_rows, HARVEST_RUNS_DDL)
+    got = sorted(tuple(r) for r in pages.follow_next_links(runs_df, pages_df).collect())
+    assert got == [(1, 0, 0, 3), (1, 1, 10, 2), (1, 2, 20, 1), (2, 0, 0, 5), (3, 0, 0, 0),
+                   (4, 0, 0, 4), (4, 1, 4, 8)]
