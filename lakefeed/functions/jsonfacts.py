@@ -68,8 +68,9 @@ def _members(value: dict) -> list[dict]:
     return [{"name": k, "kind": kind_of(v)} for k, v in value.items()]
 
 
-def describe(text: str | None) -> dict:
-    """Facts about one body. ``valid`` is null for a null body."""
+def describe(text: str | None, members: bool = True) -> dict:
+    """Facts about one body. ``valid`` is null for a null body. ``members`` (the top-level member
+    kinds of an object) is left null when not asked for, which saves building it."""
     if text is None:
         return {"valid": None, "kind": None, "falsy": None, "members": None, "n_results": None}
     try:
@@ -84,7 +85,7 @@ def describe(text: str | None) -> dict:
         "kind": kind,
         # {}, [], null, false, 0, 0.0, -0 and "" are falsy; NaN is not.
         "falsy": not value,
-        "members": _members(value) if is_object else None,
+        "members": _members(value) if is_object and members else None,
         "n_results": len(results) if isinstance(results, list) else None,
     }
 
@@ -138,14 +139,22 @@ def _facts_udf(bodies: pa.Array) -> pa.Array:
     return pa.array([describe(b) for b in bodies.to_pylist()], type=_FACTS_ARROW)
 
 
+@arrow_udf(FACTS_TYPE)
+def _outcome_facts_udf(bodies: pa.Array) -> pa.Array:
+    return pa.array([describe(b, members=False) for b in bodies.to_pylist()], type=_FACTS_ARROW)
+
+
 @arrow_udf(ELEMENTS_TYPE)
 def _elements_udf(bodies: pa.Array) -> pa.Array:
     return pa.array([elements(b) for b in bodies.to_pylist()], type=_ELEMENTS_ARROW)
 
 
-def json_facts(body: Column | str) -> Column:
-    """Struct of ``valid, kind, falsy, members, n_results`` for a JSON text column."""
-    return _facts_udf(F.col(body) if isinstance(body, str) else body)
+def json_facts(body: Column | str, members: bool = True) -> Column:
+    """Struct of ``valid, kind, falsy, members, n_results`` for a JSON text column; with
+    ``members=False`` the member kinds are not built (``members`` is null), for callers that
+    only need the outcome."""
+    column = F.col(body) if isinstance(body, str) else body
+    return _facts_udf(column) if members else _outcome_facts_udf(column)
 
 
 def page_elements(body: Column | str) -> Column:

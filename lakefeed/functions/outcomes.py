@@ -45,19 +45,20 @@ def _key_missing(key: Column) -> Column:
 
 
 def with_detail_outcome(df: DataFrame, key: str = "req_key", facts: str = "facts",
-                        check_key: bool = True) -> DataFrame:
+                        check_key: bool = True, members: bool = False) -> DataFrame:
     """Add ``facts`` (see ``json_facts``) and ``outcome`` to detail responses.
 
     With ``check_key`` a response to a null or empty key is ``bad_request`` whatever came back.
     Without it the outcome judges only what was received, so a document answered to a missing
     key still counts as ``ok``: reports about documents use it, reports about requests do not.
+    ``members`` asks for the top-level member kinds in ``facts`` (see ``member_kind``).
     """
     df = spread(df)
     k, status, body = F.col(key), F.col("status"), F.col("body")
     needs_body = status.isNotNull() & (status < 400)
     if check_key:
         needs_body = ~_key_missing(k) & needs_body
-    df = df.withColumn(facts, json_facts(F.when(needs_body, body)))
+    df = df.withColumn(facts, json_facts(F.when(needs_body, body), members))
     f = F.col(facts)
     first = F.when(_key_missing(k), "bad_request") if check_key else None
     outcome = (

@@ -172,7 +172,7 @@ def document_links(details: DataFrame) -> DataFrame:
     are read where each body is typed, and repeats collapse before the shuffle."""
     links = link_urls(F.from_json("body", CREATURE_DDL))
     return (
-        _ok_objects(details, ["response_id"])
+        _ok_objects(details, ["response_id"], members=False)
         .select(F.explode(links).alias("url"))
         .where(F.col("url").isNotNull())
         .distinct()
@@ -311,10 +311,10 @@ def duplicate_raw_documents(raw: DataFrame) -> DataFrame:
     return raw.groupBy("data").agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)
 
 
-def _ok_objects(details: DataFrame, keep: list[str]) -> DataFrame:
+def _ok_objects(details: DataFrame, keep: list[str], members: bool = True) -> DataFrame:
     return (
         with_detail_outcome(details.select(*dict.fromkeys([*keep, "req_key", "status", "body"])),
-                            check_key=False)
+                            check_key=False, members=members)
         .where((F.col("outcome") == "ok") & (F.col("facts.kind") == "object"))
     )
 
@@ -392,7 +392,7 @@ def lost_scalar_values(details: DataFrame) -> DataFrame:
 def quarantine_reasons(raw: DataFrame) -> DataFrame:
     """Raw rows with ``reason``: null when the row can be typed, else ``not_json``, ``not_object``
     or ``bad_id``, the first check that fails."""
-    facts = json_facts("data")
+    facts = json_facts("data", members=False)
     top_id = F.from_json("data", "id int")["id"]
     reason = (
         F.when(~F.coalesce(facts["valid"], F.lit(False)), "not_json")
@@ -437,7 +437,7 @@ def document_revisions(details: DataFrame) -> DataFrame:
     """How each creature's document changed over time: per id, the distinct ``ok`` responses
     holding it, the distinct typed revisions among them (by the digest of the typed row), and the
     first and last time one landed. Digests are computed where each body is read."""
-    docs = _ok_objects(details, ["response_id", "received_at"])
+    docs = _ok_objects(details, ["response_id", "received_at"], members=False)
     typed_doc = F.from_json("body", CREATURE_DDL)
     return (
         docs.select("response_id", "received_at", typed_doc["id"].alias("id"),

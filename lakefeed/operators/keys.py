@@ -70,7 +70,7 @@ def document_answers(details: DataFrame) -> DataFrame:
     latest response, kept only when its status is below 400 and its body a non-empty JSON object.
     Unlike ``answers``, any key string counts, the empty one included."""
     rows = details.select("response_id", "req_key", "received_at", "status", "body")
-    facts = json_facts(F.when(F.col("status") < 400, F.col("body")))
+    facts = json_facts(F.when(F.col("status") < 400, F.col("body")), members=False)
     is_document = (
         F.col("status").isNotNull() & (F.col("status") < 400)
         & F.coalesce(facts["valid"], F.lit(False)) & (facts["kind"] == "object") & ~facts["falsy"]
@@ -138,7 +138,8 @@ def resume_detail_keys(listing: DataFrame, details: DataFrame) -> DataFrame:
 def key_name_mismatches(details: DataFrame) -> DataFrame:
     """``ok`` documents whose own top-level ``name`` is not a string equal to the requested key."""
     classified = (
-        with_detail_outcome(details.select("response_id", "req_key", "status", "body"), check_key=False)
+        with_detail_outcome(details.select("response_id", "req_key", "status", "body"),
+                            check_key=False, members=True)
         .where((F.col("outcome") == "ok") & (F.col("facts.kind") == "object"))
     )
     doc_name = F.when(member_kind("name") == "string",

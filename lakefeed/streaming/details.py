@@ -109,7 +109,7 @@ def latest_candidates(stream: DataFrame) -> DataFrame:
     """Per creature id, the latest ``ok`` object document seen so far (streaming aggregation)."""
     docs = (
         with_detail_outcome(stream.select("response_id", "req_key", "received_at", "status", "body"),
-                            check_key=False)
+                            check_key=False, members=True)
         .where((F.col("outcome") == "ok") & (F.col("facts.kind") == "object"))
     )
     top = F.from_json("body", "id int, name string")
