@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lakefeed.operators import documents
 from lakefeed.operators.responses import LATEST, order_key
+from lakefeed.sources.tables import shared_folder
 
 Fetcher = Callable[[DataFrame], DataFrame]
 
@@ -74,6 +75,7 @@ def crawl_linked_resources(seed_urls: DataFrame, fetcher: Fetcher, max_levels: i
     2xx/3xx answer, ``http_error`` or ``network_error`` for a failed one, ``not_fetched`` when the
     fetcher gave no answer. The crawl ends when a level brings no new url, or after ``max_levels``.
     """
+    shared_folder(seed_urls.sparkSession)
     frontier = seed_urls.select("url").where(F.col("url").isNotNull()).distinct().checkpoint()
     visited = frontier
     levels = []

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lakefeed.functions.outcomes import with_page_outcome
 from lakefeed.operators import documents, keys, pages
-from lakefeed.sources.tables import NothingToPublish, Published, table_overwrite, table_scan
+from lakefeed.sources.tables import NothingToPublish, Published, shared_folder, table_overwrite, table_scan
 
 
 class TooManyFailures(NothingToPublish):
@@ -119,8 +119,9 @@ def quarantine_raw_documents(raw: DataFrame, typed_dest: str, quarantine_dest: s
     to the shared folder, so both tables are written from one pass of the JSON check.
     Reports rows per reason.
     """
-    checked = documents.quarantine_reasons(raw).checkpoint()
     spark = raw.sparkSession
+    shared_folder(spark)
+    checked = documents.quarantine_reasons(raw).checkpoint()
     passing = documents.refine(checked.where(F.col("reason").isNull()).select("data"))
     table_overwrite(passing, typed_dest, fmt, require_rows=False)
     published = table_overwrite(checked.where(F.col("reason").isNotNull()), quarantine_dest, fmt,

@@ -28,9 +28,15 @@ def table_scan(spark: SparkSession, path: str, fmt: str = "parquet", schema: str
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder for intermediate tables: ``spark.checkpoint.dir``."""
-    conf = spark.sparkContext.getConf()
-    folder = conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The cluster's shared folder for intermediate tables: ``spark.checkpoint.dir``.
+
+    When the setting is present but not yet applied to the context, it is applied, so that
+    ``DataFrame.checkpoint`` writes there too."""
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured and not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    folder = configured or sc.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
