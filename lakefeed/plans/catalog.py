@@ -2,8 +2,9 @@
 
 ``folder`` holds ``page_responses``, ``detail_responses``, ``raw_documents``, ``listing_snapshot``
 and ``harvest_runs`` as Parquet. Each function reads what it needs with the declared schemas and
-returns a DataFrame. Jobs that publish tables write them under ``lakefeed.output.dir`` when the
-session sets it, else under the shared ``spark.checkpoint.dir``, and return what they published.
+returns a DataFrame. Jobs that publish tables write them, in the format ``lakefeed.table.format``
+names (Parquet by default), under ``lakefeed.output.dir`` when the session sets it, else under the
+shared ``spark.checkpoint.dir``, and return what they published.
 """
 
 from __future__ import annotations
@@ -13,12 +14,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakefeed.functions.schemas import PAGE_DDL
 from lakefeed.operators import crawl, documents, keys, pages, payload, responses, sketches
 from lakefeed.plans import jobs, runs
 from lakefeed.sources.landed import read_landed
-from lakefeed.streaming import details as streams
 from lakefeed.sources.tables import input_bytes, shared_folder
-from lakefeed.functions.schemas import PAGE_DDL
+from lakefeed.streaming import details as streams
 
 
 def output_root(spark: SparkSession, job: str) -> str:
