@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakefeed.llm import exact_dedup, jaccard_join, substring_dedup
+from lakefeed.llm import bpe, exact_dedup, html_text, jaccard_join, substring_dedup
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,3 +28,16 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: words removed as part of 50-word passages of earlier documents, and a digest of the rest."""
     return substring_dedup.remove_repeated_passages(_table(spark, folder, "documents"), window=50).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def token_round_trip(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Per document: its number of tokens, and digests of its ids and of the text they decode to."""
+    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoded = bpe.encode_texts(_table(spark, folder, "documents"), path)
+    return bpe.decode_ids(encoded, path).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return html_text.extract_text(_table(spark, folder, "pages"))
