@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakefeed.llm import bpe, exact_dedup, html_text, jaccard_join, substring_dedup
+from lakefeed.llm import bpe, exact_dedup, html_text, jaccard_join, license_scan, substring_dedup, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,3 +41,32 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizer_file: str | Non
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     return html_text.extract_text(_table(spark, folder, "pages"))
+
+
+LICENSE_PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+
+
+def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: where well-known licence phrases stand, and every licence that rules find."""
+    found = license_scan.scan_licenses(_table(spark, folder, "documents"), LICENSE_PHRASES)
+
+    def joined(*labels: str):
+        return F.array_join(F.array_sort(F.array_distinct(F.concat(*labels))), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.first_word").alias("first_word"), F.array_max("phrases.first_word").alias("last_word"),
+        joined("phrases.label").alias("base_labels"), joined("phrases.label", "rules.label").alias("labels"),
+        F.greatest(F.when(F.size("phrases") > 0, 0.5).otherwise(0.0),
+                   F.coalesce(F.array_max("rules.confidence"), F.lit(0.0))).alias("score"), "rules")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: a toxicity score learned from labelled documents outside the held-out fifth."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
+    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.score(docs, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
