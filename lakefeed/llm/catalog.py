@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakefeed.llm import bpe, exact_dedup, html_text, jaccard_join, license_scan, substring_dedup, toxicity
+from lakefeed.llm import (
+    bpe, decontamination, exact_dedup, html_text, jaccard_join, license_scan, substring_dedup, toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,7 +22,7 @@ def text_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its component under links of at least 85% of shared word 4-grams."""
-    return jaccard_join.similar_texts(_table(spark, folder, "documents"), words=4, percent=85).drop("text_key")
+    return jaccard_join.similar_texts(_table(spark, folder, "documents"), words=4, percent=85).drop("text_key", "component_key")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,3 +71,8 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score(docs, model).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold at least 80% of a benchmark item's word 5-grams, with the item."""
+    return decontamination.find_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark")).drop("text_key")

@@ -225,8 +225,9 @@ def _tiles(groups: DataFrame, percent: int) -> DataFrame:
 def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Per row of ``docs (doc_id, text, ...)``: its number of shingles and its component.
 
-    Returns ``(doc_id, text_key, n_shingles, component_id)``. ``text_key`` is xxhash64 of the text,
-    which tells apart rows that repeat a doc_id. A-Z are lower-cased and words end at ASCII white
+    Returns ``(doc_id, text_key, n_shingles, component_id, component_key)``. ``text_key`` is xxhash64
+    of the text, which tells apart rows that repeat a doc_id; ``component_key`` does so for components,
+    and is null without shingles. A-Z are lower-cased and words end at ASCII white
     space. ``component_id`` is the smallest doc_id reachable over links. Repeated rows stay, each
     with the same result. A text of fewer than ``words`` words is one shingle. A null or blank text
     has no shingle and no link: its component is its own doc_id. Null doc_ids are no component's
@@ -258,14 +259,28 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     sets = (texts.mapInArrow(partial(_grouped_sets, words=words, wanted=wanted), "class long, shingles binary")
             .dropDuplicates(["class"]))
     links = (sets.join(_tiles(groups, percent), "class").groupBy("tile")
-             .applyInPandas(partial(_tile, percent=percent), "a long, b long"))
+             .applyInPandas(lambda rows: _tile(rows, percent), "a long, b long"))
 
     linked = connected_components(links).join(classes, F.col("node") == F.col("class")).select(
         "class", "component", "first_id")
     lowest = linked.groupBy("component").agg(F.min("first_id").alias("linked_id"))
-    named = classes.join(linked.join(lowest, "component").select("class", "linked_id"), "class", "left").select(
-        "class", F.coalesce("linked_id", "first_id").alias("component_id"))
+    named = classes.join(linked.join(lowest, "component").select("class", "component", "linked_id"), "class", "left").select(
+        "class", F.coalesce("linked_id", "first_id").alias("component_id"),
+        F.coalesce("component", "class").alias("component_key"))
     return (members.join(named, "class", "left")
             .select("doc_id", "text_key", "n_shingles",
                     F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-                    .alias("component_id")))
+                    .alias("component_id"), "component_key"))
+
+
+def unique_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` that stay when each component keeps the one with its smallest doc_id.
+
+    Rows that repeat both doc_id and text stay or go together. Rows without words all stay."""
+    same_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("same_id")
+    groups = similar_texts(docs, words, percent).where("component_key is not null").select(same_id, "text_key", "component_key")
+    first = groups.groupBy("component_key").agg(F.min(F.struct("same_id", "text_key")).alias("first"))
+    dropped = groups.join(first, "component_key").where(F.struct("same_id", "text_key") != F.col("first")).select(
+        "same_id", "text_key").distinct()
+    return (docs.select("*", same_id, F.xxhash64("text").alias("text_key"))
+            .join(dropped, ["same_id", "text_key"], "left_anti").select(docs.columns))
