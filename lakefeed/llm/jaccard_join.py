@@ -91,11 +91,13 @@ def signature(values: np.ndarray, n_words: int) -> np.ndarray:
     return np.packbits((counts & 1).astype(np.uint8)).view(np.uint64)
 
 
-def may_link(n: np.ndarray, bits: np.ndarray, others_n: np.ndarray, others: np.ndarray, percent: int) -> np.ndarray:
-    """Whether sizes and signatures leave room for the asked similarity."""
-    both = n + others_n
-    overlap = np.minimum((both - np.bitwise_count(bits ^ others).sum(axis=-1, dtype=np.int64)) // 2,
-                         np.minimum(n, others_n))
+def may_link(rows: np.ndarray, others: np.ndarray, percent: int) -> np.ndarray:
+    """Whether two sets, as rows ``(size, most, signature...)``, leave room for the asked similarity.
+
+    ``most`` bounds the overlap of a set with any other from above."""
+    both = rows[..., 0] + others[..., 0]
+    odd = np.bitwise_count((rows[..., 2:] ^ others[..., 2:]).view(np.uint64)).sum(axis=-1, dtype=np.int64)
+    overlap = np.minimum((both - odd) // 2, np.minimum(rows[..., 1], others[..., 1]))
     return 100 * overlap >= percent * (both - overlap)
 
 
@@ -113,9 +115,12 @@ def _index(batches: Iterator[pa.RecordBatch], words: int, percent: int, frequenc
         if tokens:
             times = [len(t) for t in tokens]
             bitmaps = np.repeat(np.array(bitmaps), times, axis=0).view(np.int64)
+            n = np.repeat(np.array(sizes, np.int64), times)
+            # Two sets also meet on the first shingle they share, and there nothing before it is shared.
+            rank = np.arange(len(n)) - np.repeat(np.cumsum(times) - times, times)
             yield pa.record_batch({
                 "token": signed(np.concatenate(tokens)), "class": np.repeat(np.array(names, np.int64), times),
-                "n": np.repeat(np.array(sizes, np.int64), times),
+                "n": n, "most": n - rank,
                 **{c: np.ascontiguousarray(bitmaps[:, i]) for i, c in enumerate(SIGNATURE)}})
 
 
@@ -137,15 +142,15 @@ def _meet(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Record
 
     The rows of one shingle are compared when there are at most RUN_ROWS. More are all joined to
     the first one, which needs no memory for them: a group may so be too large, never too small."""
-    columns, kept, long = ["token", "class", "n", *SIGNATURE], None, None
+    columns, kept, long = ["token", "class", "n", "most", *SIGNATURE], None, None
 
     def edges(rows: np.ndarray) -> pa.RecordBatch:
         nonlocal long
-        token, name, n, bits = rows[:, 0], rows[:, 1], rows[:, 2], rows[:, 3:].view(np.uint64)
+        token, name, rows = rows[:, 0], rows[:, 1], np.ascontiguousarray(rows[:, 2:])
         heads = np.flatnonzero(np.diff(token, prepend=token[0] - 1 if len(token) else 0))
         sizes = np.diff(heads, append=len(token))
         two = heads[sizes == 2]
-        two = two[may_link(n[two], bits[two], n[two + 1], bits[two + 1], percent)]
+        two = two[may_link(rows[two], rows[two + 1], percent)]
         a, b = [name[two]], [name[two + 1]]
         for head, size in zip(heads[sizes > 2], sizes[sizes > 2], strict=True):
             if size > RUN_ROWS or token[head] == long:
@@ -154,8 +159,8 @@ def _meet(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Record
                 b.append(name[head:head + size])
                 continue
             own = slice(head, head + size)
-            found = np.array([*spanning_edges(size, lambda i, others, n=n[own], bits=bits[own]: may_link(
-                n[i], bits[i], n[others], bits[others], percent))], np.int64).reshape(-1, 2)
+            found = np.array([*spanning_edges(size, lambda i, others, run=rows[own]: may_link(
+                run[i], run[others], percent))], np.int64).reshape(-1, 2)
             a.append(name[own][found[:, 0]])
             b.append(name[own][found[:, 1]])
         return pa.record_batch({"a": np.concatenate(a), "b": np.concatenate(b)})
@@ -176,10 +181,21 @@ def _meet(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Record
         yield edges(kept)
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """The first 40 bits of each hash, enough to tell the shingles of two texts apart."""
+    return np.ascontiguousarray(values.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :5]).tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    values = np.zeros((len(packed) // 5, 8), np.uint8)
+    values[:, :5] = np.frombuffer(packed, np.uint8).reshape(-1, 5)
+    return values.view(">u8").ravel().astype(np.uint64) >> np.uint64(24)
+
+
 def _grouped_sets(batches: Iterator[pa.RecordBatch], words: int, wanted) -> Iterator[pa.RecordBatch]:
     seen: set[int] = set()
     for _, sets in _sets(batches, words):
-        rows = [(name, values.tobytes()) for name, values in _new_classes(sets, seen)]
+        rows = [(name, _pack(values)) for name, values in _new_classes(sets, seen)]
         names = np.array([r[0] for r in rows], np.int64)
         found = cells.contains(wanted.value, cells.cell_of(names.view(np.uint64), CLASS_BITS))
         yield pa.record_batch({"class": names[found],
@@ -188,12 +204,14 @@ def _grouped_sets(batches: Iterator[pa.RecordBatch], words: int, wanted) -> Iter
 
 def _tile(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links that connect the classes of a tile as all its links do."""
-    sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"]]
+    rows = rows.drop_duplicates("class")
+    sets = [_unpack(x) for x in rows["shingles"]]
     n = np.array([len(s) for s in sets], np.int64)
-    bits = np.array([signature(s, 1 << int(n.max() // 16).bit_length()) for s in sets])
+    n_words = 1 << int(n.max() // 16).bit_length()
+    bounds = np.column_stack([n, n, np.array([signature(s, n_words) for s in sets]).view(np.int64)])
 
     def near(i: int, others: np.ndarray) -> np.ndarray:
-        found = may_link(n[i], bits[i], n[others], bits[others], percent)
+        found = may_link(bounds[i], bounds[others], percent)
         for k in np.flatnonzero(found):
             other = sets[others[k]]
             at = np.searchsorted(sets[i], other)
@@ -209,8 +227,13 @@ def _tile(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
 def _tiles(groups: DataFrame, percent: int) -> DataFrame:
     """``(class, tile)``: every two classes of a group whose sizes allow a link share a tile."""
     width = math.log(100 / min(percent, 99)) * 1.001
-    banded = (groups.withColumn("band", F.floor(F.log("n_shingles") / width))
-              .withColumn("tile_band", F.explode(F.array("band", F.col("band") + 1))))
+    sizes = groups.groupBy("component").agg(
+        ((F.count("*") <= BLOCK_CLASSES) & (F.sum("n_shingles") <= BLOCK_SHINGLES)).alias("small"))
+    # A small group is one band; in others, sets that may link are in the same band or in neighbours.
+    banded = (groups.join(sizes, "component")
+              .withColumn("band", F.when(F.col("small"), 0).otherwise(F.floor(F.log("n_shingles") / width)))
+              .withColumn("tile_band", F.explode(F.when(F.col("small"), F.array("band"))
+                                                 .otherwise(F.array("band", F.col("band") + 1)))))
     blocks = (banded.groupBy("component", "tile_band")
               .agg(F.greatest(F.ceil(F.count("*") / BLOCK_CLASSES), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
                    .alias("blocks"), F.max("band").alias("top"), F.count("*").alias("n"))
@@ -248,7 +271,7 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     frequency[counted["cell"].to_numpy()] = counted["n"].to_numpy()
     shared = spark.sparkContext.broadcast(frequency)
     index = texts.mapInArrow(partial(_index, words=words, percent=percent, frequency=shared),
-                             "token long, class long, n long, " + ", ".join(f"{c} long" for c in SIGNATURE))
+                             "token long, class long, n long, most long, " + ", ".join(f"{c} long" for c in SIGNATURE))
     meetings = (index.repartition("token").sortWithinPartitions("token")
                 .mapInArrow(partial(_meet, percent=percent), "a long, b long"))
     groups = (connected_components(meetings).withColumnRenamed("node", "class")
@@ -256,8 +279,7 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
 
     wanted = spark.sparkContext.broadcast(cells.bitmap(
         groups.select(F.shiftrightunsigned("class", 64 - CLASS_BITS).alias("cell")), "cell", CLASS_BITS))
-    sets = (texts.mapInArrow(partial(_grouped_sets, words=words, wanted=wanted), "class long, shingles binary")
-            .dropDuplicates(["class"]))
+    sets = texts.mapInArrow(partial(_grouped_sets, words=words, wanted=wanted), "class long, shingles binary")
     links = (sets.join(_tiles(groups, percent), "class").groupBy("tile")
              .applyInPandas(lambda rows: _tile(rows, percent), "a long, b long"))
 
