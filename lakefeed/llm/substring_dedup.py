@@ -6,7 +6,7 @@ document with a smaller doc_id. Nearly all windows are unique, so a count-min sk
 1. Each window has an *anchor*: the run of a few words inside it with the smallest hash. Neighbours
    mostly share theirs, so there are few anchors. Partitions count theirs in the cells of a sketch,
    and the merged counts can only overestimate how often a window occurs.
-2. Only windows whose cell counts two or more are grouped, by 128 bits of hash, to find the smallest
+2. Only windows whose cell counts two or more are grouped, by 96 bits of hash, to find the smallest
    doc_id of each. That is exact; the sketch decides what is grouped, not what is removed.
 
 ``sketch_bits`` bounds the sketch. On a corpus with many more anchors than cells, more windows are
@@ -62,7 +62,11 @@ def _count(batches: Iterator[pa.RecordBatch], window: int, bits: int) -> Iterato
 
 
 def _suspects(batches: Iterator[pa.RecordBatch], window: int, bits: int, repeated) -> Iterator[pa.RecordBatch]:
-    """The windows whose cell counts more than one. A task gives repeated rows once."""
+    """The windows whose cell counts more than one. A task gives repeated rows once.
+
+    Of equal windows in a slice of the input, only that of the smallest doc_id needs comparing with
+    other slices; the others are settled, which ``h2`` being null says. So a passage that very many
+    documents share costs one row a slice."""
     seen: set[int] = set()
     for part, words, row, at, starts in _windows(batches, window):
         keys = part.column("row_key").to_numpy()
@@ -75,10 +79,40 @@ def _suspects(batches: Iterator[pa.RecordBatch], window: int, bits: int, repeate
             continue
         own = own[cells.contains(repeated.value, cells.cell_of(_anchors(words, window)[at[own]], bits))]
         row, at = row[own], at[own]
+        h1, h2 = signed(shingles(words, window, seed=3)[at]), signed(shingles(words, window, seed=4)[at]) >> 32
+        doc_id = part.column("doc_id").to_numpy()[row]
+        order = np.lexsort((doc_id, h2, h1))
+        settled = np.zeros(len(order), bool)
+        settled[order] = _is_later(h1[order], h2[order], doc_id[order])
         yield pa.record_batch({
-            "h1": signed(shingles(words, window, seed=3)[at]), "h2": signed(shingles(words, window, seed=4)[at]),
-            "doc_id": part.column("doc_id").to_numpy()[row], "row_key": keys[row],
-            "first_word": (at - starts[row]).astype(np.int32)})
+            "h1": np.where(settled, keys[row], h1), "h2": pa.array(h2.astype(np.int32), mask=settled),
+            "doc_id": doc_id, "row_key": keys[row], "first_word": (at - starts[row]).astype(np.int32)})
+
+
+def _is_later(h1: np.ndarray, h2: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
+    """Which of the sorted windows equal one of a smaller doc_id."""
+    head = np.ones(len(h1), bool)
+    head[1:] = (h1[1:] != h1[:-1]) | (h2[1:] != h2[:-1])
+    return doc_id > doc_id[np.maximum.accumulate(np.where(head, np.arange(len(h1)), 0))]
+
+
+def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows to remove, of rows sorted by window and doc_id."""
+    first = None
+    for batch in batches:
+        settled = batch.filter(batch.column("h2").is_null())
+        open_ = batch.filter(batch.column("h2").is_valid())
+        h1, h2, doc_id = (open_.column(c).to_numpy() for c in ("h1", "h2", "doc_id"))
+        if len(h1):
+            # The first window of a run may stand in an earlier batch.
+            carried = [first] if first and first[:2] == (h1[0], h2[0]) else []
+            h1, h2, doc_id = (np.append([c[i] for c in carried], x).astype(x.dtype) for i, x in enumerate((h1, h2, doc_id)))
+            later = _is_later(h1, h2, doc_id)
+            last = int(np.flatnonzero((h1 == h1[-1]) & (h2 == h2[-1]))[0])
+            first = (h1[last], h2[last], doc_id[last])
+            open_ = open_.filter(pa.array(later[len(carried):]))
+        for part in (settled, open_):
+            yield part.select(["row_key", "first_word"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -114,10 +148,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, sketch_bits: int
     repeated = spark.sparkContext.broadcast(cells.bitmap(counts, "cell", sketch_bits))
     suspects = (docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
                 .mapInArrow(partial(_suspects, window=window, bits=sketch_bits, repeated=repeated),
-                            "h1 long, h2 long, doc_id long, row_key long, first_word int"))
-    firsts = (suspects.groupBy("h1", "h2").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-              .where("first_id < last_id").drop("last_id"))
-    removed = (suspects.join(firsts, ["h1", "h2"]).where("first_id < doc_id")
+                            "h1 long, h2 int, doc_id long, row_key long, first_word int"))
+    removed = (suspects.repartition("h1").sortWithinPartitions("h1", "h2", "doc_id")
+               .mapInArrow(_later, "row_key long, first_word int")
                .groupBy("row_key").agg(F.collect_list("first_word").alias("firsts")))
     return (docs.join(removed, "row_key", "left").select("doc_id", "text", "firsts")
             .mapInArrow(partial(_remove, window=window), "doc_id long, n_words long, n_removed long, text string"))
