@@ -10,8 +10,10 @@ percentage. ``similar_texts`` returns the connected components of those links.
 3. Classes that meet on such a shingle are grouped where sizes and bitmap signatures cannot rule
    out a link.
 4. Each group is cut into tiles: bands of similar set sizes, and blocks of bounded size within a
-   band. In a tile, bit counts bound the overlap of two sets from above; only pairs that pass have
-   their sorted arrays intersected. Classes that a tile has already connected are not compared.
+   band. In a tile, bit counts bound the overlap of two sets from above. The first tiles hold only
+   signatures with as many bits as a set has shingles, which splits groups that long texts hold
+   together by chance. The second tiles hold the sets of what is left: pairs that pass the bound
+   have their sorted arrays intersected. Classes that a tile has already connected are not compared.
 
 A signature holds, per cell, whether the set has an odd number of shingles there. Cells where two
 signatures differ each hold a shingle that only one set has, so ``d`` such cells leave an overlap
@@ -192,16 +194,44 @@ def _unpack(packed: bytes) -> np.ndarray:
     return values.view(">u8").ravel().astype(np.uint64) >> np.uint64(24)
 
 
-def _grouped_sets(batches: Iterator[pa.RecordBatch], words: int, wanted) -> Iterator[pa.RecordBatch]:
+def _own_signature(values: np.ndarray) -> bytes:
+    """A signature with at least as many bits as there are values."""
+    return signature(values, 1 << ((len(values) - 1) // 64).bit_length()).tobytes()
+
+
+def _fold(bits: np.ndarray, n_words: int) -> np.ndarray:
+    """The signature with fewer words of the same values."""
+    while len(bits) > n_words:
+        bits = bits[:len(bits) // 2] ^ bits[len(bits) // 2:]
+    return bits
+
+
+def _grouped(batches: Iterator[pa.RecordBatch], words: int, wanted, form: Callable[[np.ndarray], bytes]) -> Iterator[pa.RecordBatch]:
+    """The classes whose cell is wanted, each in the given form."""
     seen: set[int] = set()
     for _, sets in _sets(batches, words):
-        rows = [(name, _pack(values)) for name, values in _new_classes(sets, seen)]
+        rows = [(name, form(values)) for name, values in _new_classes(sets, seen)]
         names = np.array([r[0] for r in rows], np.int64)
         found = cells.contains(wanted.value, cells.cell_of(names.view(np.uint64), CLASS_BITS))
         yield pa.record_batch({"class": names[found],
                                "shingles": pa.array([r[1] for r, f in zip(rows, found, strict=True) if f], pa.binary())})
 
 
+def _edges(name: pd.Series, near: Callable[[int, np.ndarray], np.ndarray]) -> pd.DataFrame:
+    found = np.array([*spanning_edges(len(name), near)], np.int64).reshape(-1, 2)
+    return pd.DataFrame({"a": name.to_numpy()[found[:, 0]], "b": name.to_numpy()[found[:, 1]]})
+
+
+def _signature_tile(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Edges that connect the classes of a tile as all pairs do that their signatures leave possible."""
+    rows = rows.drop_duplicates("class")
+    bits = [np.frombuffer(x, np.uint64) for x in rows["shingles"]]
+    n_words = min(map(len, bits))
+    n = rows["n_shingles"].to_numpy()
+    bounds = np.column_stack([n, n, np.array([_fold(b, n_words) for b in bits]).view(np.int64)])
+    return _edges(rows["class"], lambda i, others: may_link(bounds[i], bounds[others], percent))
+
+
 def _tile(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links that connect the classes of a tile as all its links do."""
     rows = rows.drop_duplicates("class")
@@ -219,16 +249,14 @@ def _tile(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
             found[k] = 100 * overlap >= percent * (n[i] + len(other) - overlap)
         return found
 
-    found = np.array([*spanning_edges(len(sets), near)], np.int64).reshape(-1, 2)
-    name = rows["class"].to_numpy()
-    return pd.DataFrame({"a": name[found[:, 0]], "b": name[found[:, 1]]})
+    return _edges(rows["class"], near)
 
 
-def _tiles(groups: DataFrame, percent: int) -> DataFrame:
-    """``(class, tile)``: every two classes of a group whose sizes allow a link share a tile."""
+def _tiles(groups: DataFrame, percent: int, one_band: bool) -> DataFrame:
+    """``(class, n_shingles, tile)``: every two classes of a group whose sizes allow a link share a tile."""
     width = math.log(100 / min(percent, 99)) * 1.001
     sizes = groups.groupBy("component").agg(
-        ((F.count("*") <= BLOCK_CLASSES) & (F.sum("n_shingles") <= BLOCK_SHINGLES)).alias("small"))
+        (F.lit(one_band) & (F.count("*") <= BLOCK_CLASSES) & (F.sum("n_shingles") <= BLOCK_SHINGLES)).alias("small"))
     # A small group is one band; in others, sets that may link are in the same band or in neighbours.
     banded = (groups.join(sizes, "component")
               .withColumn("band", F.when(F.col("small"), 0).otherwise(F.floor(F.log("n_shingles") / width)))
@@ -241,7 +269,7 @@ def _tiles(groups: DataFrame, percent: int) -> DataFrame:
     own = F.pmod(F.xxhash64("class"), F.col("blocks"))
     return (banded.join(blocks, ["component", "tile_band"])
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select("class", F.struct("component", "tile_band", F.least(own, "other").alias("i"),
+            .select("class", "n_shingles", F.struct("component", "tile_band", F.least(own, "other").alias("i"),
                                       F.greatest(own, "other").alias("j")).alias("tile")))
 
 
@@ -274,16 +302,20 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
                              "token long, class long, n long, most long, " + ", ".join(f"{c} long" for c in SIGNATURE))
     meetings = (index.repartition("token").sortWithinPartitions("token")
                 .mapInArrow(partial(_meet, percent=percent), "a long, b long"))
-    groups = (connected_components(meetings).withColumnRenamed("node", "class")
-              .join(classes, "class").select("class", "component", "n_shingles"))
-
-    wanted = spark.sparkContext.broadcast(cells.bitmap(
-        groups.select(F.shiftrightunsigned("class", 64 - CLASS_BITS).alias("cell")), "cell", CLASS_BITS))
-    sets = texts.mapInArrow(partial(_grouped_sets, words=words, wanted=wanted), "class long, shingles binary")
-    links = (sets.join(_tiles(groups, percent), "class").groupBy("tile")
-             .applyInPandas(lambda rows: _tile(rows, percent), "a long, b long"))
-
-    linked = connected_components(links).join(classes, F.col("node") == F.col("class")).select(
+    groups = connected_components(meetings)
+
+    def in_tiles(groups: DataFrame, form: Callable, link: Callable, one_band: bool) -> DataFrame:
+        """Components of the edges that ``link`` finds in the tiles of each group."""
+        groups = groups.withColumnRenamed("node", "class").join(classes, "class").select("class", "component", "n_shingles")
+        wanted = spark.sparkContext.broadcast(cells.bitmap(
+            groups.select(F.shiftrightunsigned("class", 64 - CLASS_BITS).alias("cell")), "cell", CLASS_BITS))
+        sets = texts.mapInArrow(partial(_grouped, words=words, wanted=wanted, form=form), "class long, shingles binary")
+        return connected_components(sets.join(_tiles(groups, percent, one_band), "class").groupBy("tile")
+                                    .applyInPandas(lambda rows: link(rows, percent), "a long, b long"))
+
+    groups = in_tiles(groups, _own_signature, _signature_tile, one_band=False)
+    linked = in_tiles(groups, _pack, _tile, one_band=True)
+    linked = linked.join(classes, F.col("node") == F.col("class")).select(
         "class", "component", "first_id")
     lowest = linked.groupBy("component").agg(F.min("first_id").alias("linked_id"))
     named = classes.join(linked.join(lowest, "component").select("class", "component", "linked_id"), "class", "left").select(
