@@ -1,6 +1,6 @@
 """Command line: run a harvest job, or a query over a folder of landed tables.
 
-    python -m lakefeed listing --base-url URL --landing PATH --dest PATH --run-id N [--max-offset 200 --page-size 60]
+    python -m lakefeed listing --base-url URL --landing PATH --dest PATH --run-id N [--max-offset N --page-size 60]
     python -m lakefeed details --base-url URL --listing PATH --landing PATH --dest PATH --run-id N
     python -m lakefeed refine --raw PATH --dest PATH
     python -m lakefeed query NAME --folder PATH [--out PATH]
@@ -39,7 +39,7 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--max-failures", type=int, default=None,
                        help="refuse to publish when more pages or keys than this failed")
     listing.add_argument("--start-offset", type=int, default=0)
-    listing.add_argument("--max-offset", type=int, default=200)
+    listing.add_argument("--max-offset", type=int, help="last offset to request (default: to the end of the listing)")
     listing.add_argument("--page-size", type=int, default=60)
     details.add_argument("--listing", required=True)
     refine = sub.add_parser("refine", help="publish the typed table from the raw table")
@@ -49,6 +49,8 @@ def main(argv: list[str] | None = None) -> None:
     query.add_argument("name", choices=_queries())
     query.add_argument("--folder", required=True)
     query.add_argument("--out", help="write the result as Parquet here instead of showing it")
+    for p in (listing, details, refine):
+        p.add_argument("--format", default="parquet", help="format of the published tables, such as delta")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"lakefeed-{args.command}").getOrCreate()
@@ -56,12 +58,12 @@ def main(argv: list[str] | None = None) -> None:
         endpoint = http.Endpoint(args.base_url, parallelism=args.parallelism)
     if args.command == "listing":
         result = harvest.run_listing(spark, endpoint, args.run_id, args.landing, args.dest,
-                                     args.start_offset, args.max_offset, args.page_size, args.max_failures)
+                                     args.start_offset, args.max_offset, args.page_size, args.max_failures, fmt=args.format)
     elif args.command == "details":
-        result = harvest.run_details(spark, endpoint, args.run_id, table_scan(spark, args.listing),
-                                     args.landing, args.dest, args.max_failures)
+        result = harvest.run_details(spark, endpoint, args.run_id, table_scan(spark, args.listing, args.format),
+                                     args.landing, args.dest, args.max_failures, fmt=args.format)
     elif args.command == "refine":
-        result = harvest.run_refine(spark, args.raw, args.dest)
+        result = harvest.run_refine(spark, args.raw, args.dest, args.format)
     else:
         df = getattr(catalog, args.name)(spark, args.folder)
         if args.out:

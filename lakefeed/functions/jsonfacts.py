@@ -11,6 +11,7 @@ Typed values are still read by ``from_json`` on the JVM.
 from __future__ import annotations
 
 import json
+import re
 import sys
 
 import pyarrow as pa
@@ -46,6 +47,35 @@ ELEMENTS_TYPE = T.ArrayType(T.StructType([
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+_SURROGATE = re.compile(r"\\u[dD][89a-fA-F]")
+
+
+def _loads(text: str) -> object:
+    """The decoded value. Halves of a surrogate pair that stand alone, as a cut emoji leaves them,
+    are no text in UTF-8 and become U+FFFD."""
+    value = json.loads(text)
+    if _SURROGATE.search(text):
+        value = json.loads(json.dumps(value, ensure_ascii=False).encode("utf-16", "surrogatepass").decode("utf-16", "replace"))
+    return value
+
+
+def last_members(text: str | None) -> str | None:
+    """The JSON text with only the last of each repeated member, or None when none repeats."""
+    repeated = False
+
+    def last(pairs: list[tuple[str, object]]) -> dict:
+        nonlocal repeated
+        value = dict(pairs)
+        repeated |= len(value) < len(pairs)
+        return value
+
+    try:
+        value = json.loads(text, object_pairs_hook=last) if text else None
+    except (ValueError, RecursionError):
+        return None
+    return json.dumps(value) if repeated else None
+
+
 def kind_of(value: object) -> str:
     """JSON kind of a decoded value: object, array, string, integer, float, boolean or null.
     Numbers are split into integers and floats, since an int column accepts only the first."""
@@ -74,7 +104,7 @@ def describe(text: str | None, members: bool = True) -> dict:
     if text is None:
         return {"valid": None, "kind": None, "falsy": None, "members": None, "n_results": None}
     try:
-        value = json.loads(text)
+        value = _loads(text)
     except (ValueError, RecursionError):
         return {"valid": False, "kind": None, "falsy": None, "members": None, "n_results": None}
     kind = kind_of(value)
@@ -99,7 +129,7 @@ def elements(text: str | None) -> list[dict] | None:
     if text is None:
         return None
     try:
-        value = json.loads(text)
+        value = _loads(text)
     except (ValueError, RecursionError):
         return None
     if not isinstance(value, dict):
@@ -149,6 +179,27 @@ def _elements_udf(bodies: pa.Array) -> pa.Array:
     return pa.array([elements(b) for b in bodies.to_pylist()], type=_ELEMENTS_ARROW)
 
 
+@arrow_udf(T.StringType())
+def _last_members_udf(texts: pa.Array) -> pa.Array:
+    return pa.array([last_members(t) for t in texts.to_pylist()], type=pa.string())
+
+
+def last_value_text(text: Column | str) -> Column:
+    """The JSON text with only the last of each repeated member; other texts as they are.
+
+    ``try_parse_json`` rejects repeated members, so only the few texts that it rejects are read in
+    Python."""
+    column = F.col(text) if isinstance(text, str) else text
+    return F.coalesce(_last_members_udf(F.when(F.try_parse_json(column).isNull(), column)), column)
+
+
+def from_json_last(text: Column | str, schema: str | T.StructType) -> Column:
+    """``from_json`` where the last of repeated members counts, whatever its kind.
+
+    ``from_json`` alone keeps an earlier value when the last has the wrong kind."""
+    return F.from_json(last_value_text(text), schema)
+
+
 def json_facts(body: Column | str, members: bool = True) -> Column:
     """Struct of ``valid, kind, falsy, members, n_results`` for a JSON text column; with
     ``members=False`` the member kinds are not built (``members`` is null), for callers that

@@ -23,23 +23,6 @@ DETAIL_OUTCOMES = ("bad_request", "network_error", "http_error", "bad_json", "em
 PAGE_OUTCOMES = ("network_error", "http_error", "bad_json", "no_results", "ok")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give per-row parsing every core when the input has fewer partitions than cores.
-
-    A small landed table can be one Parquet file of a few row groups, which scans as fewer tasks
-    than there are cores. Only then is it repartitioned, round robin, over all cores. Round
-    robin rather than by ``response_id``: a group of copies of one response may hold a third of
-    the rows and must not land in one task. Wide inputs, as at scale, are left as scanned, so
-    bodies are never shuffled there.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def _key_missing(key: Column) -> Column:
     return key.isNull() | (key == F.lit(""))
 
@@ -53,7 +36,6 @@ def with_detail_outcome(df: DataFrame, key: str = "req_key", facts: str = "facts
     key still counts as ``ok``: reports about documents use it, reports about requests do not.
     ``members`` asks for the top-level member kinds in ``facts`` (see ``member_kind``).
     """
-    df = spread(df)
     k, status, body = F.col(key), F.col("status"), F.col("body")
     needs_body = status.isNotNull() & (status < 400)
     if check_key:
@@ -74,7 +56,6 @@ def with_detail_outcome(df: DataFrame, key: str = "req_key", facts: str = "facts
 
 def with_page_outcome(df: DataFrame, facts: str = "facts") -> DataFrame:
     """Add ``facts`` and ``outcome`` to page responses; ``n_results`` is in ``facts``."""
-    df = spread(df)
     status, body = F.col("status"), F.col("body")
     needs_body = status.isNotNull() & (status < 400)
     df = df.withColumn(facts, json_facts(F.when(needs_body, body)))

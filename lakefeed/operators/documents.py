@@ -12,8 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakefeed.functions.jsonfacts import json_facts
-from lakefeed.functions.outcomes import member_kind, spread, with_detail_outcome
+from lakefeed.functions.jsonfacts import from_json_last, json_facts
+from lakefeed.functions.outcomes import member_kind, with_detail_outcome
 from lakefeed.functions.schemas import (
     CREATURE_DDL,
     CREATURE_FIELDS,
@@ -27,7 +27,7 @@ from lakefeed.operators.responses import LATEST, order_key
 
 def typed(df: DataFrame, column: str = "data", keep: list[str] | None = None) -> DataFrame:
     """Type a JSON text column as creature documents: ``doc`` plus the ``keep`` columns."""
-    return spread(df).select(*(keep or []), F.from_json(F.col(column), CREATURE_DDL).alias("doc"))
+    return df.select(*(keep or []), from_json_last(F.col(column), CREATURE_DDL).alias("doc"))
 
 
 def refine(df: DataFrame, column: str = "data") -> DataFrame:
@@ -170,7 +170,7 @@ def link_urls(doc: Column | None = None) -> Column:
 def document_links(details: DataFrame) -> DataFrame:
     """Distinct link urls of every ``ok`` creature document fetched: the seeds of a crawl. Links
     are read where each body is typed, and repeats collapse before the shuffle."""
-    links = link_urls(F.from_json("body", CREATURE_DDL))
+    links = link_urls(from_json_last("body", CREATURE_DDL))
     return (
         _ok_objects(details, ["response_id"], members=False)
         .select(F.explode(links).alias("url"))
@@ -329,7 +329,7 @@ def latest_document_per_id(details: DataFrame, extra: dict[str, Callable[[Column
     shuffled."""
     extra = extra or {}
     docs = _ok_objects(details, ["response_id", "req_key", "received_at"])
-    doc = F.from_json("body", schema)
+    doc = from_json_last("body", schema)
     fields = ["response_id", "received_at", "req_key", "name", *extra]
     return (
         docs.select("response_id", "req_key", "received_at",
@@ -362,7 +362,7 @@ def lost_scalar_values(details: DataFrame) -> DataFrame:
     Each response is reduced where it is read to two flags per member (sent, lost), looked up in a
     map of its member kinds; copies are then removed and the flags summed in one aggregation."""
     names = [n for n, _ in CREATURE_SCALARS]
-    typed_top = F.from_json("body", ", ".join(f"`{n}` {t}" for n, t in CREATURE_SCALARS))
+    typed_top = from_json_last("body", ", ".join(f"`{n}` {t}" for n, t in CREATURE_SCALARS))
     kinds = F.map_from_entries(F.col("facts.members"))
     flags = (
         _ok_objects(details, ["response_id"])
@@ -393,13 +393,13 @@ def quarantine_reasons(raw: DataFrame) -> DataFrame:
     """Raw rows with ``reason``: null when the row can be typed, else ``not_json``, ``not_object``
     or ``bad_id``, the first check that fails."""
     facts = json_facts("data", members=False)
-    top_id = F.from_json("data", "id int")["id"]
+    top_id = from_json_last("data", "id int")["id"]
     reason = (
         F.when(~F.coalesce(facts["valid"], F.lit(False)), "not_json")
         .when(facts["kind"] != "object", "not_object")
         .when(top_id.isNull(), "bad_id")
     )
-    return spread(raw).select("data", reason.alias("reason"))
+    return raw.select("data", reason.alias("reason"))
 
 
 def document_changes(raw: DataFrame, details: DataFrame) -> DataFrame:
@@ -438,7 +438,7 @@ def document_revisions(details: DataFrame) -> DataFrame:
     holding it, the distinct typed revisions among them (by the digest of the typed row), and the
     first and last time one landed. Digests are computed where each body is read."""
     docs = _ok_objects(details, ["response_id", "received_at"], members=False)
-    typed_doc = F.from_json("body", CREATURE_DDL)
+    typed_doc = from_json_last("body", CREATURE_DDL)
     return (
         docs.select("response_id", "received_at", typed_doc["id"].alias("id"),
                     row_digest(typed_doc).alias("digest"))

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakefeed.functions.jsonfacts import json_facts
-from lakefeed.functions.outcomes import member_kind, spread, with_detail_outcome
+from lakefeed.functions.jsonfacts import from_json_last, json_facts
+from lakefeed.functions.outcomes import member_kind, with_detail_outcome
 from lakefeed.functions.urls import DEFAULT_BASE, detail_url
 from lakefeed.operators.responses import LATEST, order_key
 
@@ -40,7 +40,7 @@ def key_validation(listing: DataFrame) -> DataFrame:
         "name", "n_rows",
         name.isNull().alias("is_null"),
         F.coalesce(name == "", F.lit(False)).alias("is_empty"),
-        F.coalesce(name.rlike(r"^[ \t\r\n]|[ \t\r\n]$"), F.lit(False)).alias("has_outer_space"),
+        F.coalesce(name.rlike(r"^[ \t\r\n]|[ \t\r\n]\z"), F.lit(False)).alias("has_outer_space"),
         F.coalesce(name.rlike(r"[^A-Za-z0-9._~-]"), F.lit(False)).alias("needs_encoding"),
         (not_null & (F.col("n_rows") > 1)).alias("repeated"),
     )
@@ -78,7 +78,7 @@ def document_answers(details: DataFrame) -> DataFrame:
     latest = F.max_by(F.struct("response_id", "body", is_document.alias("is_document")),
                       order_key(*LATEST))
     return (
-        spread(rows).where(F.col("req_key").isNotNull())
+        rows.where(F.col("req_key").isNotNull())
         .groupBy("req_key").agg(latest.alias("a"))
         .where(F.col("a.is_document"))
         .select("req_key", "a.response_id", "a.body")
@@ -143,7 +143,7 @@ def key_name_mismatches(details: DataFrame) -> DataFrame:
         .where((F.col("outcome") == "ok") & (F.col("facts.kind") == "object"))
     )
     doc_name = F.when(member_kind("name") == "string",
-                      F.from_json("body", "name string")["name"])
+                      from_json_last("body", "name string")["name"])
     return (
         classified.select("response_id", "req_key", doc_name.alias("doc_name"))
         .where(F.col("doc_name").isNull() | ~F.col("doc_name").eqNullSafe(F.col("req_key")))

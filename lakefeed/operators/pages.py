@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakefeed.functions.jsonfacts import page_elements
+from lakefeed.functions.jsonfacts import from_json_last, page_elements
 from lakefeed.functions.outcomes import member_kind, with_page_outcome
 from lakefeed.operators import payload
 from lakefeed.operators.responses import FINAL, LATEST, order_key
@@ -41,7 +41,7 @@ def usable_pages(pages: DataFrame, with_next: bool = False) -> DataFrame:
         .withColumn("elements", page_elements("body"))
     )
     if with_next:
-        next_url = F.when(member_kind("next") == "string", F.from_json("body", "next string")["next"])
+        next_url = F.when(member_kind("next") == "string", from_json_last("body", "next string")["next"])
         usable = usable.withColumn("next_url", next_url)
     return usable.drop("body", "facts", "outcome")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakefeed.functions.jsonfacts import json_facts
+from lakefeed.functions.jsonfacts import from_json_last, json_facts
 
 
 def pack_payload(df: DataFrame, columns: list[str] | None = None, into: str = "data") -> DataFrame:
@@ -19,9 +19,10 @@ def pack_payload(df: DataFrame, columns: list[str] | None = None, into: str = "d
 def parse_payload(df: DataFrame, schema: str | T.StructType, column: str = "data",
                   into: str = "parsed") -> DataFrame:
     """Parse a JSON text column against a declared schema, permissively: one row out per row in,
-    a wrong-kind member nulls only that field. No options are passed, so Spark keeps pruning the
-    schema to the fields read later."""
-    return df.withColumn(into, F.from_json(F.col(column), schema))
+    a wrong-kind member nulls only that field. A null or empty text gives null; one that is no JSON
+    object, white space included, gives a struct of nulls."""
+    nothing = F.when(F.col(column) != "", F.from_json(F.lit("{}"), schema))
+    return df.withColumn(into, F.coalesce(from_json_last(F.col(column), schema), nothing))
 
 
 def expand_struct(df: DataFrame, column: str) -> DataFrame:
@@ -69,5 +70,5 @@ def records_to_table(records: DataFrame, column: str = "record", schema: T.Struc
     """
     if schema is None:
         schema = infer_record_schema(records, column, members)
-    parsed = records.select(F.from_json(F.col(column), schema).alias("r"))
+    parsed = records.select(from_json_last(F.col(column), schema).alias("r"))
     return parsed.select("r.*")

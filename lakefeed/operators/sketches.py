@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakefeed.functions.jsonfacts import last_value_text
 from lakefeed.functions.outcomes import with_detail_outcome
 
 
@@ -64,16 +65,20 @@ def sampled_schema_inference(details: DataFrame, fraction: float = 0.1, seed: in
     """Infer the type of each top-level member of ``ok`` documents from a random sample of them.
 
     One row per member: ``field``, ``inferred_type`` (merged over the sample, as a Spark type
-    string), ``n_sampled`` (sampled documents holding it) and ``n_documents_sampled``. Parsing and
-    merging are JVM-side aggregations (``schema_of_variant_agg``) over the sampled rows only.
+    string), ``n_sampled`` (sampled documents holding it) and ``n_documents_sampled``. The sample is
+    drawn by a hash of ``response_id`` before any body is read. A document with a number that JSON
+    lacks (``NaN``) has no Spark type and is left out of both counts.
     """
-    ok = (
-        with_detail_outcome(details.select("response_id", "req_key", "status", "body"), check_key=False)
+    million = 1_000_000
+    chosen = details.where(F.pmod(F.xxhash64("response_id", F.lit(seed)), F.lit(million)) < int(fraction * million))
+    sample = (
+        with_detail_outcome(chosen.select("response_id", "req_key", "status", "body"), check_key=False)
         .where((F.col("outcome") == "ok") & (F.col("facts.kind") == "object"))
         .select("response_id", "body")
         .dropDuplicates(["response_id"])
+        .select(F.try_parse_json(last_value_text("body")).alias("v"))
+        .where("v is not null")
     )
-    sample = ok.sample(fraction=fraction, seed=seed).select(F.try_parse_json("body").alias("v"))
     members = sample.select(F.explode(F.expr("try_variant_get(v, '$', 'map<string,variant>')")))
     n_docs = sample.agg(F.count(F.lit(1)).alias("n_documents_sampled"))
     return (

@@ -18,7 +18,7 @@ from lakefeed.functions.schemas import PAGE_DDL
 from lakefeed.operators import crawl, documents, keys, pages, payload, responses, sketches
 from lakefeed.plans import jobs, runs
 from lakefeed.sources.landed import read_landed
-from lakefeed.sources.tables import input_bytes, shared_folder
+from lakefeed.sources.tables import shared_folder
 from lakefeed.streaming import details as streams
 
 
@@ -398,29 +398,24 @@ def _stream_paths(spark: SparkSession, job: str) -> tuple[str, str]:
     return f"{root}/table", f"{root}/checkpoint"
 
 
-def _detail_stream(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
-    """The landed detail responses as a stream, and state partitions sized to their bytes."""
-    files = "detail_responses.parquet"
-    partitions = streams.state_partitions_for(input_bytes(spark, folder, files))
-    return streams.read_detail_stream(spark, folder, files), partitions
+def _detail_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed detail responses as a stream. As a glob, the path fits one file and a folder of parts."""
+    return streams.read_detail_stream(spark, f"{folder}/detail_responses.parque[t]")
 
 
 def stream_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Continuously maintained counts of distinct responses per UTC hour and outcome."""
     table, checkpoint = _stream_paths(spark, "outcome-counts")
-    stream, partitions = _detail_stream(spark, folder)
-    return streams.stream_outcome_counts(stream, table, checkpoint, partitions)
+    return streams.stream_outcome_counts(_detail_stream(spark, folder), table, checkpoint)
 
 
 def stream_ingest_details(spark: SparkSession, folder: str) -> DataFrame:
     """Append each distinct ok response to the raw table exactly once, as it lands."""
     table, checkpoint = _stream_paths(spark, "raw-stream")
-    stream, partitions = _detail_stream(spark, folder)
-    return streams.stream_ingest_details(stream, table, checkpoint, partitions)
+    return streams.stream_ingest_details(_detail_stream(spark, folder), table, checkpoint)
 
 
 def stream_latest_per_id(spark: SparkSession, folder: str) -> DataFrame:
     """Continuously upserted latest ok document per creature id."""
     table, checkpoint = _stream_paths(spark, "latest-per-id")
-    stream, partitions = _detail_stream(spark, folder)
-    return streams.stream_latest_per_id(stream, table, checkpoint, partitions)
+    return streams.stream_latest_per_id(_detail_stream(spark, folder), table, checkpoint)

@@ -1,16 +1,20 @@
 """Live harvest runs: request the catalogue on the executors, land the answers, publish tables.
 
-Landed response tables double as the progress log. A listing run requests only the planned pages
-that have no usable landed response from that run yet, so a restarted run skips finished pages; a
-details run requests only keys with no ``ok`` landed document, so no key is fetched twice.
+Landed response tables double as the progress log. A run lands its answers in slices, so a run that
+is stopped keeps the slices before. Started again under the same ``run_id``, it requests only the
+pages without a usable answer, or the keys without an ``ok`` document, of that run. A new ``run_id``
+requests everything again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakefeed.functions.outcomes import with_detail_outcome
+from lakefeed.functions.schemas import DETAIL_RESPONSES_DDL, PAGE_RESPONSES_DDL
 from lakefeed.operators import pages
 from lakefeed.plans import jobs
 from lakefeed.sources import http
@@ -25,36 +29,57 @@ def plan_pages(spark: SparkSession, start_offset: int, max_offset: int, page_siz
         F.col("id").cast("int").alias("req_offset"), F.lit(page_size).cast("int").alias("req_limit"))
 
 
-def _landed(spark: SparkSession, path: str) -> DataFrame | None:
-    return table_scan(spark, path) if table_exists(spark, path) else None
+def _landed(spark: SparkSession, path: str, schema: str, run_id: int) -> DataFrame | None:
+    """What a run has landed so far, if anything."""
+    return table_scan(spark, path, schema=schema).where(F.col("run_id") == run_id) if table_exists(spark, path) else None
+
+
+def _land(plan: DataFrame, harvest: Callable[[DataFrame], DataFrame], landing: str, slices: int) -> None:
+    """Request the rows of a plan and land the answers, one slice after another."""
+    part = F.pmod(F.xxhash64(*plan.columns), F.lit(slices))
+    for i in range(slices):
+        http.land(harvest(plan.where(part == i)), landing)
 
 
 def run_listing(spark: SparkSession, endpoint: http.Endpoint, run_id: int, landing: str, dest: str,
-                start_offset: int = 0, max_offset: int = 200, page_size: int = 60,
-                max_failures: int | None = None) -> jobs.JobResult:
-    """Scan the listing for one run and publish the listing table from what landed."""
-    plan = plan_pages(spark, start_offset, max_offset, page_size)
-    before = _landed(spark, landing)
-    if before is not None:
-        done = pages.usable_pages(before.where(F.col("run_id") == run_id)).select("req_offset").distinct()
-        plan = plan.join(done, "req_offset", "left_anti")
-    landed = http.land(http.harvest_pages(plan, endpoint, run_id), landing)
-    return jobs.ingest_listing(landed.where(F.col("run_id") == run_id), dest, max_failures=max_failures)
+                start_offset: int = 0, max_offset: int | None = None, page_size: int = 60,
+                max_failures: int | None = None, slices: int = 8, fmt: str = "parquet") -> jobs.JobResult:
+    """Scan the listing for one run and publish the listing table from what landed.
+
+    Without ``max_offset`` the first page is requested first, and its ``count`` says where the listing
+    ends. If that page has no usable answer, nothing else is requested."""
+
+    def scan(last: int, slices: int) -> DataFrame:
+        plan = plan_pages(spark, start_offset, last, page_size)
+        before = _landed(spark, landing, PAGE_RESPONSES_DDL, run_id)
+        if before is not None:
+            plan = plan.join(pages.usable_pages(before).select("req_offset").distinct(), "req_offset", "left_anti")
+        _land(plan, lambda part: http.harvest_pages(part, endpoint, run_id), landing, slices)
+        return _landed(spark, landing, PAGE_RESPONSES_DDL, run_id)
+
+    if max_offset is None:
+        first = pages.usable_pages(scan(start_offset, 1)).select("response_id")
+        counted = (_landed(spark, landing, PAGE_RESPONSES_DDL, run_id).join(first, "response_id", "left_semi")
+                   .agg(F.max(F.get_json_object("body", "$.count").cast("int"))).first()[0])
+        max_offset = max(start_offset, (counted or 0) - 1)
+    return jobs.ingest_listing(scan(max_offset, slices), dest, max_failures=max_failures, fmt=fmt)
 
 
 def run_details(spark: SparkSession, endpoint: http.Endpoint, run_id: int, listing: DataFrame,
-                landing: str, dest: str, max_failures: int | None = None) -> jobs.JobResult:
-    """Fetch every listed key without an ``ok`` document yet, then publish the raw table."""
-    keys = listing.select("name")
-    before = _landed(spark, landing)
+                landing: str, dest: str, max_failures: int | None = None, slices: int = 8,
+                fmt: str = "parquet") -> jobs.JobResult:
+    """Fetch every listed key, then publish the raw table from each key's latest answer."""
+    keys = listing.select("name").distinct()
+    before = _landed(spark, landing, DETAIL_RESPONSES_DDL, run_id)
     if before is not None:
         ok = (with_detail_outcome(before.select("req_key", "status", "body"))
               .where(F.col("outcome") == "ok").select(F.col("req_key").alias("name")).distinct())
         keys = keys.join(ok, "name", "left_anti")
-    landed = http.land(http.harvest_details(keys, endpoint, run_id), landing)
-    return jobs.ingest_details(listing, landed, dest, max_failures=max_failures)
+    _land(keys, lambda part: http.harvest_details(part, endpoint, run_id), landing, slices)
+    landed = table_scan(spark, landing, schema=DETAIL_RESPONSES_DDL)
+    return jobs.ingest_details(listing, landed, dest, max_failures=max_failures, fmt=fmt)
 
 
-def run_refine(spark: SparkSession, raw_path: str, dest: str) -> jobs.JobResult:
+def run_refine(spark: SparkSession, raw_path: str, dest: str, fmt: str = "parquet") -> jobs.JobResult:
     """Publish the typed table from the raw table."""
-    return jobs.refine_details(table_scan(spark, raw_path), dest)
+    return jobs.refine_details(table_scan(spark, raw_path, fmt), dest, fmt=fmt)

@@ -1,8 +1,8 @@
 """Lake tables addressed by path: scan, replace whole, and the shared folder for job output.
 
-Replacing a Parquet table is staged: the new content is written once to a sibling folder, checked,
-and only then copied over the old table with Spark's overwrite. A job that finds nothing to publish,
-or fails while computing, leaves the old table readable. With Delta on the session's classpath,
+Replacing a Parquet table is staged: the new content is written once to a sibling folder and checked.
+Then the old table is moved aside and the new one moved in its place. A job that finds nothing to
+publish, or fails at any point, leaves the old table readable. With Delta on the session's classpath,
 ``fmt="delta"`` overwrites in one atomic commit instead.
 """
 
@@ -56,13 +56,6 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def input_bytes(spark: SparkSession, folder: str, files: str = "*") -> int:
-    """Total size of the files in ``folder`` matching the glob ``files`` (a metadata listing)."""
-    p, fs = _hadoop_path(spark, f"{folder.rstrip('/')}/{files}")
-    statuses = fs.globStatus(p) or []
-    return int(sum(fs.getContentSummary(s.getPath()).getLength() for s in statuses))
-
-
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the same run (staging, scratch)."""
     p, fs = _hadoop_path(spark, path)
@@ -72,8 +65,43 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 
 @dataclass(frozen=True)
 class Published:
+    """A published table. ``replaced`` is where the table stands that was there before, if any is left."""
+
     path: str
     n_rows: int
+    replaced: str | None = None
+
+
+# Tables that this process has published, which it may delete once they are replaced.
+_own_tables: set[str] = set()
+
+
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    source, fs = _hadoop_path(spark, old)
+    if not fs.rename(source, _hadoop_path(spark, new)[0]):
+        raise OSError(f"cannot move {old} to {new}")
+
+
+def _swap_in(spark: SparkSession, staging: str, path: str) -> str | None:
+    """Put the staged table in the place of ``path``; returns where the old one is kept, if it is."""
+    aside = None
+    if table_exists(spark, path):
+        aside = f"{path}.replaced-{uuid.uuid4().hex}"
+        _rename(spark, path, aside)
+    else:
+        target, fs = _hadoop_path(spark, path)
+        fs.mkdirs(target.getParent())
+    try:
+        _rename(spark, staging, path)
+    except BaseException:
+        if aside:
+            _rename(spark, aside, path)
+        raise
+    if aside and path in _own_tables:
+        remove_own_folder(spark, aside)
+        aside = None
+    _own_tables.add(path)
+    return aside
 
 
 def table_overwrite(df: DataFrame, path: str, fmt: str = "parquet", require_rows: bool = True) -> Published:
@@ -81,8 +109,9 @@ def table_overwrite(df: DataFrame, path: str, fmt: str = "parquet", require_rows
 
     ``df`` is computed once, into a staging folder beside ``path``, while an observed metric counts
     its rows (no second pass). When ``require_rows`` is set and it is empty, ``NothingToPublish`` is
-    raised and the old table is untouched. A new destination is published by renaming the staging
-    folder; an existing one is overwritten from it. Errors propagate.
+    raised and the old table is untouched. The staging folder then takes the table's place. A table
+    that this process published is deleted once it is replaced; any other is kept beside ``path``,
+    under the name in ``Published.replaced``. Errors propagate, with the old table back in place.
     """
     spark = df.sparkSession
     if fmt == "delta":
@@ -98,12 +127,6 @@ def table_overwrite(df: DataFrame, path: str, fmt: str = "parquet", require_rows
         n = int(seen.get.get("n", 0))
         if require_rows and n == 0:
             raise NothingToPublish(f"nothing to publish to {path}")
-        target, fs = _hadoop_path(spark, path.rstrip("/"))
-        if not fs.exists(target):
-            fs.mkdirs(target.getParent())
-            if fs.rename(_hadoop_path(spark, staging)[0], target):
-                return Published(path, n)
-        spark.read.format(fmt).load(staging).write.format(fmt).mode("overwrite").save(path)
+        return Published(path, n, _swap_in(spark, staging, path.rstrip("/")))
     finally:
         remove_own_folder(spark, staging)
-    return Published(path, n)

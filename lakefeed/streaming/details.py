@@ -16,48 +16,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakefeed.functions.jsonfacts import from_json_last
 from lakefeed.functions.outcomes import member_kind, with_detail_outcome
 from lakefeed.functions.schemas import DETAIL_RESPONSES_DDL
 from lakefeed.operators.responses import LATEST, order_key
 from lakefeed.sources.tables import table_exists, table_overwrite, table_scan
 
 
-def read_detail_stream(spark: SparkSession, folder: str, files: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed detail responses in ``folder`` as a stream; ``files`` is a glob of file names to
-    take from it (all files when None). New files are picked up as they land."""
+def read_detail_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed detail responses as a stream. ``path`` is a folder, or a glob of files and folders.
+    New files are picked up as they land."""
     reader = spark.readStream.schema(DETAIL_RESPONSES_DDL)
-    if files:
-        reader = reader.option("pathGlobFilter", files)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
-def state_partitions_for(n_bytes: int, bytes_per_partition: int = 8 << 30, most: int = 2048) -> int:
-    """Partitions for a stream's state, from the bytes of landed input it will read.
-
-    The state holds only small keys (response ids, windows, creature ids), a few hundred times
-    smaller than the bodies landed, and every state partition costs a store to open and commit in
-    each micro-batch. So one partition covers ``bytes_per_partition`` of input, between 1 and
-    ``most``. The count is fixed in the checkpoint at the first run: size it for the data to come.
-    """
-    return max(1, min(most, -(-n_bytes // bytes_per_partition)))
-
-
-def _run(writer, checkpoint: str, spark: SparkSession, state_partitions: int | None) -> None:
-    """Run a query until no input is left. ``state_partitions`` (when given) sets the partitions
-    of its stateful operators for a first run; the session's setting is restored once the query
-    has started, since a started query keeps its own copy of the configuration."""
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    if state_partitions:
-        spark.conf.set(key, str(state_partitions))
-    try:
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    finally:
-        spark.conf.set(key, before)
-    query.awaitTermination()
+def _run(writer, checkpoint: str) -> None:
+    """Run a query until no input is left. The session's shuffle partitions at its first run fix the
+    partitions of its state."""
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def outcome_counts(stream: DataFrame) -> DataFrame:
@@ -74,14 +52,12 @@ def outcome_counts(stream: DataFrame) -> DataFrame:
     )
 
 
-def stream_outcome_counts(stream: DataFrame, table: str, checkpoint: str,
-                          state_partitions: int | None = None) -> DataFrame:
+def stream_outcome_counts(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Keep the counts table current: every micro-batch replaces it with the complete counts."""
     def publish(batch: DataFrame, batch_id: int) -> None:
         table_overwrite(batch, table, require_rows=False)
 
-    _run(outcome_counts(stream).writeStream.outputMode("complete").foreachBatch(publish), checkpoint,
-         stream.sparkSession, state_partitions)
+    _run(outcome_counts(stream).writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
     return table_scan(stream.sparkSession, table)
 
 
@@ -97,11 +73,10 @@ def ok_documents(stream: DataFrame) -> DataFrame:
     )
 
 
-def stream_ingest_details(stream: DataFrame, table: str, checkpoint: str,
-                          state_partitions: int | None = None) -> DataFrame:
+def stream_ingest_details(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Append every distinct ``ok`` response to the raw table exactly once (file sink log)."""
     writer = ok_documents(stream).writeStream.outputMode("append").format("parquet").option("path", table)
-    _run(writer, checkpoint, stream.sparkSession, state_partitions)
+    _run(writer, checkpoint)
     return table_scan(stream.sparkSession, table)
 
 
@@ -112,7 +87,7 @@ def latest_candidates(stream: DataFrame) -> DataFrame:
                             check_key=False, members=True)
         .where((F.col("outcome") == "ok") & (F.col("facts.kind") == "object"))
     )
-    top = F.from_json("body", "id int, name string")
+    top = from_json_last("body", "id int, name string")
     fields = ["response_id", "received_at", "req_key", "name"]
     return (
         docs.select("response_id", "req_key", "received_at", top["id"].alias("id"),
@@ -134,8 +109,7 @@ def upsert_latest(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     )
 
 
-def stream_latest_per_id(stream: DataFrame, table: str, checkpoint: str,
-                         state_partitions: int | None = None) -> DataFrame:
+def stream_latest_per_id(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Keep one current row per creature id: each micro-batch's updated ids are upserted."""
     spark = stream.sparkSession
 
@@ -143,6 +117,5 @@ def stream_latest_per_id(stream: DataFrame, table: str, checkpoint: str,
         current = table_scan(spark, table) if table_exists(spark, table) else None
         table_overwrite(upsert_latest(current, batch), table, require_rows=False)
 
-    _run(latest_candidates(stream).writeStream.outputMode("update").foreachBatch(publish), checkpoint,
-         spark, state_partitions)
+    _run(latest_candidates(stream).writeStream.outputMode("update").foreachBatch(publish), checkpoint)
     return table_scan(spark, table)

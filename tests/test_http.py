@@ -170,10 +170,22 @@ def test_restarted_runs_skip_finished_work(spark, scratch):
     landing_d, raw = f"{scratch}/resume-details", f"{scratch}/resume-raw"
     harvest.run_details(spark, endpoint(docs), 6, result.table, landing_d, raw)
     docs[f"{BASE}y"] = [(200, creature(2, "y"))]
-    again = harvest.run_details(spark, endpoint(docs), 7, result.table, landing_d, raw)
-    assert sorted(r["name"] for r in again.table.collect()) == ["x", "y", "z"]
-    second_run = table_scan(spark, landing_d).where("run_id = 7")
-    assert sorted(r["req_key"] for r in second_run.collect()) == ["y"]
+    docs[f"{BASE}x"] = [(200, creature(9, "x"))]
+    again = harvest.run_details(spark, endpoint(docs), 6, result.table, landing_d, raw)
+    assert sorted((r["name"], json.loads(r["data"])["id"]) for r in again.table.collect()) == [("x", 1), ("y", 2), ("z", 3)]
+    assert table_scan(spark, landing_d).where("req_key = 'x'").count() == 1
+
+    # A new run asks for every key again and publishes what is served now.
+    new = harvest.run_details(spark, endpoint(docs), 7, result.table, landing_d, raw)
+    assert sorted((r["name"], json.loads(r["data"])["id"]) for r in new.table.collect()) == [("x", 9), ("y", 2), ("z", 3)]
+
+
+def test_listing_without_a_bound_reaches_the_last_page(spark, scratch):
+    from lakefeed.plans import harvest
+
+    answers = {f"{BASE}?limit=2&offset=0": [(200, page(["x", "y"]))], f"{BASE}?limit=2&offset=2": [(200, page(["z"]))]}
+    result = harvest.run_listing(spark, endpoint(answers), 1, f"{scratch}/whole-pages", f"{scratch}/whole-listing", page_size=2)
+    assert sorted(r["name"] for r in result.table.collect()) == ["x", "y", "z"]
 
 
 def test_restarted_run_gets_new_response_ids(spark):

@@ -113,14 +113,3 @@ def test_hot_key_results_are_whole(spark):
     latest = max((r for r in distinct if r["req_key"] == "hot"),
                  key=lambda r: (r["received_at"], r["response_id"]))
     assert answer["hot"] == latest["response_id"]
-
-
-def test_copies_of_one_response_spread_evenly(spark):
-    from lakefeed.functions.outcomes import spread
-    # A made-up table where one response landed as a third of all rows.
-    rows = [(i if i % 3 else 7, "k", "u", 1, 200, "{}", None, model_time(i), 1) for i in range(300)]
-    df = spark.createDataFrame([(r[0], 1, *r[1:]) for r in rows], DETAIL_RESPONSES_DDL).coalesce(1)
-    sizes = spread(df).rdd.glom().map(len).collect()
-    assert len(sizes) == spark.sparkContext.defaultParallelism
-    mean = len(rows) / len(sizes)
-    assert max(sizes) <= mean * 1.05 and min(sizes) >= mean * 0.95

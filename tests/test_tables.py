@@ -38,3 +38,28 @@ def test_failing_job_leaves_old_table_readable(spark, scratch):
     leftovers = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(scratch)
     fs = leftovers.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     assert not [s for s in fs.listStatus(leftovers) if "publish-failing.staging" in s.getPath().getName()]
+
+
+def test_failed_move_leaves_old_table_in_place(spark, scratch, monkeypatch):
+    from lakefeed.sources import tables
+
+    dest = f"{scratch}/publish-move"
+    table_overwrite(spark.range(4).toDF("n"), dest)
+    rename = tables._rename
+
+    def fail(spark, old, new):
+        if ".staging-" in old:
+            raise OSError("made-up failure after staging")
+        rename(spark, old, new)
+
+    monkeypatch.setattr(tables, "_rename", fail)
+    with pytest.raises(OSError):
+        table_overwrite(spark.range(9).toDF("n"), dest)
+    assert table_scan(spark, dest).count() == 4
+
+
+def test_tables_of_others_are_kept_when_replaced(spark, scratch):
+    dest = f"{scratch}/publish-foreign"
+    spark.range(3).write.parquet(dest)
+    published = table_overwrite(spark.range(5), dest)
+    assert table_scan(spark, dest).count() == 5 and table_scan(spark, published.replaced).count() == 3
