@@ -31,6 +31,8 @@ complementary search share sharing social related recommended newsletter subscri
 pagination""".split())
 # Which open elements a start tag closes when their end tags were left out.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+# A tag that the end of the page cuts off.
+CUT_TAG = re.compile(r"<[A-Za-z/!][^<>]*\Z")
 HOLDERS = frozenset(("html", "body", "main", "article"))
 
 
@@ -143,7 +145,7 @@ def _density(node: _Node, link_share: float) -> float:
 def main_text(html: str) -> str:
     """The main text of a page: its blocks in page order, one to a line."""
     page = _Page()
-    page.feed(html)
+    page.feed(CUT_TAG.sub("", html))
     page.close()
     page.end_block()
     nodes = _nodes(page.root)
