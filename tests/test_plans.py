@@ -30,11 +30,13 @@ def wide(spark, df):
     return df.repartition(spark.sparkContext.defaultParallelism * 2)
 
 
-def test_typing_has_no_shuffle_and_no_python(spark):
+def test_typing_has_no_shuffle_and_reads_only_rejected_texts_in_python(spark):
     df = wide(spark, spark.createDataFrame([('{"id": 1}',)], "data string"))
     plan = executed(documents.refine(df.select("data")))
     assert plan.count("Exchange") == 1  # only the repartition that made the test input wide
-    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+    # Only texts that the JVM's strict parser rejects, as it does for repeated members, are sent to Python.
+    assert plan.count("ArrowEvalPython") == 1 and "BatchEvalPython" not in plan
+    assert "_last_members_udf(CASE WHEN isnull(" in plan
 
 
 def test_child_tables_do_not_shuffle_wide_input(spark, folder):
