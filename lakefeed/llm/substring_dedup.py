@@ -4,12 +4,15 @@ A window is a fixed number of consecutive words. A word goes when a window over
 document with a smaller doc_id. Nearly all windows are unique, so a count-min sketch sorts them out:
 
 1. Each window has an *anchor*: the run of a few words inside it with the smallest hash. Neighbours
-   mostly share theirs, so there are few anchors. Partitions count theirs in the cells of a sketch,
-   and the merged counts can only overestimate how often a window occurs.
-2. Only windows whose cell counts two or more are grouped, by 96 bits of hash, to find the smallest
+   mostly share theirs, and form a *stretch*. Partitions count stretches by anchor in the cells of a
+   sketch, and the merged counts can only overestimate how often a window occurs.
+2. Only windows whose cell counts two or more are grouped, by 128 bits of hash, to find the smallest
    doc_id of each. That is exact; the sketch decides what is grouped, not what is removed.
 
-``sketch_bits`` bounds the sketch. On a corpus with many more anchors than cells, more windows are
+Equal windows have equal anchors, so a stretch travels as one row under its anchor. Where an anchor is
+so frequent that its group could fill a task, each window travels alone under its own hash.
+
+``sketch_bits`` bounds the sketch. On a corpus with many more stretches than cells, more windows are
 grouped for the same result.
 """
 
@@ -20,6 +23,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +31,7 @@ from lakefeed.llm import cells
 from lakefeed.llm.words import hash_words, pieces, shingles, signed
 
 ANCHOR_WORDS = 8
+STRETCH_WINDOWS = 1024
 NO_ID = 2**63 - 1
 
 
@@ -52,21 +57,28 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple]:
             yield part, words, row, first + starts[row], starts
 
 
+def _stretches(anchors: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Where stretches begin: at a new anchor, a new text, and after many windows of one anchor."""
+    new = (np.diff(anchors, prepend=~anchors[:1]) != 0) | (np.diff(row, prepend=-1) != 0)
+    heads = np.flatnonzero(new)
+    since = np.arange(len(row)) - np.repeat(heads, np.diff(heads, append=len(row)))
+    return np.flatnonzero(since % STRETCH_WINDOWS == 0)
+
+
 def _count(batches: Iterator[pa.RecordBatch], window: int, bits: int) -> Iterator[pa.RecordBatch]:
     for _, words, row, at, _ in _windows(batches, window):
         if len(row):
             anchors = _anchors(words, window)[at]
-            new = np.flatnonzero((np.diff(anchors, prepend=~anchors[:1]) != 0) | (np.diff(row, prepend=-1) != 0))
-            cell, n = np.unique(cells.cell_of(anchors[new], bits), return_counts=True)
+            cell, n = np.unique(cells.cell_of(anchors[_stretches(anchors, row)], bits), return_counts=True)
             yield pa.record_batch({"cell": cell, "n": n})
 
 
 def _suspects(batches: Iterator[pa.RecordBatch], window: int, bits: int, repeated) -> Iterator[pa.RecordBatch]:
-    """The windows whose cell counts more than one. A task gives repeated rows once.
+    """The stretches whose cell counts more than one. A task gives repeated rows once.
 
-    Of equal windows in a slice of the input, only that of the smallest doc_id needs comparing with
-    other slices; the others are settled, which ``h2`` being null says. So a passage that very many
-    documents share costs one row a slice."""
+    Of equal stretches in a slice of the input, only that of the smallest doc_id needs comparing with
+    other slices; the others are settled, which ``hashes`` being null says. So a passage that very many
+    documents share costs few bytes for each of them."""
     seen: set[int] = set()
     for part, words, row, at, starts in _windows(batches, window):
         keys = part.column("row_key").to_numpy()
@@ -74,58 +86,95 @@ def _suspects(batches: Iterator[pa.RecordBatch], window: int, bits: int, repeate
         new[np.unique(keys, return_index=True)[1]] = True
         new &= np.array([k not in seen for k in keys.tolist()], bool)
         seen.update(keys.tolist())
-        own = np.flatnonzero(new[row])
+        if not new[row].any():
+            continue
+        anchors = _anchors(words, window)[at]
+        heads = _stretches(anchors, row)
+        sizes = np.diff(heads, append=len(row))
+        cell = cells.cell_of(anchors[heads], bits)
+        wanted = new[row[heads]] & cells.contains(repeated.value, cell)
+        frequent = cells.contains(repeated.value, cell + (1 << bits))
+        # The windows of frequent anchors become stretches of their own.
+        own = np.flatnonzero(np.repeat(wanted, sizes))
         if not len(own):
             continue
-        own = own[cells.contains(repeated.value, cells.cell_of(_anchors(words, window)[at[own]], bits))]
-        row, at = row[own], at[own]
-        h1, h2 = signed(shingles(words, window, seed=3)[at]), signed(shingles(words, window, seed=4)[at]) >> 32
-        doc_id = part.column("doc_id").to_numpy()[row]
-        order = np.lexsort((doc_id, h2, h1))
+        alone = np.repeat(frequent, sizes)[own]
+        first = np.zeros(len(row), bool)
+        first[heads] = True
+        heads = np.flatnonzero(first[own] | alone)
+        sizes = np.diff(heads, append=len(own))
+        row, at, anchors, alone = row[own], at[own], anchors[own], alone[heads]
+        hashes = shingles(words, window, seed=3)[at]
+        key = np.where(alone, shingles(words, window, seed=4)[at[heads]], anchors[heads])
+        doc_id, row_key = part.column("doc_id").to_numpy()[row[heads]], keys[row[heads]]
+        total = np.add.reduceat(hashes, heads)
+        order = np.lexsort((doc_id, total, key))
         settled = np.zeros(len(order), bool)
-        settled[order] = _is_later(h1[order], h2[order], doc_id[order])
+        settled[order] = _is_later(key[order], total[order], doc_id[order])
+        offsets = np.append(heads, len(own)) * 8
+        packed = pa.Array.from_buffers(pa.large_binary(), len(heads), [
+            None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(hashes)])
         yield pa.record_batch({
-            "h1": np.where(settled, keys[row], h1), "h2": pa.array(h2.astype(np.int32), mask=settled),
-            "doc_id": doc_id, "row_key": keys[row], "first_word": (at - starts[row]).astype(np.int32)})
+            "key": np.where(settled, row_key, signed(key)), "doc_id": doc_id, "row_key": row_key,
+            "first_word": (at[heads] - starts[row[heads]]).astype(np.int32), "n": sizes.astype(np.int32),
+            "hashes": pc.if_else(pa.array(settled), None, packed).cast(pa.binary())})
 
 
-def _is_later(h1: np.ndarray, h2: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
-    """Which of the sorted windows equal one of a smaller doc_id."""
-    head = np.ones(len(h1), bool)
-    head[1:] = (h1[1:] != h1[:-1]) | (h2[1:] != h2[:-1])
-    return doc_id > doc_id[np.maximum.accumulate(np.where(head, np.arange(len(h1)), 0))]
+def _is_later(key: np.ndarray, value: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
+    """Which of the sorted entries equal one of a smaller doc_id."""
+    head = _heads(key, value)
+    return doc_id > doc_id[np.maximum.accumulate(np.where(head, np.arange(len(key)), 0))]
+
+
+def _heads(key: np.ndarray, value: np.ndarray) -> np.ndarray:
+    head = np.ones(len(key), bool)
+    head[1:] = (key[1:] != key[:-1]) | (value[1:] != value[:-1])
+    return head
 
 
 def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The windows to remove, of rows sorted by window and doc_id."""
-    first = None
+    """The windows to remove, as ranges, of stretches sorted by key and doc_id."""
+    last_key, known = None, (np.zeros(0, np.uint64), np.zeros(0, np.int64))
     for batch in batches:
-        settled = batch.filter(batch.column("h2").is_null())
-        open_ = batch.filter(batch.column("h2").is_valid())
-        h1, h2, doc_id = (open_.column(c).to_numpy() for c in ("h1", "h2", "doc_id"))
-        if len(h1):
-            # The first window of a run may stand in an earlier batch.
-            carried = [first] if first and first[:2] == (h1[0], h2[0]) else []
-            h1, h2, doc_id = (np.append([c[i] for c in carried], x).astype(x.dtype) for i, x in enumerate((h1, h2, doc_id)))
-            later = _is_later(h1, h2, doc_id)
-            last = int(np.flatnonzero((h1 == h1[-1]) & (h2 == h2[-1]))[0])
-            first = (h1[last], h2[last], doc_id[last])
-            open_ = open_.filter(pa.array(later[len(carried):]))
-        for part in (settled, open_):
-            yield part.select(["row_key", "first_word"])
+        yield batch.filter(batch.column("hashes").is_null()).select(["row_key", "first_word", "n"])
+        batch = batch.filter(batch.column("hashes").is_valid())
+        if not batch.num_rows:
+            continue
+        keys, doc_ids, row_keys, firsts, sizes = (
+            batch.column(c).to_numpy() for c in ("key", "doc_id", "row_key", "first_word", "n"))
+        # The smallest doc_ids of the last key's windows may stand in earlier batches.
+        carried = known if last_key == keys[0] else tuple(x[:0] for x in known)
+        n = len(carried[0])
+        key = np.append(np.full(n, keys[0]), np.repeat(keys, sizes))
+        value = np.append(carried[0], np.frombuffer(b"".join(batch.column("hashes").to_pylist()), np.uint64))
+        doc_id = np.append(carried[1], np.repeat(doc_ids, sizes))
+        order = np.lexsort((doc_id, value, key))
+        later = np.zeros(len(order), bool)
+        later[order] = _is_later(key[order], value[order], doc_id[order])
+        smallest = order[_heads(key[order], value[order]) & (key[order] == keys[-1])]
+        last_key, known = keys[-1], (value[smallest], doc_id[smallest])
+
+        later = later[n:]
+        stretch = np.repeat(np.arange(len(keys)), sizes)
+        before = np.cumsum(sizes) - sizes
+        starts = np.flatnonzero(later & (np.diff(stretch, prepend=-1).astype(bool) | ~np.append(False, later[:-1])))
+        ends = np.flatnonzero(later & (np.diff(stretch, append=-1).astype(bool) | ~np.append(later[1:], False)))
+        own = stretch[starts]
+        yield pa.record_batch({"row_key": row_keys[own], "first_word": (firsts[own] + starts - before[own]).astype(np.int32),
+                               "n": (ends - starts + 1).astype(np.int32)})
 
 
 def _remove(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept, n_words, n_removed = [], [], []
-        for text, firsts in zip(batch.column("text"), batch.column("firsts"), strict=True):
+        for text, ranges in zip(batch.column("text"), batch.column("ranges"), strict=True):
             words = (text.as_py() or "").encode().split()
             n_words.append(len(words))
-            if firsts.is_valid:
+            if ranges.is_valid:
                 edges = np.zeros(len(words) + 1, np.int64)
-                at = np.unique(firsts.values.to_numpy())
-                edges[at] += 1
-                edges[at + window] -= 1
+                first, n = (ranges.values.field(c).to_numpy() for c in ("first_word", "n"))
+                np.add.at(edges, first, 1)
+                np.add.at(edges, first + n + window - 1, -1)
                 words = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
             n_removed.append(n_words[-1] - len(words))
             kept.append(b" ".join(words).decode())
@@ -133,24 +182,28 @@ def _remove(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
                                "n_removed": pa.array(n_removed, pa.int64()), "text": pa.array(kept, pa.string())})
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50, sketch_bits: int = 27) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 50, sketch_bits: int = 27, frequent: int = 1000) -> DataFrame:
     """Per row of ``docs (doc_id, text, ...)``: ``(doc_id, n_words, n_removed, text)``.
 
     ``text`` is what stays, joined by single spaces. Words end at ASCII white space and are compared
     unchanged. Windows are judged on the input, not on what other removals leave. A null text has no
     words. Rows with a null doc_id come after all others: they lose what any document with an id
     holds, and take nothing from one another. Rows that repeat a doc_id take nothing from one
-    another either. An empty table gives an empty result."""
+    another either. An empty table gives an empty result. Windows whose anchor may occur more than
+    ``frequent`` times are grouped one by one; the result is the same for every value."""
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("row_key"))
     counts = (docs.select("text").mapInArrow(partial(_count, window=window, bits=sketch_bits), "cell long, n long")
               .groupBy("cell").agg(F.sum("n").alias("n")).where("n > 1"))
-    repeated = spark.sparkContext.broadcast(cells.bitmap(counts, "cell", sketch_bits))
+    # One bitmap: its first half says which cells are repeated, its second half which are frequent.
+    marks = counts.select(F.explode(F.when(F.col("n") > frequent, F.array("cell", F.col("cell") + (1 << sketch_bits)))
+                                    .otherwise(F.array("cell"))).alias("cell"))
+    repeated = spark.sparkContext.broadcast(cells.bitmap(marks, "cell", sketch_bits + 1))
     suspects = (docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
                 .mapInArrow(partial(_suspects, window=window, bits=sketch_bits, repeated=repeated),
-                            "h1 long, h2 int, doc_id long, row_key long, first_word int"))
-    removed = (suspects.repartition("h1").sortWithinPartitions("h1", "h2", "doc_id")
-               .mapInArrow(_later, "row_key long, first_word int")
-               .groupBy("row_key").agg(F.collect_list("first_word").alias("firsts")))
-    return (docs.join(removed, "row_key", "left").select("doc_id", "text", "firsts")
+                            "key long, doc_id long, row_key long, first_word int, n int, hashes binary"))
+    removed = (suspects.repartition("key").sortWithinPartitions("key", "doc_id")
+               .mapInArrow(_later, "row_key long, first_word int, n int")
+               .groupBy("row_key").agg(F.collect_list(F.struct("first_word", "n")).alias("ranges")))
+    return (docs.join(removed, "row_key", "left").select("doc_id", "text", "ranges")
             .mapInArrow(partial(_remove, window=window), "doc_id long, n_words long, n_removed long, text string"))

@@ -75,7 +75,8 @@ def test_similar_texts(docs):
         (row[0], len(s), low[r]) for row, s, r in zip(rows, sets, root, strict=True))
 
 
-def test_repeated_passages(docs):
+@pytest.mark.parametrize("frequent", [1000, 3])
+def test_repeated_passages(docs, frequent):
     first: dict[tuple, int] = {}
     rows = [(2**63 if i is None else i, i, (t or "").split()) for i, t, _ in corpus()]
     for order, _, words in rows:
@@ -86,7 +87,7 @@ def test_repeated_passages(docs):
     for order, doc_id, words in rows:
         gone = {k for j in range(len(words) - 49) if first[tuple(words[j:j + 50])] < order for k in range(j, j + 50)}
         want.append((doc_id, len(words), len(gone), " ".join(w for k, w in enumerate(words) if k not in gone)))
-    found = substring_dedup.remove_repeated_passages(docs, sketch_bits=16).collect()
+    found = substring_dedup.remove_repeated_passages(docs, sketch_bits=16, frequent=frequent).collect()
     assert ordered(map(tuple, found)) == ordered(want)
 
 
