@@ -23,7 +23,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,30 +93,51 @@ def _suspects(batches: Iterator[pa.RecordBatch], window: int, bits: int, repeate
         cell = cells.cell_of(anchors[heads], bits)
         wanted = new[row[heads]] & cells.contains(repeated.value, cell)
         frequent = cells.contains(repeated.value, cell + (1 << bits))
-        # The windows of frequent anchors become stretches of their own.
         own = np.flatnonzero(np.repeat(wanted, sizes))
         if not len(own):
             continue
-        alone = np.repeat(frequent, sizes)[own]
         first = np.zeros(len(row), bool)
         first[heads] = True
-        heads = np.flatnonzero(first[own] | alone)
-        sizes = np.diff(heads, append=len(own))
-        row, at, anchors, alone = row[own], at[own], anchors[own], alone[heads]
-        hashes = shingles(words, window, seed=3)[at]
-        key = np.where(alone, shingles(words, window, seed=4)[at[heads]], anchors[heads])
-        doc_id, row_key = part.column("doc_id").to_numpy()[row[heads]], keys[row[heads]]
-        total = np.add.reduceat(hashes, heads)
-        order = np.lexsort((doc_id, total, key))
-        settled = np.zeros(len(order), bool)
-        settled[order] = _is_later(key[order], total[order], doc_id[order])
-        offsets = np.append(heads, len(own)) * 8
-        packed = pa.Array.from_buffers(pa.large_binary(), len(heads), [
-            None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(hashes)])
+        first, frequent = first[own], np.repeat(frequent, sizes)[own]
+        row, at, anchors = row[own], at[own], anchors[own]
+        hashes, others = shingles(words, window, seed=3)[at], shingles(words, window, seed=4)[at]
+        doc_id = part.column("doc_id").to_numpy()[row]
+        settled = _settled(np.flatnonzero(first), anchors, hashes, doc_id)
+        # What is left of the stretches of frequent anchors is split into windows.
+        alone = frequent & ~settled
+        heads = np.flatnonzero(first | alone)
+        keys_of = np.where(alone, others, anchors)
+        settled |= _settled(heads, keys_of, hashes, doc_id)
+        begin, end = _ranges(settled, np.cumsum((np.diff(row, prepend=-1) != 0) | (np.diff(at, prepend=-1) != 1)))
         yield pa.record_batch({
-            "key": np.where(settled, row_key, signed(key)), "doc_id": doc_id, "row_key": row_key,
-            "first_word": (at[heads] - starts[row[heads]]).astype(np.int32), "n": sizes.astype(np.int32),
-            "hashes": pc.if_else(pa.array(settled), None, packed).cast(pa.binary())})
+            "key": keys[row[begin]], "doc_id": doc_id[begin], "row_key": keys[row[begin]],
+            "first_word": (at - starts[row])[begin].astype(np.int32), "n": (end - begin).astype(np.int32),
+            "hashes": pa.nulls(len(begin), pa.binary())})
+        sizes = np.diff(heads, append=len(own))[~settled[heads]]
+        heads, hashes = heads[~settled[heads]], hashes[~settled]
+        offsets = np.append(0, np.cumsum(sizes)) * 8
+        yield pa.record_batch({
+            "key": signed(keys_of[heads]), "doc_id": doc_id[heads], "row_key": keys[row[heads]],
+            "first_word": (at - starts[row])[heads].astype(np.int32), "n": sizes.astype(np.int32),
+            "hashes": pa.Array.from_buffers(pa.binary(), len(heads), [
+                None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(hashes)])})
+
+
+def _settled(heads: np.ndarray, key: np.ndarray, hashes: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
+    """Per window, whether its stretch equals one of a smaller doc_id."""
+    key, doc_id, total = key[heads], doc_id[heads], np.add.reduceat(hashes, heads)
+    order = np.lexsort((doc_id, total, key))
+    later = np.zeros(len(heads), bool)
+    later[order] = _is_later(key[order], total[order], doc_id[order])
+    return np.repeat(later, np.diff(heads, append=len(hashes)))
+
+
+def _ranges(chosen: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and end of every run of chosen entries within a group."""
+    edge = np.diff(group, prepend=-1, append=-1) != 0
+    begin = chosen & (edge[:-1] | ~np.append(False, chosen[:-1]))
+    end = chosen & (edge[1:] | ~np.append(chosen[1:], False))
+    return np.flatnonzero(begin), np.flatnonzero(end) + 1
 
 
 def _is_later(key: np.ndarray, value: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
@@ -157,11 +177,10 @@ def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         later = later[n:]
         stretch = np.repeat(np.arange(len(keys)), sizes)
         before = np.cumsum(sizes) - sizes
-        starts = np.flatnonzero(later & (np.diff(stretch, prepend=-1).astype(bool) | ~np.append(False, later[:-1])))
-        ends = np.flatnonzero(later & (np.diff(stretch, append=-1).astype(bool) | ~np.append(later[1:], False)))
-        own = stretch[starts]
-        yield pa.record_batch({"row_key": row_keys[own], "first_word": (firsts[own] + starts - before[own]).astype(np.int32),
-                               "n": (ends - starts + 1).astype(np.int32)})
+        begin, end = _ranges(later, stretch)
+        own = stretch[begin]
+        yield pa.record_batch({"row_key": row_keys[own], "first_word": (firsts[own] + begin - before[own]).astype(np.int32),
+                               "n": (end - begin).astype(np.int32)})
 
 
 def _remove(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -182,7 +201,7 @@ def _remove(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
                                "n_removed": pa.array(n_removed, pa.int64()), "text": pa.array(kept, pa.string())})
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50, sketch_bits: int = 27, frequent: int = 1000) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 50, sketch_bits: int = 27, frequent: int = 10_000) -> DataFrame:
     """Per row of ``docs (doc_id, text, ...)``: ``(doc_id, n_words, n_removed, text)``.
 
     ``text`` is what stays, joined by single spaces. Words end at ASCII white space and are compared

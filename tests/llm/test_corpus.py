@@ -75,7 +75,7 @@ def test_similar_texts(docs):
         (row[0], len(s), low[r]) for row, s, r in zip(rows, sets, root, strict=True))
 
 
-@pytest.mark.parametrize("frequent", [1000, 3])
+@pytest.mark.parametrize("frequent", [10_000, 3])
 def test_repeated_passages(docs, frequent):
     first: dict[tuple, int] = {}
     rows = [(2**63 if i is None else i, i, (t or "").split()) for i, t, _ in corpus()]
