@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakefeed.llm import cells
-from lakefeed.llm.words import hash_words, pieces, shingles, signed
+from lakefeed.llm.words import hash_words, mix, pieces, shingles, signed
 
 ANCHOR_WORDS = 8
 STRETCH_WINDOWS = 1024
@@ -42,7 +42,7 @@ def _anchors(words: np.ndarray, window: int) -> np.ndarray:
         step = min(have, span - have)
         low = np.minimum(low[:-step], low[step:])
         have += step
-    return low
+    return mix(low)  # minima are small numbers; mixed, they fill all cells of the sketch
 
 
 def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple]:
