@@ -59,6 +59,15 @@ def _loads(text: str) -> object:
     return value
 
 
+def decode_object(text: str | None) -> dict | None:
+    """The decoded value when the text is a JSON object, else None."""
+    try:
+        value = _loads(text) if text else None
+    except (ValueError, RecursionError):
+        return None
+    return value if isinstance(value, dict) else None
+
+
 def last_members(text: str | None) -> str | None:
     """The JSON text with only the last of each repeated member, or None when none repeats."""
     repeated = False

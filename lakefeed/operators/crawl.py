@@ -28,19 +28,16 @@ URL_MEMBER = r'"url"\s*:\s*"(https?:[^"]*/api/v2/[^"]*)"'
 
 def landed_fetcher(responses: DataFrame) -> Fetcher:
     """Answer each url with its latest landed response (by ``request_url``); unknown urls get no
-    answer, which the crawl reports as ``not_fetched``. Responses are first narrowed to the
-    requested urls with a semi-join, then reduced to one answer per url with ``max_by``."""
-    landed = responses.select("request_url", "received_at", "response_id", "status", "body")
-
-    def fetch(urls: DataFrame) -> DataFrame:
-        wanted = landed.join(urls.select(F.col("url").alias("request_url")), "request_url", "left_semi")
-        return (
-            wanted.groupBy("request_url")
-            .agg(F.max_by(F.struct("status", "body"), order_key(*LATEST)).alias("a"))
-            .select(F.col("request_url").alias("url"), "a.status", "a.body")
-        )
-
-    return fetch
+    answer, which the crawl reports as ``not_fetched``. Responses are reduced to one answer per url
+    once, before any join: ``max_by`` aggregates where they are read, so a url that was requested very
+    often sends one body per task."""
+    shared_folder(responses.sparkSession)
+    answers = (
+        responses.groupBy(F.col("request_url").alias("url"))
+        .agg(F.max_by(F.struct("status", "body"), order_key(*LATEST)).alias("a"))
+        .select("url", "a.status", "a.body").checkpoint()
+    )
+    return lambda urls: answers.join(urls, "url", "left_semi")
 
 
 def http_fetcher(endpoint) -> Fetcher:

@@ -1,7 +1,7 @@
 """Operators over creature documents: type them, flatten their arrays, profile and compare them.
 
-Documents are typed with one ``from_json`` against the declared creature schema; every operator
-below reads only the fields it needs, and Spark prunes the parse to them. Child tables come from
+Documents are typed with one ``from_json`` against the declared creature schema, or only the columns
+of it that the caller reads (``typed(..., fields=...)``). Child tables come from
 ``posexplode`` on the typed arrays, so they are narrow map-side projections with no shuffle.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakefeed.functions.jsonfacts import from_json_last, json_facts
@@ -18,6 +18,7 @@ from lakefeed.functions.schemas import (
     CREATURE_DDL,
     CREATURE_FIELDS,
     CREATURE_SCALARS,
+    creature_ddl,
     SPRITE_GROUP_FIELDS,
     SPRITE_GROUPS,
     SPRITE_TOP,
@@ -25,9 +26,11 @@ from lakefeed.functions.schemas import (
 from lakefeed.operators.responses import LATEST, order_key
 
 
-def typed(df: DataFrame, column: str = "data", keep: list[str] | None = None) -> DataFrame:
-    """Type a JSON text column as creature documents: ``doc`` plus the ``keep`` columns."""
-    return df.select(*(keep or []), from_json_last(F.col(column), CREATURE_DDL).alias("doc"))
+def typed(df: DataFrame, column: str = "data", keep: list[str] | None = None,
+          fields: tuple[str, ...] = ()) -> DataFrame:
+    """Type a JSON text column as creature documents: ``doc`` plus the ``keep`` columns. With ``fields``,
+    only these top-level columns are parsed."""
+    return df.select(*(keep or []), from_json_last(F.col(column), creature_ddl(*fields)).alias("doc"))
 
 
 def refine(df: DataFrame, column: str = "data") -> DataFrame:
@@ -146,6 +149,10 @@ def _nested_urls(array: Column, inner: str, *paths: tuple[str, ...]) -> Column:
         F.array().cast("array<string>"))
 
 
+# The columns that hold links.
+LINK_FIELDS = ("species", "forms", "abilities", "game_indices", "held_items", "moves", "stats", "types", "past_types")
+
+
 def link_urls(doc: Column | None = None) -> Column:
     """All link urls of a typed document (``doc`` by default), repeats kept (nulls included,
     dropped later)."""
@@ -170,7 +177,7 @@ def link_urls(doc: Column | None = None) -> Column:
 def document_links(details: DataFrame) -> DataFrame:
     """Distinct link urls of every ``ok`` creature document fetched: the seeds of a crawl. Links
     are read where each body is typed, and repeats collapse before the shuffle."""
-    links = link_urls(from_json_last("body", CREATURE_DDL))
+    links = link_urls(from_json_last("body", creature_ddl(*LINK_FIELDS)))
     return (
         _ok_objects(details, ["response_id"], members=False)
         .select(F.explode(links).alias("url"))
@@ -224,13 +231,13 @@ def row_digest(doc: Column) -> Column:
                             {"ignoreNullFields": "false"}), 256)
 
 
-def _distinct_documents(raw: DataFrame, *summary: Column) -> DataFrame:
-    """Per distinct stored text with a non-null typed id, the given summary columns.
+def _distinct_documents(raw: DataFrame, fields: tuple[str, ...], *summary: Column) -> DataFrame:
+    """Per distinct stored text with a non-null typed id, summary columns made from ``id`` and ``fields``.
 
     Each row is typed and summarised where it is read; copies are then removed on the text's
     digest, so only digests and summaries are shuffled, never the texts."""
     return (
-        typed(raw, keep=[text_digest().alias("digest")])
+        typed(raw, keep=[text_digest().alias("digest")], fields=("id", *fields))
         .where(F.col("doc.id").isNotNull())
         .select("digest", *summary)
         .dropDuplicates(["digest"])
@@ -251,7 +258,7 @@ def creature_summary(raw: DataFrame) -> DataFrame:
                                lambda acc, s: acc + s["base_stat"].cast("bigint")))
     primary = F.get(F.filter(d["types"], lambda t: t.isNotNull() & (t["slot"] == 1)), 0)["type"]["name"]
     return _distinct_documents(
-        raw,
+        raw, ("name", "abilities", "moves", "types", "stats"),
         d["id"].alias("id"), d["name"].alias("name"),
         _non_null_count(d["abilities"]).alias("n_abilities"),
         _non_null_count(d["moves"]).alias("n_moves"),
@@ -270,7 +277,7 @@ def type_stat_averages(raw: DataFrame) -> DataFrame:
         F.transform(d["stats"], lambda s: F.struct(s["stat"]["name"].alias("stat_name"),
                                                    s["base_stat"].alias("base_stat"))),
         lambda s: s["stat_name"].isNotNull() & s["base_stat"].isNotNull())
-    docs = _distinct_documents(raw, type_names.alias("type_names"), stats.alias("stats"))
+    docs = _distinct_documents(raw, ("types", "stats"), type_names.alias("type_names"), stats.alias("stats"))
     return (
         docs.select(F.explode("type_names").alias("type_name"), "stats")
         .select("type_name", F.inline("stats"))
@@ -450,3 +457,33 @@ def document_revisions(details: DataFrame) -> DataFrame:
              F.min("received_at").alias("first_received_at"),
              F.max("received_at").alias("last_received_at"))
     )
+
+
+def _stretches(rows: DataFrame, *keys: str) -> DataFrame:
+    """Join neighbouring rows of ``(*keys, start, digest, n_responses)`` that have the same digest.
+
+    Adds ``stretch``, numbered from 1 within the keys in the order of ``start``."""
+    in_order = Window.partitionBy(*keys).orderBy("start")
+    changed = F.coalesce(F.lag("digest").over(in_order) != F.col("digest"), F.lit(True)).cast("int")
+    return (rows.withColumn("changed", changed).withColumn("stretch", F.sum("changed").over(in_order))
+            .groupBy(*keys, "stretch")
+            .agg(F.min("start").alias("start"), F.first("digest").alias("digest"), F.sum("n_responses").alias("n_responses")))
+
+
+def document_history(details: DataFrame) -> DataFrame:
+    """Every version of each creature's document with the time it held, by when responses were received.
+
+    A version is a stretch of responses whose typed rows are equal; a state that comes back is a new one.
+    Gives ``id, version, valid_from, valid_to, response_id, n_responses``; ``valid_to`` is null for the
+    last version. Stretches are found within each day first, so that a creature with a large share of all
+    responses is spread over many tasks, and only their ends are then put in order per creature."""
+    doc = from_json_last("body", CREATURE_DDL)
+    served = (_ok_objects(details, ["response_id", "received_at"], members=False)
+              .select("response_id", "received_at", doc["id"].alias("id"), row_digest(doc).alias("digest"))
+              .where("id is not null").dropDuplicates(["response_id"])
+              .select("id", F.to_date("received_at").alias("day"), F.struct(*LATEST).alias("start"), "digest",
+                      F.lit(1).cast("bigint").alias("n_responses")))
+    versions = _stretches(_stretches(served, "id", "day").drop("stretch"), "id")
+    following = F.lead("start.received_at").over(Window.partitionBy("id").orderBy("stretch"))
+    return versions.select("id", F.col("stretch").cast("int").alias("version"), F.col("start.received_at").alias("valid_from"),
+                           following.alias("valid_to"), "start.response_id", "n_responses")

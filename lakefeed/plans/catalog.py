@@ -1,7 +1,7 @@
 """Queries over a folder of landed tables, one function per query, each ``(spark, folder)``.
 
-``folder`` holds ``page_responses``, ``detail_responses``, ``raw_documents``, ``listing_snapshot``
-and ``harvest_runs`` as Parquet. Each function reads what it needs with the declared schemas and
+``folder`` holds ``page_responses``, ``detail_responses``, ``resource_responses``, ``raw_documents``,
+``listing_snapshot`` and ``harvest_runs`` as Parquet. Each function reads what it needs with the declared schemas and
 returns a DataFrame. Jobs that publish tables write them, in the format ``lakefeed.table.format``
 names (Parquet by default), under ``lakefeed.output.dir`` when the session sets it, else under the
 shared ``spark.checkpoint.dir``, and return what they published.
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakefeed.functions.schemas import PAGE_DDL
-from lakefeed.operators import crawl, documents, keys, pages, payload, responses, sketches
+from lakefeed.operators import crawl, documents, keys, pages, payload, resources, responses, sketches
 from lakefeed.plans import jobs, runs
 from lakefeed.sources.landed import read_landed
 from lakefeed.sources.tables import shared_folder
@@ -53,8 +53,12 @@ def _runs(spark, folder):
     return read_landed(spark, folder, "harvest_runs")
 
 
-def _raw_docs(spark, folder):
-    return documents.typed(_raw(spark, folder))
+def _resources(spark, folder):
+    return read_landed(spark, folder, "resource_responses")
+
+
+def _raw_docs(spark, folder, *fields):
+    return documents.typed(_raw(spark, folder), fields=fields)
 
 
 # Fetch outcomes and landed responses.
@@ -228,52 +232,52 @@ def catalogue_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def explode_abilities(spark: SparkSession, folder: str) -> DataFrame:
     """Child table of ability slots of every stored document."""
-    return documents.explode_abilities(_raw_docs(spark, folder))
+    return documents.explode_abilities(_raw_docs(spark, folder, "id", "abilities"))
 
 
 def explode_forms(spark: SparkSession, folder: str) -> DataFrame:
     """Child table of form links of every stored document."""
-    return documents.explode_forms(_raw_docs(spark, folder))
+    return documents.explode_forms(_raw_docs(spark, folder, "id", "forms"))
 
 
 def explode_game_indices(spark: SparkSession, folder: str) -> DataFrame:
     """Child table of per-version game indices of every stored document."""
-    return documents.explode_game_indices(_raw_docs(spark, folder))
+    return documents.explode_game_indices(_raw_docs(spark, folder, "id", "game_indices"))
 
 
 def explode_held_items(spark: SparkSession, folder: str) -> DataFrame:
     """Child table of held items and their per-version rarities (both array levels)."""
-    return documents.explode_held_items(_raw_docs(spark, folder))
+    return documents.explode_held_items(_raw_docs(spark, folder, "id", "held_items"))
 
 
 def explode_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Child table of moves and how each is learned per version group (both array levels)."""
-    return documents.explode_moves(_raw_docs(spark, folder))
+    return documents.explode_moves(_raw_docs(spark, folder, "id", "moves"))
 
 
 def explode_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Child table of base stats of every stored document."""
-    return documents.explode_stats(_raw_docs(spark, folder))
+    return documents.explode_stats(_raw_docs(spark, folder, "id", "stats"))
 
 
 def explode_types(spark: SparkSession, folder: str) -> DataFrame:
     """Child table of current type slots of every stored document."""
-    return documents.explode_types(_raw_docs(spark, folder))
+    return documents.explode_types(_raw_docs(spark, folder, "id", "types"))
 
 
 def explode_past_types(spark: SparkSession, folder: str) -> DataFrame:
     """Child table of past types per generation (both array levels)."""
-    return documents.explode_past_types(_raw_docs(spark, folder))
+    return documents.explode_past_types(_raw_docs(spark, folder, "id", "past_types"))
 
 
 def flatten_sprites(spark: SparkSession, folder: str) -> DataFrame:
     """One row per image URL in each stored document's sprites."""
-    return documents.flatten_sprites(_raw_docs(spark, folder))
+    return documents.flatten_sprites(_raw_docs(spark, folder, "id", "sprites"))
 
 
 def linked_resource_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct linked resource URL, its kind and how often documents link it."""
-    return documents.linked_resource_urls(_raw_docs(spark, folder))
+    return documents.linked_resource_urls(_raw_docs(spark, folder, *documents.LINK_FIELDS))
 
 
 def typed_null_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -293,12 +297,12 @@ def type_stat_averages(spark: SparkSession, folder: str) -> DataFrame:
 
 def move_popularity(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct creatures able to learn each move."""
-    return documents.move_popularity(_raw_docs(spark, folder))
+    return documents.move_popularity(_raw_docs(spark, folder, "id", "moves"))
 
 
 def ability_popularity(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct creatures having each ability, and having it hidden."""
-    return documents.ability_popularity(_raw_docs(spark, folder))
+    return documents.ability_popularity(_raw_docs(spark, folder, "id", "abilities"))
 
 
 def duplicate_raw_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -316,6 +320,11 @@ def document_changes(spark: SparkSession, folder: str) -> DataFrame:
     return documents.document_changes(_raw(spark, folder), _details(spark, folder))
 
 
+def document_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every version of each creature's document with the time it held."""
+    return jobs.document_history(_details(spark, folder), output_root(spark, "history"), table_format(spark)).table
+
+
 def undeclared_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Top-level members of fetched documents that the declared schema lacks: schema drift."""
     return documents.undeclared_fields(_details(spark, folder))
@@ -386,9 +395,24 @@ def sampled_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
 def crawl_linked_resources(spark: SparkSession, folder: str) -> DataFrame:
     """Crawl from the links of every fetched creature document, answering urls from landed
     responses, level by level until no new url appears."""
-    detail_responses = _details(spark, folder)
-    seeds = documents.document_links(detail_responses)
-    return crawl.crawl_linked_resources(seeds, crawl.landed_fetcher(detail_responses))
+    seeds = documents.document_links(_details(spark, folder))
+    return crawl.crawl_linked_resources(seeds, crawl.landed_fetcher(
+        _resources(spark, folder).unionByName(_details(spark, folder).drop("run_id", "req_key"))))
+
+
+def learnset_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every move a creature can learn, with the move's own power, type and damage class."""
+    return resources.learnset_facts(_raw_docs(spark, folder, "id", "moves", "types"), _resources(spark, folder))
+
+
+def type_matchups(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly attacks of each type hit each creature, over all of its types."""
+    return resources.type_matchups(_raw_docs(spark, folder, "id", "types"), _resources(spark, folder))
+
+
+def evolution_stages(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per stage of every evolution chain, with the species it evolves from."""
+    return resources.evolution_stages(_resources(spark, folder))
 
 
 # Streams over the landed detail responses.

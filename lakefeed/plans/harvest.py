@@ -41,6 +41,22 @@ def _land(plan: DataFrame, harvest: Callable[[DataFrame], DataFrame], landing: s
         http.land(harvest(plan.where(part == i)), landing)
 
 
+def request_pages(plan: DataFrame, endpoint: http.Endpoint, run_id: int, landing: str, slices: int = 8) -> DataFrame:
+    """Request the planned pages ``(req_offset, req_limit)`` of a run that have no usable answer yet.
+
+    Returns all attempts that the run has landed."""
+    spark = plan.sparkSession
+    before = _landed(spark, landing, PAGE_RESPONSES_DDL, run_id)
+    todo = plan if before is None else unanswered_pages(plan, before)
+    _land(todo, lambda part: http.harvest_pages(part, endpoint, run_id), landing, slices)
+    return _landed(spark, landing, PAGE_RESPONSES_DDL, run_id)
+
+
+def unanswered_pages(plan: DataFrame, landed: DataFrame) -> DataFrame:
+    """The planned pages without a usable answer among what a run has landed."""
+    return plan.join(pages.usable_pages(landed).select(*plan.columns).distinct(), plan.columns, "left_anti")
+
+
 def run_listing(spark: SparkSession, endpoint: http.Endpoint, run_id: int, landing: str, dest: str,
                 start_offset: int = 0, max_offset: int | None = None, page_size: int = 60,
                 max_failures: int | None = None, slices: int = 8, fmt: str = "parquet") -> jobs.JobResult:
@@ -50,12 +66,7 @@ def run_listing(spark: SparkSession, endpoint: http.Endpoint, run_id: int, landi
     ends. If that page has no usable answer, nothing else is requested."""
 
     def scan(last: int, slices: int) -> DataFrame:
-        plan = plan_pages(spark, start_offset, last, page_size)
-        before = _landed(spark, landing, PAGE_RESPONSES_DDL, run_id)
-        if before is not None:
-            plan = plan.join(pages.usable_pages(before).select("req_offset").distinct(), "req_offset", "left_anti")
-        _land(plan, lambda part: http.harvest_pages(part, endpoint, run_id), landing, slices)
-        return _landed(spark, landing, PAGE_RESPONSES_DDL, run_id)
+        return request_pages(plan_pages(spark, start_offset, last, page_size), endpoint, run_id, landing, slices)
 
     if max_offset is None:
         first = pages.usable_pages(scan(start_offset, 1)).select("response_id")
@@ -68,7 +79,10 @@ def run_listing(spark: SparkSession, endpoint: http.Endpoint, run_id: int, landi
 def run_details(spark: SparkSession, endpoint: http.Endpoint, run_id: int, listing: DataFrame,
                 landing: str, dest: str, max_failures: int | None = None, slices: int = 8,
                 fmt: str = "parquet") -> jobs.JobResult:
-    """Fetch every listed key, then publish the raw table from each key's latest answer."""
+    """Fetch every listed key, then publish the raw table from each key's latest answer in this run.
+
+    A key that fails now is gone from the table, whatever earlier runs fetched. If all fail,
+    ``NothingToPublish`` is raised and the table stays as it was."""
     keys = listing.select("name").distinct()
     before = _landed(spark, landing, DETAIL_RESPONSES_DDL, run_id)
     if before is not None:
@@ -76,7 +90,7 @@ def run_details(spark: SparkSession, endpoint: http.Endpoint, run_id: int, listi
               .where(F.col("outcome") == "ok").select(F.col("req_key").alias("name")).distinct())
         keys = keys.join(ok, "name", "left_anti")
     _land(keys, lambda part: http.harvest_details(part, endpoint, run_id), landing, slices)
-    landed = table_scan(spark, landing, schema=DETAIL_RESPONSES_DDL)
+    landed = _landed(spark, landing, DETAIL_RESPONSES_DDL, run_id)
     return jobs.ingest_details(listing, landed, dest, max_failures=max_failures, fmt=fmt)
 
 

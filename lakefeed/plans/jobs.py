@@ -110,6 +110,12 @@ def refine_details(raw: DataFrame, dest: str, fmt: str = "parquet", keep: list[s
     return JobResult(published, table_scan(raw.sparkSession, dest, fmt), {})
 
 
+def document_history(detail_responses: DataFrame, dest: str, fmt: str = "parquet") -> JobResult:
+    """Refresh the history table: every version of each creature's document, with the time it held."""
+    published = table_overwrite(documents.document_history(detail_responses), dest, fmt, require_rows=False)
+    return JobResult(published, table_scan(detail_responses.sparkSession, dest, fmt), {})
+
+
 def quarantine_raw_documents(raw: DataFrame, typed_dest: str, quarantine_dest: str,
                              fmt: str = "parquet") -> JobResult:
     """Split the raw table before typing: rows that give a usable typed row go to the typed table,

@@ -13,7 +13,8 @@ run, harvest call, url and attempt) lets readers count a response once.
 
 A *transport* is a picklable object whose ``open()`` returns a function from URL to
 ``(status, body, error)``; ``RequestsTransport`` uses ``requests`` when it is installed, and tests
-pass in-process transports so no socket is opened.
+pass in-process transports so no socket is opened. When the endpoint has a ``context``, a function that
+adds a column of that name to the requests, the transport's function gets each row's value as well.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ import sys
 import time
 import uuid
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -49,7 +51,7 @@ ATTEMPT_FIELDS = [
 
 @dataclass(frozen=True)
 class RequestsTransport:
-    """HTTP GET with ``requests``: one session per task, a timeout, no redirects followed blindly."""
+    """HTTP GET with ``requests``: one session per task, a timeout, redirects followed."""
 
     timeout_s: float = 30.0
     headers: tuple = (("Accept", "application/json"),)
@@ -80,6 +82,7 @@ class Endpoint:
     parallelism: int = 4
     max_attempts: int = 4
     backoff_s: float = 0.5
+    context: Callable[[DataFrame], DataFrame] | None = None
 
     def retryable(self, status: int | None) -> bool:
         return status is None or status == 429 or status >= 500
@@ -101,30 +104,34 @@ def _attempts(endpoint: Endpoint, get: Get, url: str | None) -> list[tuple]:
     return out
 
 
+# A task hands over its answers once their bodies hold this many characters.
+BATCH_CHARS = 16_000_000
+
+
 def _fetch_batches(endpoint: Endpoint, url_column: str, in_schema: T.StructType) -> Callable:
-    names = in_schema.fieldNames()
+    kept = [n for n in in_schema.fieldNames() if n != "context"]
+    types = [pa.int32(), pa.int32(), pa.string(), pa.string(), pa.timestamp("us", tz="UTC"), pa.int32()]
+
+    def answers(batch: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
+        at, *columns = zip(*rows) if rows else [()] * (1 + len(types))
+        columns[4] = [int(t * 1_000_000) for t in columns[4]]
+        asked = batch.select(kept).take(pa.array(at, pa.int64()))
+        return pa.RecordBatch.from_arrays(
+            asked.columns + [pa.array(c, t) for c, t in zip(columns, types)], names=kept + [f.name for f in ATTEMPT_FIELDS])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         get = endpoint.transport.open()
         for batch in batches:
-            cols = {n: batch.column(n).to_pylist() for n in names}
-            rows: dict[str, list] = {n: [] for n in names}
-            extra: dict[str, list] = {f.name: [] for f in ATTEMPT_FIELDS}
-            for i, url in enumerate(cols[url_column]):
-                for attempt, status, body, error, at, ms in _attempts(endpoint, get, url):
-                    for n in names:
-                        rows[n].append(cols[n][i])
-                    for f, v in zip(ATTEMPT_FIELDS, (attempt, status, body, error, at, ms)):
-                        extra[f.name].append(v)
-            arrays = [pa.array(rows[n], type=batch.schema.field(n).type) for n in names]
-            arrays += [
-                pa.array(extra["attempt"], pa.int32()), pa.array(extra["status"], pa.int32()),
-                pa.array(extra["body"], pa.string()), pa.array(extra["error"], pa.string()),
-                pa.array([int(t * 1_000_000) if t is not None else None for t in extra["received_at"]],
-                         pa.timestamp("us", tz="UTC")),
-                pa.array(extra["elapsed_ms"], pa.int32()),
-            ]
-            yield pa.RecordBatch.from_arrays(arrays, names=names + [f.name for f in ATTEMPT_FIELDS])
+            rows, held = [], 0
+            for i, url in enumerate(batch.column(url_column).to_pylist()):
+                ask = partial(get, context=batch.column("context")[i].as_py()) if "context" in in_schema.fieldNames() else get
+                found = _attempts(endpoint, ask, url)
+                rows += [(i, *attempt) for attempt in found]
+                held += sum(len(attempt[2] or "") for attempt in found)
+                if held > BATCH_CHARS:
+                    yield answers(batch, rows)
+                    rows, held = [], 0
+            yield answers(batch, rows)
 
     return run
 
@@ -132,8 +139,10 @@ def _fetch_batches(endpoint: Endpoint, url_column: str, in_schema: T.StructType)
 def fetch(requests_df: DataFrame, endpoint: Endpoint, url_column: str = "request_url") -> DataFrame:
     """One output row per attempt of every request row: its columns plus ``attempt, status, body,
     error, received_at, elapsed_ms``. Rows with a null URL are not requested and give nothing."""
+    if endpoint.context:
+        requests_df, endpoint = endpoint.context(requests_df), replace(endpoint, context=None)
     in_schema = requests_df.schema
-    out_schema = T.StructType(list(in_schema.fields) + ATTEMPT_FIELDS)
+    out_schema = T.StructType([f for f in in_schema.fields if f.name != "context"] + ATTEMPT_FIELDS)
     spread = requests_df.repartition(endpoint.parallelism)
     return spread.mapInArrow(_fetch_batches(endpoint, url_column, in_schema), out_schema)
 

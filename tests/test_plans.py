@@ -54,8 +54,8 @@ def test_child_tables_read_one_column_and_only_spread_small_input(spark, folder)
 
 def test_json_parse_is_pruned_to_the_fields_read(spark, folder):
     plan = optimized(catalog.explode_forms(spark, folder))
-    parsed = re.findall(r"from_json\((.*?)\)", plan)
-    assert parsed and all("moves" not in p and "sprites" not in p for p in parsed)
+    assert "from_json(" in plan and "forms" in plan
+    assert all(other not in plan for other in ("moves", "sprites", "held_items", "base_experience"))
 
 
 def wide_detail_responses(spark, rows, partitions=8):
