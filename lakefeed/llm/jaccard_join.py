@@ -127,7 +127,9 @@ def _index(batches: Iterator[pa.RecordBatch], words: int, percent: int, frequenc
 
 
 def spanning_edges(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
-    """Edges that connect 0..n-1 as ``near(i, others)`` does, without testing connected pairs."""
+    """Edges that connect 0..n-1 as ``near(i, others)`` does, without testing connected pairs.
+
+    They lead away from the lowest number, so rows sorted by name already hang on their smallest one."""
     left = np.arange(n)
     while len(left):
         queue, left = [left[0]], left[1:]
@@ -224,7 +226,7 @@ def _edges(name: pd.Series, near: Callable[[int, np.ndarray], np.ndarray]) -> pd
 
 def _signature_tile(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Edges that connect the classes of a tile as all pairs do that their signatures leave possible."""
-    rows = rows.drop_duplicates("class")
+    rows = rows.drop_duplicates("class").sort_values("class")
     bits = [np.frombuffer(x, np.uint64) for x in rows["shingles"]]
     n_words = min(map(len, bits))
     n = rows["n_shingles"].to_numpy()
@@ -234,7 +236,7 @@ def _signature_tile(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
 
 def _tile(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links that connect the classes of a tile as all its links do."""
-    rows = rows.drop_duplicates("class")
+    rows = rows.drop_duplicates("class").sort_values("class")
     sets = [_unpack(x) for x in rows["shingles"]]
     n = np.array([len(s) for s in sets], np.int64)
     n_words = 1 << int(n.max() // 16).bit_length()
@@ -300,7 +302,7 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     shared = spark.sparkContext.broadcast(frequency)
     index = texts.mapInArrow(partial(_index, words=words, percent=percent, frequency=shared),
                              "token long, class long, n long, most long, " + ", ".join(f"{c} long" for c in SIGNATURE))
-    meetings = (index.repartition("token").sortWithinPartitions("token")
+    meetings = (index.repartition("token").sortWithinPartitions("token", "class")
                 .mapInArrow(partial(_meet, percent=percent), "a long, b long"))
     groups = connected_components(meetings)
 
