@@ -229,7 +229,7 @@ def test_crawl_over_landed_answers(spark, folder):
 
     seeds = {u for r, _ in ok_objects(folder) for u in links_of(model.type_document(r["body"]))}
     landed = {}
-    for r in details(folder):
+    for r in [*details(folder), *model.read(folder, "resource_responses")]:
         k = (r["received_at"], r["response_id"])
         if r["request_url"] not in landed or k > landed[r["request_url"]][0]:
             landed[r["request_url"]] = (k, r)
