@@ -1,6 +1,7 @@
 """Credentials in texts, with a random forest that removes false positives.
 
-A pattern finds every token that could be a credential. Most are digests, identifiers or long words.
+Patterns find every token that could be a credential, and whatever is assigned to a name that speaks of
+one. Most are digests, identifiers or long words.
 A random forest trained on labelled findings tells them apart by the token's length, how its
 characters follow one another, how much of it is made of dictionary words, the path of the text and
 the words beside it.
@@ -20,13 +21,20 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/=.-])(?:([A-Za-z_-]{2,30})[=:])?([A-Za-z0-9_+/.-]{12,200}={0,2})(?![A-Za-z0-9_+/=-])")
+# A token that could be a credential wherever it stands. What "=" and a value follow is a name.
+TOKEN = re.compile(r"(?<![A-Za-z0-9_+/.-])[A-Za-z0-9_+/.-]{12,}+={0,2}(?![A-Za-z0-9_+/=-])")
+# What stands between a name and its value, and what ends a name before it, perhaps with a type.
+ASSIGNED = re.compile(r"""[=:]+>?[ \t]*(?:(?i:bearer|basic)[ \t]+)?(\\?["'])?""")
+NAME = re.compile(r"""(?<![\w.$-])([\w.$-]+)(?:[ \t]*:[ \t]*\w+)?[\\"'\]]*[ \t]*\Z""")
+# Values by the quote that opens them.
+VALUES = {None: re.compile(r"""[^\s"'`<>,;&]+"""), '"': re.compile(r'(?:\\.|[^"\\\n])+'), "'": re.compile(r"(?:\\.|[^'\\\n])+"),
+          '\\"': re.compile(r'[^"\\\n]+'), "\\'": re.compile(r"[^'\\\n]+")}
 # Words that people put into keys, into names of keys, and into placeholders.
 DICTIONARY = re.compile("password|passwd|secret|token|key|auth|login|user|admin|test|example|sample|demo|dummy|change|your|"
                         "value|config|default|http|www|file|name|data|public|private|access|client|server|local|host")
 NEAR = re.compile(r"(?i)pass(?:word|wd)?|pwd|secret|token|api|key|auth|credential|bearer|login")
 QUIET_PATH = re.compile(r"(?i)test|example|sample|fixture|mock|doc|readme|lock|min\.")
-SCHEMA = "doc_id long, path string, first_char long, secret string, features array<double>"
+SCHEMA = "doc_id long, path string, first_char long, name string, secret string, features array<double>"
 
 
 def _features(token: str, name: str, before: str, after: str, path: str) -> list[float]:
@@ -42,26 +50,45 @@ def _features(token: str, name: str, before: str, after: str, path: str) -> list
             float(zlib.crc32(path.rpartition(".")[2].encode()) % 16), float(not before.strip()), float(not after.strip())]
 
 
+def _tokens(text: str) -> Iterator[tuple[int, str, str, int]]:
+    """Possible credentials in text order: ``(start, token, name it is assigned to, where that begins)``."""
+    names, found, read = {}, {}, 0
+    for m in ASSIGNED.finditer(text):
+        left = max(0, m.start() - 100)
+        if not (named := NAME.search(text[left:m.start()])):
+            continue
+        names[m.end()] = named[1], left + named.start()
+        if m.end() >= read and NEAR.search(named[1]) and (value := VALUES[m[1]].match(text, m.end())):
+            if token := value[0] if m[1] else value[0].rstrip(".)]}"):
+                found[m.end()] = token
+            if len(value[0]) > 1000:  # assignments inside a long value would each read it again
+                read = value.end()
+    for m in TOKEN.finditer(text):
+        if m.start() not in found and any(c.isdigit() for c in m[0]):
+            found[m.start()] = m[0].rstrip(".")
+    for start, token in sorted(found.items()):
+        yield start, token, *names.get(start, ("", start))
+
+
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for doc_id, path, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "path", "text")), strict=True):
-            for m in CANDIDATE.finditer(text or ""):
-                token = m[2]
-                if any(c.isdigit() for c in token):
-                    before, after = text[max(0, m.start() - 40):m.start()], text[m.end():m.end() + 40]
-                    rows.append({"doc_id": doc_id, "path": path, "first_char": m.start(2), "secret": token,
-                                 "features": _features(token, m[1] or "", before, after, path or "")})
+            for start, token, name, begin in _tokens(text or ""):
+                end = start + len(token)
+                rows.append({"doc_id": doc_id, "path": path, "first_char": start, "name": name, "secret": token,
+                             "features": _features(token, name, text[max(0, begin - 40):begin], text[end:end + 40], path or "")})
         yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
-            ("doc_id", pa.int64()), ("path", pa.string()), ("first_char", pa.int64()), ("secret", pa.string()),
-            ("features", pa.list_(pa.float64()))]))
+            ("doc_id", pa.int64()), ("path", pa.string()), ("first_char", pa.int64()), ("name", pa.string()),
+            ("secret", pa.string()), ("features", pa.list_(pa.float64()))]))
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
-    """``(doc_id, path, first_char, secret, features)`` for every possible credential in ``docs (doc_id, path, text)``.
+    """``(doc_id, path, first_char, name, secret, features)`` for every possible credential in ``docs (doc_id, path, text)``.
 
-    A candidate is a token of 12 to 200 characters with at least one digit. ``first_char`` counts from
-    0. A null text has none, a null path counts as empty, and repeated rows repeat their candidates."""
+    A candidate is a token of 12 characters or more with at least one digit, or any value assigned to a
+    name that speaks of credentials, such as ``db.password``. ``name`` is what a candidate is assigned to,
+    or empty. ``first_char`` counts from 0. A null text has none, a null path counts as empty, and repeated rows repeat their candidates."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "path", "text").mapInArrow(_candidates, SCHEMA)
 
 

@@ -160,6 +160,19 @@ def test_secrets_are_told_from_digests(spark):
     assert len(judged) == 20 and all(r.is_secret == (r.doc_id % 2 == 1) for r in judged)
 
 
+# Credentials made up for the test.
+@pytest.mark.parametrize("text, name, secret", [
+    ("aws_session_token=" + "FwoGZXIvYXdzE2a/" * 20 + "==", "aws_session_token", "FwoGZXIvYXdzE2a/" * 20 + "=="),
+    ("sent " + ".".join(["eyJhbGci0iJIUzI1" * 8] * 3) + ".", "", ".".join(["eyJhbGci0iJIUzI1" * 8] * 3)),
+    ("OAUTH2_TOKEN=abcdefgh1234", "OAUTH2_TOKEN", "abcdefgh1234"),
+    ("spring.datasource.password=correcthorse", "spring.datasource.password", "correcthorse"),
+    ("password: hunter2.", "password", "hunter2"), ('{"api_key": "p@ss, word"}', "api_key", "p@ss, word"),
+    (r'"{\"secret\": \"tiger\"}"', "secret", "tiger"), ("password: str = 'tiger'", "password", "tiger"),
+    ("Authorization: Bearer abcdef", "Authorization", "abcdef")])
+def test_secret_candidates_are_whole(text, name, secret):
+    assert (text.index(secret), secret, name) in [found[:3] for found in secret_scan._tokens(text)]
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in components.connected_components(edges).collect()}
