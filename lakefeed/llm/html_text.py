@@ -4,7 +4,8 @@ Each element of a page has a density: characters per tag, lowered by the share o
 links. The element whose children's densities have the largest sum holds the main text. Long texts
 may be cut into sections, so the choice then moves up towards the body as long as it meets
 neighbours at least as dense as the body itself. What a page marks as no part of the text (menus,
-adverts, forms, reader comments and the like) takes no part in any of this.
+adverts, forms, reader comments and the like) takes no part in any of this, unless it wraps the text:
+forms often hold whole pages, and "has-sidebar" marks what stands beside a sidebar.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ MARKS = frozenset("""ad ads advert adverts advertisement sponsored promo banner
 comment comments disqus sidebar menu nav navbar navigation breadcrumb breadcrumbs masthead header footer contentinfo
 complementary search share sharing social related recommended newsletter subscribe signup popup modal dialog
 pagination""".split())
+# Those for what a page adds to its text, which is often longer than the text.
+ADDED = frozenset("""ad ads advert adverts advertisement sponsored cookie cookies consent comment comments disqus related
+recommended""".split())
 # Which open elements a start tag closes when their end tags were left out.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 # A tag that the end of the page cuts off.
@@ -45,15 +49,36 @@ class _Node:
         self.density = 0.0
 
 
+class _Mark:
+    """An element marked as no main text, with what it holds."""
+
+    __slots__ = ("number", "outer", "added", "inside", "before", "chars", "article")
+
+    def __init__(self, number: int, outer: bool, added: bool, inside: bool, before: int):
+        self.number, self.outer, self.added, self.inside, self.before = number, outer, added, inside, before
+        self.chars, self.article = 0, False
+
+
+def _marks(attrs: list[tuple[str, str | None]]) -> set[str]:
+    return {w for k, v in attrs if v and k in ("class", "id", "role") for w in re.split(r"[^a-z0-9]+", v.lower()) if w in MARKS}
+
+
 class _Page(HTMLParser):
-    """Block elements of a page as a tree whose leaves are blocks of text."""
+    """Block elements of a page as a tree whose leaves are blocks of text.
+
+    Marked elements are left out, except those whose start tags have the numbers ``kept``."""
 
-    def __init__(self):
+    def __init__(self, kept: set[int]):
         super().__init__(convert_charrefs=True)
+        self.kept = kept
         self.root = self.node = _Node("body", None)
-        self.open: list[tuple[str, _Node]] = []  # open elements, each with the node it was opened in
+        self.open: list[tuple[str, _Node, _Mark | None]] = []  # open elements, each with the node it was opened in
         self.skipped: int | None = None  # where in ``open`` an element without main text stands
+        self.silent: int | None = None  # the same for one that cannot hold any
         self.text: list[str] = []
+        self.marks: list[_Mark] = []
+        self.number = self.seen = self.plain = 0  # start tags; characters; characters outside marked elements
+        self.article = False  # whether an article outside marked elements has text
 
     def end_block(self) -> None:
         if block := " ".join("".join(self.text).split()):
@@ -62,42 +87,67 @@ class _Page(HTMLParser):
 
     def close_from(self, i: int) -> None:
         self.node = self.open[i][1]
+        for _, _, mark in self.open[i:]:
+            if mark:
+                mark.chars = self.seen - mark.before
         del self.open[i:]
+        if self.skipped is not None and i <= self.skipped:
+            self.skipped = None
+        if self.silent is not None and i <= self.silent:
+            self.silent = None
 
     def close_left_open(self, tag: str) -> None:
         closed = CLOSES.get(tag, {"p"})
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] in closed:
+                if self.skipped is not None and i <= self.skipped:
+                    self.end_block()
                 return self.close_from(i)
             if self.open[i][0] in BLOCKS and self.open[i][0] != "p":
                 return None
         return None
 
-    def no_main_text(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in ASIDE or any(k == "hidden" or (k, v) == ("aria-hidden", "true") for k, v in attrs):
+    def never_main_text(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        if tag in ASIDE and tag != "form" or any(k == "hidden" or (k, v) == ("aria-hidden", "true") for k, v in attrs):
             return True
-        if tag in HOLDERS or tag == "header" and any(t == "article" for t, _ in self.open[:-1]):
-            return False  # an article's own header holds its title
-        return tag == "header" or any(not MARKS.isdisjoint(re.split(r"[^a-z0-9]+", v.lower()))
-                                      for k, v in attrs if v and k in ("class", "id", "role"))
+        return tag == "header" and all(t != "article" for t, _, _ in self.open[:-1])  # an article's own header holds its title
+
+    def in_article(self) -> bool:
+        return any(t in ("main", "article") for t, _, _ in self.open)
 
     def handle_starttag(self, tag, attrs):
-        if self.skipped is None:
-            if tag in BLOCKS:
+        self.number += 1
+        if tag in BLOCKS:
+            if self.skipped is None:
                 self.end_block()
-                self.close_left_open(tag)
-            elif tag == "br":
+            self.close_left_open(tag)
+        if self.skipped is None:
+            if tag == "br":
                 self.text.append(" ")
             self.node.tags += 1
             self.node.link_tags += tag == "a"
         if tag in VOID:
             return
-        self.open.append((tag, self.node))
-        if self.skipped is not None:
+        self.open.append((tag, self.node, None))
+        if self.silent is not None:
             return
-        if self.no_main_text(tag, attrs):
-            self.skipped = len(self.open) - 1
-        elif tag in BLOCKS:
+        if self.never_main_text(tag, attrs):
+            self.silent = len(self.open) - 1
+            if self.skipped is None:
+                self.skipped = self.silent
+            return
+        marks = _marks(attrs)
+        if tag in ("main", "article") and self.skipped is not None and not marks:
+            for _, _, mark in self.open:
+                if mark:
+                    mark.article = True
+        if (tag == "form" or marks and tag not in HOLDERS and tag != "header") and self.number not in self.kept:
+            mark = _Mark(self.number, self.skipped is None, not ADDED.isdisjoint(marks), self.in_article(), self.seen)
+            self.marks.append(mark)
+            self.open[-1] = tag, self.node, mark
+            if self.skipped is None:
+                self.skipped = len(self.open) - 1
+        elif self.skipped is None and tag in BLOCKS:
             self.node = _Node(tag, self.node)
             self.node.parent.children.append(self.node)
 
@@ -107,21 +157,55 @@ class _Page(HTMLParser):
             return
         if self.skipped is not None:
             if i > self.skipped:
-                del self.open[i:]
+                node = self.node
+                self.close_from(i)
+                self.node = node
                 return
-            self.skipped = None
+            self.skipped = self.silent = None
         if tag in BLOCKS:
             self.end_block()
-        elif any(t in BLOCKS for t, _ in self.open[i + 1:]):
+        elif any(t in BLOCKS for t, _, _ in self.open[i + 1:]):
             return  # an inline element does not end the blocks inside it
         self.close_from(i)
 
     def handle_data(self, data):
+        if self.silent is not None:
+            return
+        chars = len(data.strip())
+        self.seen += chars
         if self.skipped is None:
+            self.plain += chars
             self.text.append(data)
-            self.node.chars += len(data.strip())
-            if any(t == "a" for t, _ in self.open):
-                self.node.link_chars += len(data.strip())
+            self.node.chars += chars
+            self.article = self.article or chars > 0 and self.in_article()
+            if any(t == "a" for t, _, _ in self.open):
+                self.node.link_chars += chars
+
+    def wrappers(self) -> set[int]:
+        """Numbers of marked elements that wrap main text: the only article, or more text than stands outside marks."""
+        best = max((m for m in self.marks if m.outer and m.chars), default=None,
+                   key=lambda m: (m.article and not self.article, not m.added, m.inside or not self.article, m.chars))
+        if best is None:
+            return set()
+        most = best.chars > self.plain and (best.inside or not self.article) and not (best.added and self.plain)
+        if not (most or best.article and not self.article):
+            return set()
+        half = (self.plain + best.chars) / 2  # an element inside with more than this would be next
+        return {best.number} | {m.number for m in self.marks if m.number > best.number and m.chars > half and not m.added}
+
+
+def _read(html: str) -> _Page:
+    kept: set[int] = set()
+    while True:
+        page = _Page(kept)
+        page.feed(html)
+        page.close()
+        page.end_block()
+        if page.open:
+            page.close_from(0)
+        if not (more := page.wrappers()):
+            return page
+        kept |= more
 
 
 def _nodes(root: _Node) -> list[_Node]:
@@ -144,10 +228,7 @@ def _density(node: _Node, link_share: float) -> float:
 
 def main_text(html: str) -> str:
     """The main text of a page: its blocks in page order, one to a line."""
-    page = _Page()
-    page.feed(CUT_TAG.sub("", html))
-    page.close()
-    page.end_block()
+    page = _read(CUT_TAG.sub("", html))
     nodes = _nodes(page.root)
     for node in reversed(nodes[1:]):
         for name in ("chars", "link_chars", "tags", "link_tags"):

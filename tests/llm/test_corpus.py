@@ -134,6 +134,13 @@ def test_licences():
     ("<body><nav><a href=x>Menu</a></nav><div><h1>Title</h1><p>One &amp; <b>two</b>\n three.<p>Four five six.</div>"
      "<div class=comments><p>Reader says a lot of things here.</p></div><footer>Foot</footer>", "Title\nOne & two three.\nFour five six."),
     ("<article><header><h1>T</h1></header><p>Body.</p><aside>No</aside></article><script>var a='</p>'</script>", "T\nBody."),
+    ("<form id=aspnetForm><div class=menu>Menu</div><div><p>Whole page<p>in a form.</div></form>", "Whole page\nin a form."),
+    ("<p>Top</p><div class=content-sidebar-wrap><article><p>Body.</article><div class=sidebar>Side</div></div>", "Body."),
+    ("<div class=has-sidebar><form><p>Most of the text.</form></div><p>Few", "Most of the text."),
+    ("<div class=ad>An advert longer than the text.</div><article><p>Short.</article>", "Short."),
+    ("<div><p>Post.</div><div class=comments><p>Readers say far more than the post.</div>", "Post."),
+    ("<div><p class=notice>Note<p>One two three.<p>Four.</div>", "One two three.\nFour."),
+    ("<ul><li class=share>Share<li>One two three.<li>Four.</ul>", "One two three.\nFour."),
     ("", ""), ("plain text", "plain text"), ("<p", "")])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
