@@ -57,22 +57,44 @@ def unanswered_pages(plan: DataFrame, landed: DataFrame) -> DataFrame:
     return plan.join(pages.usable_pages(landed).select(*plan.columns).distinct(), plan.columns, "left_anti")
 
 
+def _first_empty_page(spark: SparkSession, endpoint: http.Endpoint, run_id: int, landing: str, offset: int,
+                      page_size: int, slices: int) -> int:
+    """Request blocks of pages from ``offset`` on until a page is empty, and return that page's offset."""
+    while True:
+        last = offset + page_size * (slices * endpoint.parallelism - 1)
+        landed = request_pages(plan_pages(spark, offset, last, page_size), endpoint, run_id, landing, slices=1)
+        usable, different, empty = (pages.usable_pages(landed).where(F.col("req_offset").between(offset, last))
+                                    .agg(F.count("*"), F.countDistinct(F.xxhash64("elements")),
+                                         F.min(F.when(F.size("elements") == 0, F.col("req_offset")))).first())
+        if empty is not None:
+            return empty
+        if not usable:
+            raise ValueError(f"the listing gives no count, and no page from offset {offset} on has a usable answer: give max_offset")
+        if usable > 1 and different == 1:
+            raise ValueError(f"the listing gives no count and repeats one page from offset {offset} on: give max_offset")
+        offset = last + page_size
+
+
 def run_listing(spark: SparkSession, endpoint: http.Endpoint, run_id: int, landing: str, dest: str,
                 start_offset: int = 0, max_offset: int | None = None, page_size: int = 60,
                 max_failures: int | None = None, slices: int = 8, fmt: str = "parquet") -> jobs.JobResult:
     """Scan the listing for one run and publish the listing table from what landed.
 
     Without ``max_offset`` the first page is requested first, and its ``count`` says where the listing
-    ends. If that page has no usable answer, nothing else is requested."""
+    ends. Without a ``count``, blocks of pages are requested until a page is empty. If the first page
+    has no usable answer, nothing else is requested."""
 
     def scan(last: int, slices: int) -> DataFrame:
         return request_pages(plan_pages(spark, start_offset, last, page_size), endpoint, run_id, landing, slices)
 
     if max_offset is None:
-        first = pages.usable_pages(scan(start_offset, 1)).select("response_id")
-        counted = (_landed(spark, landing, PAGE_RESPONSES_DDL, run_id).join(first, "response_id", "left_semi")
-                   .agg(F.max(F.get_json_object("body", "$.count").cast("int"))).first()[0])
-        max_offset = max(start_offset, (counted or 0) - 1)
+        first = pages.usable_pages(scan(start_offset, 1)).where(F.col("req_offset") == start_offset).select("response_id")
+        answers, counted = (_landed(spark, landing, PAGE_RESPONSES_DDL, run_id).join(first, "response_id", "left_semi")
+                            .agg(F.count("*"), F.max(F.get_json_object("body", "$.count").try_cast("int"))).first())
+        if answers and (counted or 0) <= 0:
+            max_offset = _first_empty_page(spark, endpoint, run_id, landing, start_offset, page_size, slices)
+        else:
+            max_offset = max(start_offset, (counted or 0) - 1)
     return jobs.ingest_listing(scan(max_offset, slices), dest, max_failures=max_failures, fmt=fmt)
 
 

@@ -9,6 +9,7 @@ import json
 import sys
 from dataclasses import dataclass
 
+import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
@@ -188,6 +189,25 @@ def test_listing_without_a_bound_reaches_the_last_page(spark, scratch):
     assert sorted(r["name"] for r in result.table.collect()) == ["x", "y", "z"]
 
 
+@pytest.mark.parametrize("count", [None, "many"])
+def test_listing_without_a_count_reaches_the_last_page(spark, scratch, count):
+    from lakefeed.plans import harvest
+
+    def answer(*names):
+        return [(200, json.dumps({"count": count, "results": [{"name": n} for n in names]}))]
+
+    answers = {f"{BASE}?limit=1&offset={i}": answer(f"n{i}") for i in range(5)} | {f"{BASE}?limit=1&offset=5": answer()}
+    folder = f"{scratch}/uncounted-{count}"
+    result = harvest.run_listing(spark, endpoint(answers), 1, f"{folder}/pages", f"{folder}/listing", page_size=1, slices=1)
+    assert sorted(r["name"] for r in result.table.collect()) == [f"n{i}" for i in range(5)]
+    del answers[f"{BASE}?limit=1&offset=5"]
+    with pytest.raises(ValueError, match="give max_offset"):
+        harvest.run_listing(spark, endpoint(answers), 2, f"{folder}/pages", f"{folder}/listing", page_size=1, slices=1)
+    same = {f"{BASE}?limit=1&offset={i}": answer("n0") for i in range(3)}
+    with pytest.raises(ValueError, match="repeats one page"):
+        harvest.run_listing(spark, endpoint(same), 3, f"{folder}/pages", f"{folder}/listing", page_size=1, slices=1)
+
+
 def test_restarted_run_gets_new_response_ids(spark):
     answers = {f"{BASE}a": [(200, creature(1, "a"))]}
     keys = spark.createDataFrame([("a",)], "name string")
