@@ -1,14 +1,14 @@
 """Signature rules for licence texts, in order of priority.
 
 One rule a line: label, confidence in percent, keyword, pattern. A document is searched for a rule's
-pattern only if it holds the keyword. Patterns are regular expressions over lower-case words, where a
+pattern only if it holds the keyword, so every match must hold it. Patterns are regular expressions over lower-case words, where a
 space stands for whatever separates two words: ``apache license`` also finds "Apache-License". A
 space before an optional word belongs inside its group.
 """
 
 RULES = r"""
-agpl-3.0-or-later      | 100 | affero     | spdx license identifier agpl 3 0 or later
-agpl-3.0-only          | 100 | affero     | spdx license identifier agpl 3 0( only)?
+agpl-3.0-or-later      | 100 | agpl       | spdx license identifier agpl 3 0 or later
+agpl-3.0-only          | 100 | agpl       | spdx license identifier agpl 3 0( only)?
 agpl-3.0               | 95  | affero     | gnu affero general public license( as published by the free software foundation)?( either)?( version| v)? ?3
 agpl-1.0               | 90  | affero     | affero general public license( version| v)? 1
 agpl                   | 80  | affero     | (gnu )?affero general public licen[cs]e
@@ -71,9 +71,9 @@ bsd-1-clause           | 100 | bsd        | spdx license identifier bsd 1 clause
 0bsd                   | 100 | 0bsd       | spdx license identifier 0bsd
 bsd-3-clause-clear     | 90  | bsd        | clear bsd licen[cs]e
 bsd-2-clause           | 90  | bsd        | (simplified|freebsd) bsd licen[cs]e
-bsd-2-clause           | 90  | bsd        | (bsd )?(2|two) clause( bsd)? licen[cs]e
+bsd-2-clause           | 90  | clause     | (bsd )?(2|two) clause( bsd)? licen[cs]e
 bsd-3-clause           | 90  | bsd        | (new|modified|revised) bsd licen[cs]e
-bsd-3-clause           | 90  | bsd        | (bsd )?(3|three) clause( bsd)? licen[cs]e
+bsd-3-clause           | 90  | clause     | (bsd )?(3|three) clause( bsd)? licen[cs]e
 bsd-4-clause           | 90  | bsd        | (original|old) bsd licen[cs]e
 bsd-4-clause           | 95  | advertising| all advertising materials mentioning features or use of this software must display the following acknowledg(e)?ment
 bsd-3-clause           | 90  | endorse    | neither the name of .{1,80} nor the names of its contributors may be used to endorse or promote products derived from this software
@@ -108,7 +108,7 @@ artistic-1.0-perl      | 80  | perl       | same terms as perl( 5)? itself
 artistic               | 60  | artistic   | artistic licen[cs]e
 zlib                   | 90  | provided as| this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages arising from the use of this software
 zlib                   | 70  | zlib       | zlib( libpng)? licen[cs]e
-libpng-2.0             | 80  | libpng     | (png reference library|libpng) license version 2
+libpng-2.0             | 80  | png version| (png reference library|libpng) license version 2
 bsl-1.0                | 90  | boost      | boost software license( version| v)? 1 0
 bsl-1.0                | 70  | boost      | boost( software)? licen[cs]e
 busl-1.1               | 90  | business s | business source license( version| v)? ?1 1
@@ -127,7 +127,7 @@ wtfpl                  | 70  | wtfpl      | wtfpl
 beerware               | 80  | beer       | (the )?beer ware licen[cs]e
 jsonlicense            | 90  | good not   | the software shall be used for good not evil
 postgresql             | 80  | postgresql | postgresql licen[cs]e
-python-2.0             | 80  | python     | (python software foundation|psf) license( version| v)?( 2)?
+python-2.0             | 80  | licen      | (python software foundation|psf) license( version| v)?( 2)?
 php-3.01               | 85  | php        | php license( version| v)? 3 01
 php                    | 60  | php        | php licen[cs]e
 ruby                   | 70  | ruby       | (same terms as ruby|ruby licen[cs]e)

@@ -5,13 +5,14 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from lakefeed.llm import (
-    bpe, components, decontamination, exact_dedup, html_text, jaccard_join, license_scan, secret_scan, substring_dedup,
+    bpe, components, decontamination, exact_dedup, html_text, jaccard_join, license_rules, license_scan, secret_scan, substring_dedup,
     toxicity, url_filter)
 
 DOCS = "doc_id long, text string, rank int"
@@ -130,6 +131,27 @@ def test_licences():
     assert [r.label for _, _, r in found] == ["apache-2.0", "cc-by-sa-4.0"]
 
 
+def shortest(parts) -> list[str]:
+    """The shortest texts that a parsed pattern matches, one for each choice it leaves."""
+    texts = [""]
+    for op, arg in parts:
+        match str(op):
+            case "LITERAL": more = [chr(arg)]
+            case "ANY": more = ["?"]
+            case "IN": more = [chr(a if isinstance(a, int) else a[0]) for _, a in arg]
+            case "BRANCH": more = [t for branch in arg[1] for t in shortest(branch)]
+            case "SUBPATTERN": more = shortest(arg[-1])
+            case "MAX_REPEAT": more = shortest(arg[2]) if arg[0] else [""]
+        texts = [t + m for t in texts for m in more]
+    return texts
+
+
+def test_every_licence_match_holds_its_keyword():
+    rules = [[part.strip() for part in line.split("|", 3)] for line in license_rules.RULES.strip().splitlines()]
+    assert [(keyword, text) for _, _, keyword, pattern in rules for text in shortest(re._parser.parse(pattern))
+            if not all(k in text for k in keyword.split())] == []
+
+
 @pytest.mark.parametrize("html, text", [
     ("<body><nav><a href=x>Menu</a></nav><div><h1>Title</h1><p>One &amp; <b>two</b>\n three.<p>Four five six.</div>"
      "<div class=comments><p>Reader says a lot of things here.</p></div><footer>Foot</footer>", "Title\nOne & two three.\nFour five six."),
