@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakefeed.llm import (
-    bpe, decontamination, exact_dedup, html_text, jaccard_join, license_scan, substring_dedup, toxicity)
+    bpe, collocations, decontamination, exact_dedup, html_text, jaccard_join, license_scan, resampling, substring_dedup,
+    suffix_index, toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,3 +77,20 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold at least 80% of a benchmark item's word 5-grams, with the item."""
     return decontamination.find_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark")).drop("text_key")
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: bytes removed as part of 100-byte strings that occur earlier, and a digest of the rest."""
+    return suffix_index.remove_repeated_bytes(_table(spark, folder, "documents"), length=100).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how much its words are like those of the benchmark, and its rank if it is among the tenth drawn."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), percent=10).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations of 2 to 4 words."""
+    return collocations.mine_collocations(_table(spark, folder, "documents"), top=2000)

@@ -8,6 +8,7 @@ the number of words, and its memory depends on the batch, not on the corpus.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,25 +32,45 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def hash_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and where each text's words begin (one entry more than texts).
+class Words(NamedTuple):
+    """All words of some texts, in order."""
+
+    hashes: np.ndarray
+    first: np.ndarray  # where each word begins and ends in ``data``
+    end: np.ndarray
+    bounds: np.ndarray  # the first word of each text, with one entry more than texts
+    data: np.ndarray  # the bytes of all texts
+
 
-    A null text has no words. ``lower`` reads A-Z as a-z first."""
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, one after another, and where each begins (one entry more). A null text is empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    if not len(texts) or offsets[0] == offsets[-1]:
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
-    offsets = offsets - offsets[0]
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+    if offsets[0] == offsets[-1]:
+        return np.zeros(0, np.uint8), np.zeros(len(texts) + 1, np.int64)
+    return np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+def find_words(texts: pa.Array, lower: bool = False, apart: bytes = b"\t\n\v\f\r ") -> Words:
+    """The words of all texts: longest runs of bytes other than those in ``apart``.
+
+    A null text has no words. ``lower`` hashes A-Z as a-z."""
+    data, offsets = text_bytes(texts)
+    if not len(data):
+        none = np.zeros(0, np.int64)
+        return Words(np.zeros(0, np.uint64), none, none, np.zeros(len(texts) + 1, np.int64), data)
     values = np.arange(1, 257, dtype=np.uint64)
     if lower:
         values[ord("A"):ord("Z") + 1] += 32
-    values[[9, 10, 11, 12, 13, 32]] = 0
+    values[list(apart)] = 0
     inside = values[data] > 0
-    first = inside.copy()
+    first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
+    last[:-1] &= ~inside[1:]
     heads = offsets[:-1][offsets[:-1] < len(data)]
     first[heads] |= inside[heads]
+    tails = offsets[1:][offsets[1:] > 0] - 1
+    last[tails] |= inside[tails]
     starts = np.flatnonzero(first)
     out = np.empty(len(starts), np.uint64)
     # Blocks end where a word starts, so that memory does not grow with the length of a text.
@@ -62,7 +83,19 @@ def hash_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nda
         own = starts[a:b] - low
         sums = np.add.reduceat(values[data[low:high]] * powers[:high - low], own)
         out[a:b] = mix(sums * inverses[own])
-    return out, np.searchsorted(starts, offsets)
+    return Words(out, starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets), data)
+
+
+def hash_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and where each text's words begin (one entry more than texts)."""
+    found = find_words(texts, lower)
+    return found.hashes, found.bounds
+
+
+def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The stretches of ``values`` at ``starts``, one after another."""
+    ends = np.cumsum(sizes)
+    return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)]
 
 
 def shingles(words: np.ndarray, size: int, seed: int = 1) -> np.ndarray:
