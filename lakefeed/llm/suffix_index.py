@@ -2,10 +2,12 @@
 
 A full suffix array needs several times the room of its text. Here it is sampled: of all places in a window of
 ``length`` bytes, the one whose next bytes have the smallest hash is its *anchor*. Equal windows have equal
-anchors, so suffixes that start at anchors find every repeated window. Neighbouring windows share their anchor; a
-row of an array holds the text they span, as the suffix from the anchor on and the bytes before it.
+anchors, so suffixes that start at anchors find every repeated window. Neighbouring windows share their anchor and
+form a *stretch*; a row of an array holds the text of one, as the suffix from the anchor on and the bytes before it.
 
-Documents are added in batches. A batch is scanned together with the arrays that exist, in suffix order: common
+Most stretches need no row. Those whose anchor occurs once in the corpus repeat nothing, and those that equal an
+earlier stretch as a whole repeat all of it: hashes settle both. What is left stands around the edges of copied text,
+and is added to the index in batches. A batch is scanned together with the arrays that exist, in suffix order: common
 beginnings of neighbouring suffixes, and common endings of what stands before them, give all windows that an
 earlier row has as well. Then the batch becomes an array of its own, and is merged with those of equal size, so
 that ``n`` batches leave about ``log2(n)`` arrays and no row is rewritten more often than that. Rows whose windows
@@ -20,7 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakefeed.llm import cells
@@ -30,7 +32,6 @@ from lakefeed.sources.tables import shared_folder, table_scan
 BEGIN = 32  # bytes that an anchor is chosen by
 BLOCK = 1 << 20
 PLACES = np.uint64((1 << 21) - 1)
-FILTER_BITS = 27
 NO_ID = 2**63 - 1
 BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 # One row of an array: ``suffix`` starts at byte ``at`` of a document, after ``before``, and stands for the windows
@@ -41,14 +42,17 @@ ROW = pa.schema([("key", pa.int64()), ("suffix", pa.binary()), ("before", pa.bin
 ROW_DDL = "key long, suffix binary, before binary, low int, high int, doc_id long, row_key long, at long, n int, age int"
 
 
-def _stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple]:
-    """Windows in blocks: the first and last place of every stretch that shares an anchor, the anchor, its hash,
-    and two hashes of every window of the block, which begins at ``start``."""
-    closed = np.zeros(len(data) + 1, np.int8)  # where no window of one document begins
+def _stretches(texts: pa.Array, length: int, split: tuple[np.ndarray, int] | None = None) -> tuple[np.ndarray, ...]:
+    """All stretches of some texts: the first and last window, the anchor, its hash, and the hashes of both windows.
+
+    The anchors in ``split``, a bitmap and its size, are so frequent that each of their windows is a stretch of its
+    own, under its own hash. Work goes in blocks, so that memory does not grow with the length of a text."""
+    data, offsets = text_bytes(texts)
+    closed = np.zeros(len(data) + 1, np.int8)  # where no window of one text begins
     np.add.at(closed, np.maximum(offsets[:-1], offsets[1:] - length + 1), 1)
     np.add.at(closed, offsets[1:], -1)
     np.cumsum(closed, out=closed)
-    begin = min(BEGIN, length)
+    begin, found = min(BEGIN, length), []
     for start in range(0, len(data) - length + 1, BLOCK):
         values = BYTES[data[start:start + BLOCK + length - 1]]
         hashes = shingles(values, begin)
@@ -60,19 +64,68 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[t
         free = closed[start:start + len(low)] == 0
         anchor = np.where(free, (low & PLACES).astype(np.int64), -1)
         edge = np.flatnonzero(np.diff(anchor, prepend=-2))
-        last = np.append(edge[1:], len(anchor)) - 1
         own = free[edge]
-        first, last = edge[own], last[own]
-        yield start, first, last, anchor[first], mix(hashes[anchor[first]]), values
+        first, last = edge[own], (np.append(edge[1:], len(anchor)) - 1)[own]
+        anchor, windows = anchor[first], shingles(values, length, seed=3)
+        key = mix(hashes[anchor])
+        if split:
+            alone = cells.contains(split[0], cells.cell_of(key, split[1]))
+            if alone.any():
+                sizes = np.where(alone, last - first + 1, 1)
+                each = np.repeat(np.arange(len(first)), sizes)
+                place, alone = gather(np.arange(len(windows)), first, sizes), alone[each]
+                first, last = np.where(alone, place, first[each]), np.where(alone, place, last[each])
+                anchor = np.where(alone, place, anchor[each])
+                key = np.where(alone, shingles(values, length, seed=4)[place], key[each])
+        found.append((first + start, last + start, anchor + start, key, windows[first], windows[last]))
+    if not found:
+        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64, np.uint64))
+    first, last, anchor, key, one, two = (np.concatenate(x) for x in zip(*found, strict=True))
+    head = np.append(True, (np.diff(anchor) != 0) | (first[1:] != last[:-1] + 1))[:len(first)]  # a block may cut a stretch
+    tail = np.append(head[1:], True)[:len(first)]
+    return first[head], last[tail], anchor[head], key[head], one[head], two[tail]
+
+
+def _bits(n: int) -> int:
+    """Size of a bitmap, as a power of two, in which ``n`` cells fill a sixteenth at most; 64 MB hold the largest."""
+    return min(29, max(16, (16 * n).bit_length()))
 
 
 def _count(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """How often stretches fall into each cell of the filter."""
+    """How many stretches have each anchor."""
+    for batch in batches:
+        for part in pieces(batch, "text"):
+            key, n = np.unique(_stretches(part.column("text"), length)[3], return_counts=True)
+            yield pa.record_batch({"key": signed(key), "n": n.astype(np.int32)})
+
+
+def _open_cell(row_key: np.ndarray, at: np.ndarray, bits: int) -> np.ndarray:
+    """The cell of a stretch, by the document's key and the place of its first window."""
+    return (row_key.view(np.uint64) >> np.uint64(64 - bits)).astype(np.int64) ^ (at & ((1 << bits) - 1))
+
+
+def _spans(batches: Iterator[pa.RecordBatch], length: int, repeated, frequent) -> Iterator[pa.RecordBatch]:
+    """Stretches whose anchor occurs more than once, by hash.
+
+    ``whole`` is null for those that equal an earlier one in the same slice of the input."""
     for batch in batches:
         for part in pieces(batch, "text"):
-            found = [hashes for _, _, _, _, hashes, _ in _stretches(*text_bytes(part.column("text")), length)]
-            cell, n = np.unique(cells.cell_of(np.concatenate(found or [np.zeros(0, np.uint64)]), FILTER_BITS), return_counts=True)
-            yield pa.record_batch({"cell": cell.astype(np.int32), "n": n.astype(np.int32)})
+            first, last, anchor, key, one, two = _stretches(part.column("text"), length, frequent.value)
+            offsets = text_bytes(part.column("text"))[1]
+            # Windows that stand alone are under other hashes than those counted, and all stay.
+            own = cells.contains(repeated.value[0], cells.cell_of(key, repeated.value[1])) | (first == last) & (anchor == first)
+            first, last, anchor, key, one, two = (x[own] for x in (first, last, anchor, key, one, two))
+            row = np.searchsorted(offsets, first, "right") - 1
+            doc_id, row_key = (part.column(c).to_numpy()[row] for c in ("doc_id", "row_key"))
+            at, n = first - offsets[row], last - first + 1
+            whole = mix(one + mix(two + mix((n * 1000 + anchor - first).astype(np.uint64))))
+            order = np.lexsort((at, row_key, doc_id, whole))
+            head = np.append(True, np.diff(whole[order]) != 0)[:len(order)]
+            earliest = np.empty(len(order), np.int64)
+            earliest[order] = order[np.maximum.accumulate(np.where(head, np.arange(len(order)), 0))]
+            settled = (row_key != row_key[earliest]) | (at != at[earliest])
+            yield pa.record_batch({"key": np.where(settled, row_key, signed(key)), "whole": pa.array(signed(whole), mask=settled),
+                                   "doc_id": doc_id, "row_key": row_key, "at": at.astype(np.int32), "n": n.astype(np.int32)})
 
 
 def _binary(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -81,49 +134,22 @@ def _binary(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         None, pa.py_buffer(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.py_buffer(gather(data, starts, sizes))])
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch], length: int, marks) -> Iterator[pa.RecordBatch]:
-    """The sampled suffixes of new documents, as far as others begin alike.
-
-    Stretches that equal an earlier one in the same slice of the input are only reported. Where very many begin
-    alike, every window gets a row of its own, under its hash."""
+def _suffixes(batches: Iterator[pa.RecordBatch], length: int, chosen=None) -> Iterator[pa.RecordBatch]:
+    """Sampled suffixes: those of all stretches, or of the ``chosen`` ones."""
     for batch in batches:
         for part in pieces(batch, "text"):
+            first, last, anchor, key, _, _ = _stretches(part.column("text"), length)
             data, offsets = text_bytes(part.column("text"))
-            found = []
-            for start, first, last, anchor, key, values in _stretches(data, offsets, length):
-                cell = cells.cell_of(key, FILTER_BITS)
-                own = cells.contains(marks.value, cell)
-                alone = cells.contains(marks.value, cell + (1 << FILTER_BITS))[own]
-                first, last, anchor, key = first[own], last[own], anchor[own], key[own]
-                one, two = shingles(values, length, seed=3), shingles(values, length, seed=4)
-                sizes = np.where(alone, last - first + 1, 1)
-                each = np.repeat(np.arange(len(first)), sizes)
-                alone, place = alone[each], first[each] + np.arange(len(each)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                last = np.where(alone, place, last[each])
-                whole = mix(one[place] + mix(one[last] + (last - place).astype(np.uint64)))
-                found.append((place + start, last + start, np.where(alone, place, anchor[each]) + start,
-                              np.where(alone, two[place], key[each]), whole, one[place], alone))
-            if not found:
-                continue
-            first, last, anchor, key, whole, digest, alone = (np.concatenate(x) for x in zip(*found, strict=True))
             row = np.searchsorted(offsets, first, "right") - 1
             doc_id, row_key = (part.column(c).to_numpy()[row] for c in ("doc_id", "row_key"))
-            place = first - offsets[row]
-            order = np.lexsort((place, row_key, doc_id, key, whole))
-            head = np.maximum.accumulate(np.where(np.append(True, np.diff(whole[order]) != 0)[:len(order)], np.arange(len(order)), 0))
-            earliest = np.empty(len(order), np.int64)
-            earliest[order] = order[head]
-            repeated = (row_key != row_key[earliest]) | (place != place[earliest])
-            a = np.flatnonzero(repeated)
-            yield _reports(row_key[a], place[a], (last - first)[a] + 1)
-            for single in (False, True):
-                a = np.flatnonzero(~repeated & (alone == single))
-                zero = np.zeros(len(a), np.int32)
-                suffix = pa.array([d.tobytes() for d in digest[a]], pa.binary()) if single else _binary(data, anchor[a], last[a] + length)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(signed(key[a])), suffix, _binary(data, first[a], anchor[a]), pa.array((anchor - last)[a].astype(np.int32)),
-                    pa.array((anchor - first)[a].astype(np.int32)), pa.array(doc_id[a]), pa.array(row_key[a]),
-                    pa.array((anchor - offsets[row])[a]), pa.array(zero), pa.array(zero)], schema=ROW)
+            own = np.arange(len(first)) if chosen is None else np.flatnonzero(
+                cells.contains(chosen.value[0], _open_cell(row_key, first - offsets[row], chosen.value[1])))
+            first, last, anchor, key, row, doc_id, row_key = (x[own] for x in (first, last, anchor, key, row, doc_id, row_key))
+            zero = pa.array(np.zeros(len(own), np.int32))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(signed(key)), _binary(data, anchor, last + length), _binary(data, first, anchor),
+                pa.array((anchor - last).astype(np.int32)), pa.array((anchor - first).astype(np.int32)), pa.array(doc_id),
+                pa.array(row_key), pa.array(anchor - offsets[row]), zero, zero], schema=ROW)
 
 
 def _reports(row_key: np.ndarray, at: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
@@ -196,6 +222,7 @@ def _scan(batches: Iterator[pa.RecordBatch], length: int, merged: int) -> Iterat
                 yield part.filter(pa.array(novel & (part.column("age").to_numpy() <= merged)))
 
     for batch in batches:
+        batch = pa.RecordBatch.from_arrays(batch.columns, schema=ROW)
         yield batch.filter(batch.column("suffix").is_null())
         batch = batch.filter(batch.column("suffix").is_valid())
         if not len(batch):
@@ -211,26 +238,25 @@ def _scan(batches: Iterator[pa.RecordBatch], length: int, merged: int) -> Iterat
 
 
 class SuffixIndex:
-    """Sampled suffix arrays of the documents added so far, as tables in the shared folder.
-
-    ``marks`` may name beforehand which beginnings of suffixes occur more than once in all documents to come; other
-    suffixes are then left out. See ``repeated_beginnings``."""
+    """Sampled suffix arrays of the batches added so far, as tables in the shared folder."""
 
-    def __init__(self, spark, length: int = 100, marks=None):
+    def __init__(self, spark, length: int = 100):
         self.spark, self.length = spark, length
         self.folder = f"{shared_folder(spark)}/suffixes-{uuid.uuid4().hex}"
         self.arrays: list[tuple[int, DataFrame]] = []  # how many batches each holds, the largest first
-        self.marks = marks or spark.sparkContext.broadcast(np.full((2 << FILTER_BITS) >> 6, [2**64 - 1], np.uint64))
         self.batches = 0
 
-    def add(self, docs: DataFrame) -> DataFrame:
-        """Add ``docs (doc_id, row_key, text)``; returns ``(row_key, at, n)``, repeated windows as ranges.
+    def suffixes(self, docs: DataFrame, chosen=None) -> DataFrame:
+        """The sampled suffixes of ``docs (doc_id, row_key, text)``: what ``add`` takes."""
+        return docs.mapInArrow(partial(_suffixes, length=self.length, chosen=chosen), ROW_DDL)
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Add sampled suffixes; returns their windows that occur earlier, as ranges ``(row_key, at, n)``.
 
-        All documents added before count as earlier, whatever their ids."""
-        rows = docs.mapInArrow(partial(_suffixes, length=self.length, marks=self.marks), ROW_DDL)
+        All batches added before count as earlier, whatever their ids."""
         self.batches += 1
         size, equal = 1, 0
-        while self.arrays and equal < len(self.arrays) and self.arrays[-1 - equal][0] == size:
+        while equal < len(self.arrays) and self.arrays[-1 - equal][0] == size:
             size, equal = size * 2, equal + 1
         for i, (_, array) in enumerate(reversed(self.arrays), 1):
             rows = rows.unionByName(array.withColumn("age", F.lit(i)))
@@ -242,15 +268,30 @@ class SuffixIndex:
         return result.where("suffix is null").select("row_key", "at", "n")
 
 
-def repeated_beginnings(docs: DataFrame, length: int = 100, frequent: int = 10_000):
-    """A bitmap, sent to all executors, of which sampled suffixes of ``docs (text)`` may begin like another.
+def _sent(keys: DataFrame, cell) -> object:
+    """The cells of a table's rows as a bitmap sized by their number, sent to all executors."""
+    bits = _bits(keys.count())
+    return keys.sparkSession.sparkContext.broadcast((cells.bitmap(keys.select(cell(bits).alias("cell")), "cell", bits), bits))
+
+
+def _settle(docs: DataFrame, length: int, frequent: int, path: str) -> DataFrame:
+    """Stretches that hashes tell to be repeated (``open`` is false), and those that need a look at the text."""
+    counts = (docs.select("text").mapInArrow(partial(_count, length=length), "key long, n int")
+              .groupBy("key").agg(F.sum("n").alias("n")).where("n > 1"))
+    counts.write.parquet(f"{path}/anchors")
+    counts = table_scan(docs.sparkSession, f"{path}/anchors")
+
+    def cell(bits: int):
+        return F.shiftrightunsigned("key", 64 - bits)
 
-    Its second half says of which there may be more than ``frequent``. It errs only towards more."""
-    counts = (docs.select("text").mapInArrow(partial(_count, length=length), "cell int, n int")
-              .groupBy("cell").agg(F.sum("n").alias("n")).where("n > 1").select(F.col("cell").cast("long").alias("cell"), "n"))
-    marked = counts.select(F.explode(F.when(F.col("n") > frequent, F.array("cell", F.col("cell") + (1 << FILTER_BITS)))
-                                     .otherwise(F.array("cell"))).alias("cell"))
-    return docs.sparkSession.sparkContext.broadcast(cells.bitmap(marked, "cell", FILTER_BITS + 1))
+    spans = docs.mapInArrow(partial(_spans, length=length, repeated=_sent(counts, cell), frequent=_sent(counts.where(F.col("n") > frequent), cell)),
+                            "key long, whole long, doc_id long, row_key long, at int, n int")
+    equal = Window.partitionBy("key", "whole").orderBy("doc_id", "row_key", "at")
+    judged = (spans.withColumn("place", F.rank().over(equal)).withColumn("head", (F.row_number().over(equal) == 1).cast("int"))
+              .withColumn("different", F.sum("head").over(Window.partitionBy("key"))))
+    repeated = F.col("whole").isNull() | (F.col("place") > 1)
+    judged.where(repeated | (F.col("different") > 1)).select("row_key", "at", "n", (~repeated).alias("open")).write.parquet(f"{path}/stretches")
+    return table_scan(docs.sparkSession, f"{path}/stretches")
 
 
 def _remove(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -280,18 +321,17 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, batches: int = 4,
     another in a fixed order. An empty table gives an empty result. ``batches`` and ``frequent`` do not change it."""
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    order = F.coalesce("doc_id", F.lit(NO_ID))
-    index = SuffixIndex(spark, length, repeated_beginnings(docs, length, frequent))
-    cuts = docs.agg(F.percentile_approx(order, [i / batches for i in range(1, batches)], 10_000)).first()[0] if batches > 1 else []
-    bounds = [None, *sorted(set(cuts or [])), None]
-    ranges = []
+    ordered = docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
+    index = SuffixIndex(spark, length)
+    settled = _settle(ordered, length, frequent, index.folder)
+    chosen = _sent(settled.where("open"), lambda bits: F.shiftrightunsigned("row_key", 64 - bits).bitwiseXOR(F.col("at").bitwiseAND((1 << bits) - 1)))
+    index.suffixes(ordered, chosen).write.parquet(f"{index.folder}/suffixes")
+    suffixes = table_scan(spark, f"{index.folder}/suffixes")
+    cuts = suffixes.agg(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)], 10_000)).first()[0] if batches > 1 else []
+    bounds = [-1 - 2**63, *sorted(set(cuts or [])), NO_ID]
+    removed = settled.where("not open").select("row_key", F.col("at").cast("long").alias("at"), "n")
     for low, high in zip(bounds[:-1], bounds[1:], strict=True):
-        part = docs.withColumn("doc_id", order)
-        part = part.where(F.lit(True) if low is None else F.col("doc_id") > low).where(F.lit(True) if high is None else F.col("doc_id") <= high)
-        ranges.append(index.add(part))
-    removed = ranges[0]
-    for more in ranges[1:]:
-        removed = removed.unionByName(more)
+        removed = removed.unionByName(index.add(suffixes.where(F.col("doc_id").between(max(low + 1, -2**63), high))))
     removed = removed.groupBy("row_key").agg(F.collect_list(F.struct("at", "n")).alias("ranges"))
     return (docs.join(removed, "row_key", "left").select("doc_id", "text", "ranges")
             .mapInArrow(partial(_remove, length=length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
