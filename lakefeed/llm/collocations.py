@@ -2,12 +2,16 @@
 
 Counting every run of words of a large corpus needs far more room than the corpus. Two things keep it small:
 
-1. A phrase can only be frequent if all its parts are. Short runs are counted first, by hash, and their
-   frequent ones are marked in a bitmap of fixed size. Longer runs are counted only if their parts are marked.
-   Marks may be too many, never too few.
-2. Tasks count the phrases that are left in a trie over word ids whose leaves are hash containers. A container
-   that grows too large bursts into one for each next word. When a task holds too many phrases, whole subtrees
-   leave as sorted runs, which Spark merges in partitions by how phrases begin.
+1. A phrase can only be frequent if all its parts are. Runs of 1, 2, ... words are counted in turn, and the frequent
+   ones marked in a bitmap of fixed size. Longer runs are counted only if their parts are marked. Marks may be too
+   many, never too few.
+2. Phrases are counted in a trie over word ids, 64-bit hashes of words. It is shallow: a path of all words but the last
+   leads to a container with the counts of all words that may follow. Containers under very frequent paths burst into
+   parts by the next word. Tasks let go of whole containers as sorted runs, one row each, and Spark merges them in
+   partitions by path and part. So the path is sent once for all its next words, and no partition gets all
+   phrases that begin with a very frequent word.
+
+Words turn back into text only for the phrases that are returned.
 """
 
 from __future__ import annotations
@@ -15,10 +19,11 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakefeed.llm import cells
@@ -26,55 +31,8 @@ from lakefeed.llm.words import Words, find_words, mix, pieces, shingles, signed
 from lakefeed.sources.tables import shared_folder
 
 STOPS = b".,;:!?\n\v\f\r"
-FILTER_BITS = 27
-RUN = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
-
-
-class PhraseTrie:
-    """Counts of phrases, each a tuple of word ids.
-
-    A node maps the next word's id to a node or to a container, a dict from phrases to counts. None stands for
-    the end of a phrase."""
-
-    class Node(dict):
-        pass
-
-    def __init__(self, burst: int = 20_000, depth: int = 2):
-        self.root, self.burst, self.depth, self.size = self.Node(), burst, depth, 0
-
-    def add(self, phrase: tuple[int, ...], n: int) -> None:
-        node, level = self.root, 0
-        word = phrase[0]
-        while isinstance(child := node.setdefault(word, {}), self.Node):
-            node, level = child, level + 1
-            word = phrase[level] if level < len(phrase) else None
-        if phrase in child:
-            child[phrase] += n
-            return
-        child[phrase] = n
-        self.size += 1
-        if len(child) > self.burst and level + 1 < self.depth:
-            node[word] = burst = self.Node()
-            for p, count in child.items():
-                burst.setdefault(p[level + 1] if level + 1 < len(p) else None, {})[p] = count
-
-    def _phrases(self, tree: dict) -> Iterator[tuple[tuple[int, ...], int]]:
-        if isinstance(tree, self.Node):
-            for child in tree.values():
-                yield from self._phrases(child)
-        else:
-            yield from tree.items()
-
-    def spill(self, most: int) -> Iterator[list[tuple[tuple[int, ...], int]]]:
-        """Take out whole subtrees, the largest first, until ``most`` phrases are left; each is a sorted run."""
-        if self.size <= most:
-            return
-        sizes = {word: sum(1 for _ in self._phrases(child)) for word, child in self.root.items()}
-        for word in sorted(sizes, key=sizes.get, reverse=True):
-            if self.size <= most:
-                return
-            yield sorted(self._phrases(self.root.pop(word)))
-            self.size -= sizes[word]
+FILTER_BITS = 26
+PARTS_BITS = 6  # containers burst into 64 parts
 
 
 def _language_words(part: pa.RecordBatch) -> tuple[list[str], np.ndarray, Words, np.ndarray, np.ndarray]:
@@ -91,88 +49,129 @@ def _language_words(part: pa.RecordBatch) -> tuple[list[str], np.ndarray, Words,
     return names, lang, words, mix(words.hashes ^ salts[lang]) if len(row) else words.hashes, piece
 
 
-def _runs(hashes: np.ndarray, piece: np.ndarray, size: int, marked: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Where runs of ``size`` words within one piece begin whose parts are all marked, and their hashes.
+def _hash(words: np.ndarray, size: int) -> np.ndarray:
+    return words if size == 1 else shingles(words, size, seed=10 + size)
 
-    ``marked`` holds the bitmaps of frequent runs of 1, 2, ... words."""
-    n = len(hashes) - size + 1
+
+def _runs(words: np.ndarray, piece: np.ndarray, size: int, marked: np.ndarray) -> np.ndarray:
+    """Where runs of ``size`` words within one piece begin whose shorter parts are marked as frequent."""
+    n = len(words) - size + 1
     if n <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    fits = piece[:n] == piece[size - 1:]
-    if part := min(size - 1, len(marked)):
-        frequent = cells.contains(marked[part - 1], cells.cell_of(_hash(hashes, part), FILTER_BITS))
-        for i in range(size - part + 1):
-            fits &= frequent[i:i + n]
-    at = np.flatnonzero(fits)
-    return at, _hash(hashes, size)[at]
+        return np.zeros(0, np.int64)
+    frequent = cells.contains(marked, cells.cell_of(_hash(words, size - 1), FILTER_BITS))
+    return np.flatnonzero((piece[:n] == piece[size - 1:]) & frequent[:n] & frequent[1:n + 1])
 
 
-def _hash(hashes: np.ndarray, size: int) -> np.ndarray:
-    return hashes if size == 1 else shingles(hashes, size, seed=10 + size)
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of words for each slice of the input; the null word counts all."""
+    for batch in batches:
+        for part in pieces(batch, "text"):
+            names, lang, _, words, _ = _language_words(part)
+            key, first, n = np.unique(words, return_index=True, return_counts=True)
+            names = np.array(names, object)
+            totals = np.bincount(lang, minlength=len(names)) if len(lang) else np.zeros(len(names), np.int64)
+            yield pa.record_batch({"lang": pa.array(names, pa.string()), "word": pa.nulls(len(names), pa.int64()), "n": totals})
+            yield pa.record_batch({"lang": pa.array(names[lang[first]], pa.string()), "word": signed(key), "n": n})
 
 
-def _count(batches: Iterator[pa.RecordBatch], sizes: range, marks) -> Iterator[pa.RecordBatch]:
-    """Hashes of runs of words, counted for each slice of the input."""
-    marked = [m.value for m in marks]
+def _count_runs(batches: Iterator[pa.RecordBatch], size: int, marks) -> Iterator[pa.RecordBatch]:
+    """Containers of counted runs: a path of words, and what follows it how often."""
     for batch in batches:
         for part in pieces(batch, "text"):
-            _, _, _, hashes, piece = _language_words(part)
-            for size in sizes:
-                key, n = np.unique(_runs(hashes, piece, size, marked)[1], return_counts=True)
-                yield pa.record_batch({"key": signed(key), "n": n.astype(np.int32)})
+            _, _, _, words, piece = _language_words(part)
+            at = _runs(words, piece, size, marks.value)
+            _, first, n = np.unique(_hash(words, size)[at], return_index=True, return_counts=True)
+            at = at[first]
+            path, tail = _hash(words, size - 1)[at], words[at + size - 1]
+            burst = cells.contains(marks.value, cells.cell_of(path, FILTER_BITS) + (1 << FILTER_BITS))
+            own = np.where(burst, tail >> np.uint64(64 - PARTS_BITS), 0).astype(np.int32)
+            order = np.lexsort((tail, own, path))
+            at, n, path, tail, own = at[order], n[order], path[order], tail[order], own[order]
+            head = np.flatnonzero(np.append(True, (np.diff(path) != 0) | (np.diff(own) != 0))[:len(at)])
+            ends = pa.array(np.append(head, len(at)).astype(np.int32))
+            paths = np.stack([words[at[head] + i] for i in range(size - 1)], axis=1).ravel()
+            yield pa.record_batch({
+                "path": pa.ListArray.from_arrays(pa.array((np.arange(len(head) + 1) * (size - 1)).astype(np.int32)), pa.array(signed(paths))),
+                "part": own[head], "word": pa.ListArray.from_arrays(ends, pa.array(signed(tail))),
+                "n": pa.ListArray.from_arrays(ends, pa.array(n.astype(np.int32)))})
+
+
+def _cells(batches: Iterator[pa.RecordBatch], size: int, burst: int) -> Iterator[pa.RecordBatch]:
+    """The cells of frequent runs, and of those so frequent that what follows them comes in parts."""
+    for batch in batches:
+        if len(batch):
+            words = batch.column("words").flatten().to_numpy().view(np.uint64)
+            cell = cells.cell_of(_hash(words, size)[::size], FILTER_BITS)
+            yield pa.record_batch({"cell": np.append(cell, cell[batch.column("n").to_numpy() > burst] + (1 << FILTER_BITS))})
+
+
+class Counts(NamedTuple):
+    """Counts of frequent phrases ``(words, n)``, of frequent words ``(lang, word, n)``, and of all words ``(lang, n)``."""
+
+    phrases: DataFrame
+    words: DataFrame
+    totals: DataFrame
+
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
 
-def _count_phrases(batches: Iterator[pa.RecordBatch], longest: int, marks, most: int) -> Iterator[pa.RecordBatch]:
-    """Sorted runs of counted phrases; those without a phrase count all words of a language."""
-    marked = [m.value for m in marks]
-    ids: dict[bytes, int] = {}
-    tries: dict[str, PhraseTrie] = {}
 
-    def runs(left: int) -> Iterator[pa.RecordBatch]:
-        texts = list(ids)
-        for lang, trie in tries.items():
-            for run in trie.spill(left):
-                yield pa.record_batch([pa.array([lang] * len(run)), pa.array([b" ".join(texts[i] for i in p).decode() for p, _ in run]),
-                                       pa.array([n for _, n in run], pa.int64())], schema=RUN)
+def count_phrases(docs: DataFrame, longest: int = 4, least: int = 30, burst: int = 100_000) -> Counts:
+    """Count all runs of 1 to ``longest`` words in ``docs (lang, text, ...)`` that occur at least ``least`` times.
 
+    Words are given by their ids, which differ between languages. What follows a run that occurs more than ``burst``
+    times is counted in parts; the result is the same for every value."""
+    spark = docs.sparkSession
+    shared_folder(spark)
+    docs = _texts(docs)
+    counted = (docs.mapInArrow(_count_words, "lang string, word long, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+               .where((F.col("n") >= least) | F.col("word").isNull()).checkpoint())
+    words = counted.where("word is not null")
+    levels = [words.select(F.array("word").alias("words"), "n")]
+    for size in range(2, longest + 1):
+        cell = levels[-1].mapInArrow(partial(_cells, size=size - 1, burst=burst), "cell long")
+        marks = spark.sparkContext.broadcast(cells.bitmap(cell, "cell", FILTER_BITS + 1))
+        runs = docs.mapInArrow(partial(_count_runs, size=size, marks=marks), "path array<long>, part int, word array<long>, n array<int>")
+        levels.append(runs.repartition("path", "part").select("path", "part", F.inline(F.arrays_zip("word", "n")))
+                      .groupBy("path", "part", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+                      .select(F.concat("path", F.array("word")).alias("words"), "n").checkpoint())
+    phrases = levels[0]
+    for level in levels[1:]:
+        phrases = phrases.unionByName(level)
+    return Counts(phrases, words, counted.where("word is null").select("lang", "n"))
+
+
+def _spell(batches: Iterator[pa.RecordBatch], wanted) -> Iterator[pa.RecordBatch]:
+    """The texts of the marked words, once for each slice of the input."""
     for batch in batches:
         for part in pieces(batch, "text"):
-            names, lang, words, hashes, piece = _language_words(part)
-            totals = np.bincount(lang, minlength=len(names)) if len(lang) else np.zeros(len(names), np.int64)
-            yield pa.record_batch([pa.array(names, pa.string()), pa.nulls(len(names), pa.string()), pa.array(totals, pa.int64())], schema=RUN)
-            data, first, end = words.data.tobytes().lower(), words.first, words.end
-            for size in range(1, longest + 1):
-                at, key = _runs(hashes, piece, size, marked[:size - 1])
-                own = cells.contains(marked[size - 1], cells.cell_of(key, FILTER_BITS))
-                _, where, n = np.unique(key[own], return_index=True, return_counts=True)
-                where = at[own][where]
-                columns = [[ids.setdefault(data[a:b], len(ids)) for a, b in zip(first[where + i].tolist(), end[where + i].tolist(), strict=True)]
-                           for i in range(size)]
-                for own_lang, count, *phrase in zip(lang[where].tolist(), n.tolist(), *columns, strict=True):
-                    tries.setdefault(names[own_lang], PhraseTrie()).add(tuple(phrase), count)
-            if sum(t.size for t in tries.values()) > most:
-                yield from runs(most // 2 // len(tries))
-                if not any(t.size for t in tries.values()):
-                    ids.clear()
-    yield from runs(0)
-
-
-def count_phrases(docs: DataFrame, longest: int = 4, least: int = 30, most: int = 1_000_000) -> DataFrame:
-    """``(lang, phrase, n)`` for every run of 1 to ``longest`` words that occurs at least ``least`` times in a language.
-
-    A row whose phrase is null counts all words of the language. A task holds about ``most`` phrases at once."""
-    spark = docs.sparkSession
-    docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    marks = []
-    for size in range(1, longest + 1):
-        counts = docs.mapInArrow(partial(_count, sizes=range(size, size + 1), marks=tuple(marks)), "key long, n int")
-        frequent = counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        cell = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-        marks.append(spark.sparkContext.broadcast(cells.bitmap(frequent.select(cell.alias("cell")), "cell", FILTER_BITS)))
-    runs = docs.mapInArrow(partial(_count_phrases, longest=longest, marks=tuple(marks), most=most), "lang string, phrase string, n long")
-    prefix = F.substring_index("phrase", " ", 2).alias("prefix")
-    return (runs.select("*", prefix).repartition("lang", "prefix").groupBy("lang", "prefix", "phrase").agg(F.sum("n").alias("n"))
-            .where((F.col("n") >= least) | F.col("phrase").isNull()).drop("prefix"))
+            _, _, found, words, _ = _language_words(part)
+            key, first = np.unique(words, return_index=True)
+            own = cells.contains(wanted.value, cells.cell_of(key, FILTER_BITS))
+            begin, end = found.first[first[own]].tolist(), found.end[first[own]].tolist()
+            yield pa.record_batch({"word": signed(key[own]), "text": pa.array(
+                [found.data[a:b].tobytes().lower().decode() for a, b in zip(begin, end, strict=True)], pa.string())})
+
+
+def spell_phrases(phrases: DataFrame, docs: DataFrame, longest: int) -> DataFrame:
+    """``phrases (words, ...)`` with a column ``phrase``: the words' texts, joined by spaces."""
+    wanted = phrases.select(F.explode("words").alias("word")).select(F.shiftrightunsigned("word", 64 - FILTER_BITS).alias("cell"))
+    marks = docs.sparkSession.sparkContext.broadcast(cells.bitmap(wanted, "cell", FILTER_BITS))
+    texts = _texts(docs).mapInArrow(partial(_spell, wanted=marks), "word long, text string").groupBy("word").agg(F.min("text").alias("text")).checkpoint()
+    for i in range(longest):
+        phrases = phrases.withColumn("word", F.get("words", F.lit(i))).join(texts.withColumnRenamed("text", f"text{i}"), "word", "left").drop("word")
+    names = [f"text{i}" for i in range(longest)]
+    return phrases.withColumn("phrase", F.concat_ws(" ", *names)).drop(*names)
+
+
+def _first(rows: DataFrame, order: list[Column], top: int, place: Column) -> DataFrame:
+    """Each language's rows whose ``place`` in an order is ``top`` at most, with that place as ``rank``.
+
+    Parts of a language are cut first, so that one task needn't sort all its rows."""
+    part = rows.withColumn("part", F.pmod(F.xxhash64("words"), F.lit(64)))
+    part = part.withColumn("rank", place.over(Window.partitionBy("lang", "part").orderBy(*order))).where(F.col("rank") <= top)
+    return part.drop("part").withColumn("rank", place.over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
 
 
 def mine_collocations(docs: DataFrame, longest: int = 4, least: int = 30, top: int = 2000, inside_percent: int = 80) -> DataFrame:
@@ -185,32 +184,28 @@ def mine_collocations(docs: DataFrame, longest: int = 4, least: int = 30, top: i
     often. Ties in rank go to the larger ``a``, then to the smaller phrase. ``n`` counts the language's words. A
     null text has no words, and a null language is ``und``. Repeated rows count each time. Without candidates the
     result is empty."""
-    shared_folder(docs.sparkSession)
-    counts = count_phrases(docs, longest, least).checkpoint()
-    words = F.split("phrase", " ")
-    found = counts.where(F.instr("phrase", " ") > 0).select("lang", "phrase", F.col("n").alias("a"), words.alias("w"))
-    cuts = found.select("lang", "phrase", "a", "w", F.explode(F.sequence(F.lit(1), F.size("w") - 1)).alias("k")).select(
-        "lang", "phrase", "a", "k", F.array_join(F.slice("w", 1, F.col("k")), " ").alias("first"),
-        F.array_join(F.slice("w", F.col("k") + 1, F.size("w") - F.col("k")), " ").alias("rest"))
+    counts = count_phrases(docs, longest, least)
+    found = counts.phrases.where(F.size("words") > 1).withColumnRenamed("n", "a")
+    size = F.size("words")
+    cuts = found.select("*", F.explode(F.sequence(F.lit(1), size - 1)).alias("k")).select(
+        "*", F.slice("words", 1, F.col("k")).alias("first"), F.slice("words", F.col("k") + 1, size - F.col("k")).alias("rest"))
     for part, name in (("first", "l"), ("rest", "r")):
-        cuts = cuts.join(counts.select("lang", F.col("phrase").alias(part), F.col("n").alias(name)), ["lang", part])
+        cuts = cuts.join(counts.phrases.select(F.col("words").alias(part), F.col("n").alias(name)), part)
     score = F.call_function("div", F.col("a").cast("decimal(20,0)") * 2_000_000, F.col("l").cast("decimal(20,0)") + F.col("r"))
-    scored = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
-
-    def within(size: int):
-        """All runs of ``size`` words of a longer phrase."""
-        starts = F.sequence(F.lit(1), F.greatest(F.size("w") - size + 1, F.lit(1)))
-        return F.when(F.size("w") > size, F.transform(starts, lambda i: F.array_join(F.slice("w", i, size), " "))).otherwise(F.array())
-
-    longer = (found.select("lang", F.col("a").alias("around"), F.explode(F.concat(F.array().cast("array<string>"), *[within(s) for s in range(2, longest)])).alias("phrase"))
-              .groupBy("lang", "phrase").agg(F.max("around").alias("around")))
-    kept = scored.join(longer, ["lang", "phrase"], "left").where(
-        F.col("around").isNull() | (F.col("around").cast("decimal(20,0)") * 100 < F.col("a").cast("decimal(20,0)") * inside_percent))
-    order = F.col("cut.score").desc(), F.col("a").desc(), F.col("phrase")
-    # Each part of a language is cut to its first rows before all of them meet in one task.
-    part = F.pmod(F.xxhash64("phrase"), F.lit(64))
-    best = (kept.withColumn("part", part).withColumn("place", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order)))
-            .where(F.col("place") <= top).withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
-            .where(F.col("rank") <= top))
-    totals = counts.where("phrase is null").select("lang", "n")
-    return best.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    scored = cuts.groupBy("words", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
+
+    def within(n: int) -> Column:
+        """All runs of ``n`` words of a longer phrase."""
+        starts = F.sequence(F.lit(1), F.greatest(size - n + 1, F.lit(1)))
+        return F.when(size > n, F.transform(starts, lambda i: F.slice("words", i, n)))
+
+    inner = [found.select(F.col("a").alias("around"), F.explode(within(n)).alias("words")) for n in range(2, longest)]
+    for more in inner:
+        around = more.groupBy("words").agg(F.max("around").alias("around"))
+        enough = F.col("around").cast("decimal(20,0)") * 100 >= F.col("a").cast("decimal(20,0)") * inside_percent
+        scored = scored.join(around, "words", "left").where(F.col("around").isNull() | ~enough).drop("around")
+    kept = (scored.withColumn("word", F.get("words", F.lit(0))).join(counts.words.select("word", "lang"), "word").drop("word"))
+    order = [F.col("cut.score").desc(), F.col("a").desc()]
+    best = spell_phrases(_first(kept, order, top, F.rank()).drop("rank").checkpoint(), docs, longest)
+    return (_first(best, [*order, F.col("phrase")], top, F.row_number()).join(counts.totals, "lang")
+            .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))
