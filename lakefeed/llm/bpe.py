@@ -1,10 +1,11 @@
 """Byte-level BPE encoding and decoding of a corpus with a given tokenizer.
 
 A byte-level tokenizer splits a text into words and encodes each on its own. Most words repeat, so
-each slice of texts gets a table of its distinct words: the texts are split, every distinct word is
-encoded once, and its ids are joined back to all positions that hold the word. Decoding joins ids to
+each task keeps a table of distinct words: texts are split, a word that is new to the table is
+encoded, and its ids are joined back to all positions that hold the word. Decoding joins ids to
 a table of the bytes each id stands for. Both tables are joined where the texts are, so neither texts
-nor positions are shuffled, and a frequent word costs no more than a rare one.
+nor positions are shuffled, and a frequent word costs no more than a rare one. Texts are taken in slices
+of about a megabyte and the table is emptied when it is full, which bounds the memory of a task.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lakefeed.llm.words import pieces
+from lakefeed.llm.words import gather, pieces
 
+SLICE_BYTES = 1 << 20
+TABLE_WORDS = 200_000  # distinct words that a task keeps the ids of
 WORD = r"""'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -47,12 +50,6 @@ def _tokenizer(text: str) -> Tokenizer:
     return tokenizer
 
 
-def _gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The stretches of ``values`` at ``starts``, one after another."""
-    ends = np.cumsum(sizes)
-    return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)]
-
-
 def _encode(batches: Iterator[pa.RecordBatch], source) -> Iterator[pa.RecordBatch]:
     spec, unknown = source.value
     tokenizer, unknown = _tokenizer(spec), frozenset(unknown)
@@ -67,8 +64,19 @@ def _encode(batches: Iterator[pa.RecordBatch], source) -> Iterator[pa.RecordBatc
             return [text[a:b] for _, (a, b) in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
         return split(text)
 
+    known: dict[str, bytes] = {}
+
+    def ids_of(words: list[str]) -> list[bytes]:
+        if len(known) > TABLE_WORDS:
+            known.clear()
+        new = [w for w in words if w not in known]
+        for i in range(0, len(new), 1000):
+            lot = new[i:i + 1000]
+            known.update(zip(lot, (np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(lot, add_special_tokens=False)), strict=True))
+        return [known[w] for w in words]
+
     for batch in batches:
-        for part in pieces(batch, "text"):
+        for part in pieces(batch, "text", SLICE_BYTES):
             texts = part.column("text").fill_null("").to_pylist()
             lists = [words(text) for text in texts]
             table = pa.array(chain.from_iterable(lists), pa.large_string()).dictionary_encode()
@@ -76,18 +84,18 @@ def _encode(batches: Iterator[pa.RecordBatch], source) -> Iterator[pa.RecordBatc
                 lists = [own if unknown.isdisjoint(text) else words(text, exact=True)
                          for text, own in zip(texts, lists, strict=True)]
                 table = pa.array(chain.from_iterable(lists), pa.large_string()).dictionary_encode()
-            encoded = [e.ids for e in tokenizer.encode_batch_fast(table.dictionary.to_pylist(), add_special_tokens=False)]
-            sizes = np.array([len(ids) for ids in encoded], np.int64)
-            ids = np.fromiter(chain.from_iterable(encoded), "<u4", int(sizes.sum()))
+            encoded = ids_of(table.dictionary.to_pylist())
+            sizes = np.array([len(ids) // 4 for ids in encoded], np.int64)
+            ids = np.frombuffer(b"".join(encoded), "<u4")
             at = table.indices.to_numpy()
-            joined = _gather(ids, (np.cumsum(sizes) - sizes)[at], sizes[at])
+            joined = gather(ids, (np.cumsum(sizes) - sizes)[at], sizes[at])
             ends = np.append(0, np.cumsum(sizes[at]))[np.append(0, np.cumsum([len(x) for x in lists]))]
             yield pa.record_batch({
                 "doc_id": part.column("doc_id"), "n_tokens": np.diff(ends),
                 "ids": pa.array([joined[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())})
 
 
-def _piece_table(tokenizer: Tokenizer) -> pa.Array:
+def _piece_table(tokenizer: Tokenizer) -> list[bytes]:
     """The bytes that each id stands for.
 
     In a byte-level vocabulary, printable bytes stand for themselves, and the others, in order, for
@@ -96,14 +104,13 @@ def _piece_table(tokenizer: Tokenizer) -> pa.Array:
     byte_of = {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in own)}
     added = tokenizer.get_added_tokens_decoder()
     vocabulary = {i: t for t, i in tokenizer.get_vocab(with_added_tokens=True).items()}
-    return pa.array([added[i].content.encode() if i in added else bytes(byte_of[c] for c in vocabulary.get(i, ""))
-                     for i in range(max(vocabulary) + 1)], pa.large_binary())
+    return [added[i].content.encode() if i in added else bytes(byte_of[c] for c in vocabulary.get(i, "")) for i in range(max(vocabulary) + 1)]
 
 
-def _decode(batches: Iterator[pa.RecordBatch], source) -> Iterator[pa.RecordBatch]:
-    table = _piece_table(_tokenizer(source.value[0]))
+def _decode(batches: Iterator[pa.RecordBatch], table) -> Iterator[pa.RecordBatch]:
+    table = pa.array(table.value, pa.large_binary())
     for batch in batches:
-        for part in pieces(batch, "ids"):
+        for part in pieces(batch, "ids", SLICE_BYTES):
             ids = [np.frombuffer(x or b"", "<u4") for x in part.column("ids").to_pylist()]
             joined = pc.binary_join(pa.LargeListArray.from_arrays(
                 pa.array(np.cumsum([0, *map(len, ids)]), pa.int64()),
@@ -128,6 +135,6 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """``encoded (ids, ...)`` with a column ``text``: what the ids stand for, special tokens included.
 
     Bytes that are no valid UTF-8 become U+FFFD. Null ids give an empty text."""
-    source = encoded.sparkSession.sparkContext.broadcast(_read_tokenizer(tokenizer_file))
+    table = encoded.sparkSession.sparkContext.broadcast(_piece_table(_tokenizer(_read_tokenizer(tokenizer_file)[0])))
     encoded = encoded.drop("text")
-    return encoded.mapInArrow(partial(_decode, source=source), encoded.withColumn("text", F.lit("")).schema)
+    return encoded.mapInArrow(partial(_decode, table=table), encoded.withColumn("text", F.lit("")).schema)
