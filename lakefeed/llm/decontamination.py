@@ -10,6 +10,7 @@ documents that do are searched for all shingles of the items. Everything is Data
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +18,18 @@ from pyspark.sql import functions as F
 from lakefeed.sources.tables import shared_folder
 
 BROADCAST_ROWS = 500_000
+# Scripts that put no spaces between words: each of their letters counts as a word.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+WORD = rf"[{UNSPACED}]|[\p{{L}}\p{{N}}&&[^{UNSPACED}]]+"
+
+
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))
 
 
 def _shingles(rows: DataFrame, words: int, *keys: str | Column) -> DataFrame:
     """``(keys..., w1, ...)``: every run of ``words`` words of ``text``, in lower case without punctuation."""
-    split = rows.select(*keys, F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)).alias("w"))
+    split = rows.select(*keys, _words().alias("w"))
     names = [f"w{i}" for i in range(1, words + 1)]
     shifted = F.arrays_zip(*[F.slice("w", F.lit(i), F.greatest(F.size("w") - (words - 1), F.lit(0))).alias(n)
                              for i, n in enumerate(names, 1)])
@@ -39,12 +47,20 @@ def find_items(docs: DataFrame, items: DataFrame, words: int = 5, share: float =
     """``(doc_id, text_key, item_id, containment)`` for ``docs (doc_id, text)`` and ``items (item_id, text)``.
 
     One row for each document and item of which it holds at least ``share`` of the distinct shingles.
-    ``text_key`` is xxhash64 of the document's text. Null texts, and items of fewer than ``words``
-    words, hold nothing and are found nowhere. Items that repeat an item_id count as one item with the
+    ``text_key`` is xxhash64 of the document's text. Items of fewer than ``words`` words are one shingle of
+    their own length. Null texts, and items without words, hold nothing and are found nowhere. Items that repeat an item_id count as one item with the
     shingles of all. Repeated rows give one result. Null ids stay null."""
     if not 0 < share <= 1 or not math.isfinite(share):
         raise ValueError("share must be above 0 and at most 1")
     shared_folder(docs.sparkSession)
+    n_words = F.least(F.size(_words()), F.lit(words))
+    sizes = [r[0] for r in items.where("text is not null").select(n_words.alias("n")).distinct().where("n > 0").orderBy("n").collect()]
+    found = [_find_sized(docs, items.where(n_words == n), n, share) for n in sizes or [words]]
+    return reduce(DataFrame.unionByName, found)
+
+
+def _find_sized(docs: DataFrame, items: DataFrame, words: int, share: float) -> DataFrame:
+    """The same for items whose shingles all have this many words."""
     names = [f"w{i}" for i in range(1, words + 1)]
     item_shingles = (_shingles(items, words, "item_id").distinct().withColumn("hash", F.xxhash64(*names)).checkpoint())
     sketches = (item_shingles.groupBy("item_id").agg(F.array_sort(F.collect_set("hash")).alias("hashes"))

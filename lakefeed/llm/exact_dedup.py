@@ -104,8 +104,12 @@ def index_texts(docs: DataFrame, capacity: int = 1000) -> DataFrame:
 
 
 def unique_texts(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay: one for each distinct text, with the columns of the input."""
-    return index_texts(docs).select(docs.columns)
+    """The rows of ``docs`` that stay: one for each distinct text, unchanged. A null text counts as empty."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    kept = index_texts(docs.select("doc_id", "text", F.struct(F.col("text").isNull().alias("no text"), *others).alias("others")))
+    own = {"doc_id": F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"),
+           "text": F.when(~F.col("others")["no text"], F.col("text")).alias("text")}
+    return kept.select(*[own.get(c, F.col("others")[c].alias(c)) for c in docs.columns])
 
 
 def text_copies(docs: DataFrame) -> DataFrame:

@@ -338,5 +338,5 @@ def unique_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     first = groups.groupBy("component_key").agg(F.min(F.struct("same_id", "text_key")).alias("first"))
     dropped = groups.join(first, "component_key").where(F.struct("same_id", "text_key") != F.col("first")).select(
         "same_id", "text_key").distinct()
-    return (docs.select("*", same_id, F.xxhash64("text").alias("text_key"))
-            .join(dropped, ["same_id", "text_key"], "left_anti").select(docs.columns))
+    return (docs.select(F.struct("*").alias("row"), same_id, F.xxhash64("text").alias("text_key"))
+            .join(dropped, ["same_id", "text_key"], "left_anti").select("row.*"))

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakefeed.sources.tables import shared_folder
+
 FEATURE_BITS = 20
 WORD = re.compile(r"[^\W\d_]+")
 # Group mentions that can stand for one another in a sentence, one kind a line.
@@ -71,13 +73,12 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _Rows:
-    """Which features each row has, with products by a weight per feature or per row."""
+    """Which of the chosen features each row has, with products by a weight per feature or per row."""
 
-    def __init__(self, lists: pa.ChunkedArray, columns: np.ndarray):
+    def __init__(self, lists: pa.ChunkedArray):
         arrays = lists.combine_chunks()
-        row = np.repeat(np.arange(len(arrays)), np.diff(arrays.offsets.to_numpy()))
-        column = columns[arrays.flatten().to_numpy()]
-        self.row, self.column, self.n = row[column >= 0], column[column >= 0], len(arrays)
+        self.row = np.repeat(np.arange(len(arrays)), np.diff(arrays.offsets.to_numpy()))
+        self.column, self.n = arrays.flatten().to_numpy(), len(arrays)
 
     def of_features(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, weights[self.column], self.n)
@@ -86,23 +87,14 @@ class _Rows:
         return np.bincount(self.column, values[self.row], n_features)
 
 
-def _fit(table: pa.Table, n_features: int, fairness: float, ridge: float, rounds: int) -> Model:
+def _fit(table: pa.Table, chosen: np.ndarray, fairness: float, ridge: float, rounds: int) -> Model:
+    """Fit weights for the ``chosen`` features; ``table`` numbers features by their place among them."""
     toxic = table["toxic"].to_numpy().astype(float)
     if not len(toxic) or toxic.min() == toxic.max():
         rate = (toxic.sum() + 0.5) / (len(toxic) + 1)
         return Model(np.zeros(0, np.int32), np.zeros(0), float(np.log(rate / (1 - rate))))
-    every = np.arange(1 << FEATURE_BITS)
-    rows = _Rows(table["features"], every)
-    held = rows.of_rows(np.ones(len(toxic)), len(every))
-    toxic_held = rows.of_rows(toxic, len(every))
-    expected, spread = held * toxic.mean(), np.sqrt(held * toxic.mean() * (1 - toxic.mean()) + 1)
-    chosen = np.sort(np.argsort(-np.abs(toxic_held - expected) / spread, kind="stable")[:n_features])
-    chosen = chosen[held[chosen] >= 3]
-    column = np.full(len(every), -1)
-    column[chosen] = np.arange(len(chosen))
-    rows = _Rows(table["features"], column)
-    pairs = table.filter(table["swapped"].is_valid())
-    before, after = _Rows(pairs["features"], column), _Rows(pairs["swapped"], column)
+    rows, pairs = _Rows(table["features"]), table.filter(table["swapped"].is_valid())
+    before, after = _Rows(pairs["features"]), _Rows(pairs["swapped"])
     # Adam on the mean log loss, the squared change of scores under a swap, and a ridge.
     w = np.zeros(len(chosen) + 1)
     w[-1] = np.log(toxic.mean() / (1 - toxic.mean()))
@@ -117,35 +109,61 @@ def _fit(table: pa.Table, n_features: int, fairness: float, ridge: float, rounds
     return Model(chosen.astype(np.int32), w[:-1], float(w[-1]))
 
 
-def train(labelled: DataFrame, max_examples: int = 20_000, n_features: int = 1000, fairness: float = 1.0,
-          ridge: float = 1e-4, rounds: int = 300) -> Model:
-    """Fit the classifier on ``labelled (doc_id, text, toxic)``.
+def _telling_features(examples: DataFrame, n_features: int) -> np.ndarray:
+    """The features whose share of toxic examples differs most from the share among all, in order."""
+    n, toxic = examples.agg(F.count("*"), F.sum("toxic")).first()
+    rate = (toxic or 0) / max(n, 1)
+    held = (examples.select("toxic", F.explode("features").alias("feature")).groupBy("feature")
+            .agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).where("n >= 3"))
+    spread = F.sqrt(F.col("n") * (rate * (1 - rate)) + 1)
+    best = held.orderBy((F.abs(F.col("toxic") - F.col("n") * rate) / spread).desc(), "feature").limit(n_features)
+    return np.sort(np.array([r.feature for r in best.select("feature").collect()], np.int64))
 
-    At most ``max_examples`` rows are used, those with the smallest hashes of doc_id. Rows with a null
-    label are left out. Without labels of both kinds the model gives every text the same score.
-    ``fairness`` weighs the penalty on score changes under a swap of groups."""
-    chosen = (labelled.where("toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"),
-                                                         F.xxhash64("doc_id").alias("order"))
-              .orderBy("order").limit(max_examples))
-    table = chosen.select("text", "toxic").mapInArrow(
-        _examples, "toxic int, features array<int>, swapped array<int>").toArrow()
-    return _fit(table, n_features, fairness, ridge, rounds)
 
+def _numbered(batches: Iterator[pa.RecordBatch], chosen: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Examples with only the chosen features, each given by its place among them."""
+    place = np.full(1 << FEATURE_BITS, -1, np.int32)
+    place[chosen] = np.arange(len(chosen))
+    for batch in batches:
+        columns = {"toxic": batch.column("toxic")}
+        for name in ("features", "swapped"):
+            lists = [None if x.as_py() is None else place[x.values.to_numpy()] for x in batch.column(name)]
+            columns[name] = pa.array([x if x is None else x[x >= 0] for x in lists], pa.list_(pa.int32()))
+        yield pa.record_batch(columns)
 
-def _score(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
+
+def train(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, n_features: int = 1000, fairness: float = 1.0,
+          ridge: float = 1e-4, rounds: int = 300) -> Model:
+    """Fit the classifier on the texts of ``docs (doc_id, text, ...)`` that ``labels (doc_id, toxic)`` covers.
+
+    About ``max_examples`` labels are used, chosen by a hash of doc_id before any text is read; all, if there are no
+    more. Rows with a null label are left out. Without labels of both kinds the model gives every text the same
+    score. ``fairness`` weighs the penalty on score changes under a swap of groups."""
+    shared_folder(docs.sparkSession)
+    labels = labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    share = min(1.0, max_examples / max(labels.count(), 1))
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    examples = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+                .mapInArrow(_examples, "toxic int, features array<int>, swapped array<int>").checkpoint())
+    features = _telling_features(examples, n_features)
+    table = examples.mapInArrow(partial(_numbered, chosen=features), examples.schema).toArrow()
+    return _fit(table, features, fairness, ridge, rounds)
+
+
+def _score(batches: Iterator[pa.RecordBatch], model: Model, into: str) -> Iterator[pa.RecordBatch]:
     weight = np.zeros(1 << FEATURE_BITS)
     weight[model.features] = model.weights
     for batch in batches:
         sums = np.array([weight[_features(set(WORD.findall((t or "").lower())))].sum()
                          for t in batch.column("text").to_pylist()])
         scores = 1 / (1 + np.exp(-np.clip(sums + model.intercept, -30, 30)))
-        yield pa.record_batch({c: batch.column(c) for c in batch.schema.names} | {"score": pa.array(scores, pa.float64())})
+        yield pa.record_batch({c: batch.column(c) for c in batch.schema.names} | {into: pa.array(scores, pa.float64())})
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs (text, ...)`` with a column ``score``, from 0 to 1: how likely the text is toxic.
+def score(docs: DataFrame, model: Model, into: str = "score") -> DataFrame:
+    """``docs (text, ...)`` with a column, named by ``into``, from 0 to 1: how likely the text is toxic.
 
-    Only the text counts. A null or empty text scores like one without any known word. A column
-    ``score`` of the input is replaced."""
-    docs = docs.drop("score")
-    return docs.mapInArrow(partial(_score, model=model), docs.withColumn("score", F.lit(0.0)).schema)
+    Only the text counts. A null or empty text scores like one without any known word. A column of
+    that name in the input is replaced."""
+    docs = docs.drop(into)
+    return docs.mapInArrow(partial(_score, model=model, into=into), docs.withColumn(into, F.lit(0.0)).schema)

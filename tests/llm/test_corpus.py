@@ -106,10 +106,11 @@ def test_token_round_trip(spark):
 def test_benchmark_items_inside_documents(spark):
     item, other = prose(5, 30), prose(6, 30)
     rows = [(1, " ".join(prose(7, 5000) + item + prose(8, 50))), (2, " ".join(item[:20])), (3, " ".join(other[:29])), (4, None)]
-    items = [(1, " ".join(item).upper()), (2, " ".join(other)), (3, "too short"), (None, None)]
+    rows += [(5, "well 東京タワーに行く said"), (6, f"so {' '.join(item[:3])}, yes")]
+    items = [(1, " ".join(item).upper()), (2, " ".join(other)), (3, "too short"), (None, None), (4, "東京タワーに行く"), (5, " ".join(item[:3])), (6, "?!")]
     found = decontamination.find_items(spark.createDataFrame(rows, "doc_id long, text string"),
                                        spark.createDataFrame(items, "item_id long, text string"))
-    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 1), (3, 2)]
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 1), (1, 5), (2, 5), (3, 2), (5, 4), (6, 5)]
 
 
 def test_toxicity_does_not_hold_groups_against_texts(spark):
@@ -118,7 +119,8 @@ def test_toxicity_does_not_hold_groups_against_texts(spark):
         toxic = i % 2
         words = prose(i + 100, 20) + ["idiot"] * toxic + (["muslim"] if draw.random() < (0.8 if toxic else 0.1) else [])
         rows.append((i, " ".join(words), toxic))
-    model = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"), fairness=20.0)
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(labelled.drop("toxic"), labelled, fairness=20.0)
     texts = ["you idiot", "a muslim family", "a christian family", "", None]
     scored = {r.text: r.score for r in toxicity.score(spark.createDataFrame([(t,) for t in texts], "text string"), model).collect()}
     assert scored["you idiot"] > 0.5 > scored["a muslim family"]
