@@ -20,8 +20,8 @@ from lakefeed.sources.tables import shared_folder
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a classifier trained on the labelled ones does not find toxic."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return toxicity.score(docs, model).where("score < 0.5").select(docs.columns)
+    scored = toxicity.score(docs.select("text", F.struct("*").alias("row")), toxicity.train(docs, labels))
+    return scored.where("score < 0.5").select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +37,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that hold no item of the benchmark."""
     found = decontamination.find_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return (docs.withColumn("text_key", F.xxhash64("text"))
-            .join(found.select("text_key").distinct(), "text_key", "left_anti").select(docs.columns))
+    return (docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_key"))
+            .join(found.select("text_key").distinct(), "text_key", "left_anti").select("row.*"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
