@@ -11,6 +11,7 @@ of about a megabyte and the table is emptied when it is full, which bounds the m
 from __future__ import annotations
 
 import json
+import os
 import unicodedata
 from collections.abc import Iterator
 from functools import partial
@@ -27,7 +28,7 @@ from tokenizers import Tokenizer
 from lakefeed.llm.words import gather, pieces
 
 SLICE_BYTES = 1 << 20
-TABLE_WORDS = 200_000  # distinct words that a task keeps the ids of
+TABLE_WORDS = 50_000  # distinct words that a task keeps the ids of
 WORD = r"""'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -51,6 +52,7 @@ def _tokenizer(text: str) -> Tokenizer:
 
 
 def _encode(batches: Iterator[pa.RecordBatch], source) -> Iterator[pa.RecordBatch]:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core; more threads only hold memory
     spec, unknown = source.value
     tokenizer, unknown = _tokenizer(spec), frozenset(unknown)
     split = regex.compile(WORD).findall
@@ -93,6 +95,8 @@ def _encode(batches: Iterator[pa.RecordBatch], source) -> Iterator[pa.RecordBatc
             yield pa.record_batch({
                 "doc_id": part.column("doc_id"), "n_tokens": np.diff(ends),
                 "ids": pa.array([joined[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())})
+            del texts, lists, table, joined
+        pa.default_memory_pool().release_unused()
 
 
 def _piece_table(tokenizer: Tokenizer) -> list[bytes]:
