@@ -1,9 +1,10 @@
 """Main text of web pages by composite text density.
 
 Each element of a page has a density: characters per tag, lowered by the share of characters inside
-links. The element whose children's densities have the largest sum holds the main text. Long texts
-may be cut into sections, so the choice then moves up towards the body as long as it meets
-neighbours at least as dense as the body itself. What a page marks as no part of the text (menus,
+links. The element whose children's densities have the largest sum holds the main text. Titles and further
+sections may stand beside it, so the choice then moves up, to the end of its article or else to the body, and takes
+in neighbours that are at least as dense as the thinnest element on the way, or that are prose without many links.
+Other neighbours, such as unmarked lists of links, stay out. What a page marks as no part of the text (menus,
 adverts, forms, reader comments and the like) takes no part in any of this, unless it wraps the text:
 forms often hold whole pages, and "has-sidebar" marks what stands beside a sidebar.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -38,6 +40,8 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 # A tag that the end of the page cuts off.
 CUT_TAG = re.compile(r"<[A-Za-z/!][^<>]*\Z")
 HOLDERS = frozenset(("html", "body", "main", "article"))
+# Elements that authors put text into.
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure".split())
 
 
 class _Node:
@@ -73,6 +77,9 @@ class _Page(HTMLParser):
         self.kept = kept
         self.root = self.node = _Node("body", None)
         self.open: list[tuple[str, _Node, _Mark | None]] = []  # open elements, each with the node it was opened in
+        self.counts: Counter[str] = Counter()  # how many of each tag are open
+        self.open_blocks: list[int] = []  # where blocks stand in ``open``
+        self.open_marks: list[_Mark] = []
         self.skipped: int | None = None  # where in ``open`` an element without main text stands
         self.silent: int | None = None  # the same for one that cannot hold any
         self.text: list[str] = []
@@ -87,10 +94,14 @@ class _Page(HTMLParser):
 
     def close_from(self, i: int) -> None:
         self.node = self.open[i][1]
-        for _, _, mark in self.open[i:]:
+        for tag, _, mark in self.open[i:]:
+            self.counts[tag] -= 1
             if mark:
                 mark.chars = self.seen - mark.before
+                self.open_marks.pop()
         del self.open[i:]
+        while self.open_blocks and self.open_blocks[-1] >= i:
+            self.open_blocks.pop()
         if self.skipped is not None and i <= self.skipped:
             self.skipped = None
         if self.silent is not None and i <= self.silent:
@@ -98,22 +109,24 @@ class _Page(HTMLParser):
 
     def close_left_open(self, tag: str) -> None:
         closed = CLOSES.get(tag, {"p"})
-        for i in range(len(self.open) - 1, -1, -1):
+        for i in reversed(self.open_blocks):
             if self.open[i][0] in closed:
                 if self.skipped is not None and i <= self.skipped:
                     self.end_block()
                 return self.close_from(i)
-            if self.open[i][0] in BLOCKS and self.open[i][0] != "p":
+            if self.open[i][0] != "p":
                 return None
         return None
 
     def never_main_text(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in ASIDE and tag != "form" or any(k == "hidden" or (k, v) == ("aria-hidden", "true") for k, v in attrs):
             return True
-        return tag == "header" and all(t != "article" for t, _, _ in self.open[:-1])  # an article's own header holds its title
+        if tag == "form":  # a form may hold a page, but no part of an article
+            return self.in_article()
+        return tag == "header" and not self.counts["article"]  # an article's own header holds its title
 
     def in_article(self) -> bool:
-        return any(t in ("main", "article") for t, _, _ in self.open)
+        return self.counts["main"] + self.counts["article"] > 0
 
     def handle_starttag(self, tag, attrs):
         self.number += 1
@@ -129,6 +142,9 @@ class _Page(HTMLParser):
         if tag in VOID:
             return
         self.open.append((tag, self.node, None))
+        self.counts[tag] += 1
+        if tag in BLOCKS:
+            self.open_blocks.append(len(self.open) - 1)
         if self.silent is not None:
             return
         if self.never_main_text(tag, attrs):
@@ -138,12 +154,15 @@ class _Page(HTMLParser):
             return
         marks = _marks(attrs)
         if tag in ("main", "article") and self.skipped is not None and not marks:
-            for _, _, mark in self.open:
-                if mark:
-                    mark.article = True
-        if (tag == "form" or marks and tag not in HOLDERS and tag != "header") and self.number not in self.kept:
+            for mark in reversed(self.open_marks):
+                if mark.article:
+                    break
+                mark.article = True
+        added = tag == "article" and not ADDED.isdisjoint(marks)  # such as a reader's comment
+        if (tag == "form" or added or marks and tag not in HOLDERS and tag != "header") and self.number not in self.kept:
             mark = _Mark(self.number, self.skipped is None, not ADDED.isdisjoint(marks), self.in_article(), self.seen)
             self.marks.append(mark)
+            self.open_marks.append(mark)
             self.open[-1] = tag, self.node, mark
             if self.skipped is None:
                 self.skipped = len(self.open) - 1
@@ -152,9 +171,15 @@ class _Page(HTMLParser):
             self.node.parent.children.append(self.node)
 
     def handle_endtag(self, tag):
-        i = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
-        if i is None:
+        if not self.counts[tag]:
             return
+        if tag not in BLOCKS and self.skipped is None and self.open_blocks:
+            inside = self.open_blocks[-1] + 1  # an inline element does not end the blocks inside it
+            i = next((i for i in range(len(self.open) - 1, inside - 1, -1) if self.open[i][0] == tag), None)
+            if i is None:
+                return
+        else:
+            i = next(i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag)
         if self.skipped is not None:
             if i > self.skipped:
                 node = self.node
@@ -164,8 +189,8 @@ class _Page(HTMLParser):
             self.skipped = self.silent = None
         if tag in BLOCKS:
             self.end_block()
-        elif any(t in BLOCKS for t, _, _ in self.open[i + 1:]):
-            return  # an inline element does not end the blocks inside it
+        elif self.open_blocks and self.open_blocks[-1] > i:
+            return
         self.close_from(i)
 
     def handle_data(self, data):
@@ -178,7 +203,7 @@ class _Page(HTMLParser):
             self.text.append(data)
             self.node.chars += chars
             self.article = self.article or chars > 0 and self.in_article()
-            if any(t == "a" for t, _, _ in self.open):
+            if self.counts["a"]:
                 self.node.link_chars += chars
 
     def wrappers(self) -> set[int]:
@@ -191,7 +216,9 @@ class _Page(HTMLParser):
         if not (most or best.article and not self.article):
             return set()
         half = (self.plain + best.chars) / 2  # an element inside with more than this would be next
-        return {best.number} | {m.number for m in self.marks if m.number > best.number and m.chars > half and not m.added}
+        return {best.number} | {
+            m.number for m in self.marks if m.number > best.number and m.chars > half
+            and (not m.added or not self.plain and m.chars == best.chars)}
 
 
 def _read(html: str) -> _Page:
@@ -226,6 +253,18 @@ def _density(node: _Node, link_share: float) -> float:
     return node.chars / max(node.tags, 1) * math.log(max(inside, 1)) / math.log(max(base, 1.01))
 
 
+def _outer_article(node: _Node) -> _Node | None:
+    """The nearest article around a node."""
+    while (node := node.parent) and node.tag != "article":
+        pass
+    return node
+
+
+def _is_prose(node: _Node) -> bool:
+    """Whether an element holds paragraphs, titles or the like, and at most half of its text is links."""
+    return 2 * node.link_chars <= node.chars and any(n.tag in PROSE for n in _nodes(node))
+
+
 def main_text(html: str) -> str:
     """The main text of a page: its blocks in page order, one to a line."""
     page = _read(CUT_TAG.sub("", html))
@@ -238,23 +277,25 @@ def main_text(html: str) -> str:
         node.density = _density(node, share)
     inner = {id(n): sum(c.density for c in n.children if isinstance(c, _Node)) for n in nodes}
     best = max(nodes, key=lambda n: inner[id(n)])
+    articles = [n for n in nodes if n.tag == "article" and n.chars]
+    if len(articles) == 1 and _outer_article(best) is None:  # elements around the only article are as dense as it is
+        best = articles[0]
     path = [best]
-    while path[-1].parent:
+    while path[-1].parent and path[-1].tag != "article":
         path.append(path[-1].parent)
-    chosen = next((n for n in reversed(path) if n.tag == "article"), None)
-    if chosen is None:
-        body = next((n for n in reversed(path) if n.tag == "body" and n.parent), page.root)
-        chosen = best
-        for below, node in zip(path, path[1:], strict=False):
-            if any(c is not below and (isinstance(c, str) or c.density >= body.density) for c in node.children):
-                chosen = node
-    blocks, rest = [], [chosen]
+    while outer := _outer_article(path[-1]):  # an article within an article is a part of it
+        path.append(outer)
+    threshold = min((n.density for n in path if n.density), default=0.0)
+    way, chosen = {id(n) for n in path}, path[-1]
+    blocks, rest = [], [(chosen, chosen.tag == "article")]
     while rest:
-        node = rest.pop()
+        node, whole = rest.pop()
         if isinstance(node, str):
             blocks.append(node)
-        else:
-            rest += reversed(node.children)
+            continue
+        whole = whole or node is best or id(node) not in way
+        rest += [(c, whole) for c in reversed(node.children)
+                 if whole or isinstance(c, str) or id(c) in way or c.density >= threshold or _is_prose(c)]
     return "\n".join(blocks)
 
 

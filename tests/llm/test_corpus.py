@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
+import time
+import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lakefeed.llm import (
-    bpe, components, decontamination, exact_dedup, html_text, jaccard_join, license_rules, license_scan, secret_scan, substring_dedup,
-    toxicity, url_filter)
+    bpe, collocations, components, decontamination, exact_dedup, html_text, jaccard_join, license_rules, license_scan, resampling,
+    secret_scan, substring_dedup, suffix_index, toxicity, url_filter)
 
 DOCS = "doc_id long, text string, rank int"
 
@@ -92,6 +97,74 @@ def test_repeated_passages(docs, frequent):
     assert ordered(map(tuple, found)) == ordered(want)
 
 
+@pytest.mark.parametrize("length, batches, frequent", [(100, 4, 10_000), (100, 1, 3), (40, 7, 10_000)])
+def test_repeated_bytes(spark, length, batches, frequent):
+    rows = [(i, t, 0) for i, t, _ in corpus() if t is None or len(t) < 20_000]
+    rows += [(80, "a" * 3000, 0), (81, "ab" * 700, 0), (82, "é" * 70, 0), (83, "x" * 99, 0)]
+    seen, want = set(), {}
+    for doc_id, text in sorted({(2**63 if i is None else i, t or "") for i, t, _ in rows}):
+        data, gone = text.encode(), bytearray(len(text.encode()))
+        for i in range(len(data) - length + 1):
+            if data[i:i + length] in seen:
+                gone[i:i + length] = b"x" * length
+            seen.add(data[i:i + length])
+        want[doc_id, text] = (len(data), sum(map(bool, gone)), len(re.findall(b"x+", gone)), bytes(b for b, g in zip(data, gone, strict=True) if not g))
+    found = suffix_index.remove_repeated_bytes(spark.createDataFrame(rows, DOCS).repartition(5), length, batches, frequent).collect()
+    assert ordered((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == ordered(
+        (i, *want[2**63 if i is None else i, t or ""]) for i, t, _ in rows)
+
+
+@pytest.mark.parametrize("longest", [1, 2])
+def test_resampling(spark, docs, longest):
+    def features(text: str | None) -> list[int]:
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate({c: c + 32 for c in range(65, 91)}))
+        return [zlib.crc32(" ".join(words[i:i + n]).encode()) % 50 for n in range(1, longest + 1) for i in range(len(words) - n + 1)]
+
+    wanted = [" ".join(prose(2, 60)), None, "É ß Z9"]
+    own, target = Counter(), Counter()
+    for _, text, _ in corpus():
+        own.update(features(text))
+    for text in wanted:
+        target.update(features(text))
+    gains = [math.floor(1000 * math.log((target[b] + 1) * (own.total() + 50) / ((own[b] + 1) * (target.total() + 50)))) for b in range(50)]
+    scored = []
+    for doc_id, text, _ in corpus():
+        found, noise = features(text), int(hashlib.sha256(f"2024:{'' if doc_id is None else doc_id}".encode()).hexdigest()[:8], 16)
+        weight = sum(gains[b] for b in found) // len(found) if found else 0
+        scored.append((doc_id, len(found), weight, weight + math.floor(-1000 * math.log(-math.log((noise + 0.5) / 2**32)))))
+    long = sorted((r for r in scored if r[1] >= 20 * longest), key=lambda r: (-r[3], r[0]))
+    drawn = {r: i for i, r in enumerate(long[:40 * len(long) // 100], 1)}
+    result = resampling.resample(docs, spark.createDataFrame([(t,) for t in wanted], "text string"), percent=40, buckets=50, longest=longest)
+    assert drawn and ordered(tuple(r) for r in result.drop("n_words").collect()) == ordered((*r, drawn.get(r)) for r in scored)
+
+
+@pytest.mark.parametrize("burst", [100_000, 5])
+def test_collocations(spark, burst, monkeypatch):
+    draw = random.Random(8)
+    texts = [" ".join(draw.choices(["The", "of", "a", "b,", "É", "new\tyork", "x.y", "in\n"], k=60)) for _ in range(30)] + [None, "", " . "]
+    rows = [(i, t, ("en", "de", None)[i % 3]) for i, t in enumerate(texts)]
+    n, total = defaultdict(Counter), Counter()
+    for _, text, lang in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").translate({c: c + 32 for c in range(65, 91)})):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            total[lang or "und"] += len(words)
+            for k in range(1, 5):
+                n[lang or "und"].update(tuple(words[i:i + k]) for i in range(len(words) - k + 1))
+    want = []
+    for lang, counts in n.items():
+        found = []
+        phrases = {p: a for p, a in counts.items() if len(p) > 1 and a >= 3}
+        for p, a in phrases.items():
+            around = [b for q, b in phrases.items() if len(q) > len(p) and any(q[i:i + len(p)] == p for i in range(len(q)))]
+            if not any(100 * b >= 80 * a for b in around):
+                score, k = min((2_000_000 * a // (counts[p[:k]] + counts[p[k:]]), k) for k in range(1, len(p)))
+                found.append((-score, -a, " ".join(p).encode(), counts[p[:k]], counts[p[k:]]))
+        want += [(lang, i, p.decode(), -a, left, right, total[lang], -score) for i, (score, a, p, left, right) in enumerate(sorted(found)[:20], 1)]
+    monkeypatch.setattr(collocations.count_phrases, "__defaults__", (4, 30, burst))
+    found = collocations.mine_collocations(spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3), least=3, top=20)
+    assert want and ordered(map(tuple, found.collect())) == ordered(want)
+
+
 def test_token_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = ["a<|endoftext|> b", "  x \n\n y  z  ", "it's I'M we'll 'tis", "é ١٢ ²³ \U0001f600", "", None, "՘a \x85 x"]
@@ -160,16 +233,30 @@ def test_every_licence_match_holds_its_keyword():
     ("<article><header><h1>T</h1></header><p>Body.</p><aside>No</aside></article><script>var a='</p>'</script>", "T\nBody."),
     ("<form id=aspnetForm><div class=menu>Menu</div><div><p>Whole page<p>in a form.</div></form>", "Whole page\nin a form."),
     ("<p>Top</p><div class=content-sidebar-wrap><article><p>Body.</article><div class=sidebar>Side</div></div>", "Body."),
-    ("<div class=has-sidebar><form><p>Most of the text.</form></div><p>Few", "Most of the text."),
+    ("<div class=has-sidebar><form><p>Most of the text.</form></div><p>Few", "Most of the text.\nFew"),
     ("<div class=ad>An advert longer than the text.</div><article><p>Short.</article>", "Short."),
     ("<div><p>Post.</div><div class=comments><p>Readers say far more than the post.</div>", "Post."),
     ("<div><p class=notice>Note<p>One two three.<p>Four.</div>", "One two three.\nFour."),
     ("<ul><li class=share>Share<li>One two three.<li>Four.</ul>", "One two three.\nFour."),
+    ("<article><p>Short.<form><p>Sign up for a letter longer than the text.</form></article>", "Short."),
+    ("<article><p>Post.</article><article class=comment><p>A reader says far more than the post.</article>", "Post."),
+    ("<h1>Title</h1><div><p>One two three four five six.<p>Seven eight nine ten.</div>", "Title\nOne two three four five six.\nSeven eight nine ten."),
+    ("<div><p>A first section with quite some text in it.<p>And more of it here.</div><div><h2>Next</h2><p>Short.</div>",
+     "A first section with quite some text in it.\nAnd more of it here.\nNext\nShort."),
+    ("<div><a href=a>Home page</a> <a href=b>All the news</a></div><div><p>The text of the page is here.<p>It has two parts.</div>",
+     "The text of the page is here.\nIt has two parts."),
     ("", ""), ("plain text", "plain text"), ("<p", "")])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("tag", ["<div>", "<b>", "<b><hr>", "<div class=ad>", "<i><div></i>"])
+def test_unclosed_tags_take_linear_time(tag):
+    start = time.perf_counter()
+    html_text.main_text(tag * 40_000 + "text")
+    assert time.perf_counter() - start < 10
+
+
 def test_url_rules_and_links(spark):
     pages = spark.createDataFrame([
         (1, "http://Good.com/x", '<a href="http://near.org/">'), (2, "http://near.org/", ""), (3, "http://bad.net/es/1", ""),
@@ -213,5 +300,16 @@ def test_components_of_a_long_path(spark):
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     for result in (exact_dedup.text_copies(none), jaccard_join.similar_texts(none), substring_dedup.remove_repeated_passages(none, sketch_bits=10),
-                   license_scan.scan_licenses(none, {})):
+                   license_scan.scan_licenses(none, {}), suffix_index.remove_repeated_bytes(none), resampling.resample(none, none),
+                   collocations.mine_collocations(none.withColumn("lang", F.lit("en"))), decontamination.find_items(none, none.withColumn("item_id", F.lit(1)))):
         assert result.count() == 0
+
+
+def test_filters_return_all_columns_unchanged(spark):
+    """Columns whose names the operators use themselves, null texts and repeated rows."""
+    rows = [(1, None, 7, 8, 9), (2, " ".join(prose(1, 50)), 7, 8, 9), (3, " ".join(prose(1, 50) + ["end"]), 1, 2, 3), (2, " ".join(prose(1, 50)), 7, 8, 9)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, text_key int, same_id int, score int")
+    unique = exact_dedup.unique_texts(docs)
+    assert unique.schema == docs.schema and ordered(map(tuple, unique.collect())) == ordered(rows[:3])
+    near = jaccard_join.unique_documents(docs)
+    assert near.schema == docs.schema and ordered(map(tuple, near.collect())) == ordered([rows[0], rows[1], rows[1]])
