@@ -28,23 +28,30 @@ SLICES = 256  # parts that one counting job splits the range of a threshold into
 LAST_ID = 2**63 - 1
 
 
-def _features(buckets: int, longest: int) -> Column:
-    """The bucket of every run of 1 to ``longest`` words of ``text``, repeats included."""
-    words = F.regexp_extract_all(F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER), F.lit(WORD), F.lit(0))
+def _with_words(texts: DataFrame, *keep: str | Column) -> DataFrame:
+    """``texts`` as ``words`` in order, a column of its own so that each text is split once."""
+    text = F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER)
+    return texts.select(*keep, F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("words"))
+
 
+def _features(buckets: int, longest: int) -> Column:
+    """The bucket of every run of 1 to ``longest`` of the ``words``, repeats included."""
     def bucket(feature: Column) -> Column:
         return (F.crc32(feature) % buckets).cast("int")
 
-    runs = [F.transform(words, bucket)]
+    runs = [F.transform("words", bucket)]
     for n in range(2, longest + 1):
-        starts = F.filter(F.sequence(F.lit(1), F.greatest(F.size(words) - n + 1, F.lit(1))), lambda i, n=n: i + n - 1 <= F.size(words))
-        runs.append(F.transform(starts, lambda i, n=n: bucket(F.array_join(F.slice(words, i, n), " "))))
+        later = [F.slice("words", F.lit(i), F.greatest(F.size("words") - n + 1, F.lit(0))) for i in range(1, n + 1)]
+        joined = later[0]
+        for more in later[1:]:
+            joined = F.zip_with(joined, more, lambda a, b: F.concat(a, F.lit(" "), b))
+        runs.append(F.transform(joined, bucket))
     return F.concat(*runs)
 
 
 def _counts(texts: DataFrame, buckets: int, longest: int) -> dict[int, int]:
     """How many features fall into each bucket: at most ``buckets`` entries."""
-    return dict(texts.select(F.explode(_features(buckets, longest)).alias("bucket")).groupBy("bucket").count().collect())
+    return dict(_with_words(texts).select(F.explode(_features(buckets, longest)).alias("bucket")).groupBy("bucket").count().collect())
 
 
 def bucket_gains(docs: DataFrame, target: DataFrame, buckets: int = 10_000, longest: int = 1) -> list[int]:
@@ -57,15 +64,14 @@ def bucket_gains(docs: DataFrame, target: DataFrame, buckets: int = 10_000, long
 def score_documents(docs: DataFrame, gains: list[int], longest: int = 1, seed: int = 2024) -> DataFrame:
     """Per row of ``docs (doc_id, text, ...)``: ``(doc_id, n_words, n_features, weight, score)``."""
     table = F.from_json(F.lit(json.dumps(gains)), "array<bigint>")
-    features = _features(len(gains), longest)
     # Rounded down in whole numbers: a quotient of doubles could round up.
     total, n = F.aggregate("features", F.lit(0).cast("long"), lambda a, b: a + F.get(table, b)), F.size("features")
     weight = F.when(F.col("n_features") == 0, 0).otherwise(F.expr("(total - pmod(total, n_features)) div n_features"))
     draw = F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256), 1, 8), 16, 10)
     noise = F.floor(-1000 * F.log(-F.log((draw.cast("double") + 0.5) / 4294967296.0)))
-    n_words = F.size("features") if longest == 1 else F.size(_features(len(gains), 1))
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", features.alias("features"))
-            .select("doc_id", n_words.cast("long").alias("n_words"), n.cast("long").alias("n_features"), total.alias("total"))
+    return (_with_words(docs, F.col("doc_id").cast("long").alias("doc_id"))
+            .select("doc_id", F.size("words").cast("long").alias("n_words"), _features(len(gains), longest).alias("features"))
+            .select("doc_id", "n_words", n.cast("long").alias("n_features"), total.alias("total"))
             .select("doc_id", "n_words", "n_features", weight.cast("long").alias("weight"))
             .withColumn("score", F.col("weight") + noise))
 
