@@ -11,6 +11,7 @@ Typed values are still read by ``from_json`` on the JVM.
 from __future__ import annotations
 
 import json
+import json.scanner
 import re
 import sys
 
@@ -33,8 +34,8 @@ FACTS_TYPE = T.StructType([
     T.StructField("n_results", T.IntegerType()),
 ])
 
-# What ``page_elements`` returns per page body.
-ELEMENTS_TYPE = T.ArrayType(T.StructType([
+# What ``page_content`` returns per page body.
+_ELEMENTS = T.ArrayType(T.StructType([
     T.StructField("position", T.IntegerType()),
     T.StructField("kind", T.StringType()),
     T.StructField("text", T.StringType()),
@@ -42,6 +43,7 @@ ELEMENTS_TYPE = T.ArrayType(T.StructType([
     T.StructField("url", T.StringType()),
     T.StructField("members", _MEMBERS),
 ]))
+CONTENT_TYPE = T.StructType([T.StructField("elements", _ELEMENTS), T.StructField("next_url", T.StringType())])
 
 # Executors need not have this package installed: the UDFs travel with their helpers.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -50,10 +52,31 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _SURROGATE = re.compile(r"\\u[dD][89a-fA-F]")
 
 
+class _DeepDecoder(json.JSONDecoder):
+    """Decodes documents nested too deeply for the usual decoder, in Python alone."""
+
+    def __init__(self, **hooks):
+        super().__init__(**hooks)
+        self.parse_object, self.parse_array = json.decoder.JSONObject, json.decoder.JSONArray
+        self.scan_once = json.scanner.py_make_scanner(self)
+
+
+def _decode(text: str, **hooks) -> object:
+    try:
+        return json.loads(text, **hooks)
+    except RecursionError:
+        limit = sys.getrecursionlimit()
+        sys.setrecursionlimit(max(limit, 4 * (text.count("[") + text.count("{")) + 1000))
+        try:
+            return _DeepDecoder(**hooks).decode(text)
+        finally:
+            sys.setrecursionlimit(limit)
+
+
 def _loads(text: str) -> object:
     """The decoded value. Halves of a surrogate pair that stand alone, as a cut emoji leaves them,
     are no text in UTF-8 and become U+FFFD."""
-    value = json.loads(text)
+    value = _decode(text)
     if _SURROGATE.search(text):
         value = json.loads(json.dumps(value, ensure_ascii=False).encode("utf-16", "surrogatepass").decode("utf-16", "replace"))
     return value
@@ -133,8 +156,8 @@ def _text(value: object) -> str:
     return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
 
 
-def elements(text: str | None) -> list[dict] | None:
-    """The elements of a page's ``results`` array, or None when the body is not such a page."""
+def content(text: str | None) -> dict | None:
+    """The elements of a page's ``results`` array and its ``next`` link, or None when the body is not such a page."""
     if text is None:
         return None
     try:
@@ -159,7 +182,8 @@ def elements(text: str | None) -> list[dict] | None:
             "url": url if isinstance(url, str) else None,
             "members": _members(e) if is_object else None,
         })
-    return out
+    next_url = value.get("next")
+    return {"elements": out, "next_url": next_url if isinstance(next_url, str) else None}
 
 
 _MEMBERS_ARROW = pa.list_(pa.struct([("name", pa.string()), ("kind", pa.string())]))
@@ -167,10 +191,10 @@ _FACTS_ARROW = pa.struct([
     ("valid", pa.bool_()), ("kind", pa.string()), ("falsy", pa.bool_()),
     ("members", _MEMBERS_ARROW), ("n_results", pa.int32()),
 ])
-_ELEMENTS_ARROW = pa.list_(pa.struct([
+_CONTENT_ARROW = pa.struct([("elements", pa.list_(pa.struct([
     ("position", pa.int32()), ("kind", pa.string()), ("text", pa.string()),
     ("name", pa.string()), ("url", pa.string()), ("members", _MEMBERS_ARROW),
-]))
+]))), ("next_url", pa.string())])
 
 
 @arrow_udf(FACTS_TYPE)
@@ -183,9 +207,9 @@ def _outcome_facts_udf(bodies: pa.Array) -> pa.Array:
     return pa.array([describe(b, members=False) for b in bodies.to_pylist()], type=_FACTS_ARROW)
 
 
-@arrow_udf(ELEMENTS_TYPE)
-def _elements_udf(bodies: pa.Array) -> pa.Array:
-    return pa.array([elements(b) for b in bodies.to_pylist()], type=_ELEMENTS_ARROW)
+@arrow_udf(CONTENT_TYPE)
+def _content_udf(bodies: pa.Array) -> pa.Array:
+    return pa.array([content(b) for b in bodies.to_pylist()], type=_CONTENT_ARROW)
 
 
 @arrow_udf(T.StringType())
@@ -217,7 +241,8 @@ def json_facts(body: Column | str, members: bool = True) -> Column:
     return _facts_udf(column) if members else _outcome_facts_udf(column)
 
 
-def page_elements(body: Column | str) -> Column:
-    """Array of the ``results`` elements of a page body: position, kind, JSON text, string name and
-    url members, and member kinds. Null when the body is not an object holding an array ``results``."""
-    return _elements_udf(F.col(body) if isinstance(body, str) else body)
+def page_content(body: Column | str) -> Column:
+    """What a page body holds: ``elements``, the array ``results`` with each element's position, kind, JSON text, string
+    name and url members, and member kinds; and ``next_url``. Null when the body is not an object holding such an array."""
+    # Marked so that a filter on the result is not moved before it, which would decode each body again.
+    return _content_udf.asNondeterministic()(F.col(body) if isinstance(body, str) else body)

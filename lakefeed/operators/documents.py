@@ -23,6 +23,7 @@ from lakefeed.functions.schemas import (
     SPRITE_GROUPS,
     SPRITE_TOP,
 )
+from lakefeed.operators.payload import expand_struct
 from lakefeed.operators.responses import LATEST, order_key
 
 
@@ -35,7 +36,7 @@ def typed(df: DataFrame, column: str = "data", keep: list[str] | None = None,
 
 def refine(df: DataFrame, column: str = "data") -> DataFrame:
     """The typed table: the 19 declared columns, one row per input row."""
-    return typed(df, column).select("doc.*")
+    return expand_struct(typed(df, column), "doc")
 
 
 def _children(docs: DataFrame, array: str, pos: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Operators over the lookup keys: project, validate and encode them, and look each one up.
 
 A key's *answer* is its latest landed detail response (latest ``received_at``, then highest
-``response_id``). Answers are found with ``max_by`` grouped by key; partial aggregation keeps one
-candidate per key per task before the shuffle, so a hot key costs no more than any other.
+``response_id``). It is chosen before any body is read, so only answers are checked.
 """
 
 from __future__ import annotations
@@ -15,6 +14,8 @@ from lakefeed.functions.outcomes import member_kind, with_detail_outcome
 from lakefeed.functions.urls import DEFAULT_BASE, detail_url
 from lakefeed.operators.responses import LATEST, order_key
 
+BROADCAST_KEYS = 1_000_000  # ids of eight bytes
+
 
 def _non_empty(column: str = "name"):
     return F.col(column).isNotNull() & (F.col(column) != "")
@@ -51,38 +52,34 @@ def distinct_keys(listing: DataFrame) -> DataFrame:
     return listing.where(_non_empty()).select("name").distinct()
 
 
+def latest_responses(details: DataFrame) -> DataFrame:
+    """Each requested key's latest response: ``req_key, response_id, received_at, status, body``.
+
+    Small columns alone decide which response is the latest. Only its body is then shuffled, as long as
+    the list of latest responses is small enough to be sent to every task. Beyond that, each task sends
+    one body per key."""
+    rows = details.select("response_id", "req_key", "received_at", "status", "body").where("req_key is not null")
+    latest = rows.groupBy("req_key").agg(F.max_by("response_id", order_key(*LATEST)).alias("response_id")).select("response_id")
+    if latest.count() <= BROADCAST_KEYS:
+        rows = rows.join(F.broadcast(latest), "response_id", "left_semi")
+    fields = ["response_id", "received_at", "status", "body"]
+    return (rows.groupBy("req_key").agg(F.max_by(F.struct(*fields), order_key(*LATEST)).alias("a"))
+            .select("req_key", *[F.col("a")[f].alias(f) for f in fields]))
+
+
 def answers(details: DataFrame, with_body: bool = False) -> DataFrame:
     """Each requested key's answer: ``req_key, response_id, received_at, outcome, kind`` (and
     ``body``); ``kind`` is the JSON kind of the body when it was read."""
-    classified = with_detail_outcome(details.select(
-        "response_id", "req_key", "received_at", "status", "body")).withColumn("kind", F.col("facts.kind"))
-    fields = ["response_id", "received_at", "outcome", "kind"] + (["body"] if with_body else [])
-    return (
-        classified.where(F.col("req_key").isNotNull())
-        .groupBy("req_key")
-        .agg(F.max_by(F.struct(*fields), order_key(*LATEST)).alias("a"))
-        .select("req_key", *[F.col("a")[f].alias(f) for f in fields])
-    )
+    return with_detail_outcome(latest_responses(details)).select(
+        "req_key", "response_id", "received_at", "outcome", F.col("facts.kind").alias("kind"), *(["body"] if with_body else []))
 
 
 def document_answers(details: DataFrame) -> DataFrame:
     """Each requested key's answer when it is a document: ``req_key, response_id, body`` of the
     latest response, kept only when its status is below 400 and its body a non-empty JSON object.
     Unlike ``answers``, any key string counts, the empty one included."""
-    rows = details.select("response_id", "req_key", "received_at", "status", "body")
-    facts = json_facts(F.when(F.col("status") < 400, F.col("body")), members=False)
-    is_document = (
-        F.col("status").isNotNull() & (F.col("status") < 400)
-        & F.coalesce(facts["valid"], F.lit(False)) & (facts["kind"] == "object") & ~facts["falsy"]
-    )
-    latest = F.max_by(F.struct("response_id", "body", is_document.alias("is_document")),
-                      order_key(*LATEST))
-    return (
-        rows.where(F.col("req_key").isNotNull())
-        .groupBy("req_key").agg(latest.alias("a"))
-        .where(F.col("a.is_document"))
-        .select("req_key", "a.response_id", "a.body")
-    )
+    rows = latest_responses(details).where("status < 400").withColumn("facts", json_facts("body", members=False))
+    return rows.where("facts.valid and facts.kind = 'object' and not facts.falsy").select("req_key", "response_id", "body")
 
 
 def keyed_fetch(listing: DataFrame, details: DataFrame) -> DataFrame:

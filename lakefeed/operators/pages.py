@@ -1,7 +1,7 @@
 """Operators over the paged listing: plan pages, unwrap them, pick the page used, walk next links.
 
 A listing page is *usable* when it answered below 400 with a JSON object holding an array
-``results``. Its elements are read once, map-side, by ``page_elements``; later steps work on
+``results``. Its elements are read once, map-side, by ``page_content``; later steps work on
 element rows, so page bodies are never shuffled.
 """
 
@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakefeed.functions.jsonfacts import from_json_last, page_elements
-from lakefeed.functions.outcomes import member_kind, with_page_outcome
+from lakefeed.functions.jsonfacts import page_content
 from lakefeed.operators import payload
 from lakefeed.operators.responses import FINAL, LATEST, order_key
 from lakefeed.sources.tables import shared_folder
@@ -30,20 +29,16 @@ def page_plan(runs: DataFrame) -> DataFrame:
         "run_id", F.explode(offsets).alias("req_offset"), F.col("page_size").alias("req_limit"))
 
 
-def usable_pages(pages: DataFrame, with_next: bool = False) -> DataFrame:
-    """Usable page responses with their ``results`` elements, one row per landed row; with
-    ``with_next``, also ``next_url``, the page's ``next`` member when it is a string."""
-    usable = (
-        with_page_outcome(pages.select(
-            "response_id", "run_id", "req_offset", "req_limit", "attempt", "received_at",
-            "status", "body"))
-        .where(F.col("outcome") == "ok")
-        .withColumn("elements", page_elements("body"))
+def usable_pages(pages: DataFrame) -> DataFrame:
+    """Usable page responses with their ``results`` elements and ``next_url``, the page's ``next`` member
+    when it is a string: one row per landed row. Each body is decoded once."""
+    return (
+        pages.where("status < 400")
+        .select("response_id", "run_id", "req_offset", "req_limit", "attempt", "received_at",
+                page_content("body").alias("page"))
+        .where("page is not null")
+        .select("*", "page.elements", "page.next_url").drop("page")
     )
-    if with_next:
-        next_url = F.when(member_kind("next") == "string", from_json_last("body", "next string")["next"])
-        usable = usable.withColumn("next_url", next_url)
-    return usable.drop("body", "facts", "outcome")
 
 
 def unwrap_pages(pages: DataFrame) -> DataFrame:
@@ -157,7 +152,7 @@ def follow_next_links(runs: DataFrame, page_responses: DataFrame) -> DataFrame:
     shared_folder(spark)
     chosen = F.max_by(F.struct("elements", "next_url"), order_key(*FINAL))
     nodes = (
-        usable_pages(page_responses, with_next=True)
+        usable_pages(page_responses)
         .groupBy("run_id", "req_offset", "req_limit").agg(chosen.alias("p"))
         .select("run_id", F.col("req_offset").alias("off"), F.col("req_limit").alias("lim"),
                 F.size("p.elements").alias("n_records"),

@@ -25,9 +25,9 @@ def parse_payload(df: DataFrame, schema: str | T.StructType, column: str = "data
     return df.withColumn(into, F.coalesce(from_json_last(F.col(column), schema), nothing))
 
 
-def expand_struct(df: DataFrame, column: str) -> DataFrame:
-    """Promote one struct column's fields to columns, dropping every other column."""
-    return df.select(f"{column}.*")
+def expand_struct(df: DataFrame, column: str, keep: list[str] | None = None) -> DataFrame:
+    """Promote one struct column's fields to columns, after the ``keep`` columns; all others are dropped."""
+    return df.select(*(keep or []), f"{column}.*")
 
 
 def _inferred_type(kinds: list[str]) -> T.DataType:

@@ -9,6 +9,7 @@ shared ``spark.checkpoint.dir``, and return what they published.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +23,13 @@ from lakefeed.sources.tables import shared_folder
 from lakefeed.streaming import details as streams
 
 
+def _output_base(spark: SparkSession) -> str:
+    return (spark.conf.get("lakefeed.output.dir", None) or f"{shared_folder(spark)}/lakefeed-output").rstrip("/")
+
+
 def output_root(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a publishing job."""
-    base = spark.conf.get("lakefeed.output.dir", None) or f"{shared_folder(spark)}/lakefeed-output"
-    return f"{base.rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
+    return f"{_output_base(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
 def table_format(spark: SparkSession) -> str:
@@ -417,9 +421,10 @@ def evolution_stages(spark: SparkSession, folder: str) -> DataFrame:
 
 # Streams over the landed detail responses.
 
-def _stream_paths(spark: SparkSession, job: str) -> tuple[str, str]:
-    root = output_root(spark, job)
-    return f"{root}/table", f"{root}/checkpoint"
+def _stream_paths(spark: SparkSession, job: str, folder: str) -> tuple[str, str, str]:
+    """Table, checkpoint and format of a stream: the same for each run over a folder, so that it resumes."""
+    root = f"{_output_base(spark)}/{job}-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:12]}-{table_format(spark)}"
+    return f"{root}/table", f"{root}/checkpoint", table_format(spark)
 
 
 def _detail_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -429,17 +434,14 @@ def _detail_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Continuously maintained counts of distinct responses per UTC hour and outcome."""
-    table, checkpoint = _stream_paths(spark, "outcome-counts")
-    return streams.stream_outcome_counts(_detail_stream(spark, folder), table, checkpoint)
+    return streams.stream_outcome_counts(_detail_stream(spark, folder), *_stream_paths(spark, "outcome-counts", folder))
 
 
 def stream_ingest_details(spark: SparkSession, folder: str) -> DataFrame:
     """Append each distinct ok response to the raw table exactly once, as it lands."""
-    table, checkpoint = _stream_paths(spark, "raw-stream")
-    return streams.stream_ingest_details(_detail_stream(spark, folder), table, checkpoint)
+    return streams.stream_ingest_details(_detail_stream(spark, folder), *_stream_paths(spark, "raw-stream", folder))
 
 
 def stream_latest_per_id(spark: SparkSession, folder: str) -> DataFrame:
     """Continuously upserted latest ok document per creature id."""
-    table, checkpoint = _stream_paths(spark, "latest-per-id")
-    return streams.stream_latest_per_id(_detail_stream(spark, folder), table, checkpoint)
+    return streams.stream_latest_per_id(_detail_stream(spark, folder), *_stream_paths(spark, "latest-per-id", folder))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lakefeed.functions.outcomes import with_page_outcome
 from lakefeed.operators import documents, keys, pages
+from lakefeed.operators.payload import expand_struct
 from lakefeed.sources.tables import NothingToPublish, Published, shared_folder, table_overwrite, table_scan
 
 
@@ -105,7 +106,7 @@ def ingest_details(listing: DataFrame, detail_responses: DataFrame, dest: str,
 def refine_details(raw: DataFrame, dest: str, fmt: str = "parquet", keep: list[str] | None = None) -> JobResult:
     """Refresh the typed table from the raw table: ``keep`` columns plus the 19 declared columns,
     one row per raw row. A plain scan, parse and write: no shuffle."""
-    typed = documents.typed(raw, "data", keep).select(*(keep or []), "doc.*")
+    typed = expand_struct(documents.typed(raw, "data", keep), "doc", keep)
     published = table_overwrite(typed, dest, fmt)
     return JobResult(published, table_scan(raw.sparkSession, dest, fmt), {})
 

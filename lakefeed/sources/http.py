@@ -1,9 +1,10 @@
 """Fetching a REST catalogue on the executors, and landing what it answers.
 
 ``fetch`` sends one GET per input row from inside ``mapInArrow``: the rows are spread over
-``parallelism`` tasks, each task opens one client session and walks its Arrow batches, and every
+``parallelism`` tasks, each keeps ``in_flight`` requests open while it walks its Arrow batches, and every
 attempt comes back as a row (status, body as received, error, time, duration). 429, 5xx and
-network errors are retried with exponential backoff up to ``max_attempts``. Nothing passes through
+network errors are retried up to ``max_attempts``, with exponential backoff or after the time that the server asks for;
+a request that waits holds up no other. Nothing passes through
 the driver.
 
 Fetching is not repeatable, so responses are written once (``land``) and every later step reads the
@@ -12,7 +13,7 @@ Task retries can still repeat a request; delivery is at least once, and ``respon
 run, harvest call, url and attempt) lets readers count a response once.
 
 A *transport* is a picklable object whose ``open()`` returns a function from URL to
-``(status, body, error)``; ``RequestsTransport`` uses ``requests`` when it is installed, and tests
+``(status, body, error)``, with the seconds to wait before a retry as an optional fourth; ``RequestsTransport`` uses ``requests`` when it is installed, and tests
 pass in-process transports so no socket is opened. When the endpoint has a ``context``, a function that
 adds a column of that name to the requests, the transport's function gets each row's value as well.
 """
@@ -20,11 +21,15 @@ adds a column of that name to the requests, the transport's function gets each r
 from __future__ import annotations
 
 import sys
+import threading
 import time
 import uuid
 from collections.abc import Callable, Iterator
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass, field, replace
+from email.utils import parsedate_to_datetime
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -68,20 +73,38 @@ class RequestsTransport:
             except requests.RequestException as exc:
                 return None, None, f"{type(exc).__name__}: {exc}"
             error = None if resp.status_code < 400 else f"HTTPError: {resp.status_code} {resp.reason}"
-            return resp.status_code, resp.text, error
+            return resp.status_code, resp.text, error, retry_after(resp.headers.get("Retry-After"))
 
         return get
 
 
+def retry_after(value: str | None) -> float:
+    """Seconds that a ``Retry-After`` header asks to wait, given as seconds or as a date; 0 if it is neither."""
+    try:
+        return max(0.0, float(value))
+    except (TypeError, ValueError):
+        pass
+    try:
+        return max(0.0, parsedate_to_datetime(value).timestamp() - time.time())
+    except (TypeError, ValueError):
+        return 0.0
+
+
 @dataclass(frozen=True)
 class Endpoint:
-    """Where and how to fetch: base URL, transport, concurrency and retry policy."""
+    """Where and how to fetch: base URL, transport, concurrency and retry policy.
+
+    At most ``parallelism * in_flight`` requests are open at once: so many tasks, and so many requests in each.
+    Before a retry a request waits for ``backoff_s``, doubled each time, or as long as the server asks, up to
+    ``max_wait_s``."""
 
     base_url: str
     transport: object = field(default_factory=RequestsTransport)
     parallelism: int = 4
+    in_flight: int = 2
     max_attempts: int = 4
     backoff_s: float = 0.5
+    max_wait_s: float = 120.0
     context: Callable[[DataFrame], DataFrame] | None = None
 
     def retryable(self, status: int | None) -> bool:
@@ -95,12 +118,12 @@ def _attempts(endpoint: Endpoint, get: Get, url: str | None) -> list[tuple]:
     out = []
     for attempt in range(1, endpoint.max_attempts + 1):
         start = time.time()
-        status, body, error = get(url)
+        status, body, error, *asked = get(url)
         done = time.time()
         out.append((attempt, status, body, error, done, int((done - start) * 1000)))
         if not endpoint.retryable(status) or attempt == endpoint.max_attempts:
             break
-        time.sleep(endpoint.backoff_s * 2 ** (attempt - 1))
+        time.sleep(min(max(endpoint.backoff_s * 2 ** (attempt - 1), *asked, 0.0), endpoint.max_wait_s))
     return out
 
 
@@ -120,18 +143,31 @@ def _fetch_batches(endpoint: Endpoint, url_column: str, in_schema: T.StructType)
             asked.columns + [pa.array(c, t) for c, t in zip(columns, types)], names=kept + [f.name for f in ATTEMPT_FIELDS])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        get = endpoint.transport.open()
-        for batch in batches:
-            rows, held = [], 0
-            for i, url in enumerate(batch.column(url_column).to_pylist()):
-                ask = partial(get, context=batch.column("context")[i].as_py()) if "context" in in_schema.fieldNames() else get
-                found = _attempts(endpoint, ask, url)
-                rows += [(i, *attempt) for attempt in found]
-                held += sum(len(attempt[2] or "") for attempt in found)
-                if held > BATCH_CHARS:
-                    yield answers(batch, rows)
-                    rows, held = [], 0
-            yield answers(batch, rows)
+        own = threading.local()  # each thread has a session of its own
+
+        def ask(url: str | None, context: tuple) -> list[tuple]:
+            if not hasattr(own, "get"):
+                own.get = endpoint.transport.open()
+            return _attempts(endpoint, partial(own.get, context=context[0]) if context else own.get, url)
+
+        with ThreadPoolExecutor(endpoint.in_flight) as pool:
+            for batch in batches:
+                rows, held, open_requests = [], 0, {}
+                todo = iter(enumerate(batch.column(url_column).to_pylist()))
+                while True:
+                    for i, url in islice(todo, endpoint.in_flight - len(open_requests)):
+                        context = (batch.column("context")[i].as_py(),) if "context" in in_schema.fieldNames() else ()
+                        open_requests[pool.submit(ask, url, context)] = i
+                    if not open_requests:
+                        break
+                    for done in wait(open_requests, return_when=FIRST_COMPLETED).done:
+                        i, found = open_requests.pop(done), done.result()
+                        rows += [(i, *attempt) for attempt in found]
+                        held += sum(len(attempt[2] or "") for attempt in found)
+                    if held > BATCH_CHARS:
+                        yield answers(batch, rows)
+                        rows, held = [], 0
+                yield answers(batch, rows)
 
     return run
 

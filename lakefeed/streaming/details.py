@@ -52,13 +52,13 @@ def outcome_counts(stream: DataFrame) -> DataFrame:
     )
 
 
-def stream_outcome_counts(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
+def stream_outcome_counts(stream: DataFrame, table: str, checkpoint: str, fmt: str = "parquet") -> DataFrame:
     """Keep the counts table current: every micro-batch replaces it with the complete counts."""
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table_overwrite(batch, table, require_rows=False)
+        table_overwrite(batch, table, fmt, require_rows=False)
 
     _run(outcome_counts(stream).writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
-    return table_scan(stream.sparkSession, table)
+    return table_scan(stream.sparkSession, table, fmt)
 
 
 def ok_documents(stream: DataFrame) -> DataFrame:
@@ -73,11 +73,11 @@ def ok_documents(stream: DataFrame) -> DataFrame:
     )
 
 
-def stream_ingest_details(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
-    """Append every distinct ``ok`` response to the raw table exactly once (file sink log)."""
-    writer = ok_documents(stream).writeStream.outputMode("append").format("parquet").option("path", table)
+def stream_ingest_details(stream: DataFrame, table: str, checkpoint: str, fmt: str = "parquet") -> DataFrame:
+    """Append every distinct ``ok`` response to the raw table exactly once (by the sink's own log)."""
+    writer = ok_documents(stream).writeStream.outputMode("append").format(fmt).option("path", table)
     _run(writer, checkpoint)
-    return table_scan(stream.sparkSession, table)
+    return table_scan(stream.sparkSession, table, fmt)
 
 
 def latest_candidates(stream: DataFrame) -> DataFrame:
@@ -109,13 +109,13 @@ def upsert_latest(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     )
 
 
-def stream_latest_per_id(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
+def stream_latest_per_id(stream: DataFrame, table: str, checkpoint: str, fmt: str = "parquet") -> DataFrame:
     """Keep one current row per creature id: each micro-batch's updated ids are upserted."""
     spark = stream.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        current = table_scan(spark, table) if table_exists(spark, table) else None
-        table_overwrite(upsert_latest(current, batch), table, require_rows=False)
+        current = table_scan(spark, table, fmt) if table_exists(spark, table) else None
+        table_overwrite(upsert_latest(current, batch), table, fmt, require_rows=False)
 
     _run(latest_candidates(stream).writeStream.outputMode("update").foreachBatch(publish), checkpoint)
-    return table_scan(spark, table)
+    return table_scan(spark, table, fmt)

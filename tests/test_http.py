@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import sys
+import time
 from dataclasses import dataclass
 
 import pytest
@@ -245,3 +246,34 @@ def test_failure_limit_refuses_to_publish(spark, scratch):
 def table_exists_at(spark, path):
     from lakefeed.sources.tables import table_exists
     return table_exists(spark, path)
+
+
+@dataclass(frozen=True)
+class SlowTransport:
+    """Answers after a while; one url takes much longer."""
+
+    def open(self):
+        def get(url):
+            time.sleep(1.0 if url == "slow" else 0.03)
+            return 200, "{}", None
+
+        return get
+
+
+def test_requests_in_flight(spark):
+    urls = spark.createDataFrame([("slow",)] + [(f"u{i}",) for i in range(20)], "request_url string").coalesce(1)
+    found = http.fetch(urls, http.Endpoint(BASE, SlowTransport(), parallelism=1, in_flight=3)).collect()
+    ended = {r.request_url: r.received_at.timestamp() for r in found}
+    begun = {r.request_url: r.received_at.timestamp() - r.elapsed_ms / 1000 for r in found}
+    open_at = [sum(begun[u] <= t < ended[u] for u in ended) for t in (b + 0.01 for b in begun.values())]
+    assert len(ended) == 21 and 2 <= max(open_at) <= 3
+    assert max(ended, key=ended.get) == "slow"
+
+
+def test_retries_wait_as_long_as_the_server_asks(monkeypatch):
+    waits, answers = [], iter([(429, "", None, 7.0), (503, "", None, 0.0), (429, "", None, 9999.0), (200, "{}", None)])
+    monkeypatch.setattr(http.time, "sleep", waits.append)
+    assert len(http._attempts(http.Endpoint(BASE, None), lambda url: next(answers), "u")) == 4
+    assert waits == [7.0, 1.0, 120.0]
+    assert http.retry_after("12") == 12 and http.retry_after("soon") == http.retry_after(None) == 0
+    assert http.retry_after("Fri, 01 Jan 2100 00:00:00 GMT") > 1e9

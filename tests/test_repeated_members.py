@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from lakefeed.functions.jsonfacts import from_json_last, json_facts, page_elements
+from lakefeed.functions.jsonfacts import from_json_last, json_facts, page_content
 from lakefeed.operators import documents
 from lakefeed.operators.payload import parse_payload
 from lakefeed.streaming import details as streams
@@ -26,7 +26,8 @@ def test_last_repeated_member_counts_inside_arrays(spark):
 
 def test_cut_emoji_are_read(spark):
     df = spark.createDataFrame([('{"a\\ud83d":1,"results":[{"name":"x\\ud83d","url":"\\ud83d\\ude00"}]}',)], "body string")
-    facts, elements = df.select(json_facts("body"), page_elements("body")).first()
+    facts, page = df.select(json_facts("body"), page_content("body")).first()
+    elements = page["elements"]
     assert facts["members"][0]["name"] == "a\ufffd"
     assert (elements[0]["name"], elements[0]["url"]) == ("x\ufffd", "\U0001f600")
 

@@ -117,3 +117,12 @@ def test_crawl_follows_links_beyond_the_first_level(spark, folder):
     found = catalog.crawl_linked_resources(spark, folder).collect()
     assert len({r["url"] for r in found}) == len(found)
     assert {r["level"] for r in found if r["outcome"] == "ok"} > {0, 1}
+
+
+def test_evolution_chains_of_any_depth(spark):
+    depth = 6_000
+    node = '{"species":{"name":"s%d"},"evolves_to":['
+    body = '{"chain":' + "".join(node % i for i in range(depth)) + "]}" * depth + "}"
+    answer = spark.createDataFrame([("https://x.test/api/v2/evolution-chain/1/", 1, 200, body)], "request_url string, response_id long, status int, body string")
+    stages = resources.evolution_stages(answer.selectExpr("*", "timestamp'2026-01-01' received_at"))
+    assert stages.agg({"stage": "max", "*": "count"}).first()["count(1)"] == depth
