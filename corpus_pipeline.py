@@ -20,8 +20,9 @@ from lakefeed.sources.tables import shared_folder
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a classifier trained on the labelled ones does not find toxic."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    scored = toxicity.score(docs.select("text", F.struct("*").alias("row")), toxicity.train(docs, labels))
-    return scored.where("score < 0.5").select("row.*")
+    into = f"toxicity {uuid.uuid4().hex}"  # no column of the documents has this name
+    kept = toxicity.score(docs, toxicity.train(docs, labels), into).where(F.col(f"`{into}`") < 0.5)
+    return kept.drop(into)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
