@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakefeed.llm.words import pieces
 from lakefeed.sources.tables import shared_folder
 
 MAX_DEPTH = 20
@@ -65,7 +66,7 @@ def _combine(batches: Iterator[pa.RecordBatch], directory) -> Iterator[pa.Record
 def _own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge the rows of equal texts; rows come sorted by hash."""
     hashed, chain, done = None, {}, []
-    for batch in batches:
+    for batch in (part for whole in batches for part in pieces(whole, "text", 1 << 21)):
         for row in batch.to_pylist():
             if row[HASH] != hashed:
                 done += chain.values()

@@ -48,7 +48,7 @@ BLOCK_SHINGLES = 1_000_000
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     """Slices of the input with the sorted distinct shingle hashes of every text."""
     for batch in batches:
-        for part in pieces(batch, "text"):
+        for part in pieces(batch, "text", 1 << 21):
             hashed, starts = hash_words(part.column("text"), lower=True)
             every, sets = shingles(hashed, words), []
             for a, b in zip(starts[:-1], starts[1:], strict=True):

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakefeed.llm.words import pieces
 from lakefeed.sources.tables import shared_folder
 
 FEATURE_BITS = 20
@@ -153,7 +154,7 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, n_feat
 def _score(batches: Iterator[pa.RecordBatch], model: Model, into: str) -> Iterator[pa.RecordBatch]:
     weight = np.zeros(1 << FEATURE_BITS)
     weight[model.features] = model.weights
-    for batch in batches:
+    for batch in (part for whole in batches for part in pieces(whole, "text", 1 << 21)):
         sums = np.array([weight[_features(set(WORD.findall((t or "").lower())))].sum()
                          for t in batch.column("text").to_pylist()])
         scores = 1 / (1 + np.exp(-np.clip(sums + model.intercept, -30, 30)))

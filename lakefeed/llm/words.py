@@ -63,7 +63,7 @@ def find_words(texts: pa.Array, lower: bool = False, apart: bytes = b"\t\n\v\f\r
     if lower:
         values[ord("A"):ord("Z") + 1] += 32
     values[list(apart)] = 0
-    inside = values[data] > 0
+    inside = (values > 0)[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
@@ -115,9 +115,12 @@ def signed(hashes: np.ndarray) -> np.ndarray:
 
 
 def pieces(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 23) -> Iterator[pa.RecordBatch]:
-    """The batch in slices whose ``column`` holds about this many bytes, or one longer text."""
+    """The batch in slices whose ``column`` holds about this many bytes, or one longer text.
+
+    Workers outlive their tasks, so what Arrow no longer uses is given back after the last slice."""
     sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
     group = np.cumsum(sizes) // most_bytes
     edges = np.flatnonzero(np.diff(group, prepend=-1))
-    for a, b in zip(edges, [*edges[1:], batch.num_rows], strict=True):
+    for a, b in zip(edges, [*edges[1:], batch.num_rows], strict=False):
         yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()
