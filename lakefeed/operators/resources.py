@@ -1,4 +1,4 @@
-"""Facts from the documents of linked resources: moves, types and evolution chains.
+"""Facts from the documents of linked resources: moves, types, species, generations and evolution chains.
 
 Each response is reduced, where it is read, to the few members that a query needs. A resource's
 current document is then picked with ``max_by``, which aggregates before its shuffle, so a resource
@@ -18,18 +18,24 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.pandas.types import from_arrow_type
 
 from lakefeed.functions.jsonfacts import decode_object
+from lakefeed.operators.documents import latest_document_per_id
 from lakefeed.operators.responses import LATEST, order_key
 from lakefeed.sources.tables import shared_folder
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _name(value: object) -> str | None:
-    """The string ``name`` of a link, else None."""
-    name = value.get("name") if isinstance(value, dict) else None
+def _name(value: object, member: str = "name") -> str | None:
+    """The string ``name``, or another string member, of a link; else None."""
+    name = value.get(member) if isinstance(value, dict) else None
     return name if isinstance(name, str) else None
 
 
+def _int(value: object) -> int | None:
+    """The value when it is an integer of 32 bits, else None."""
+    return value if isinstance(value, int) and not isinstance(value, bool) and -2**31 <= value < 2**31 else None
+
+
 def _reader(read: Callable[[dict], object], kind: pa.DataType) -> Callable[..., Column]:
     """A column function of a body: what ``read`` gives for the JSON object in it, else null."""
     @arrow_udf(from_arrow_type(kind))
@@ -41,9 +47,7 @@ def _reader(read: Callable[[dict], object], kind: pa.DataType) -> Callable[...,
 
 
 def move_facts(move: dict) -> dict:
-    power = move.get("power")
-    is_int = isinstance(power, int) and not isinstance(power, bool) and -2**31 <= power < 2**31
-    return {"power": power if is_int else None, "move_type": _name(move.get("type")),
+    return {"power": _int(move.get("power")), "move_type": _name(move.get("type")),
             "damage_class": _name(move.get("damage_class"))}
 
 
@@ -92,6 +96,20 @@ _stages = _reader(chain_stages, pa.list_(pa.struct([
     ("evolves_from", pa.string()), ("n_later", pa.int64())])))
 
 
+def lineage_facts(document: dict) -> dict:
+    """What a species or a generation tells of its creatures; members that a document lacks are None."""
+    legendary, generation = document.get("is_legendary"), document.get("generation")
+    return {"species_name": _name(document), "capture_rate": _int(document.get("capture_rate")),
+            "is_legendary": legendary if isinstance(legendary, bool) else None, "habitat": _name(document.get("habitat")),
+            "evolves_from": _name(document.get("evolves_from_species")), "generation": _name(generation),
+            "generation_url": _name(generation, "url"), "main_region": _name(document.get("main_region"))}
+
+
+_lineage = _reader(lineage_facts, pa.struct([
+    ("species_name", pa.string()), ("capture_rate", pa.int32()), ("is_legendary", pa.bool_()), ("habitat", pa.string()),
+    ("evolves_from", pa.string()), ("generation", pa.string()), ("generation_url", pa.string()), ("main_region", pa.string())]))
+
+
 def _current(responses: DataFrame, facts: Column, key: str = "request_url") -> DataFrame:
     """``(key, facts)`` of the latest response below status 400 that gives both."""
     return (responses.where("status < 400")
@@ -151,6 +169,23 @@ def type_matchups(docs: DataFrame, responses: DataFrame) -> DataFrame:
     return creatures.join(matchups, "types").select("id", "attack_type", "multiplier")
 
 
+def creature_dimension(details: DataFrame, responses: DataFrame) -> DataFrame:
+    """One row per current creature with its species' traits, predecessor, generation and home region.
+
+    The species is the document at the url in the creature's own, and the region comes from the document at
+    the url of the species' generation. Creatures whose links lead nowhere stay, with nulls. Bodies are
+    reduced to these few members in one pass, which both joins read."""
+    shared_folder(details.sparkSession)
+    creatures = latest_document_per_id(details, {"species_url": lambda doc: doc["species"]["url"]},
+                                       "id int, name string, species struct<url: string>")
+    known = _current(responses, _lineage("body")).checkpoint()
+    species = known.select(F.col("key").alias("species_url"), "facts.*").drop("main_region")
+    regions = known.select(F.col("key").alias("generation_url"), "facts.main_region").where("main_region is not null")
+    return (creatures.join(species, "species_url", "left").join(regions, "generation_url", "left")
+            .select("id", "name", "species_name", "capture_rate", "is_legendary", "habitat", "evolves_from", "generation",
+                    "main_region"))
+
+
 def evolution_stages(responses: DataFrame) -> DataFrame:
     """One row per stage of each evolution chain, however deep: its path, species and predecessor."""
     chains = _current(responses.where(F.contains("request_url", F.lit("/api/v2/evolution-chain/"))), _stages("body"))

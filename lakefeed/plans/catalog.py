@@ -414,6 +414,12 @@ def type_matchups(spark: SparkSession, folder: str) -> DataFrame:
     return resources.type_matchups(_raw_docs(spark, folder, "id", "types"), _resources(spark, folder))
 
 
+def creature_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the creature dimension: species' traits, predecessor, generation and home region of each creature."""
+    return jobs.creature_dimension(_details(spark, folder), _resources(spark, folder), output_root(spark, "creatures"),
+                                   table_format(spark)).table
+
+
 def evolution_stages(spark: SparkSession, folder: str) -> DataFrame:
     """One row per stage of every evolution chain, with the species it evolves from."""
     return resources.evolution_stages(_resources(spark, folder))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakefeed.functions.outcomes import with_page_outcome
-from lakefeed.operators import documents, keys, pages
+from lakefeed.operators import documents, keys, pages, resources
 from lakefeed.operators.payload import expand_struct
 from lakefeed.sources.tables import NothingToPublish, Published, shared_folder, table_overwrite, table_scan
 
@@ -117,6 +117,12 @@ def document_history(detail_responses: DataFrame, dest: str, fmt: str = "parquet
     return JobResult(published, table_scan(detail_responses.sparkSession, dest, fmt), {})
 
 
+def creature_dimension(detail_responses: DataFrame, resource_responses: DataFrame, dest: str, fmt: str = "parquet") -> JobResult:
+    """Refresh the creature dimension: each current creature with what its linked documents tell of it."""
+    published = table_overwrite(resources.creature_dimension(detail_responses, resource_responses), dest, fmt, require_rows=False)
+    return JobResult(published, table_scan(detail_responses.sparkSession, dest, fmt), {})
+
+
 def quarantine_raw_documents(raw: DataFrame, typed_dest: str, quarantine_dest: str,
                              fmt: str = "parquet") -> JobResult:
     """Split the raw table before typing: rows that give a usable typed row go to the typed table,

@@ -12,6 +12,7 @@ from compare import diff, rows_of, rows_of_spark, utc
 from lakefeed.functions.schemas import RESOURCE_RESPONSES_DDL
 from lakefeed.operators import resources
 from lakefeed.plans import catalog
+from lakefeed.sources.landed import read_landed
 
 
 def latest_objects(folder, wanted=lambda url, value: True, key=lambda url, value: url):
@@ -87,6 +88,35 @@ def test_evolution_stages(spark, folder):
     assert got == rows_of(want) and got, diff(got, rows_of(want))
 
 
+def test_creature_dimension(spark, folder):
+    documents, current, want = latest_objects(folder), {}, []
+    for r in model.distinct_by_id(model.read(folder, "detail_responses")):
+        doc = model.decode(r["body"])[1] if model.body_ok(r) else None
+        i = model.type_value(doc.get("id"), "int") if isinstance(doc, dict) else None
+        if i is not None and (i not in current or (r["received_at"], r["response_id"]) > current[i][0]):
+            current[i] = (r["received_at"], r["response_id"]), doc
+
+    def at(link):
+        url = link.get("url") if isinstance(link, dict) else None
+        return documents.get(url, {}) if isinstance(url, str) else {}
+
+    for i, (_, doc) in current.items():
+        species = at(doc.get("species"))
+        legendary = species.get("is_legendary")
+        want.append((i, name_of(doc), name_of(species), model.type_value(species.get("capture_rate"), "int"),
+                     legendary if isinstance(legendary, bool) else None, name_of(species.get("habitat")),
+                     name_of(species.get("evolves_from_species")), name_of(species.get("generation")),
+                     name_of(at(species.get("generation")).get("main_region"))))
+    got = rows_of_spark(catalog.creature_dimension(spark, folder))
+    assert got == rows_of(want) and any(row[-1] for row in want), diff(got, rows_of(want))
+
+
+def test_creatures_without_linked_documents_stay(spark, folder):
+    details = read_landed(spark, folder, "detail_responses")
+    found = resources.creature_dimension(details, spark.createDataFrame([], RESOURCE_RESPONSES_DDL))
+    assert found.count() == found.where("species_name is null and main_region is null").count() > 0
+
+
 def test_document_history(spark, folder):
     served = defaultdict(list)
     for r in model.distinct_by_id(model.read(folder, "detail_responses")):
