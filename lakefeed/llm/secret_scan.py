@@ -21,6 +21,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakefeed.sources.tables import shared_folder
+
 # A token that could be a credential wherever it stands. What "=" and a value follow is a name.
 TOKEN = re.compile(r"(?<![A-Za-z0-9_+/.-])[A-Za-z0-9_+/.-]{12,}+={0,2}(?![A-Za-z0-9_+/=-])")
 # What stands between a name and its value, and what ends a name before it, perhaps with a type.
@@ -92,18 +94,26 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "path", "text").mapInArrow(_candidates, SCHEMA)
 
 
-def train(labelled: DataFrame, max_findings: int = 50_000, trees: int = 40) -> RandomForestClassificationModel:
+def train(labelled: DataFrame, max_findings: int = 50_000, trees: int = 40) -> RandomForestClassificationModel | None:
     """Fit the forest on labelled findings ``(features, is_secret)``.
 
     At most ``max_findings`` are used, those with the smallest hashes. Rows with a null label are left
-    out; without any row left, Spark's error says so."""
+    out; without any row left there is no forest, and None is returned."""
+    shared_folder(labelled.sparkSession)
     sample = (labelled.where("is_secret is not null").orderBy(F.xxhash64("features")).limit(max_findings)
-              .select(array_to_vector("features").alias("features"), F.col("is_secret").cast("double").alias("label")))
+              .select(array_to_vector("features").alias("features"), F.col("is_secret").cast("double").alias("label"))
+              .checkpoint())  # training reads it often, and the texts behind it only once
+    if sample.isEmpty():
+        return None
     return RandomForestClassifier(numTrees=trees, maxDepth=8, seed=7, minInstancesPerNode=2).fit(sample)
 
 
-def judge(candidates: DataFrame, forest: RandomForestClassificationModel, threshold: float = 0.5) -> DataFrame:
-    """``candidates`` with ``score``, how likely each is a credential, and ``is_secret``, the verdict."""
+def judge(candidates: DataFrame, forest: RandomForestClassificationModel | None, threshold: float = 0.5) -> DataFrame:
+    """``candidates`` with ``score``, how likely each is a credential, and ``is_secret``, the verdict.
+
+    Without a forest both are null."""
+    if forest is None:
+        return candidates.drop("features").withColumns({"score": F.lit(None).cast("double"), "is_secret": F.lit(None).cast("boolean")})
     scored = forest.transform(candidates.withColumn("features", array_to_vector("features")))
     chance = vector_to_array("probability")[1] if forest.numClasses > 1 else F.lit(0.0)
     return (scored.withColumn("score", chance).withColumn("is_secret", F.col("score") >= threshold)

@@ -278,6 +278,14 @@ def test_secrets_are_told_from_digests(spark):
     assert len(judged) == 20 and all(r.is_secret == (r.doc_id % 2 == 1) for r in judged)
 
 
+@pytest.mark.parametrize("texts", [[], [None, "", "id = a1b2c3d4e5f6g7h8"]])
+def test_possible_secrets_stay_unjudged_without_labels(spark, texts):
+    rows = [(i, None, text) for i, text in enumerate(texts)]  # the token is made up for the test
+    found = secret_scan.find_candidates(spark.createDataFrame(rows, "doc_id long, path string, text string"))
+    forest = secret_scan.train(found.selectExpr("features", "cast(null as boolean) is_secret"))
+    assert [r[-2:] for r in secret_scan.judge(found, forest).collect()] == [(None, None)] * any(texts)
+
+
 # Credentials made up for the test.
 @pytest.mark.parametrize("text, name, secret", [
     ("aws_session_token=" + "FwoGZXIvYXdzE2a/" * 20 + "==", "aws_session_token", "FwoGZXIvYXdzE2a/" * 20 + "=="),
