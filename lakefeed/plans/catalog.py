@@ -420,6 +420,11 @@ def creature_dimension(spark: SparkSession, folder: str) -> DataFrame:
                                    table_format(spark)).table
 
 
+def refine_resources(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish one typed table per kind of linked resource, with inferred columns, and report every table's columns."""
+    return jobs.refine_resources(_resources(spark, folder), output_root(spark, "resources"), table_format(spark)).table
+
+
 def evolution_stages(spark: SparkSession, folder: str) -> DataFrame:
     """One row per stage of every evolution chain, with the species it evolves from."""
     return resources.evolution_stages(_resources(spark, folder))

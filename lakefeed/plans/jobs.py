@@ -8,15 +8,18 @@ old table as it was. Jobs return the published table and the counts they report.
 
 from __future__ import annotations
 
+import uuid
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakefeed.functions.outcomes import with_page_outcome
-from lakefeed.operators import documents, keys, pages, resources
+from lakefeed.operators import documents, keys, pages, resource_tables, resources
 from lakefeed.operators.payload import expand_struct
-from lakefeed.sources.tables import NothingToPublish, Published, shared_folder, table_overwrite, table_scan
+from lakefeed.sources.tables import NothingToPublish, Published, remove_own_folder, shared_folder, table_overwrite, table_scan
 
 
 class TooManyFailures(NothingToPublish):
@@ -123,6 +126,48 @@ def creature_dimension(detail_responses: DataFrame, resource_responses: DataFram
     return JobResult(published, table_scan(detail_responses.sparkSession, dest, fmt), {})
 
 
+def _exact_case_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings in which columns whose names differ in case are different columns."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.caseSensitive", "true")
+    return session
+
+
+def refine_resources(resource_responses: DataFrame, dest_root: str, fmt: str = "parquet", at_once: int = 4) -> JobResult:
+    """Refresh one typed table per kind of linked resource, and the table of their columns.
+
+    A kind's table stands under ``tables/``, in the folder that ``resource_tables.folder_name`` gives, and has
+    one row per resource. Its columns, nested ones included, are inferred from all of the kind's documents.
+    The result is the table ``columns``. Documents are written once to the shared folder, by kind, so that
+    each table reads its own only; ``at_once`` tables are written side by side. Tables with names that differ
+    only in case must be read with ``spark.sql.caseSensitive`` set."""
+    root = dest_root.rstrip("/")
+    spark = resource_responses.sparkSession
+    staged = f"{shared_folder(spark)}/resources-{uuid.uuid4().hex}"
+    try:
+        resource_tables.current_documents(resource_responses).write.partitionBy("folder").parquet(staged)
+        docs = _exact_case_session(spark).read.schema(resource_tables.DOCUMENTS_DDL).parquet(staged)
+        columns = resource_tables.inferred_columns(docs).checkpoint()
+        schemas = defaultdict(dict)
+        for row in columns.select("kind", "path", "column_type").collect():
+            schemas[row["kind"]][tuple(row["path"])] = row["column_type"]
+
+        def publish(kind: str) -> None:
+            own = docs.where(F.col("folder") == f"kind-{kind}")
+            typed = resource_tables.typed_documents(own, resource_tables.schema_from(schemas[kind]))
+            table_overwrite(typed, f"{root}/tables/{resource_tables.folder_name(kind)}", fmt)
+
+        with ThreadPoolExecutor(at_once) as pool:
+            list(pool.map(publish, schemas))
+        published = table_overwrite(resource_tables.table_columns(columns), f"{root}/columns", fmt, require_rows=False)
+    finally:
+        remove_own_folder(spark, staged)
+    return JobResult(published, table_scan(spark, f"{root}/columns", fmt), {})
+
+
 def quarantine_raw_documents(raw: DataFrame, typed_dest: str, quarantine_dest: str,
                              fmt: str = "parquet") -> JobResult:
     """Split the raw table before typing: rows that give a usable typed row go to the typed table,
