@@ -178,10 +178,9 @@ def link_urls(doc: Column | None = None) -> Column:
 def document_links(details: DataFrame) -> DataFrame:
     """Distinct link urls of every ``ok`` creature document fetched: the seeds of a crawl. Links
     are read where each body is typed, and repeats collapse before the shuffle."""
-    links = link_urls(from_json_last("body", creature_ddl(*LINK_FIELDS)))
+    docs = typed(_ok_objects(details, ["response_id"], members=False), "body", fields=LINK_FIELDS)
     return (
-        _ok_objects(details, ["response_id"], members=False)
-        .select(F.explode(links).alias("url"))
+        docs.select(F.explode(link_urls()).alias("url"))
         .where(F.col("url").isNotNull())
         .distinct()
     )
