@@ -20,7 +20,8 @@ from lakefeed.sources.tables import shared_folder
 BROADCAST_ROWS = 500_000
 # Scripts that put no spaces between words: each of their letters counts as a word.
 UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-WORD = rf"[{UNSPACED}]|[\p{{L}}\p{{N}}&&[^{UNSPACED}]]+"
+# Looking up a letter's script is slow. None of these has letters below U+0E00, so most letters need no look.
+WORD = rf"[\p{{L}}\p{{N}}&&[\x{{0}}-\x{{DFF}}[^{UNSPACED}]]]+|[\x{{E00}}-\x{{10FFFF}}&&[{UNSPACED}]]"
 
 
 def _words() -> Column:
