@@ -35,7 +35,8 @@ def _shingles(rows: DataFrame, words: int, *keys: str | Column) -> DataFrame:
     shifted = F.arrays_zip(*[F.slice("w", F.lit(i), F.greatest(F.size("w") - (words - 1), F.lit(0))).alias(n)
                              for i, n in enumerate(names, 1)])
     kept = [c for c in split.columns if c != "w"]
-    return split.where(F.size("w") >= words).select(*kept, F.inline(shifted)).toDF(*kept, *names)
+    # Shorter texts give empty slices. A filter on their number of words would split each text once more.
+    return split.select(*kept, F.inline(shifted)).toDF(*kept, *names)
 
 
 def _sketch_size(share: float) -> Column:
