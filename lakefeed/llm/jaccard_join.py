@@ -6,7 +6,8 @@ percentage. ``similar_texts`` returns the connected components of those links.
 1. A *class* is one distinct set of shingles; copies of a text are one class, not many pairs.
 2. Sets at the asked similarity share at least one of their first few shingles under any common
    order. Putting frequent shingles last keeps passages that many texts share from bringing them
-   all together. Frequencies are counted over all texts, in a fixed number of cells.
+   all together. Frequencies are counted over all texts, in so many cells that a shingle of a few
+   texts still stands out among millions of texts; else long texts would meet by chance, all in one group.
 3. Classes that meet on such a shingle are grouped where sizes and bitmap signatures cannot rule
    out a link.
 4. Each group is cut into tiles: bands of similar set sizes, and blocks of bounded size within a
@@ -37,8 +38,9 @@ from lakefeed.llm.components import connected_components
 from lakefeed.llm.words import hash_words, mix, pieces, shingles, signed
 from lakefeed.sources.tables import shared_folder
 
-FREQUENCY_BITS = 16
-CLASS_BITS = 24
+FREQUENCY_BITS = 24
+FREQUENCY_BLOCK = 1 << 16
+TEXT_BITS = 24
 SIGNATURE = [f"bits{i}" for i in range(4)]
 RUN_ROWS = 4096
 BLOCK_CLASSES = 128
@@ -72,19 +74,32 @@ def _new_classes(sets: list[np.ndarray], seen: set[int]) -> Iterator[tuple[int,
 
 
 def _members(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """A row for each text, then the task's shingles per cell, as rows that hold a block of cells each."""
+    schema = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("n_shingles", pa.int64()), ("class", pa.int64()),
+                        ("block", pa.int32()), ("counts", pa.binary())])
+    totals = np.zeros(1 << FREQUENCY_BITS, np.uint32)
     for part, sets in _sets(batches, words):
-        yield pa.record_batch({
-            "doc_id": part.column("doc_id"), "text_key": part.column("text_key"),
-            "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-            "class": pa.array([_class_of(s) if len(s) else None for s in sets], pa.int64())})
-
-
-def _frequencies(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros(1 << FREQUENCY_BITS, np.int64)
-    for _, sets in _sets(batches, words):
-        totals += np.bincount(cells.cell_of(np.concatenate(sets), FREQUENCY_BITS), minlength=len(totals))
-    used = np.flatnonzero(totals)
-    yield pa.record_batch({"cell": used, "n": totals[used]})
+        np.add.at(totals, cells.cell_of(np.concatenate(sets), FREQUENCY_BITS), np.uint32(1))
+        yield pa.record_batch([
+            part.column("doc_id"), part.column("text_key"), pa.array([len(s) for s in sets], pa.int64()),
+            pa.array([_class_of(s) if len(s) else None for s in sets], pa.int64()),
+            pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())], schema=schema)
+    for i, counts in enumerate(totals.reshape(-1, FREQUENCY_BLOCK)):
+        if counts.any():
+            none = pa.nulls(1, pa.int64())
+            yield pa.record_batch([none] * 4 + [pa.array([i], pa.int32()), pa.array([pa.compress(counts.tobytes(), "zstd", asbytes=True)])], schema=schema)
+
+
+def _levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sums of each block of cells, as logarithms of two bytes."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, packed in zip(batch.column("block").to_pylist(), batch.column("counts"), strict=True):
+            counts = pa.decompress(packed.as_buffer(), 4 * FREQUENCY_BLOCK, "zstd")
+            sums[block] = sums.get(block, 0) + np.frombuffer(counts, np.uint32).astype(np.uint64)
+    for block, n in sums.items():
+        yield pa.record_batch({"block": pa.array([block], pa.int32()),
+                               "levels": pa.array([(1000 * np.log2(n + 1.0)).astype(np.uint16).tobytes()])})
 
 
 def signature(values: np.ndarray, n_words: int) -> np.ndarray:
@@ -110,7 +125,8 @@ def _index(batches: Iterator[pa.RecordBatch], words: int, percent: int, frequenc
         tokens, names, sizes, bitmaps = [], [], [], []
         for name, values in _new_classes(sets, seen):
             first = len(values) - -(-percent * len(values) // 100) + 1
-            tokens.append(values[np.lexsort((values, frequency.value[cells.cell_of(values, FREQUENCY_BITS)]))[:first]])
+            level = frequency.value[cells.cell_of(values, FREQUENCY_BITS)]
+            tokens.append(values[np.argsort(level, kind="stable")[:first]])  # equally frequent ones stay in their own order
             names.append(name)
             sizes.append(len(values))
             bitmaps.append(signature(values, len(SIGNATURE)))
@@ -209,14 +225,18 @@ def _fold(bits: np.ndarray, n_words: int) -> np.ndarray:
 
 
 def _grouped(batches: Iterator[pa.RecordBatch], words: int, wanted, form: Callable[[np.ndarray], bytes]) -> Iterator[pa.RecordBatch]:
-    """The classes whose cell is wanted, each in the given form."""
+    """The classes of the texts whose cell is wanted, each in the given form. Other texts are not split."""
     seen: set[int] = set()
-    for _, sets in _sets(batches, words):
+
+    def chosen() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column("text_key").to_numpy().view(np.uint64)
+            yield batch.filter(pa.array(cells.contains(wanted.value, cells.cell_of(keys, TEXT_BITS))))
+
+    for _, sets in _sets(chosen(), words):
         rows = [(name, form(values)) for name, values in _new_classes(sets, seen)]
-        names = np.array([r[0] for r in rows], np.int64)
-        found = cells.contains(wanted.value, cells.cell_of(names.view(np.uint64), CLASS_BITS))
-        yield pa.record_batch({"class": names[found],
-                               "shingles": pa.array([r[1] for r, f in zip(rows, found, strict=True) if f], pa.binary())})
+        yield pa.record_batch({"class": pa.array([r[0] for r in rows], pa.int64()),
+                               "shingles": pa.array([r[1] for r in rows], pa.binary())})
 
 
 def _edges(name: pd.Series, near: Callable[[int, np.ndarray], np.ndarray]) -> pd.DataFrame:
@@ -289,18 +309,19 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     spark = docs.sparkSession
     shared_folder(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
-    members = docs.mapInArrow(
-        partial(_members, words=words), "doc_id long, text_key long, n_shingles long, class long").checkpoint()
+    read = docs.mapInArrow(partial(_members, words=words), "doc_id long, text_key long, n_shingles long, class long, "
+                           "block int, counts binary").checkpoint()
+    members = read.where("block is null").drop("block", "counts")
     classes = (members.where("class is not null").groupBy("class")
-               .agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n_shingles")))
-
-    texts = docs.select("text")
-    counted = (texts.mapInArrow(partial(_frequencies, words=words), "cell long, n long")
-               .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
-    frequency = np.zeros(1 << FREQUENCY_BITS, np.int64)
-    frequency[counted["cell"].to_numpy()] = counted["n"].to_numpy()
-    shared = spark.sparkContext.broadcast(frequency)
-    index = texts.mapInArrow(partial(_index, words=words, percent=percent, frequency=shared),
+               .agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n_shingles"), F.min("text_key").alias("text_key")))
+
+    levels = (read.where("block is not null").select("block", "counts").repartition("block")
+              .mapInArrow(_levels, "block int, levels binary").toArrow())
+    frequency = np.zeros(((1 << FREQUENCY_BITS) // FREQUENCY_BLOCK, FREQUENCY_BLOCK), np.uint16)
+    for block, level in zip(levels["block"].to_pylist(), levels["levels"].to_pylist(), strict=True):
+        frequency[block] = np.frombuffer(level, np.uint16)
+    shared = spark.sparkContext.broadcast(frequency.ravel())
+    index = docs.select("text").mapInArrow(partial(_index, words=words, percent=percent, frequency=shared),
                              "token long, class long, n long, most long, " + ", ".join(f"{c} long" for c in SIGNATURE))
     meetings = (index.repartition("token").sortWithinPartitions("token", "class")
                 .mapInArrow(partial(_meet, percent=percent), "a long, b long"))
@@ -308,10 +329,11 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
 
     def in_tiles(groups: DataFrame, form: Callable, link: Callable, one_band: bool) -> DataFrame:
         """Components of the edges that ``link`` finds in the tiles of each group."""
-        groups = groups.withColumnRenamed("node", "class").join(classes, "class").select("class", "component", "n_shingles")
+        groups = groups.withColumnRenamed("node", "class").join(classes, "class").select(
+            "class", "component", "n_shingles", "text_key")
         wanted = spark.sparkContext.broadcast(cells.bitmap(
-            groups.select(F.shiftrightunsigned("class", 64 - CLASS_BITS).alias("cell")), "cell", CLASS_BITS))
-        sets = texts.mapInArrow(partial(_grouped, words=words, wanted=wanted, form=form), "class long, shingles binary")
+            groups.select(F.shiftrightunsigned("text_key", 64 - TEXT_BITS).alias("cell")), "cell", TEXT_BITS))
+        sets = docs.select("text", "text_key").mapInArrow(partial(_grouped, words=words, wanted=wanted, form=form), "class long, shingles binary")
         return connected_components(sets.join(_tiles(groups, percent, one_band), "class").groupBy("tile")
                                     .applyInPandas(lambda rows: link(rows, percent), "a long, b long"))
 

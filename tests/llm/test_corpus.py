@@ -10,8 +10,10 @@ import re
 import time
 import zlib
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -321,3 +323,19 @@ def test_filters_return_all_columns_unchanged(spark):
     assert unique.schema == docs.schema and ordered(map(tuple, unique.collect())) == ordered(rows[:3])
     near = jaccard_join.unique_documents(docs)
     assert near.schema == docs.schema and ordered(map(tuple, near.collect())) == ordered([rows[0], rows[1], rows[1]])
+
+
+def test_texts_do_not_meet_on_a_passage_that_a_few_share():
+    """Among a million shingles, those of 12 texts come after those of one text."""
+    shared = prose(5, 40)
+    draw = np.random.default_rng(6)
+    texts = [" ".join([*map(str, draw.integers(0, 1 << 40, 5000)), *(shared if i < 12 else [])]) for i in range(200)]
+    batch = pa.record_batch({"doc_id": pa.array(range(200), pa.int64()), "text_key": pa.array(range(200), pa.int64()), "text": texts})
+    counts = [b for b in jaccard_join._members(iter([batch]), words=4) if b.column("block").null_count == 0]
+    frequency = np.zeros(1 << jaccard_join.FREQUENCY_BITS, np.uint16)
+    for b in jaccard_join._levels(iter(counts)):
+        start = b.column("block")[0].as_py() * jaccard_join.FREQUENCY_BLOCK
+        frequency[start:start + jaccard_join.FREQUENCY_BLOCK] = np.frombuffer(b.column("levels")[0].as_py(), np.uint16)
+    index = jaccard_join._index(iter([batch.select(["text"])]), words=4, percent=85, frequency=SimpleNamespace(value=frequency))
+    tokens = Counter(t for b in index for t in b.column("token").to_pylist())
+    assert len(tokens) > 100_000 and max(tokens.values()) == 1
