@@ -17,4 +17,4 @@ def test_query_to_parquet(spark, folder, scratch):
 
 def test_every_query_is_offered():
     assert "catalogue_refresh" in _queries() and "output_root" not in _queries()
-    assert len(_queries()) == 68
+    assert len(_queries()) == 70

@@ -6,10 +6,12 @@ All bodies below are made up for the test, several of them deliberately broken.
 from __future__ import annotations
 
 import json
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
-from lakefeed.functions.jsonfacts import describe, elements
+from lakefeed.functions.jsonfacts import _facts_udf, content, describe
 from lakefeed.functions.outcomes import with_detail_outcome, with_page_outcome
 from lakefeed.operators import documents, pages, payload
 
@@ -116,11 +118,11 @@ def test_page_outcomes_and_elements(spark):
                                "response_id bigint, status int, body string")
     got = {r["response_id"]: r["outcome"] for r in with_page_outcome(df).collect()}
     assert got == {0: "ok", 1: "no_results", 2: "no_results", 3: "no_results", 4: "bad_json", 5: "ok"}
-    first = elements(bodies[0])
+    first = content(bodies[0])["elements"]
     assert [e["kind"] for e in first] == ["object", "object", "null", "integer", "string", "object"]
     assert [e["name"] for e in first] == ["a", None, None, None, None, None]
     assert [json.loads(e["text"]) for e in first] == json.loads(bodies[0])["results"]
-    assert [e["name"] for e in elements(bodies[5])] == ["b"]
+    assert [e["name"] for e in content(bodies[5])["elements"]] == ["b"]
 
 
 def test_describe_members_last_wins():
@@ -223,3 +225,15 @@ def test_next_link_walk_stops_at_cycles_gaps_and_bad_links(spark):
     got = sorted(tuple(r) for r in pages.follow_next_links(runs_df, pages_df).collect())
     assert got == [(1, 0, 0, 3), (1, 1, 10, 2), (1, 2, 20, 1), (2, 0, 0, 5), (3, 0, 0, 0),
                    (4, 0, 0, 4), (4, 1, 4, 8)]
+
+
+def test_a_batch_of_bodies_is_not_held_as_strings():
+    bodies = pa.array([f'{{"id": {i}, "name": "{"x" * 1_000_000}"}}' for i in range(40)])
+    tracemalloc.start()
+    try:
+        facts = _facts_udf.func(bodies)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(facts) == 40 and all(facts.field("valid").to_pylist())
+    assert peak < 10_000_000
