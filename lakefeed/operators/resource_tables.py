@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.pandas.types import from_arrow_type
 
-from lakefeed.functions.jsonfacts import decode_object, from_json_last, kind_of
+from lakefeed.functions.jsonfacts import decode_object, from_json_last, kind_of, map_texts
 from lakefeed.operators.documents import resource_kind
 from lakefeed.operators.responses import LATEST, order_key
 
@@ -98,7 +98,7 @@ def _read(text: str | None) -> dict | None:
 
 @arrow_udf(from_arrow_type(_DOCUMENT))
 def _document(bodies: pa.Array) -> pa.Array:
-    return pa.array([_read(b) for b in bodies.to_pylist()], _DOCUMENT)
+    return map_texts(bodies, _read, _DOCUMENT)
 
 
 def current_documents(responses: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.pandas.types import from_arrow_type
 
-from lakefeed.functions.jsonfacts import decode_object
+from lakefeed.functions.jsonfacts import decode_object, map_texts
 from lakefeed.operators.documents import latest_document_per_id
 from lakefeed.operators.responses import LATEST, order_key
 from lakefeed.sources.tables import shared_folder
@@ -40,8 +40,7 @@ def _reader(read: Callable[[dict], object], kind: pa.DataType) -> Callable[...,
     """A column function of a body: what ``read`` gives for the JSON object in it, else null."""
     @arrow_udf(from_arrow_type(kind))
     def facts(bodies: pa.Array) -> pa.Array:
-        documents = map(decode_object, bodies.to_pylist())
-        return pa.array([None if d is None else read(d) for d in documents], kind)
+        return map_texts(bodies, lambda body: None if (d := decode_object(body)) is None else read(d), kind)
 
     return facts
 
