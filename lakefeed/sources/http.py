@@ -128,7 +128,7 @@ def _attempts(endpoint: Endpoint, get: Get, url: str | None) -> list[tuple]:
 
 
 # A task hands over its answers once their bodies hold this many characters.
-BATCH_CHARS = 16_000_000
+BATCH_CHARS = 4_000_000
 
 
 def _fetch_batches(endpoint: Endpoint, url_column: str, in_schema: T.StructType) -> Callable:
@@ -168,6 +168,9 @@ def _fetch_batches(endpoint: Endpoint, url_column: str, in_schema: T.StructType)
                         yield answers(batch, rows)
                         rows, held = [], 0
                 yield answers(batch, rows)
+                # Workers outlive their tasks, so what is no longer used is given back.
+                del batch, rows
+                pa.default_memory_pool().release_unused()
 
     return run
 

@@ -10,9 +10,11 @@ import sys
 import time
 from dataclasses import dataclass
 
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lakefeed.operators import crawl, documents
 from lakefeed.plans import jobs
@@ -277,3 +279,12 @@ def test_retries_wait_as_long_as_the_server_asks(monkeypatch):
     assert waits == [7.0, 1.0, 120.0]
     assert http.retry_after("12") == 12 and http.retry_after("soon") == http.retry_after(None) == 0
     assert http.retry_after("Fri, 01 Jan 2100 00:00:00 GMT") > 1e9
+
+
+def test_answers_are_handed_over_in_small_lots():
+    urls = [f"{BASE}{i}/" for i in range(6)]
+    endpoint = http.Endpoint(BASE, ScriptedTransport(tuple((url, [(200, "x" * 1_500_000)]) for url in urls)))
+    fetch = http._fetch_batches(endpoint, "request_url", StructType([StructField("request_url", StringType())]))
+    lots = list(fetch(iter([pa.record_batch({"request_url": urls})])))
+    assert sorted(url for lot in lots for url in lot.column("request_url").to_pylist()) == urls
+    assert max(lot.num_rows for lot in lots) <= 4
