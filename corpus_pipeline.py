@@ -43,9 +43,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, with the text they decode to."""
+    """Token ids of every document, with the text they decode to.
+
+    The ids are written first: read in the same task, they would need a second Python worker for each core."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return bpe.decode_ids(bpe.encode_texts(docs, tokenizer), tokenizer)
+    folder = f"{shared_folder(spark)}/tokens-{uuid.uuid4().hex}"
+    bpe.encode_texts(docs, tokenizer).write.parquet(folder)
+    return bpe.decode_ids(spark.read.parquet(folder), tokenizer)
 
 
 STAGES = [("toxicity", drop_toxic), ("exact copies", drop_copies), ("near copies", drop_near_copies),
