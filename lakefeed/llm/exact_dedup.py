@@ -6,7 +6,7 @@ it. The directory is bounded by ``MAX_DEPTH``; buckets that are overfull at that
 
 Each bucket belongs to one task, which chains texts with equal hashes and tells them apart by
 comparing their bytes. Copies are combined before they are sent to the owner, so a text that a third
-of all rows hold reaches it as one row per batch read.
+of all rows hold reaches it as one row per slice read.
 """
 
 from __future__ import annotations
@@ -48,11 +48,9 @@ def build_directory(prefixes: np.ndarray, counts: np.ndarray, capacity: int, max
 
 
 def _combine(batches: Iterator[pa.RecordBatch], directory) -> Iterator[pa.RecordBatch]:
-    """One row per distinct text of a batch: that with the largest doc_id, and the number of copies."""
+    """One row per distinct text of a slice of 8 MB: that with the largest doc_id, and the number of copies."""
     depth = len(directory.value).bit_length() - 1
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    for batch in (part for whole in batches for part in pieces(whole, "text")):
         text = batch.column("text").dictionary_encode().indices.to_numpy()
         doc_id = batch.column("doc_id").fill_null(np.iinfo(np.int64).min).to_numpy()
         order = np.lexsort((doc_id, text))

@@ -8,12 +8,13 @@ percentage. ``similar_texts`` returns the connected components of those links.
    order. Putting frequent shingles last keeps passages that many texts share from bringing them
    all together. Frequencies are counted over all texts, in so many cells that a shingle of a few
    texts still stands out among millions of texts; else long texts would meet by chance, all in one group.
-3. Classes that meet on such a shingle are grouped where sizes and bitmap signatures cannot rule
-   out a link.
+3. Classes that meet on such a shingle are paired where sizes and short bitmap signatures cannot
+   rule out a link. Long texts pass by chance, and in a large corpus chance would hold nearly all of
+   them together. So each pair is tested by itself, on signatures with as many bits as a set has
+   shingles, before pairs are put together to groups. Only where many classes meet on one shingle
+   are they grouped first, and their signatures compared in tiles.
 4. Each group is cut into tiles: bands of similar set sizes, and blocks of bounded size within a
-   band. In a tile, bit counts bound the overlap of two sets from above. The first tiles hold only
-   signatures with as many bits as a set has shingles, which splits groups that long texts hold
-   together by chance. The second tiles hold the sets of what is left: pairs that pass the bound
+   band. In a tile, bit counts bound the overlap of two sets from above: pairs that pass the bound
    have their sorted arrays intersected. Classes that a tile has already connected are not compared.
 
 A signature holds, per cell, whether the set has an odd number of shingles there. Cells where two
@@ -42,6 +43,7 @@ FREQUENCY_BITS = 24
 FREQUENCY_BLOCK = 1 << 16
 TEXT_BITS = 24
 SIGNATURE = [f"bits{i}" for i in range(4)]
+PAIR_ROWS = 32
 RUN_ROWS = 4096
 BLOCK_CLASSES = 128
 BLOCK_SHINGLES = 1_000_000
@@ -77,17 +79,27 @@ def _members(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Recor
     """A row for each text, then the task's shingles per cell, as rows that hold a block of cells each."""
     schema = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("n_shingles", pa.int64()), ("class", pa.int64()),
                         ("block", pa.int32()), ("counts", pa.binary())])
-    totals = np.zeros(1 << FREQUENCY_BITS, np.uint32)
+    # Each worker holds these, so they take two bytes: what is counted in 60,000 texts is passed on before it overflows.
+    totals, n_counted = np.zeros(1 << FREQUENCY_BITS, np.uint16), 0
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        for i, counts in enumerate(totals.reshape(-1, FREQUENCY_BLOCK)):
+            if counts.any():
+                none = pa.nulls(1, pa.int64())
+                yield pa.record_batch([none] * 4 + [pa.array([i], pa.int32()), pa.array([pa.compress(counts.tobytes(), "zstd", asbytes=True)])], schema=schema)
+        totals.fill(0)
+
     for part, sets in _sets(batches, words):
-        np.add.at(totals, cells.cell_of(np.concatenate(sets), FREQUENCY_BITS), np.uint32(1))
+        if n_counted + len(sets) > 60_000:
+            yield from counted()
+            n_counted = 0
+        n_counted += len(sets)
+        np.add.at(totals, cells.cell_of(np.concatenate(sets), FREQUENCY_BITS), np.uint16(1))
         yield pa.record_batch([
             part.column("doc_id"), part.column("text_key"), pa.array([len(s) for s in sets], pa.int64()),
             pa.array([_class_of(s) if len(s) else None for s in sets], pa.int64()),
             pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())], schema=schema)
-    for i, counts in enumerate(totals.reshape(-1, FREQUENCY_BLOCK)):
-        if counts.any():
-            none = pa.nulls(1, pa.int64())
-            yield pa.record_batch([none] * 4 + [pa.array([i], pa.int32()), pa.array([pa.compress(counts.tobytes(), "zstd", asbytes=True)])], schema=schema)
+    yield from counted()
 
 
 def _levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,8 +107,8 @@ def _levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for block, packed in zip(batch.column("block").to_pylist(), batch.column("counts"), strict=True):
-            counts = pa.decompress(packed.as_buffer(), 4 * FREQUENCY_BLOCK, "zstd")
-            sums[block] = sums.get(block, 0) + np.frombuffer(counts, np.uint32).astype(np.uint64)
+            counts = pa.decompress(packed.as_buffer(), 2 * FREQUENCY_BLOCK, "zstd")
+            sums[block] = sums.get(block, 0) + np.frombuffer(counts, np.uint16).astype(np.uint64)
     for block, n in sums.items():
         yield pa.record_batch({"block": pa.array([block], pa.int32()),
                                "levels": pa.array([(1000 * np.log2(n + 1.0)).astype(np.uint16).tobytes()])})
@@ -160,8 +172,9 @@ def spanning_edges(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> Ite
 def _meet(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Edges between classes that share a shingle and may link; rows come sorted by shingle.
 
-    The rows of one shingle are compared when there are at most RUN_ROWS. More are all joined to
-    the first one, which needs no memory for them: a group may so be too large, never too small."""
+    Up to PAIR_ROWS rows of one shingle give every pair that may link. More are ``crowded``: their edges
+    only connect what the pairs would. Beyond RUN_ROWS all are joined to the first one, which needs no
+    memory for them: a group may so be too large, never too small."""
     columns, kept, long = ["token", "class", "n", "most", *SIGNATURE], None, None
 
     def edges(rows: np.ndarray) -> pa.RecordBatch:
@@ -169,10 +182,15 @@ def _meet(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Record
         token, name, rows = rows[:, 0], rows[:, 1], np.ascontiguousarray(rows[:, 2:])
         heads = np.flatnonzero(np.diff(token, prepend=token[0] - 1 if len(token) else 0))
         sizes = np.diff(heads, append=len(token))
-        two = heads[sizes == 2]
-        two = two[may_link(rows[two], rows[two + 1], percent)]
-        a, b = [name[two]], [name[two + 1]]
-        for head, size in zip(heads[sizes > 2], sizes[sizes > 2], strict=True):
+        crowded = (sizes > PAIR_ROWS) | (token[heads] == long)
+        a, b = [name[:0]], [name[:0]]
+        for size in np.unique(sizes[~crowded & (sizes > 1)]):
+            one, two = (np.add.outer(heads[~crowded & (sizes == size)], i).ravel() for i in np.triu_indices(size, 1))
+            found = may_link(rows[one], rows[two], percent)
+            a.append(name[one[found]])
+            b.append(name[two[found]])
+        n_pairs = sum(map(len, a))
+        for head, size in zip(heads[crowded], sizes[crowded], strict=True):
             if size > RUN_ROWS or token[head] == long:
                 long = token[head]
                 a.append(np.repeat(name[head], size))
@@ -183,7 +201,8 @@ def _meet(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Record
                 run[i], run[others], percent))], np.int64).reshape(-1, 2)
             a.append(name[own][found[:, 0]])
             b.append(name[own][found[:, 1]])
-        return pa.record_batch({"a": np.concatenate(a), "b": np.concatenate(b)})
+        a = np.concatenate(a)
+        return pa.record_batch({"a": a, "b": np.concatenate(b), "crowded": pa.array(np.arange(len(a)) >= n_pairs)})
 
     for batch in batches:
         rows = np.stack([batch.column(c).to_numpy() for c in columns], axis=1)
@@ -193,7 +212,7 @@ def _meet(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Record
         last = int(np.searchsorted(rows[:, 0], rows[-1, 0]))
         if len(rows) - last > RUN_ROWS or rows[-1, 0] == long:
             yield edges(rows)
-            kept = np.repeat(rows[last:last + 1], 3, axis=0)  # its first class stands for the run from here on
+            kept = rows[last:last + 1]  # its first class stands for the run from here on
         else:
             yield edges(rows[:last])
             kept = rows[last:]
@@ -224,6 +243,19 @@ def _fold(bits: np.ndarray, n_words: int) -> np.ndarray:
     return bits
 
 
+def _possible(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The pairs that their own signatures leave possible."""
+    for batch in batches:
+        found = []
+        for n, m, *both in zip(batch.column("n").to_pylist(), batch.column("m").to_pylist(), batch.column("bits"),
+                               batch.column("other_bits"), strict=True):
+            bits = [np.frombuffer(x.as_buffer(), np.uint64) for x in both]
+            n_words = min(map(len, bits))
+            one, two = (np.append([size, size], _fold(x, n_words).view(np.int64)) for size, x in zip((n, m), bits, strict=True))
+            found.append(bool(may_link(one, two, percent)))
+        yield batch.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
+
+
 def _grouped(batches: Iterator[pa.RecordBatch], words: int, wanted, form: Callable[[np.ndarray], bytes]) -> Iterator[pa.RecordBatch]:
     """The classes of the texts whose cell is wanted, each in the given form. Other texts are not split."""
     seen: set[int] = set()
@@ -324,21 +356,34 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     index = docs.select("text").mapInArrow(partial(_index, words=words, percent=percent, frequency=shared),
                              "token long, class long, n long, most long, " + ", ".join(f"{c} long" for c in SIGNATURE))
     meetings = (index.repartition("token").sortWithinPartitions("token", "class")
-                .mapInArrow(partial(_meet, percent=percent), "a long, b long"))
-    groups = connected_components(meetings)
+                .mapInArrow(partial(_meet, percent=percent), "a long, b long, crowded boolean")
+                .where("a <> b").distinct().checkpoint())
 
-    def in_tiles(groups: DataFrame, form: Callable, link: Callable, one_band: bool) -> DataFrame:
-        """Components of the edges that ``link`` finds in the tiles of each group."""
-        groups = groups.withColumnRenamed("node", "class").join(classes, "class").select(
-            "class", "component", "n_shingles", "text_key")
+    def forms(names: DataFrame, form: Callable) -> DataFrame:
+        """``(class, shingles)`` of at least the named classes, in the given form."""
         wanted = spark.sparkContext.broadcast(cells.bitmap(
-            groups.select(F.shiftrightunsigned("text_key", 64 - TEXT_BITS).alias("cell")), "cell", TEXT_BITS))
-        sets = docs.select("text", "text_key").mapInArrow(partial(_grouped, words=words, wanted=wanted, form=form), "class long, shingles binary")
-        return connected_components(sets.join(_tiles(groups, percent, one_band), "class").groupBy("tile")
-                                    .applyInPandas(lambda rows: link(rows, percent), "a long, b long"))
-
-    groups = in_tiles(groups, _own_signature, _signature_tile, one_band=False)
-    linked = in_tiles(groups, _pack, _tile, one_band=True)
+            names.join(classes, "class").select(F.shiftrightunsigned("text_key", 64 - TEXT_BITS).alias("cell")), "cell", TEXT_BITS))
+        return docs.select("text", "text_key").mapInArrow(partial(_grouped, words=words, wanted=wanted, form=form), "class long, shingles binary")
+
+    def in_tiles(groups: DataFrame, sets: DataFrame, link: Callable, one_band: bool) -> DataFrame:
+        """The edges that ``link`` finds in the tiles of each group."""
+        groups = groups.join(classes, "class").select("class", "component", "n_shingles")
+        return (sets.join(_tiles(groups, percent, one_band), "class").groupBy("tile")
+                .applyInPandas(lambda rows: link(rows, percent), "a long, b long"))
+
+    signatures = (forms(meetings.select(F.explode(F.array("a", "b")).alias("class")).distinct(), _own_signature)
+                  .dropDuplicates(["class"]).checkpoint())
+    sized = signatures.join(classes, "class")
+    edges = (meetings.where("not crowded")
+             .join(sized.select(F.col("class").alias("a"), F.col("n_shingles").alias("n"), F.col("shingles").alias("bits")), "a")
+             .join(sized.select(F.col("class").alias("b"), F.col("n_shingles").alias("m"), F.col("shingles").alias("other_bits")), "b")
+             .mapInArrow(partial(_possible, percent=percent), "a long, b long"))
+    crowded = meetings.where("crowded")
+    if not crowded.isEmpty():
+        crowds = connected_components(crowded).withColumnRenamed("node", "class")
+        edges = edges.union(in_tiles(crowds, signatures, _signature_tile, one_band=False))
+    groups = connected_components(edges).withColumnRenamed("node", "class")
+    linked = connected_components(in_tiles(groups, forms(groups, _pack), _tile, one_band=True))
     linked = linked.join(classes, F.col("node") == F.col("class")).select(
         "class", "component", "first_id")
     lowest = linked.groupBy("component").agg(F.min("first_id").alias("linked_id"))

@@ -339,3 +339,22 @@ def test_texts_do_not_meet_on_a_passage_that_a_few_share():
     index = jaccard_join._index(iter([batch.select(["text"])]), words=4, percent=85, frequency=SimpleNamespace(value=frequency))
     tokens = Counter(t for b in index for t in b.column("token").to_pylist())
     assert len(tokens) > 100_000 and max(tokens.values()) == 1
+
+
+def test_classes_that_meet_are_paired_one_by_one():
+    # Long texts pass the short signatures by chance, so no text may stand between two others.
+    def met(n):
+        ones = {c: np.zeros(n, np.int64) for c in jaccard_join.SIGNATURE}
+        rows = pa.record_batch({"token": np.full(n, 7), "class": np.arange(n), "n": np.full(n, 900), "most": np.full(n, 900), **ones})
+        return pa.Table.from_batches(jaccard_join._meet(iter([rows]), percent=80)).to_pydict()
+
+    few, many = met(3), met(jaccard_join.PAIR_ROWS + 1)
+    assert {*zip(few["a"], few["b"], few["crowded"], strict=True)} == {(0, 1, False), (0, 2, False), (1, 2, False)}
+    assert many["crowded"] == [True] * jaccard_join.PAIR_ROWS
+
+
+def test_crowded_near_copies_are_one_group(spark):
+    base = [f"w{i}" for i in range(60)]
+    texts = [" ".join([*base, f"end{i}"]) for i in range(2 * jaccard_join.PAIR_ROWS)] + [" ".join(f"v{i}" for i in range(60))]
+    found = jaccard_join.similar_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: 0 if i < len(texts) - 1 else i for i in range(len(texts))}
