@@ -31,6 +31,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -114,6 +115,29 @@ def _levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                "levels": pa.array([(1000 * np.log2(n + 1.0)).astype(np.uint16).tobytes()])})
 
 
+def _packed_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The levels in one byte each, compressed.
+
+    Their steps of 9% are finer than chance spreads the sums of full cells, and keep sums up to 10 apart."""
+    for batch in _levels(batches):
+        levels = [np.minimum(np.frombuffer(x, np.uint16) // 125, 255).astype(np.uint8) for x in batch.column("levels").to_pylist()]
+        yield pa.record_batch({"block": batch.column("block"), "levels": pa.array([pa.compress(x.tobytes(), "zstd", asbytes=True) for x in levels])})
+
+
+class _Frequency:
+    """The level of every cell. It passes through the driver and its JVM in packed blocks, which only tasks unpack."""
+
+    def __init__(self, blocks: Broadcast):
+        self.blocks = blocks
+
+    @property
+    def value(self) -> np.ndarray:
+        levels = np.zeros(((1 << FREQUENCY_BITS) // FREQUENCY_BLOCK, FREQUENCY_BLOCK), np.uint8)
+        for block, packed in self.blocks.value.items():
+            levels[block] = np.frombuffer(pa.decompress(packed, FREQUENCY_BLOCK, "zstd"), np.uint8)
+        return levels.ravel()
+
+
 def signature(values: np.ndarray, n_words: int) -> np.ndarray:
     """Per cell, whether an odd number of the values falls there, as packed 64-bit words."""
     counts = np.bincount((values % np.uint64(64 * n_words)).astype(np.int64), minlength=64 * n_words)
@@ -133,11 +157,12 @@ def may_link(rows: np.ndarray, others: np.ndarray, percent: int) -> np.ndarray:
 def _index(batches: Iterator[pa.RecordBatch], words: int, percent: int, frequency) -> Iterator[pa.RecordBatch]:
     """A row for each of the first shingles of a class. A task gives each class once."""
     seen: set[int] = set()
+    levels = frequency.value
     for _, sets in _sets(batches, words):
         tokens, names, sizes, bitmaps = [], [], [], []
         for name, values in _new_classes(sets, seen):
             first = len(values) - -(-percent * len(values) // 100) + 1
-            level = frequency.value[cells.cell_of(values, FREQUENCY_BITS)]
+            level = levels[cells.cell_of(values, FREQUENCY_BITS)]
             tokens.append(values[np.argsort(level, kind="stable")[:first]])  # equally frequent ones stay in their own order
             names.append(name)
             sizes.append(len(values))
@@ -348,12 +373,10 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
                .agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n_shingles"), F.min("text_key").alias("text_key")))
 
     levels = (read.where("block is not null").select("block", "counts").repartition("block")
-              .mapInArrow(_levels, "block int, levels binary").toArrow())
-    frequency = np.zeros(((1 << FREQUENCY_BITS) // FREQUENCY_BLOCK, FREQUENCY_BLOCK), np.uint16)
-    for block, level in zip(levels["block"].to_pylist(), levels["levels"].to_pylist(), strict=True):
-        frequency[block] = np.frombuffer(level, np.uint16)
-    shared = spark.sparkContext.broadcast(frequency.ravel())
-    index = docs.select("text").mapInArrow(partial(_index, words=words, percent=percent, frequency=shared),
+              .mapInArrow(_packed_levels, "block int, levels binary").toArrow())
+    frequency = _Frequency(spark.sparkContext.broadcast(
+        dict(zip(levels["block"].to_pylist(), levels["levels"].to_pylist(), strict=True))))
+    index = docs.select("text").mapInArrow(partial(_index, words=words, percent=percent, frequency=frequency),
                              "token long, class long, n long, most long, " + ", ".join(f"{c} long" for c in SIGNATURE))
     meetings = (index.repartition("token").sortWithinPartitions("token", "class")
                 .mapInArrow(partial(_meet, percent=percent), "a long, b long, crowded boolean")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import pickle
 import random
 import re
 import time
@@ -15,6 +16,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -341,6 +343,13 @@ def test_texts_do_not_meet_on_a_passage_that_a_few_share():
     assert len(tokens) > 100_000 and max(tokens.values()) == 1
 
 
+def test_similar_texts_share_small_tables(docs, monkeypatch):
+    sizes, share = [], SparkContext.broadcast
+    monkeypatch.setattr(SparkContext, "broadcast", lambda self, value: (sizes.append(len(pickle.dumps(value))), share(self, value))[1])
+    assert jaccard_join.similar_texts(docs).count() == docs.count()
+    assert max(sizes) < 4_000_000
+
+
 def test_classes_that_meet_are_paired_one_by_one():
     # Long texts pass the short signatures by chance, so no text may stand between two others.
     def met(n):
