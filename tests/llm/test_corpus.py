@@ -180,6 +180,43 @@ def test_token_round_trip(spark):
         assert row.text == text
 
 
+def tokens_of(texts: list[str], source) -> list[list[int]]:
+    batch = pa.record_batch({"doc_id": pa.array(range(len(texts)), pa.int64()), "text": texts})
+    return [np.frombuffer(x, "<u4").tolist() for b in bpe._encode(iter([batch]), SimpleNamespace(value=source)) for x in b.column("ids").to_pylist()]
+
+
+def test_tokens_of_mixed_characters():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    draw, library = random.Random(4), Tokenizer.from_file(path)
+    parts = ["'", "'", " ", " ", "\n", "\t", "\u00a0", "\u3000", "s", "t", "re", "ve", "ll", "l", "m", "D", "é", "東", "1", "٢", "²", "!", "\u0301", "\U0001f600", "\x1c", "\u0558", "<|endoftext|>"]
+    texts = ["".join(draw.choices(parts, [9] * (len(parts) - 2) + [1, 1], k=draw.randrange(12))) for _ in range(5000)]
+    assert tokens_of(texts, bpe._read_tokenizer(path)) == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_frequent_words_are_encoded_once(monkeypatch):
+    """Also after a task has met more words than its table holds."""
+    lots, make = [], bpe._tokenizer
+
+    class Counted:
+        def __init__(self, text):
+            self.own = make(text)
+
+        def __getattr__(self, name):
+            return getattr(self.own, name)
+
+        def encode_batch_fast(self, lot, **how):
+            lots.extend(lot)
+            return self.own.encode_batch_fast(lot, **how)
+
+    monkeypatch.setattr(bpe, "_tokenizer", Counted)
+    monkeypatch.setattr(bpe, "TABLE_WORDS", 200)
+    monkeypatch.setattr(bpe, "SLICE_BYTES", 500)
+    texts = [" ".join(["so", "often", *(f"{chr(97 + i % 26)}{chr(97 + i // 26)}{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(80))]) for i in range(50)]
+    source = bpe._read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert len(tokens_of(texts, source)) == 50
+    assert "\n".join(lots).split().count("often") == 1
+
+
 def test_benchmark_items_inside_documents(spark):
     item, other = prose(5, 30), prose(6, 30)
     rows = [(1, " ".join(prose(7, 5000) + item + prose(8, 50))), (2, " ".join(item[:20])), (3, " ".join(other[:29])), (4, None)]
