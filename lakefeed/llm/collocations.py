@@ -1,11 +1,13 @@
 """Phrases whose words stand together more often than their parts would suggest.
 
-Counting every run of words of a large corpus needs far more room than the corpus. Two things keep it small:
+Counting every run of words of a large corpus needs far more room than the corpus. Three things keep it small:
 
-1. A phrase can only be frequent if all its parts are. Runs of 1, 2, ... words are counted in turn, and the frequent
-   ones marked in a bitmap of fixed size. Longer runs are counted only if their parts are marked. Marks may be too
+1. A phrase can only be frequent if all its parts are. Runs of 1, 2, ... words are sifted in turn, and those that may be
+   frequent marked in a bitmap of fixed size. Longer runs are looked at only if their parts are marked. Marks may be too
    many, never too few.
-2. Phrases are counted in a trie over word ids, 64-bit hashes of words. It is shallow: a path of all words but the last
+2. Most runs are rare, so sifting them must be cheap: it adds up counts by 44 bits of each run's hash, which are sent
+   without the run's words. Only marked runs are then counted exactly, by their words.
+3. Phrases are counted in a trie over word ids, 64-bit hashes of words. It is shallow: a path of all words but the last
    leads to a container with the counts of all words that may follow. Containers under very frequent paths burst into
    parts by the next word. Tasks let go of whole containers as sorted runs, one row each, and Spark merges them in
    partitions by path and part. So the path is sent once for all its next words, and no partition gets all
@@ -32,6 +34,7 @@ from lakefeed.sources.tables import shared_folder
 
 STOPS = b".,;:!?\n\v\f\r"
 FILTER_BITS = 26
+SLOT_BITS = 12  # sifted hashes are dealt by their first 12 bits, and told apart by the next 32
 PARTS_BITS = 6  # containers burst into 64 parts
 
 
@@ -74,35 +77,57 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"lang": pa.array(names[lang[first]], pa.string()), "word": signed(key), "n": n})
 
 
-def _count_runs(batches: Iterator[pa.RecordBatch], size: int, marks) -> Iterator[pa.RecordBatch]:
-    """Containers of counted runs: a path of words, and what follows it how often."""
+def _sift_runs(batches: Iterator[pa.RecordBatch], size: int, marks) -> Iterator[pa.RecordBatch]:
+    """Counts of runs by a part of their hash: a row for each slot, with the next bits of all hashes in it."""
     for batch in batches:
         for part in pieces(batch, "text"):
             _, _, _, words, piece = _language_words(part)
-            at = _runs(words, piece, size, marks.value)
-            _, first, n = np.unique(_hash(words, size)[at], return_index=True, return_counts=True)
-            at = at[first]
-            path, tail = _hash(words, size - 1)[at], words[at + size - 1]
-            burst = cells.contains(marks.value, cells.cell_of(path, FILTER_BITS) + (1 << FILTER_BITS))
-            own = np.where(burst, tail >> np.uint64(64 - PARTS_BITS), 0).astype(np.int32)
-            order = np.lexsort((tail, own, path))
-            at, n, path, tail, own = at[order], n[order], path[order], tail[order], own[order]
-            head = np.flatnonzero(np.append(True, (np.diff(path) != 0) | (np.diff(own) != 0))[:len(at)])
-            ends = pa.array(np.append(head, len(at)).astype(np.int32))
-            paths = np.stack([words[at[head] + i] for i in range(size - 1)], axis=1).ravel()
+            key, n = np.unique(_hash(words, size)[_runs(words, piece, size, marks.value)] >> np.uint64(32 - SLOT_BITS), return_counts=True)
+            slot = (key >> np.uint64(32)).astype(np.int32)
+            head = np.flatnonzero(np.diff(slot, prepend=-1))
+            ends = pa.array(np.append(head, len(key)).astype(np.int32))
             yield pa.record_batch({
-                "path": pa.ListArray.from_arrays(pa.array((np.arange(len(head) + 1) * (size - 1)).astype(np.int32)), pa.array(signed(paths))),
-                "part": own[head], "word": pa.ListArray.from_arrays(ends, pa.array(signed(tail))),
+                "slot": slot[head], "hash": pa.ListArray.from_arrays(ends, pa.array(key.astype(np.uint32).view(np.int32))),
                 "n": pa.ListArray.from_arrays(ends, pa.array(n.astype(np.int32)))})
 
 
-def _cells(batches: Iterator[pa.RecordBatch], size: int, burst: int) -> Iterator[pa.RecordBatch]:
-    """The cells of frequent runs, and of those so frequent that what follows them comes in parts."""
+def _count_runs(batches: Iterator[pa.RecordBatch], marks: list) -> Iterator[pa.RecordBatch]:
+    """Containers of counted runs that are marked: a path of words, and what follows it how often.
+
+    All sizes are counted for each slice of the input, so slices are smaller here."""
     for batch in batches:
-        if len(batch):
-            words = batch.column("words").flatten().to_numpy().view(np.uint64)
-            cell = cells.cell_of(_hash(words, size)[::size], FILTER_BITS)
-            yield pa.record_batch({"cell": np.append(cell, cell[batch.column("n").to_numpy() > burst] + (1 << FILTER_BITS))})
+        for part in pieces(batch, "text", most_bytes=1 << 22):
+            _, _, _, words, piece = _language_words(part)
+            for size in range(2, len(marks) + 1):
+                shorter, own = marks[size - 2].value, marks[size - 1].value
+                at, run = _runs(words, piece, size, shorter), _hash(words, size)
+                at = at[cells.contains(own, cells.cell_of(run[at], FILTER_BITS))]
+                yield _containers(words, at, run[at], size, shorter)
+
+
+def _containers(words: np.ndarray, at: np.ndarray, run: np.ndarray, size: int, marked: np.ndarray) -> pa.RecordBatch:
+    """The runs of ``size`` words that begin ``at`` some words, with their hashes ``run``, counted in containers."""
+    _, first, n = np.unique(run, return_index=True, return_counts=True)
+    at = at[first]
+    path, tail = _hash(words, size - 1)[at], words[at + size - 1]
+    burst = cells.contains(marked, cells.cell_of(path, FILTER_BITS) + (1 << FILTER_BITS))
+    own = np.where(burst, tail >> np.uint64(64 - PARTS_BITS), 0).astype(np.int32)
+    order = np.lexsort((tail, own, path))
+    at, n, path, tail, own = at[order], n[order], path[order], tail[order], own[order]
+    head = np.flatnonzero(np.append(True, (np.diff(path) != 0) | (np.diff(own) != 0))[:len(at)])
+    ends = pa.array(np.append(head, len(at)).astype(np.int32))
+    paths = np.stack([words[at[head] + i] for i in range(size - 1)], axis=1).ravel()
+    return pa.record_batch({
+        "path": pa.ListArray.from_arrays(pa.array((np.arange(len(head) + 1) * (size - 1)).astype(np.int32)), pa.array(signed(paths))),
+        "part": own[head], "word": pa.ListArray.from_arrays(ends, pa.array(signed(tail))),
+        "n": pa.ListArray.from_arrays(ends, pa.array(n.astype(np.int32)))})
+
+
+def _marks(frequent: DataFrame, cell: Column, burst: int):
+    """The cells of frequent runs, and of those so frequent that what follows them comes in parts, for all tasks."""
+    both = F.array(cell, F.when(F.col("n") > burst, cell + (1 << FILTER_BITS)))
+    marked = frequent.select(F.explode(both).alias("cell")).where("cell is not null")
+    return frequent.sparkSession.sparkContext.broadcast(cells.bitmap(marked, "cell", FILTER_BITS + 1))
 
 
 class Counts(NamedTuple):
@@ -128,17 +153,17 @@ def count_phrases(docs: DataFrame, longest: int = 4, least: int = 30, burst: int
     counted = (docs.mapInArrow(_count_words, "lang string, word long, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
                .where((F.col("n") >= least) | F.col("word").isNull()).checkpoint())
     words = counted.where("word is not null")
-    levels = [words.select(F.array("word").alias("words"), "n")]
+    marks = [_marks(words, F.shiftrightunsigned("word", 64 - FILTER_BITS), burst)]
+    cell = F.shiftleft("slot", FILTER_BITS - SLOT_BITS).bitwiseOR(F.shiftrightunsigned("hash", 32 + SLOT_BITS - FILTER_BITS))
     for size in range(2, longest + 1):
-        cell = levels[-1].mapInArrow(partial(_cells, size=size - 1, burst=burst), "cell long")
-        marks = spark.sparkContext.broadcast(cells.bitmap(cell, "cell", FILTER_BITS + 1))
-        runs = docs.mapInArrow(partial(_count_runs, size=size, marks=marks), "path array<long>, part int, word array<long>, n array<int>")
-        levels.append(runs.repartition("path", "part").select("path", "part", F.inline(F.arrays_zip("word", "n")))
-                      .groupBy("path", "part", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-                      .select(F.concat("path", F.array("word")).alias("words"), "n").checkpoint())
-    phrases = levels[0]
-    for level in levels[1:]:
-        phrases = phrases.unionByName(level)
+        runs = docs.mapInArrow(partial(_sift_runs, size=size, marks=marks[-1]), "slot int, hash array<int>, n array<int>")
+        sums = runs.repartition("slot").select("slot", F.inline(F.arrays_zip("hash", "n"))).groupBy("slot", "hash").agg(F.sum("n").alias("n"))
+        marks.append(_marks(sums.where(F.col("n") >= least), cell, burst))
+    runs = docs.mapInArrow(partial(_count_runs, marks=marks), "path array<long>, part int, word array<long>, n array<int>")
+    longer = (runs.repartition("path", "part").select("path", "part", F.inline(F.arrays_zip("word", "n")))
+              .groupBy("path", "part", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+              .select(F.concat("path", F.array("word")).alias("words"), "n").checkpoint())
+    phrases = words.select(F.array("word").alias("words"), "n").unionByName(longer)
     return Counts(phrases, words, counted.where("word is null").select("lang", "n"))
 
 

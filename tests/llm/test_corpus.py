@@ -15,6 +15,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
@@ -169,6 +170,15 @@ def test_collocations(spark, burst, monkeypatch):
     assert want and ordered(map(tuple, found.collect())) == ordered(want)
 
 
+def test_rare_phrases_are_sifted_in_little_room():
+    draw = random.Random(5)
+    text = " ".join(f"w{draw.randrange(5000)}" for _ in range(200_000))
+    every = SimpleNamespace(value=np.full(1 << 21, 2**64 - 1, np.uint64))
+    found = list(collocations._sift_runs(iter([pa.record_batch({"lang": ["en"], "text": [text]})]), size=2, marks=every))
+    assert sum(pc.sum(pc.list_flatten(b.column("n"))).as_py() for b in found) == 199_999
+    assert sum(b.nbytes for b in found) < 9 * 199_999
+
+
 def test_token_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = ["a<|endoftext|> b", "  x \n\n y  z  ", "it's I'M we'll 'tis", "é ١٢ ²³ \U0001f600", "", None, "՘a \x85 x"]
