@@ -105,7 +105,8 @@ def train(labelled: DataFrame, max_findings: int = 50_000, trees: int = 40) -> R
               .checkpoint())  # training reads it often, and the texts behind it only once
     if sample.isEmpty():
         return None
-    return RandomForestClassifier(numTrees=trees, maxDepth=8, seed=7, minInstancesPerNode=2).fit(sample)
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=8, seed=7, minInstancesPerNode=2).fit(sample)
+    return forest.copy()  # without the training summary, which holds the session and cannot always be sent to tasks
 
 
 def judge(candidates: DataFrame, forest: RandomForestClassificationModel | None, threshold: float = 0.5) -> DataFrame:

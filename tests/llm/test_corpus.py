@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 from pyspark import SparkContext
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -329,6 +330,14 @@ def test_secrets_are_told_from_digests(spark):
     assert len(judged) == 20 and all(r.is_secret == (r.doc_id % 2 == 1) for r in judged)
 
 
+def test_secrets_are_judged_in_a_session_that_observes(spark):
+    spark.range(3).observe(Observation(), F.count("*").alias("n")).collect()
+    rows = [(i, "a.txt", f"password=abcXYZ0189{i}") for i in range(8)]  # made up for the test
+    found = secret_scan.find_candidates(spark.createDataFrame(rows, "doc_id long, path string, text string"))
+    forest = secret_scan.train(found.selectExpr("features", "doc_id % 2 = 1 is_secret"))
+    assert len(secret_scan.judge(found, forest).collect()) == 8
+
+
 @pytest.mark.parametrize("texts", [[], [None, "", "id = a1b2c3d4e5f6g7h8"]])
 def test_possible_secrets_stay_unjudged_without_labels(spark, texts):
     rows = [(i, None, text) for i, text in enumerate(texts)]  # the token is made up for the test
